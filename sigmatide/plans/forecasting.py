@@ -114,6 +114,8 @@ def pooled_forecasters(
     samples = training_samples(volatility_history(read_bars(spark, data_dir)))
     # Tree ensembles sample rows by their place in a partition, so a rerun must find the same layout.
     featured = checkpoint(pooled.add_pooled_features(spread(samples, "ticker").sortWithinPartitions(*BAR_KEY)))
+    if featured.isEmpty():
+        return featured.select(F.lit("").alias("model_kind"), *BAR_KEY, "actual", F.col("actual").alias("predicted"))
 
     def train_and_test(kind: str) -> DataFrame:
         folder = output.folder(f"pooled_{kind}")

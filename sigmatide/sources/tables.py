@@ -23,7 +23,7 @@ DELETED = "_deleted"
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write to a table. ``label`` names the input it came from, such as a stream's batch."""
+    """One write to a table. ``label`` can record how far its input had got."""
 
     number: int
     whole: bool
@@ -119,7 +119,7 @@ class Table(VersionedFolder):
         return self._write(rows, whole=True, label=label)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add rows. Repeating the last write's ``label`` writes nothing, so a replayed batch is not doubled."""
+        """Add rows to a table without a key."""
         if self.key:
             raise ValueError(f"{self.path} has a key; use upsert")
         return self._add(rows, label)
@@ -148,8 +148,6 @@ class Table(VersionedFolder):
 
     def _add(self, rows: DataFrame, label: str) -> DataFrame:
         versions = self.versions()
-        if versions and label and versions[-1].label == label:
-            return self._live(self._load(self.location(versions[-1])))
         if len(versions) > MAX_PARTIAL_VERSIONS:
             self.replace(self.read(), versions[-1].label)
         return self._write(rows, whole=not versions, label=label)

@@ -37,18 +37,12 @@ def replay_table(data_dir: str, name: str, output: OutputFolder, batches: int =
 
 
 def start_updates(
-    stream: DataFrame, output: OutputFolder, name: str, apply: Callable[[DataFrame, str], None], every: str | None
+    stream: DataFrame, output: OutputFolder, name: str, apply: Callable[[DataFrame], object], every: str | None
 ) -> StreamingQuery:
     """Hand each batch of new or changed rows to ``apply``, at an interval or, without one, until caught up.
 
-    ``apply`` also gets a label for its writes. After a stop Spark repeats the unfinished batch under the same label,
-    and tables that have already taken it skip it.
+    After a stop Spark repeats the unfinished batch, so applying a batch twice must equal applying it once.
     """
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, f"{query_id}-batch-{batch_id}")
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{output.path}/{name}_progress").start()

@@ -38,11 +38,11 @@ def start_bar_upserts(lines: DataFrame, output: OutputFolder, every: str | None
     """Upsert downloaded bars into ``bars`` unless it holds a newer download; bad lines go to ``rejected_lines``."""
     bars, rejected = output.table(*DOWNLOADED_BARS), output.table("rejected_lines", ("line_id",))
 
-    def apply(batch: DataFrame, label: str) -> None:
+    def apply(batch: DataFrame) -> None:
         fresh = downloaded_bars(batch)
         if bars.exists():
             fresh = newer_than_stored(fresh, bars.read()).drop("is_new")
-        run_together(output.spark, lambda: bars.upsert(fresh, label), lambda: rejected.upsert(rejected_lines(batch), label))
+        run_together(output.spark, lambda: bars.upsert(fresh), lambda: rejected.upsert(rejected_lines(batch)))
 
     return start_updates(lines, output, "bars", apply, every)
 
@@ -58,9 +58,9 @@ def start_term_structure(quotes: DataFrame, output: OutputFolder, every: str | N
     """Keep each option's last quote in ``latest_quotes``, and upsert the expiries they change into ``term_structure``."""
     latest, structure = output.table("latest_quotes", ("instrument_name",)), output.table(*TERM_STRUCTURE)
 
-    def apply(requoted: DataFrame, label: str) -> None:
-        expiries = latest.upsert(requoted, label).select(*structure.key).distinct()
-        structure.upsert(term_structure(latest.read().join(expiries, structure.key, "left_semi")), label)
+    def apply(requoted: DataFrame) -> None:
+        expiries = latest.upsert(requoted).select(*structure.key).distinct()
+        structure.upsert(term_structure(latest.read().join(expiries, structure.key, "left_semi")))
 
     return start_updates(latest_option_quotes(quotes), output, "term_structure", apply, every)
 

@@ -99,10 +99,10 @@ def _start_per_ticker(
     name = result[0]
     closes, table = output.table(f"{name}_closes"), output.table(*result)
 
-    def apply(batch: DataFrame, label: str) -> None:
-        arrived = closes.append(first_bar_per_day(batch.select(*BAR_KEY, "bar_id", "close_price")), label)
+    def apply(batch: DataFrame) -> None:
+        arrived = closes.append(first_bar_per_day(batch.select(*BAR_KEY, "bar_id", "close_price")))
         tickers = arrived.select("ticker").distinct()
         rows = derive(volatility_history(closes.read().join(tickers, "ticker", "left_semi")))
-        table.upsert(rows, label, clear=tickers)
+        table.upsert(rows, clear=tickers)
 
     return start_updates(bars, output, name, apply, every)
