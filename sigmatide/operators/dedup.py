@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sigmatide.runtime import spread
 from sigmatide.sources.schemas import BAR_KEY
 
 
@@ -19,6 +20,11 @@ def first_bar_per_day(bars: DataFrame) -> DataFrame:
     return bars.groupBy(*BAR_KEY).agg(F.min("bar_id").alias("bar_id"), *first_values)
 
 
+def daily_series(stored_bars: DataFrame) -> DataFrame:
+    """The first bar per day, partitioned by ticker for all windows and aggregates that follow."""
+    return spread(first_bar_per_day(stored_bars), "ticker")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFrame:
     """The first row of every key in the given order."""
     return top_per_key(rows, key, order, 1, "_place").drop("_place")

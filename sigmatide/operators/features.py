@@ -93,29 +93,54 @@ def add_anomaly_features(
     skewness 0, kurtosis -3 and no distance.
     """
     require_columns(rows, column)
-    value = F.col(column)
-    raw = {
-        "vol_roc": ratio(value, series.previous(value)) - 1,
-        "vol_of_vol": series.rolling(F.stddev_samp, value, VOL_OF_VOL_WINDOW),
-    }
-    refined = {"vol_of_vol": _without_noise(F.col("vol_of_vol"))}
-    for n in windows:
-        require_within("A window for moments", n, 4)
-        moments = {"ma": F.avg, "std": F.stddev_samp, "skew": F.skewness, "kurt": F.kurtosis}
-        raw |= {f"vol_{name}_{n}": series.rolling(moment, value, n) for name, moment in moments.items()}
-        mean, deviation, skewness, kurtosis = (F.col(f"vol_{name}_{n}") for name in moments)
-        flat = deviation < NEGLIGIBLE
-        refined |= {
-            f"vol_std_{n}": _without_noise(deviation),
-            f"vol_skew_{n}": F.when(flat, 0.0).otherwise(skewness * (math.sqrt(n * (n - 1)) / (n - 2))),
-            f"vol_kurt_{n}": F.when(flat, -3.0).otherwise((kurtosis * (n + 1) + 6) * ((n - 1) / ((n - 2) * (n - 3)))),
-            f"vol_distance_ma_{n}": ratio(value - mean, deviation),
-        }
-    return rows.withColumns(raw).withColumns(refined)
+    require_within("A window for moments", min(windows), 4)
+    lengths = sorted({*windows, VOL_OF_VOL_WINDOW})
+    moments = _with_central_moments(rows.withColumn("vol_roc", ratio(column, series.previous(column)) - 1), column, lengths, series)
+    shapes = {n: _window_shape(n, F.col(column)) for n in lengths}
+    features = {f"vol_{name}_{n}": feature for n in windows for name, feature in shapes[n].items()}
+    features["vol_of_vol"] = shapes[VOL_OF_VOL_WINDOW]["std"]
+    kept = [name for name in dict.fromkeys([*rows.columns, "vol_roc"]) if name not in features]
+    return moments.select(*kept, *(feature.alias(name) for name, feature in features.items()))
+
 
+def _with_central_moments(rows: DataFrame, column: str, lengths: Sequence[int], series: Series) -> DataFrame:
+    """Add ``_m1_n``, the mean of the last n values less the current one, and their central moments up to ``_m4_n``.
 
-def _without_noise(deviation: Column) -> Column:
-    return F.when(deviation < NEGLIGIBLE, 0.0).otherwise(deviation)
+    Sliding ``skewness`` and ``kurtosis`` aggregates cost about ten times as much as this arithmetic on lags, which all
+    lengths share. Powers are summed around the current value; it lies inside every window, so little cancels.
+    """
+    value = F.col(column)
+    offsets = {f"_d{lag}": series.previous(value, lag) - value for lag in range(1, max(lengths))}
+    # Nulls are kept out of the sums, as their checks would make the generated code too long for the JIT compiler.
+    known = {name: F.zeroifnull(offset) for name, offset in offsets.items()}
+    means, central = {}, {}
+    for n in lengths:
+        for power in range(1, 5):
+            terms = " + ".join(" * ".join([name] * power) for name in list(offsets)[: n - 1])
+            means[f"_p{power}_{n}"] = F.expr(f"({terms}) / {n}")
+        p1, p2, p3, p4 = (f"_p{power}_{n}" for power in range(1, 5))
+        central |= {
+            f"_m1_{n}": F.expr(f"if(_present >= {n}, {p1}, NULL)"),
+            f"_m2_{n}": F.expr(f"if(_present >= {n}, {p2} - {p1} * {p1}, NULL)"),
+            f"_m3_{n}": F.expr(f"{p3} - {p1} * (3 * {p2} - 2 * {p1} * {p1})"),
+            f"_m4_{n}": F.expr(f"{p4} - {p1} * (4 * {p3} - {p1} * (6 * {p2} - 3 * {p1} * {p1}))"),
+        }
+    lagged = rows.withColumns(known | {"_present": series.streak(value.isNotNull())})
+    return lagged.withColumns(means).withColumns(central)
+
+
+def _window_shape(n: int, value: Column) -> dict[str, Column]:
+    m1, m2, m3, m4 = (F.col(f"_m{order}_{n}") for order in range(1, 5))
+    deviation = F.sqrt(m2 * (n / (n - 1)))
+    flat = deviation < NEGLIGIBLE
+    skewness, kurtosis = F.try_divide(m3, m2 * F.sqrt(m2)), F.try_divide(m4, m2 * m2) - 3
+    return {
+        "ma": value + m1,
+        "std": F.when(flat, 0.0).otherwise(deviation),
+        "skew": F.when(flat, 0.0).otherwise(skewness * (math.sqrt(n * (n - 1)) / (n - 2))),
+        "kurt": F.when(flat, -3.0).otherwise((kurtosis * (n + 1) + 6) * ((n - 1) / ((n - 2) * (n - 3)))),
+        "distance_ma": ratio(-m1, deviation),
+    }
 
 
 def normalize(

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from sigmatide.defaults import DAYS_PER_YEAR, VOL_WINDOW
 from sigmatide.functions.numeric import finite, positive, ratio
 from sigmatide.operators.cleaning import fill_gaps, null_unusable
-from sigmatide.operators.dedup import first_bar_per_day
+from sigmatide.operators.dedup import daily_series, first_bar_per_day
 from sigmatide.operators.series import DAILY, Series
+from sigmatide.runtime import spread
 from sigmatide.sources.schemas import BAR_KEY, BAR_NUMBERS
 from sigmatide.validation import require_columns, require_within
 
@@ -89,7 +90,7 @@ def add_volatility_ratio(
 
 def volatility_history(stored_bars: DataFrame, window: int = VOL_WINDOW, keep: tuple[str, ...] = ()) -> DataFrame:
     """From bars as stored to one row per ticker and day with close, returns, volatility and the columns to ``keep``."""
-    days = first_bar_per_day(stored_bars.select(*BAR_KEY, "bar_id", "close_price", *keep))
+    days = daily_series(stored_bars.select(*BAR_KEY, "bar_id", "close_price", *keep))
     return add_volatility(add_returns(days), window)
 
 
@@ -102,16 +103,13 @@ def revised_history(history: DataFrame, arrivals: DataFrame, window: int = VOL_W
     inputs, results = (*BAR_KEY, "bar_id", "close_price"), ("bar_id", "returns", "volatility")
     affected = history.join(arrivals.select("ticker").distinct(), "ticker", "left_semi")
     stored = affected.select(*inputs, *(F.col(name).alias(f"old_{name}") for name in results))
-    days = (
-        stored.unionByName(first_bar_per_day(arrivals.select(*inputs)), allowMissingColumns=True)
-        # At most two rows per day are left, so one shuffle can serve both the merge and the windows.
-        .repartition("ticker")
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.min("bar_id").alias("bar_id"),
-            F.min_by("close_price", "bar_id").alias("close_price"),
-            *(F.max(f"old_{name}").alias(f"old_{name}") for name in results),
-        )
+    rivals = stored.unionByName(first_bar_per_day(arrivals.select(*inputs)), allowMissingColumns=True)
+    # At most two rows per day are left, so one shuffle can serve both the merge and the windows.
+    by_day = spread(rivals, "ticker").groupBy(*BAR_KEY)
+    days = by_day.agg(
+        F.min("bar_id").alias("bar_id"),
+        F.min_by("close_price", "bar_id").alias("close_price"),
+        *(F.max(f"old_{name}").alias(f"old_{name}") for name in results),
     )
     unchanged = F.expr(" AND ".join(f"{name} <=> old_{name}" for name in results))
     return add_volatility(add_returns(days), window).where(~unchanged).select(*history.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sigmatide.defaults import FEATURE_WINDOWS, FOLDS, LAGS, VOL_WINDOW
 from sigmatide.functions.numeric import finite
-from sigmatide.operators.dedup import first_bar_per_day
+from sigmatide.operators.dedup import daily_series
 from sigmatide.operators.features import (
     SCALINGS,
     add_anomaly_features,
@@ -39,7 +39,7 @@ def preprocess_tickers(
 
     The table is written as ``processed``. ``end_date`` is exclusive, and bars outside the range have no effect.
     """
-    bars = first_bar_per_day(read_bars(spark, data_dir, tickers, start_date, end_date))
+    bars = daily_series(read_bars(spark, data_dir, tickers, start_date, end_date))
     analysed = analyse_bars(bars.select(*BAR_KEY, *BAR_NUMBERS), window).drop("rs_vol_std")
     output = OutputFolder(spark, output_dir, "preprocess_tickers")
     return output.publish("processed", add_volatility_features(analysed, lags))

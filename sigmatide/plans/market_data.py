@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sigmatide.defaults import DAYS_PER_YEAR
 from sigmatide.operators.cleaning import audit_bars, null_non_finite, repair_bars, trailing_period
-from sigmatide.operators.dedup import first_bar_per_day
+from sigmatide.operators.dedup import daily_series, first_bar_per_day
 from sigmatide.operators.volatility import revised_history, volatility_history
 from sigmatide.runtime import run_together
 from sigmatide.sources.downloads import downloaded_bars, newer_than_stored, rejected_lines
@@ -93,7 +93,7 @@ def advance_volatility_table(table: Table, bars: DataFrame, until: datetime) ->
 
 def trailing_year_bars(spark: SparkSession, data_dir: str, days: int = DAYS_PER_YEAR) -> DataFrame:
     """Each ticker's default analysis period: its own last year of bars, unfilled."""
-    recent = trailing_period(first_bar_per_day(read_bars(spark, data_dir)), days)
+    recent = trailing_period(daily_series(read_bars(spark, data_dir)), days)
     return null_non_finite(recent).select(*BAR_KEY, *BAR_NUMBERS)
 
 
@@ -104,4 +104,4 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the stored bars: keep the first per day and fill unusable numbers from neighbouring bars."""
-    return repair_bars(first_bar_per_day(read_bars(spark, data_dir)).select(*BAR_KEY, *BAR_NUMBERS))
+    return repair_bars(daily_series(read_bars(spark, data_dir)).select(*BAR_KEY, *BAR_NUMBERS))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sigmatide.defaults import HORIZON, REGIME_STATES
 from sigmatide.operators import regimes
 from sigmatide.operators.anomalies import flag_by_zscore
-from sigmatide.operators.dedup import first_bar_per_day
+from sigmatide.operators.dedup import daily_series
 from sigmatide.operators.hidden_markov import available_features, decode, feature_models, volatility_models
 from sigmatide.operators.volatility import analyse_bars, volatility_history
 from sigmatide.plans.training_steps import train_regimes
@@ -98,7 +98,7 @@ def multi_feature_regimes(
     Features that do not exist are skipped, and the first that does orders the regimes. The labels are written to
     ``regime_history``, beside the models.
     """
-    analysed = analyse_bars(first_bar_per_day(read_bars(spark, data_dir)))
+    analysed = analyse_bars(daily_series(read_bars(spark, data_dir)))
     used = available_features(analysed, features)
     complete = analysed.select(*BAR_KEY, *(name for name in analysed.columns if name in used)).dropna()
     output = OutputFolder(spark, output_dir, "multi_feature_regimes")

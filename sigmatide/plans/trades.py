@@ -11,6 +11,7 @@ from sigmatide.operators import trades
 from sigmatide.operators.anomalies import flag_by_zscore
 from sigmatide.operators.series import INTRADAY
 from sigmatide.operators.volatility import add_returns, add_volatility
+from sigmatide.runtime import spread
 from sigmatide.sources.market import read_table
 from sigmatide.validation import require_choices
 
@@ -32,7 +33,7 @@ def intraday_volatility_anomalies(
     spark: SparkSession, data_dir: str, window: int = VOL_WINDOW, threshold: float = ANOMALY_THRESHOLD
 ) -> DataFrame:
     """From raw trades to the hours whose volatility is a z-score anomaly."""
-    closes = trades.to_closes(read_table(spark, data_dir, "trades"), "1h")
+    closes = spread(trades.to_closes(read_table(spark, data_dir, "trades"), "1h"), "ticker")
     history = add_volatility(add_returns(closes, series=INTRADAY), window, INTRADAY, HOURS_PER_YEAR)
     flagged = flag_by_zscore(history, window=window, threshold=threshold, series=INTRADAY)
     return flagged.where("is_anomaly").select("ticker", "bar_start", "close_price", "volatility", "z_score", "direction")

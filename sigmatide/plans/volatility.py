@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sigmatide.defaults import VOL_WINDOW
 from sigmatide.functions.numeric import positive
-from sigmatide.operators.dedup import first_bar_per_day
+from sigmatide.operators.dedup import daily_series
 from sigmatide.operators.series import DAILY
 from sigmatide.operators.summaries import describe, overview, window_sweep
 from sigmatide.operators.volatility import (
@@ -30,7 +30,7 @@ def realized_volatility(spark: SparkSession, data_dir: str, window: int = VOL_WI
 
 def range_volatility(spark: SparkSession, data_dir: str, window: int = VOL_WINDOW) -> DataFrame:
     """Parkinson, Garman-Klass and Rogers-Satchell volatility, which see the moves within a day that closes miss."""
-    analysed = analyse_bars(first_bar_per_day(read_bars(spark, data_dir)), window)
+    analysed = analyse_bars(daily_series(read_bars(spark, data_dir)), window)
     return analysed.select(*BAR_KEY, *RANGE_ESTIMATORS, "rs_vol_std")
 
 
@@ -38,7 +38,7 @@ def volatility_ratio(
     spark: SparkSession, data_dir: str, short_window: int = 10, long_window: int = VOL_WINDOW
 ) -> DataFrame:
     """Short-term over long-term volatility, to show when a market heats up or calms down."""
-    compared = add_volatility_ratio(first_bar_per_day(read_bars(spark, data_dir)), short_window, long_window)
+    compared = add_volatility_ratio(daily_series(read_bars(spark, data_dir)), short_window, long_window)
     return compared.select(*BAR_KEY, "short_vol", "long_vol", "vol_ratio")
 
 
@@ -54,7 +54,7 @@ def market_overview(spark: SparkSession, data_dir: str, window: int = VOL_WINDOW
 
 def summary_statistics(spark: SparkSession, data_dir: str, window: int = VOL_WINDOW) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of each column of every ticker's analysed history."""
-    return describe(analyse_bars(first_bar_per_day(read_bars(spark, data_dir)), window), ["ticker"], ANALYSED_NUMBERS)
+    return describe(analyse_bars(daily_series(read_bars(spark, data_dir)), window), ["ticker"], ANALYSED_NUMBERS)
 
 
 def latest_rows_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
@@ -68,7 +68,7 @@ def export_analysis_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: int = VOL_WINDOW
 ) -> DataFrame:
     """Export every ticker's analysed history to its own file under ``analysis_csv``, and return what they hold."""
-    analysed = analyse_bars(first_bar_per_day(read_bars(spark, data_dir)), window)
+    analysed = analyse_bars(daily_series(read_bars(spark, data_dir)), window)
     rows = analysed.select(*BAR_KEY, *ANALYSED_NUMBERS, *RANGE_ESTIMATORS)
     export = OutputFolder(spark, output_dir, "export_analysis_csv").folder("analysis_csv")
     write_ticker_files(rows, export)

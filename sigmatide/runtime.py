@@ -79,7 +79,9 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def task_count(spark: SparkSession, waves: int = 1) -> int:
     """Tasks for a stage: the configured shuffle width, but at least ``waves`` per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), waves * spark.sparkContext.defaultParallelism)
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", width)
+    return max(int(width), waves * spark.sparkContext.defaultParallelism)
 
 
 def spread(frame: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
