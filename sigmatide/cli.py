@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from types import UnionType
 from typing import get_args, get_origin
@@ -85,6 +86,8 @@ def _reading(parameter: inspect.Parameter) -> dict:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or show its first rows."""
     settings = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("sigmatide").setLevel(logging.INFO)
     job, destination, file_format = (settings.pop(name) for name in ("job", "save", "format"))
     result = all_jobs()[job](build_session(), **settings)
     if destination:

@@ -42,7 +42,8 @@ def solve_symmetric(matrix: Column | str, right_side: Column | str, min_eigenval
         solutions = iter(np.linalg.solve(systems[sound], np.stack(right_sides).astype(float)[sound, :, None]))
         return pd.Series([next(solutions).ravel() if solvable else None for solvable in sound], dtype=object)
 
-    return solve(matrix, right_side)
+    # Spark would otherwise solve twice, once for a filter on the solution and once for the solution itself.
+    return solve.asNondeterministic()(matrix, right_side)
 
 
 def _stacked(matrices: pd.Series) -> np.ndarray:

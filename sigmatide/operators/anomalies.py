@@ -71,17 +71,20 @@ def flag_by_mahalanobis(
     require_columns(rows, *features)
     size = len(features)
     complete = [F.when(all_present(features), F.col(name)) for name in features]
+    # The rows travel along with their series' moments, so that they need not be computed again for a join.
     moments = rows.groupBy(*series.keys).agg(
+        F.collect_list(F.struct(*rows.columns)).alias("_rows"),
         F.when(F.count(complete[0]) > 1, F.array(*map(F.avg, complete))).alias("_centre"),
         covariance_matrix(complete).alias("_covariance"),
     )
-    shapes = moments.select(*series.keys, "_centre", whitening_matrix("_covariance").alias("_whitening"))
+    whitened = moments.withColumn("_whitening", whitening_matrix("_covariance")).withColumn("_row", F.explode("_rows"))
+    own_columns = (name if name in series.keys else f"_row.{name}" for name in rows.columns)
     offsets = [F.col(name) - F.get("_centre", index) for index, name in enumerate(features)]
     coordinates = [
         total(F.get("_whitening", axis * size + index) * offset for index, offset in enumerate(offsets))
         for axis in range(size)
     ]
-    measured = rows.join(shapes.hint("merge"), list(series.keys)).withColumn(
+    measured = whitened.select(*own_columns, "_centre", "_whitening").withColumn(
         "distance", F.sqrt(total(coordinate * coordinate for coordinate in coordinates))
     )
     distance = F.col("distance")
@@ -138,7 +141,7 @@ def anomaly_statistics(flagged: DataFrame, flag: str = "is_anomaly", series: Ser
 def threshold_sweep(scored: DataFrame, lowest_tenths: int, highest_tenths: int, series: Series = DAILY) -> DataFrame:
     """What each z-score threshold, in tenths, would flag per series: count, rate and longest run.
 
-    A bar is repeated only for the thresholds it exceeds, plus each series' first bar for all of them, so that
+    A bar is repeated only for the thresholds it reaches, plus each series' first bar for all of them, so that
     thresholds which flag nothing keep their row.
     """
     require_within("The lowest threshold", lowest_tenths, 0, highest_tenths)
@@ -149,8 +152,8 @@ def threshold_sweep(scored: DataFrame, lowest_tenths: int, highest_tenths: int,
         F.count("*").over(series.whole).alias("bars"),
     )
     size, position = F.col("size"), F.col("position")
-    thresholds = F.sequence(F.lit(lowest_tenths), F.lit(highest_tenths))
-    relevant = F.filter(thresholds, lambda tenths: (size > tenths / 10) | (position == 1))
+    reach = F.when((position == 1) | (size * 10 > highest_tenths), highest_tenths).otherwise((size * 10).cast("int"))
+    relevant = F.when(reach >= lowest_tenths, F.sequence(F.lit(lowest_tenths), reach))
     hits = placed.withColumn("threshold_tenths", F.explode(relevant)).withColumn(
         "hit", holds(size > F.col("threshold_tenths") / 10)
     )

@@ -21,43 +21,46 @@ MIN_LAG_VARIANCE = 1e-12
 def fit_autoregression(samples: DataFrame, keys: Sequence[str] = ("ticker",), lags: int = LAGS) -> DataFrame:
     """Per key ``n_train``, ``intercept`` and ``coefficients``, newest lag first; null where the lags are collinear.
 
-    Test samples take no part.
+    Test samples take no part. They stay on the model's row as ``held_out``, in date order, so that testing and
+    forecasting need no second pass over the bars.
     """
-    inputs = [F.get("lags", index) for index in range(lags)]
-    moments = (
-        samples.where(~F.col("is_test"))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_train"),
-            F.avg("actual").alias("level"),
-            F.array(*map(F.avg, inputs)).alias("centre"),
-            covariance_matrix(inputs).alias("covariance"),
-            F.array(*(F.covar_samp(lag, "actual") for lag in inputs)).alias("reach"),
-        )
+    training = ~F.col("is_test")
+    inputs = [F.when(training, F.get("lags", index)) for index in range(lags)]
+    moments = samples.groupBy(*keys).agg(
+        F.count_if(training).alias("n_train"),
+        F.avg(F.when(training, F.col("actual"))).alias("level"),
+        F.array(*map(F.avg, inputs)).alias("centre"),
+        covariance_matrix(inputs).alias("covariance"),
+        F.array(*(F.covar_samp(lag, "actual") for lag in inputs)).alias("reach"),
+        F.sort_array(F.collect_list(F.when(~training, F.struct("bar_date", "actual", "lags")))).alias("held_out"),
     )
     solved = moments.withColumn("coefficients", solve_symmetric("covariance", "reach", MIN_LAG_VARIANCE))
     intercept = F.col("level") - _weighted(F.col("centre"), lags)
-    return solved.select(*keys, "n_train", intercept.alias("intercept"), "coefficients")
+    return solved.select(*keys, "n_train", intercept.alias("intercept"), "coefficients", "held_out")
 
 
-def predict_autoregression(
-    models: DataFrame, samples: DataFrame, keys: Sequence[str] = ("ticker",), lags: int = LAGS
-) -> DataFrame:
-    """The samples that have a fitted model, with its one-step prediction as ``predicted``."""
-    matched = samples.join(models.dropna(subset="coefficients"), list(keys))
-    return matched.withColumn("predicted", F.col("intercept") + _weighted(F.col("lags"), lags))
+def predict_autoregression(samples: DataFrame, lags: int = LAGS) -> DataFrame:
+    """Add the one-step prediction ``predicted`` to samples that carry a model's intercept and coefficients."""
+    return samples.withColumn("predicted", F.col("intercept") + _weighted(F.col("lags"), lags))
 
 
-def forecast_autoregression(models: DataFrame, origins: DataFrame, horizon: int, lags: int = LAGS) -> DataFrame:
-    """Forecast ``horizon`` days from each ticker's origin, every forecast becoming the next step's newest lag."""
+def predict_held_out(fits: DataFrame, lags: int = LAGS) -> DataFrame:
+    """One row per fitted model and test sample, with its prediction."""
+    samples = fits.dropna(subset="coefficients").select("*", F.inline("held_out")).drop("held_out")
+    return predict_autoregression(samples, lags)
+
+
+def forecast_autoregression(fits: DataFrame, horizon: int, lags: int = LAGS) -> DataFrame:
+    """Forecast ``horizon`` days beyond each model's last sample, every forecast becoming the next newest lag."""
     require_horizon(horizon)
+    last = F.try_element_at("held_out", F.lit(-1))
     newest_first = F.aggregate(
         F.sequence(F.lit(1), F.lit(horizon)),
-        F.col("lags"),
+        F.array_prepend(last["lags"], last["actual"]),
         lambda known, _: F.array_prepend(known, F.col("intercept") + _weighted(known, lags)),
     )
-    matched = origins.join(models.dropna(subset="coefficients"), "ticker")
-    return forecast_steps(matched, F.reverse(F.slice(newest_first, 1, horizon)))
+    origins = fits.dropna(subset="coefficients").withColumn("as_of", last["bar_date"])
+    return forecast_steps(origins, F.reverse(F.slice(newest_first, 1, horizon))).drop("held_out")
 
 
 def _weighted(values: Column, lags: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigmatide.operators.series import Series
-from sigmatide.runtime import checkpoint, spread
+from sigmatide.runtime import checkpoint, spill, spread
 
 MIN_BLOCK_ROWS = 8192
 
@@ -130,7 +130,8 @@ def exact_percentiles(
         for place, weight in ((below, 1 - (rank - below)), (F.ceil(rank), rank - below)):
             position = (F.col("_first") + place).alias("position")
             picks.append(F.struct(F.lit(name).alias("_name"), position, weight.alias("_weight")))
-    wanted = extents.select(*keys, "n", F.inline(F.array(*picks)))
+    # Stored, so that Spark knows the size of this side and need not shuffle the other while it is small.
+    wanted = spill(extents.select(*keys, "n", F.inline(F.array(*picks))))
     picked = wanted.join(numbered.select("position", value), "position")
     weighted = F.col(value) * F.col("_weight")
     return picked.groupBy(*keys, "n").agg(

@@ -8,7 +8,7 @@ from sigmatide.functions.numeric import array_sum
 from sigmatide.operators.series import DAILY, Series
 from sigmatide.validation import require_within
 
-# Regime names by ascending mean volatility, and the name given where there is nothing to judge.
+# Regime names by ascending mean volatility, and the name given where there is nothing to classify.
 REGIME_NAMES = ["Low", "Medium", "High", "Very High", "Extreme"]
 NO_DATA_REGIME = "No recent data"
 

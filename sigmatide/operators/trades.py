@@ -1,5 +1,7 @@
 """Bars and statistics from single trades. One ticker may hold any share of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,21 +13,13 @@ from sigmatide.operators.joins import join_statistics
 from sigmatide.operators.long_series import MIN_BLOCK_ROWS, Blocks, exact_percentiles
 from sigmatide.operators.summaries import describe
 from sigmatide.operators.volatility import add_volatility, log_returns
-from sigmatide.runtime import checkpoint
-from sigmatide.validation import require_choice
+from sigmatide.runtime import checkpoint, spill
+from sigmatide.validation import require_choice, require_choices
 
 TRADE_ORDER = ("traded_at", "trade_id")
 
-# Bar intervals by their usual codes.
-INTERVALS = {
-    "1m": "1 minute",
-    "5m": "5 minutes",
-    "15m": "15 minutes",
-    "30m": "30 minutes",
-    "1h": "1 hour",
-    "4h": "4 hours",
-    "1d": "1 day",
-}
+# The lengths of bar intervals. Each divides all longer ones.
+INTERVAL_MINUTES = {"1m": 1, "5m": 5, "15m": 15, "30m": 30, "1h": 60, "4h": 240, "1d": 1440}
 
 # Quantile sketches are off by at most one rank in this many.
 SKETCH_ACCURACY = 2000
@@ -42,7 +36,6 @@ def to_bars(trades: DataFrame, interval: str = "1h") -> DataFrame:
     moment = F.struct(*TRADE_ORDER)
     return _per_bar(
         priced,
-        "traded_at",
         interval,
         F.min_by("price", moment).alias("open_price"),
         F.max("price").alias("high_price"),
@@ -56,15 +49,21 @@ def to_bars(trades: DataFrame, interval: str = "1h") -> DataFrame:
 def to_closes(trades: DataFrame, interval: str = "1h") -> DataFrame:
     """Only each bar's close. Copies cannot change it, which saves the shuffle that removes them."""
     close = F.max_by("price", F.struct(*TRADE_ORDER)).alias("close_price")
-    return _per_bar(trades.where(is_positive("price")), "traded_at", interval, close)
+    return _per_bar(trades.where(is_positive("price")), interval, close)
 
 
-def coarsen_bars(bars: DataFrame, interval: str) -> DataFrame:
-    """Merge bars into those of a longer interval, which is far cheaper than going back to the trades."""
-    return _per_bar(
-        bars,
-        "bar_start",
-        interval,
+def to_bars_by_interval(trades: DataFrame, intervals: Sequence[str]) -> DataFrame:
+    """Bars at several intervals, named in ``bar_interval``.
+
+    The trades are read and reduced once, to the shortest interval, and all bars are merged from those.
+    """
+    require_choices("bar interval", intervals, INTERVAL_MINUTES)
+    homes = (
+        F.struct(F.lit(interval).alias("bar_interval"), _bar_start("bar_start", interval).alias("start"))
+        for interval in intervals
+    )
+    pieces = to_bars(trades, min(intervals, key=INTERVAL_MINUTES.get)).select("*", F.inline(F.array(*homes)))
+    bars = pieces.groupBy("start", "ticker", "bar_interval").agg(
         F.min_by("open_price", "bar_start").alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
@@ -72,12 +71,21 @@ def coarsen_bars(bars: DataFrame, interval: str) -> DataFrame:
         F.sum("volume").alias("volume"),
         F.sum("trade_count").alias("trade_count"),
     )
+    return bars.select("ticker", "bar_interval", F.col("start").alias("bar_start"), *bars.columns[3:])
+
+
+def _per_bar(trades: DataFrame, interval: str, *aggregates: Column) -> DataFrame:
+    # These aggregates sort. With the time first, a busy ticker's rows differ in the sort prefix, which is faster.
+    bars = trades.groupBy(_bar_start("traded_at", interval).alias("bar_start"), "ticker").agg(*aggregates)
+    return bars.select("ticker", "bar_start", *bars.columns[2:])
 
 
-def _per_bar(rows: DataFrame, time: str, interval: str, *aggregates: Column) -> DataFrame:
-    require_choice("bar interval", interval, INTERVALS)
-    bars = rows.groupBy("ticker", F.window(time, INTERVALS[interval])).agg(*aggregates)
-    return bars.select("ticker", F.col("window.start").alias("bar_start"), *bars.columns[2:])
+def _bar_start(time: str, interval: str) -> Column:
+    """The start of the bar around ``time``. Unlike ``date_trunc``, this never passes through the session's zone."""
+    require_choice("bar interval", interval, INTERVAL_MINUTES)
+    length = INTERVAL_MINUTES[interval]
+    minutes = f"(hour({time}) * 60 + minute({time})) div {length} * {length}"
+    return F.expr(f"timestampadd(MINUTE, {minutes}, CAST(CAST({time} AS date) AS timestamp_ntz))")
 
 
 def trade_volatility(
@@ -99,7 +107,7 @@ def extreme_return_statistics(
 ) -> DataFrame:
     """Per ticker, how many trade-to-trade returns lie outside its exact percentiles, and their longest run."""
     blocks = _returns_in_blocks(trades.where(is_positive("price")), 1, block_rows)
-    returns = blocks.own_rows().select("ticker", "block", "position", "returns")
+    returns = spill(blocks.own_rows().select("ticker", "block", "position", "returns"))
     named_shares = dict(zip(("lower_bound", "upper_bound"), shares))
     bounds = checkpoint(exact_percentiles(returns, ["ticker"], "returns", named_shares, ["position"]))
     judged = join_statistics(returns, bounds, ["ticker"]).withColumn("direction", tail_direction("returns"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sigmatide.defaults import FOLDS, HORIZON, LAGS, MAX_HORIZON
 from sigmatide.operators import pooled
-from sigmatide.operators.autoregression import fit_autoregression, forecast_autoregression, predict_autoregression
+from sigmatide.operators.autoregression import fit_autoregression, forecast_autoregression, predict_held_out
 from sigmatide.operators.fitting import training_outcomes
 from sigmatide.operators.metrics import REGRESSION_METRICS, average_over_folds, score_predictions
 from sigmatide.operators.networks import forecast_networks
@@ -34,15 +34,15 @@ def autoregressive_fit(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Writes ``autoregressive_models``, and every ticker's status and metrics to ``autoregressive_results``.
     """
-    output = OutputFolder(spark, output_dir, "autoregressive_fit")
-    with cached(volatility_history(read_bars(spark, data_dir))) as history:
-        samples = training_samples(history, lags)
-        attempts = checkpoint(fit_autoregression(samples, lags=lags))
-        models = output.publish("autoregressive_models", attempts.dropna(subset="coefficients"))
-        metrics = score_predictions(predict_autoregression(models, samples.where("is_test"), lags=lags), "ticker")
-        failures = attempts.select("ticker", F.when(F.isnull("coefficients"), "collinear_lags").alias("error"))
-        outcomes = training_outcomes(history.select("ticker").distinct(), failures)
-        results = output.publish("autoregressive_results", outcomes.join(metrics, "ticker", "left"))
+    bars = read_bars(spark, data_dir)
+    fits = checkpoint(fit_autoregression(training_samples(volatility_history(bars), lags), lags=lags))
+    failures = fits.select("ticker", F.when(F.isnull("coefficients"), "collinear_lags").alias("error"))
+    outcomes = training_outcomes(bars.select("ticker").distinct(), failures)
+    tables = OutputFolder(spark, output_dir, "autoregressive_fit").publish_all(
+        autoregressive_models=fits.dropna(subset="coefficients").drop("held_out"),
+        autoregressive_results=outcomes.join(score_predictions(predict_held_out(fits, lags), "ticker"), "ticker", "left"),
+    )
+    models, results = tables.values()
     coefficients = (F.get("coefficients", index).alias(f"coef_{index + 1}") for index in range(lags))
     return models.join(results, "ticker").select(
         "ticker", "n_train", "n_test", "intercept", *coefficients, *REGRESSION_METRICS
@@ -52,8 +52,7 @@ def autoregressive_fit(spark: SparkSession, data_dir: str, output_dir: str | Non
 def autoregressive_forecast(spark: SparkSession, data_dir: str, horizon: int = MAX_HORIZON, lags: int = LAGS) -> DataFrame:
     """Forecast each ticker's volatility by feeding a linear model its own predictions."""
     history = volatility_history(read_bars(spark, data_dir))
-    models = fit_autoregression(training_samples(history, lags), lags=lags)
-    forecasts = forecast_autoregression(models, forecast_origins(history, lags=lags), horizon, lags)
+    forecasts = forecast_autoregression(fit_autoregression(training_samples(history, lags), lags=lags), horizon, lags)
     return forecasts.select("ticker", "step", "forecast_date", "forecast")
 
 
@@ -66,7 +65,7 @@ def autoregressive_cross_validation(
     """
     history, fold_key = volatility_history(read_bars(spark, data_dir)), ("ticker", "fold")
     samples = expanding_folds(lag_samples(history, lags=lags).where(has_enough_samples()), folds)
-    tested = predict_autoregression(fit_autoregression(samples, fold_key, lags), samples.where("is_test"), fold_key, lags)
+    tested = predict_held_out(fit_autoregression(samples, fold_key, lags), lags)
     output = OutputFolder(spark, output_dir, "autoregressive_cross_validation")
     return _publish_folds(score_predictions(tested, *fold_key, "n_train"), output, averaged=("mae", "rmse"))
 

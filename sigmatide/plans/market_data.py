@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sigmatide.defaults import DAYS_PER_YEAR
 from sigmatide.operators.cleaning import audit_bars, null_non_finite, repair_bars, trailing_period
 from sigmatide.operators.dedup import daily_series, first_bar_per_day
-from sigmatide.operators.volatility import revised_history, volatility_history
+from sigmatide.operators.incremental import revised_rows, tracked_history
 from sigmatide.runtime import run_together
 from sigmatide.sources.downloads import downloaded_bars, newer_than_stored, rejected_lines
 from sigmatide.sources.market import read_bars, read_table
@@ -73,7 +73,7 @@ def incremental_volatility_update(
     end = last_arrival + timedelta(microseconds=1)
     for until in sorted({min(datetime.fromisoformat(cutoff), end) for cutoff in cutoffs} | {end}):
         advance_volatility_table(table, bars, until)
-    return table.read().drop("close_price")
+    return table.read().select(*BAR_KEY, "bar_id", "returns", "volatility")
 
 
 def advance_volatility_table(table: Table, bars: DataFrame, until: datetime) -> None:
@@ -85,10 +85,10 @@ def advance_volatility_table(table: Table, bars: DataFrame, until: datetime) ->
     arrivals, label = bars.where(arrived < F.lit(str(until)).cast("timestamp_ntz")), until.strftime(PROGRESS_FORMAT)
     progress = table.last_label()
     if progress is None:
-        table.replace(volatility_history(arrivals), label)
+        table.replace(tracked_history(arrivals), label)
     elif (since := datetime.strptime(progress, PROGRESS_FORMAT)) < until:
         arrivals = arrivals.where(arrived >= F.lit(str(since)).cast("timestamp_ntz"))
-        table.upsert(revised_history(table.read(), arrivals), label)
+        table.upsert(revised_rows(table.read(), arrivals), label)
 
 
 def trailing_year_bars(spark: SparkSession, data_dir: str, days: int = DAYS_PER_YEAR) -> DataFrame:

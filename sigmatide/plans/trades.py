@@ -1,10 +1,8 @@
 """Jobs on single trades."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sigmatide.defaults import ANOMALY_THRESHOLD, HOURS_PER_YEAR, VOL_WINDOW
 from sigmatide.operators import trades
@@ -13,20 +11,11 @@ from sigmatide.operators.series import INTRADAY
 from sigmatide.operators.volatility import add_returns, add_volatility
 from sigmatide.runtime import spread
 from sigmatide.sources.market import read_table
-from sigmatide.validation import require_choices
 
 
 def bars_from_trades(spark: SparkSession, data_dir: str, intervals: Sequence[str] = ("1h", "1d")) -> DataFrame:
-    """Open, high, low, close and volume bars at several intervals; the longer ones are merged from the shortest."""
-    require_choices("bar interval", intervals, trades.INTERVALS)
-    shortest, *longer = (interval for interval in trades.INTERVALS if interval in intervals)
-    finest = trades.to_bars(read_table(spark, data_dir, "trades"), shortest)
-    by_interval = {shortest: finest} | {interval: trades.coarsen_bars(finest, interval) for interval in longer}
-    labelled = (
-        bars.select("ticker", F.lit(interval).alias("bar_interval"), *bars.columns[1:])
-        for interval, bars in by_interval.items()
-    )
-    return reduce(DataFrame.unionByName, labelled)
+    """Open, high, low, close and volume bars from raw trades, by default hourly and daily."""
+    return trades.to_bars_by_interval(read_table(spark, data_dir, "trades"), intervals)
 
 
 def intraday_volatility_anomalies(

@@ -24,8 +24,8 @@ def downloaded_bars(lines: DataFrame) -> DataFrame:
     whole: its unreadable numbers stay null.
     """
     numbers = [parse_number(text).alias(name) for name, text in NUMBER_TEXTS.items()]
-    bars = _with_bar_key(lines).dropna(subset=BAR_KEY).select(*BAR_KEY, *numbers, "fetched_at", "line_id")
-    return first_per_key(bars, BAR_KEY, F.desc("fetched_at"), F.asc("line_id"))
+    winners = first_per_key(_with_bar_key(lines).drop("symbol", "date_text"), BAR_KEY, F.desc("fetched_at"), F.asc("line_id"))
+    return winners.dropna(subset=BAR_KEY).select(*BAR_KEY, *numbers, "fetched_at", "line_id")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path, declared = table_path(data_dir, name), SCHEMAS[name]
     found = spark.read.parquet(path)
     require_columns(found, *declared)
-    deviating = {column: kind for column, kind in found.dtypes if declared.get(column, kind) != kind}
+    # Zoned timestamps are stored in UTC, so they can be read as declared; a cast would apply the session's zone.
+    deviating = {name: kind for name, kind in found.dtypes if kind not in (declared.get(name, kind), "timestamp")}
     table = spark.read.schema(ddl(declared | deviating)).parquet(path)
     return table.withColumns({column: F.col(column).try_cast(declared[column]) for column in deviating})
 

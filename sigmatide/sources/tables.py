@@ -6,15 +6,18 @@ just the changed rows, so an upsert costs as much as its input, not as much as t
 ``Table.superseded`` lists what a retention policy may remove. A table takes one writer at a time.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sigmatide.runtime import new_work_folder, run_together
 
+log = logging.getLogger(__name__)
+
 # After this many partial versions in a row the table is rewritten whole, which keeps reads cheap.
 MAX_PARTIAL_VERSIONS = 32
 
@@ -106,7 +109,7 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """A Parquet or JSON result table. With a ``key`` it takes upserts, without one appends."""
+    """A Parquet or JSON result table. With a ``key`` it also takes upserts."""
 
     def __init__(self, spark: SparkSession, path: str, key: tuple[str, ...] = (), file_format: str = "parquet"):
         super().__init__(spark, path)
@@ -115,23 +118,19 @@ class Table(VersionedFolder):
         self._schema: StructType | None = None
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make ``rows`` the table's whole content. Like the other writes, returns the rows as they were stored."""
+        """Make ``rows`` the table's whole content. Like ``upsert``, returns the rows as they were stored."""
         return self._write(rows, whole=True, label=label)
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add rows to a table without a key."""
-        if self.key:
-            raise ValueError(f"{self.path} has a key; use upsert")
-        return self._add(rows, label)
-
-    def upsert(self, rows: DataFrame, label: str = "", clear: DataFrame | None = None) -> DataFrame:
-        """Replace the stored rows of every key in ``rows``. Keys in ``clear`` lose theirs even without new ones."""
+    def upsert(self, rows: DataFrame, label: str = "", delete: Column | None = None) -> DataFrame:
+        """Replace the stored rows of every key in ``rows``. A row that meets ``delete`` only removes the old ones."""
         if not self.key:
-            raise ValueError(f"{self.path} has no key; use append")
-        if clear is not None:
-            markers = clear.select(*self.key, F.lit(True).alias(DELETED))
-            rows = rows.withColumn(DELETED, F.lit(False)).unionByName(markers, allowMissingColumns=True)
-        return self._add(rows, label)
+            raise ValueError(f"{self.path} has no key to upsert by")
+        versions = self.versions()
+        if len(versions) > MAX_PARTIAL_VERSIONS:
+            self.replace(self.read(), versions[-1].label)
+        if delete is not None:
+            rows = rows.withColumn(DELETED, delete) if versions else rows.where(~delete)
+        return self._write(rows, whole=not versions, label=label)
 
     def read(self) -> DataFrame:
         """The current rows. Only the partial versions are shuffled to find each key's last state."""
@@ -146,12 +145,6 @@ class Table(VersionedFolder):
             changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return self._live(changes.drop("_version", "_age").unionByName(untouched))
 
-    def _add(self, rows: DataFrame, label: str) -> DataFrame:
-        versions = self.versions()
-        if len(versions) > MAX_PARTIAL_VERSIONS:
-            self.replace(self.read(), versions[-1].label)
-        return self._write(rows, whole=not versions, label=label)
-
     def _write(self, rows: DataFrame, whole: bool, label: str) -> DataFrame:
         if self.key and DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
@@ -159,6 +152,7 @@ class Table(VersionedFolder):
         rows.write.format(self.file_format).options(ignoreNullFields=False).option(
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", True
         ).save(location)
+        log.info("Wrote %s", location)
         self._schema = rows.schema
         return self._live(self._load(location))
 

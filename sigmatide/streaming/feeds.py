@@ -33,7 +33,7 @@ def replay_table(data_dir: str, name: str, output: OutputFolder, batches: int =
             table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(pieces.next_location())
         folder = pieces.last_location()
         table = output.spark.read.schema(table.schema).parquet(folder)
-    return watch_folder(output.spark, folder, name, math.ceil(len(table.inputFiles()) / batches))
+    return watch_folder(output.spark, folder, name, max(1, len(table.inputFiles()) // batches))
 
 
 def start_updates(

@@ -1,8 +1,4 @@
-"""Streams that keep alerts, regimes and forecasts in step with arriving daily bars.
-
-A late bar can change values any distance away, so no window of recent bars would do as state. Instead each batch's
-closes are added to a table, and the tickers in the batch are recomputed from it by the batch operators.
-"""
+"""Streams that keep alerts, regimes and forecasts in step with arriving daily bars."""
 
 from collections.abc import Callable
 
@@ -10,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sigmatide.defaults import ANOMALY_THRESHOLD, HORIZON
+from sigmatide.defaults import ANOMALY_THRESHOLD, HORIZON, LAGS, VOL_WINDOW
 from sigmatide.operators.anomalies import flag_by_zscore
-from sigmatide.operators.dedup import first_bar_per_day
 from sigmatide.operators.networks import forecast_networks, newest_models
 from sigmatide.operators.regimes import current_regimes
 from sigmatide.operators.samples import forecast_origins, require_horizon
-from sigmatide.operators.volatility import volatility_history
+from sigmatide.operators.volatility import add_returns, add_volatility
+from sigmatide.runtime import cached, spread
 from sigmatide.sources.market import read_table
 from sigmatide.sources.schemas import BAR_KEY
 from sigmatide.sources.tables import OutputFolder
+from sigmatide.streaming.close_history import affected_closes
 from sigmatide.streaming.feeds import replay_table, start_updates
 
 # Name and key of each result table.
-ALERTS = ("alerts", ("ticker",))
+ALERTS = ("alerts", BAR_KEY)
 CURRENT_REGIMES = ("current_regimes", ("ticker",))
 FORECASTS = ("forecasts", ("ticker",))
 
@@ -32,12 +29,13 @@ def start_volatility_alerts(
     bars: DataFrame, output: OutputFolder, every: str | None = None, threshold: float = ANOMALY_THRESHOLD
 ) -> StreamingQuery:
     """Keep the z-score anomalies in ``alerts``, revising and withdrawing them when late bars change the history."""
+    alerts = output.table(*ALERTS)
 
-    def alerts(history: DataFrame) -> DataFrame:
-        flagged = flag_by_zscore(history, threshold=threshold).where("is_anomaly")
-        return flagged.select(*BAR_KEY, "volatility", "z_score", "direction")
+    def publish(recent: DataFrame) -> None:
+        judged = flag_by_zscore(recent, threshold=threshold).where("is_affected")
+        alerts.upsert(judged.select(*BAR_KEY, "volatility", "z_score", "direction"), delete=F.col("direction") == "Normal")
 
-    return _start_per_ticker(bars, output, ALERTS, alerts, every)
+    return _start_monitor(bars, output, "alerts", VOL_WINDOW - 1, publish, every)
 
 
 def stream_volatility_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,11 +49,12 @@ def start_current_regimes(
     bars: DataFrame, models: DataFrame, output: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per ticker that has a regime model and a volatility in ``current_regimes``."""
+    regimes = output.table(*CURRENT_REGIMES)
 
-    def regimes(history: DataFrame) -> DataFrame:
-        return current_regimes(history, models).where(F.isnotnull("as_of"))
+    def publish(recent: DataFrame) -> None:
+        regimes.upsert(current_regimes(recent, models).where(F.isnotnull("as_of")))
 
-    return _start_per_ticker(bars, output, CURRENT_REGIMES, regimes, every)
+    return _start_monitor(bars, output, "current_regimes", 0, publish, every)
 
 
 def stream_current_regime(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,13 +70,13 @@ def start_forecast_refresh(
 ) -> StreamingQuery:
     """Keep the forecast of each ticker's newest network in ``forecasts``."""
     require_horizon(horizon)
-    newest = newest_models(models, ["ticker"])
+    newest, forecasts = newest_models(models, ["ticker"]), output.table(*FORECASTS)
 
-    def forecasts(history: DataFrame) -> DataFrame:
-        steps = forecast_networks(newest, forecast_origins(history), horizon)
-        return steps.select("ticker", "step", "model_id", "forecast_date", "forecast")
+    def publish(recent: DataFrame) -> None:
+        steps = forecast_networks(newest, forecast_origins(recent), horizon)
+        forecasts.upsert(steps.select("ticker", "step", "model_id", "forecast_date", "forecast"))
 
-    return _start_per_ticker(bars, output, FORECASTS, forecasts, every)
+    return _start_monitor(bars, output, "forecasts", LAGS - 1, publish, every)
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,21 +87,23 @@ def stream_forecast_refresh(spark: SparkSession, data_dir: str, output_dir: str
     return output.table(*FORECASTS).read()
 
 
-def _start_per_ticker(
+def _start_monitor(
     bars: DataFrame,
     output: OutputFolder,
-    result: tuple[str, tuple[str, ...]],
-    derive: Callable[[DataFrame], DataFrame],
+    name: str,
+    context: int,
+    publish: Callable[[DataFrame], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Replace all rows of each ticker in a batch by what ``derive`` makes of its volatility history."""
-    name = result[0]
-    closes, table = output.table(f"{name}_closes"), output.table(*result)
+    """Call ``publish`` with the end of each volatility history that a batch changes.
+
+    The volatilities are right on the ``is_affected`` rows and on the ``context`` rows before them.
+    """
 
     def apply(batch: DataFrame) -> None:
-        arrived = closes.append(first_bar_per_day(batch.select(*BAR_KEY, "bar_id", "close_price")))
-        tickers = arrived.select("ticker").distinct()
-        rows = derive(volatility_history(closes.read().join(tickers, "ticker", "left_semi")))
-        table.upsert(rows, clear=tickers)
+        with cached(batch) as closes:
+            # The state commits only if the whole batch is read, and Spark skips a join whose other side is empty.
+            closes.count()
+            publish(add_volatility(add_returns(spread(closes, "ticker"))))
 
-    return start_updates(bars, output, name, apply, every)
+    return start_updates(affected_closes(bars, VOL_WINDOW - 1 + context), output, name, apply, every)

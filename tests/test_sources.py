@@ -53,10 +53,10 @@ def test_prices_stored_as_text_are_converted(spark, tmp_path):
     assert [row.close_price for row in read_bars(spark, tmp_path).orderBy("bar_id").collect()] == [2.5, None]
 
 
-def test_upserts_replace_insert_and_clear_keys(spark, tmp_path, pairs):
+def test_upserts_replace_insert_and_delete_keys(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path), ("name",))
     table.upsert(pairs(("a", 1), ("b", 2), ("b", 3), ("c", 4), ("d", 5)))
-    table.upsert(pairs(("b", 6), ("e", 7)), clear=pairs(("b", 0), ("c", 0), ("d", 0)))
+    table.upsert(pairs(("b", 6), ("e", 7), ("c", 0), ("d", 0)), delete=F.col("value") == 0)
     table.upsert(pairs(("d", 8), ("e", 9)))
     assert content(table) == [("a", 1), ("b", 6), ("d", 8), ("e", 9)]
 
@@ -76,13 +76,13 @@ def test_a_write_that_stops_halfway_is_invisible(spark, tmp_path, pairs):
     assert table.superseded() == [str(unfinished)]
 
 
-def test_appends_add_up_until_the_table_is_replaced(spark, tmp_path, pairs):
-    table = Table(spark, str(tmp_path))
-    for name in "abb":
-        assert table.append(pairs((name, 1))).count() == 1
-    assert content(table) == [("a", 1), ("b", 1), ("b", 1)]
+def test_replacing_drops_all_earlier_rows(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path), ("name",))
+    for name in "ab":
+        assert table.upsert(pairs((name, 1))).count() == 1
     table.replace(pairs(("c", 2)))
     assert content(table) == [("c", 2)]
+    assert len(table.superseded()) == 2
 
 
 def test_partial_versions_are_compacted(spark, tmp_path, pairs, monkeypatch):
@@ -132,7 +132,7 @@ def test_a_late_bar_rewrites_only_the_rows_it_changes(spark, tmp_path):
     assert len(table.versions()) == 2
     rewritten = in_date_order(spark.read.parquet(table.last_location()))
     assert rewritten[list(BAR_KEY)].to_numpy().tolist() == [["A", day(offset)] for offset in range(50, 81)]
-    final = to_pandas(table.read().drop("close_price"))
+    final = to_pandas(table.read().drop("close_price", "needs_from"))
     assert_same_rows(final, query(market_data_sql.VOLATILITY_TABLE, market), "ticker bar_date")
 
 
