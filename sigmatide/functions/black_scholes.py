@@ -26,7 +26,9 @@ def implied_volatility(
     """
 
     @F.pandas_udf("double")
-    def solve_batch(price: pd.Series, spot: pd.Series, strike: pd.Series, years: pd.Series, call: pd.Series) -> pd.Series:
+    def solve_batch(
+        price: pd.Series, spot: pd.Series, strike: pd.Series, years: pd.Series, call: pd.Series
+    ) -> pd.Series:
         numbers = np.array([price, spot, strike, years], dtype=float)
         usable = (np.isfinite(numbers) & (numbers > 0)).all(axis=0)
         volatility = np.full(len(price), np.nan)

@@ -1,6 +1,6 @@
 """One ticker's small forecasting network: its output, its gradient and its training loop.
 
-A network is a list of layers, each a mapping with ``kernel``, ``recurrent`` (None in a dense layer) and ``bias``.
+A network is a list of layers, each a mapping with ``kernel``, ``bias`` and, unless it is dense, ``recurrent``.
 Every forward function also returns its own backward function. Activations are laid out units by samples, which
 keeps the gates of a recurrent cell contiguous in memory.
 """
@@ -12,7 +12,9 @@ import numpy as np
 
 from sigmatide.kernels.scaling import standardiser
 
-Layer = dict[str, np.ndarray | None]
+Layer = dict[str, np.ndarray]
+
+_MATRICES = ("kernel", "recurrent")
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,10 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.tanh(values * 0.5) * 0.5 + 0.5
 
 
+# A cell takes what the input drives and what the hidden state recalls, then the previous hidden state and memory.
+# Its backward function maps the gradients of the new state and memory to those of these four.
+
+
 def _simple_cell(driven, recalled, hidden, memory):
     output = np.tanh(driven + recalled)
 
@@ -80,7 +86,8 @@ def _gru_cell(driven, recalled, hidden, memory):
         d_candidate = d_replaced * (1 - candidate * candidate)
         d_recalled = d_candidate * reset
         d_gates = [d_replaced * kept, d_recalled * recalled[2] * (1 - reset)]
-        return np.concatenate([*d_gates, d_candidate]), np.concatenate([*d_gates, d_recalled]), d_output * keep, d_memory
+        d_driven = np.concatenate([*d_gates, d_candidate])
+        return d_driven, np.concatenate([*d_gates, d_recalled]), d_output * keep, d_memory
 
     return candidate + kept, memory, backward
 
@@ -148,10 +155,13 @@ def load(model: Mapping) -> Callable[[np.ndarray], np.ndarray]:
     """A stored model as a function from raw lags (samples by lags, newest first) to predictions."""
     layers = []
     for stored in model["layers"]:
-        width = len(stored["bias"])
-        matrices = {name: np.reshape(stored[name], (-1, width)) for name in ("kernel", "recurrent") if stored[name] is not None}
-        layers.append({**matrices, "bias": np.asarray(stored["bias"])})
-    return lambda lags: forward(model["model_type"], layers, ((lags - model["scaler_mean"]) / model["scaler_scale"]).T)[0]
+        bias, matrices = np.asarray(stored["bias"]), (name for name in _MATRICES if stored[name] is not None)
+        layers.append({name: np.reshape(stored[name], (-1, len(bias))) for name in matrices} | {"bias": bias})
+
+    def predict(lags: np.ndarray) -> np.ndarray:
+        return forward(model["model_type"], layers, ((lags - model["scaler_mean"]) / model["scaler_scale"]).T)[0]
+
+    return predict
 
 
 def initial_layers(model_type: str, lags: int, units: tuple[int, ...], rng: np.random.Generator) -> list[Layer]:

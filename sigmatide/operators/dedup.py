@@ -30,7 +30,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFr
     return top_per_key(rows, key, order, 1, "_place").drop("_place")
 
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, place: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, place: str
+) -> DataFrame:
     """The first ``count`` rows of every key, numbered from 1 in the column ``place``.
 
     Spark applies the limit on both sides of the shuffle, so each map task sends at most ``count`` rows per key.

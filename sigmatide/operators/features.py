@@ -95,11 +95,12 @@ def add_anomaly_features(
     require_columns(rows, column)
     require_within("A window for moments", min(windows), 4)
     lengths = sorted({*windows, VOL_OF_VOL_WINDOW})
-    moments = _with_central_moments(rows.withColumn("vol_roc", ratio(column, series.previous(column)) - 1), column, lengths, series)
+    rows = rows.withColumn("vol_roc", ratio(column, series.previous(column)) - 1)
+    moments = _with_central_moments(rows, column, lengths, series)
     shapes = {n: _window_shape(n, F.col(column)) for n in lengths}
     features = {f"vol_{name}_{n}": feature for n in windows for name, feature in shapes[n].items()}
     features["vol_of_vol"] = shapes[VOL_OF_VOL_WINDOW]["std"]
-    kept = [name for name in dict.fromkeys([*rows.columns, "vol_roc"]) if name not in features]
+    kept = [name for name in rows.columns if name not in features]
     return moments.select(*kept, *(feature.alias(name) for name, feature in features.items()))
 
 

@@ -15,8 +15,8 @@ def fit_each(
 ) -> DataFrame:
     """Replace the ``inputs`` of every row by the ``model_columns`` that ``fit`` returns for them.
 
-    Rows are dealt out evenly, as fitting takes far longer than their size suggests. A fit that fails on its numbers
-    leaves the message in ``error`` and stops no other; any other failure is the task's, and Spark retries it.
+    Rows are dealt out evenly, as fitting takes far longer than their size suggests. A fit that fails leaves the
+    message in ``error`` and stops no other. Running out of memory is the task's failure, which Spark retries.
     """
     kept = {name: kind for name, kind in problems.dtypes if name not in inputs}
     columns = kept | model_columns | {"error": "string"}
@@ -26,7 +26,9 @@ def fit_each(
             for problem in batch.to_dict("records"):
                 try:
                     model = fit(*(problem[name] for name in inputs))
-                except (ArithmeticError, ValueError) as error:
+                except MemoryError:
+                    raise
+                except Exception as error:
                     model = {"error": f"{type(error).__name__}: {error}"}
                 yield pd.DataFrame([[(problem | model).get(name) for name in columns]], columns=list(columns))
 

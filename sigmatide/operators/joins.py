@@ -5,8 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sigmatide.runtime import spread
+
 # A key and a few numbers per row: some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+# Any key outside this many busiest holds too small a share of the rows to need splitting.
+MAX_SHARDED_KEYS = 50_000
+
+
+def join_in_shards(
+    clients: DataFrame, data: DataFrame, keys: Sequence[str], client_id: str, per_shard: int, how: str = "inner"
+) -> DataFrame:
+    """Join ``clients``, such as requests or models, to the bounded ``data`` of their key.
+
+    A key with many clients is served in shards of about ``per_shard``, each with its own copy of the data. The
+    result has the column ``<client_id>_shard`` and is partitioned by key and shard. Neither side is ever broadcast:
+    rows that hold arrays are far larger than Spark estimates.
+    """
+    keys, shard = list(keys), f"{client_id}_shard"
+    needs = clients.groupBy(*keys).agg(F.ceil(F.count("*") / per_shard).alias("shards")).where(F.col("shards") > 1)
+    busiest = F.broadcast(needs.orderBy(F.desc("shards"), *keys).limit(MAX_SHARDED_KEYS))
+    shards = F.coalesce("shards", F.lit(1))
+    dealt = clients.join(busiest, keys, "left").withColumn(shard, F.pmod(F.xxhash64(client_id), shards))
+    copied = data.join(busiest, keys, "left").withColumn(shard, F.explode(F.sequence(F.lit(0), shards - 1)))
+    return spread(dealt.drop("shards"), *keys, shard).hint("merge").join(copied.drop("shards"), [*keys, shard], how)
 
 
 def join_statistics(

@@ -105,7 +105,8 @@ class Blocks:
             at_edge | (F.col("_place") == 1)
         )
         rows_skipped = start + length - F.sum(length).over(Series(self.keys, "position").so_far)
-        runs = contenders.withColumn("_run", rows_skipped).groupBy(*self.keys, "_run").agg(F.sum(length).alias("length"))
+        by_run = contenders.withColumn("_run", rows_skipped).groupBy(*self.keys, "_run")
+        runs = by_run.agg(F.sum(length).alias("length"))
         return runs.groupBy(*self.keys).agg(F.max("length").alias("longest_run"))
 
     def _start(self) -> Column:

@@ -1,7 +1,7 @@
 """Neural forecasters, one per ticker and type.
 
 A model is a row in the layout of the ``forecast_models`` table, so freshly trained and saved models are
-interchangeable. Models meet their data through joins and are never collected or broadcast by hand.
+interchangeable. Models meet their data through joins and are never collected or broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,9 +16,9 @@ from sigmatide.kernels import networks
 from sigmatide.kernels.networks import Training
 from sigmatide.operators.dedup import first_per_key
 from sigmatide.operators.fitting import fit_each
+from sigmatide.operators.joins import join_in_shards
 from sigmatide.operators.samples import forecast_steps, require_horizon
 from sigmatide.operators.series import DAILY, Series
-from sigmatide.runtime import spread
 from sigmatide.sources.schemas import NETWORK_LAYERS
 from sigmatide.validation import require_choices, require_within
 
@@ -31,6 +31,7 @@ TRAINING = {
 }
 NETWORK_TYPES = tuple(TRAINING)
 MODEL_KEY = ("ticker", "model_type")
+MODELS_PER_SHARD = 32
 
 _WEIGHTS = {"scaler_mean": "array<double>", "scaler_scale": "array<double>", "layers": NETWORK_LAYERS}
 _MODEL_FIELDS = ("model_type", *_WEIGHTS)
@@ -85,13 +86,13 @@ def predict_networks(models: DataFrame, samples: DataFrame, keep: tuple[str, ...
         pairs = zip(stored.to_dict("records"), lags)
         return pd.Series([_roll_forward(model, values, 1).ravel() for model, values in pairs])
 
-    matched = spread(models.join(series.packed(samples, "lags", "actual"), list(series.keys)))
+    matched = _with_data(models, series.packed(samples, "lags", "actual"), series)
     outputs = predict(F.struct(*_MODEL_FIELDS), F.flatten("rows.lags"))
     return series.unpacked(matched, "predicted", outputs, keep)
 
 
-def forecast_networks(models: DataFrame, origins: DataFrame, horizon: int) -> DataFrame:
-    """Forecast ``horizon`` days with every model from its ticker's origin; one row per model and step."""
+def forecast_networks(models: DataFrame, origins: DataFrame, horizon: int, series: Series = DAILY) -> DataFrame:
+    """Forecast ``horizon`` days with every model from its series' origin; one row per model and step."""
     require_horizon(horizon)
 
     @F.pandas_udf("array<double>")
@@ -99,9 +100,11 @@ def forecast_networks(models: DataFrame, origins: DataFrame, horizon: int) -> Da
         pairs = zip(stored.to_dict("records"), lags)
         return pd.Series([_roll_forward(model, values, horizon).ravel() for model, values in pairs])
 
-    steps = forecast_steps(models.join(origins, "ticker"), forecast(F.struct(*_MODEL_FIELDS), "lags"))
+    steps = forecast_steps(_with_data(models, origins, series), forecast(F.struct(*_MODEL_FIELDS), "lags"))
     last_volatility = F.get("lags", 0).alias("last_volatility")
-    return steps.select("model_id", "step", *MODEL_KEY, "as_of", "forecast_date", last_volatility, "forecast")
+    return steps.select(
+        "model_id", "step", *series.keys, "model_type", "as_of", "forecast_date", last_volatility, "forecast"
+    )
 
 
 def forecast_with_intervals(
@@ -136,12 +139,12 @@ def forecast_with_intervals(
     known, lags = F.size("rows"), F.size("scaler_mean")
     used = F.least(known, lags + calibration_bars)
     origins = (
-        models.join(DAILY.packed(history.dropna(subset="volatility"), "volatility"), "ticker")
+        _with_data(models, DAILY.packed(history.dropna(subset="volatility"), "volatility"), DAILY)
         .where(known >= lags)
         .withColumns({"as_of": F.array_max("rows.bar_date"), "recent": F.slice("rows.volatility", -used, used)})
     )
     value, margin = F.col("forecast.value"), F.col("forecast.margin")
-    return forecast_steps(spread(origins), forecast(F.struct(*_MODEL_FIELDS), "recent")).select(
+    return forecast_steps(origins, forecast(F.struct(*_MODEL_FIELDS), "recent")).select(
         "model_id",
         "step",
         *MODEL_KEY,
@@ -166,6 +169,11 @@ def blend_predictions(predictions: DataFrame, weight: str = "blend_weight", seri
     )
 
 
+def _with_data(models: DataFrame, data: DataFrame, series: Series) -> DataFrame:
+    """Each model beside the one row that ``data`` has for its series."""
+    return join_in_shards(models, data, series.keys, "model_id", MODELS_PER_SHARD).drop("model_id_shard")
+
+
 def _roll_forward(model: dict, lags: np.ndarray, horizon: int) -> np.ndarray:
     """From each row of lags, ``horizon`` forecasts that each become the next step's newest lag."""
     predict, width = networks.load(model), len(model["scaler_mean"])

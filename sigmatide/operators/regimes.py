@@ -83,16 +83,16 @@ def _nearest_state() -> Column:
     return F.array_min(F.transform("means", candidate))
 
 
-def current_regimes(history: DataFrame, models: DataFrame) -> DataFrame:
-    """Per model, what its ticker's last volatility says on its own.
+def current_regimes(history: DataFrame, models: DataFrame, series: Series = DAILY) -> DataFrame:
+    """Per model, what its series' last volatility says on its own.
 
     ``state`` is the most probable one given the start probabilities, and ``probability`` its posterior. ``regime``
-    names the nearest state, as ``classify`` does. A ticker without volatility gets state -1.
+    names the nearest state, as ``classify`` does. A series without volatility gets state -1.
     """
     latest = (
         history.dropna(subset="volatility")
-        .groupBy("ticker")
-        .agg(F.max("bar_date").alias("as_of"), F.max_by("volatility", "bar_date").alias("volatility"))
+        .groupBy(*series.keys)
+        .agg(F.max(series.order).alias("as_of"), F.max_by("volatility", series.order).alias("volatility"))
     )
 
     def log_weight(start: Column, state: Column) -> Column:
@@ -103,14 +103,14 @@ def current_regimes(history: DataFrame, models: DataFrame) -> DataFrame:
     # In logarithms, because far from every state all densities underflow. An impossible start gives null.
     weighed = (
         in_volatility_units(models)
-        .join(latest, "ticker", "left")
+        .join(latest, list(series.keys), "left")
         .withColumn("weights", F.transform("states.start_prob", log_weight))
     )
     best = F.array_max("weights")
     relative = F.transform("weights", lambda weight: F.zeroifnull(F.exp(weight - best)))
     regime = F.when(F.isnull("volatility"), NO_DATA_REGIME).otherwise(F.get("regimes", _nearest_state()["state"]))
     return weighed.select(
-        "ticker",
+        *series.keys,
         "as_of",
         "volatility",
         (F.zeroifnull(F.array_position("weights", best)) - 1).cast("int").alias("state"),
@@ -119,6 +119,17 @@ def current_regimes(history: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def starting_anywhere(models: DataFrame) -> DataFrame:
+    """The models with their long-run shares as start probabilities.
+
+    A model fitted to one history is all but certain of the state that this history began in. For judging a bar
+    from any other time on its own, the long-run shares are the right prior.
+    """
+    shares = long_run_shares(F.col("states.start_prob"), F.col("states.transition"))
+    restarted = F.zip_with("states", shares, lambda state, share: state.withField("start_prob", share))
+    return models.withColumn("states", restarted)
+
+
 def durations(decoded: DataFrame, series: Series = DAILY) -> DataFrame:
     """Per series and state, how many unbroken runs it had and how many bars they lasted."""
     # Within a run, the number of earlier bars in other states stays the same.

@@ -4,30 +4,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmatide.operators.dedup import first_bar_per_day
+from sigmatide.operators.joins import join_in_shards
 from sigmatide.operators.series import Series
-from sigmatide.runtime import spread
+from sigmatide.operators.volatility import add_returns, add_volatility
 
 # A popular ticker is served in shards of about this many requests, each with its own copy of the ticker's bars.
 REQUESTS_PER_SHARD = 16
 
 # A request's view of one ticker. Including the shard lets windows reuse the partitioning of the join.
-REQUESTED = Series(("ticker", "shard", "request_id"), "bar_date")
+REQUESTED = Series(("ticker", "request_id_shard", "request_id"), "bar_date")
 
 
 def requested_bars(requests: DataFrame, stored_bars: DataFrame) -> DataFrame:
     """One row per request, listed ticker and day in its range, carrying the bar and the request's settings."""
-    listings, shard_counts = _sharded_listings(requests.where(F.col("start_date") < F.col("end_date")))
-    bars = _copied_per_shard(first_bar_per_day(stored_bars), shard_counts)
-    matched = spread(listings, "ticker", "shard").hint("shuffle_hash").join(bars, ["ticker", "shard"])
+    listings = _listings(requests.where(F.col("start_date") < F.col("end_date")))
+    bars = first_bar_per_day(stored_bars).join(listings.select("ticker").distinct(), "ticker", "left_semi")
+    matched = join_in_shards(listings, bars, ["ticker"], "request_id", REQUESTS_PER_SHARD)
     return matched.where(_in_range(F.col("bar_date")))
 
 
+def requested_history(requests: DataFrame, stored_bars: DataFrame, window: int | None = None) -> DataFrame:
+    """The requested bars with returns and volatility, over ``window`` or else each request's own window."""
+    returns = add_returns(requested_bars(requests, stored_bars), series=REQUESTED)
+    return add_volatility(returns, window or F.col("vol_window"), REQUESTED)
+
+
 def request_coverage(requests: DataFrame, assets: DataFrame, stored_bars: DataFrame) -> DataFrame:
     """Per request, its ``status`` and how many of its tickers are unknown or have no bar in its range.
 
     Bars are counted against one list of days per ticker, so no row per request and bar is ever made.
     """
-    listings, shard_counts = _sharded_listings(requests)
     sightings = stored_bars.select("ticker", "bar_date").unionByName(
         assets.select("ticker", F.lit(True).alias("known")), allowMissingColumns=True
     )
@@ -36,7 +42,8 @@ def request_coverage(requests: DataFrame, assets: DataFrame, stored_bars: DataFr
         .groupBy("ticker")
         .agg(F.collect_list("bar_date").alias("days"), F.bool_or("known").alias("known"))
     )
-    per_ticker = listings.join(_copied_per_shard(calendars, shard_counts), ["ticker", "shard"], "left").select(
+    matched = join_in_shards(_listings(requests), calendars, ["ticker"], "request_id", REQUESTS_PER_SHARD, "left")
+    per_ticker = matched.select(
         "request_id", "known", F.zeroifnull(F.array_size(F.filter("days", _in_range))).alias("bars")
     )
     counts = per_ticker.groupBy("request_id").agg(
@@ -72,15 +79,6 @@ def _in_range(day: Column) -> Column:
     return (day >= F.col("start_date")) & (day < F.col("end_date"))
 
 
-def _sharded_listings(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One row per request and distinct ticker with its ``shard``, and each requested ticker's number of shards."""
-    listings = requests.withColumn("ticker", F.explode(F.array_distinct("tickers"))).drop("tickers")
-    shard_counts = listings.groupBy("ticker").agg(F.ceil(F.count("*") / REQUESTS_PER_SHARD).alias("shards"))
-    shard = F.pmod(F.xxhash64("request_id"), "shards")
-    return listings.join(shard_counts, "ticker").withColumn("shard", shard).drop("shards"), shard_counts
-
-
-def _copied_per_shard(rows: DataFrame, shard_counts: DataFrame) -> DataFrame:
-    """The rows of requested tickers, once for each of their shards."""
-    shards = F.sequence(F.lit(0), F.col("shards") - 1)
-    return rows.join(shard_counts, "ticker").withColumn("shard", F.explode(shards)).drop("shards")
+def _listings(requests: DataFrame) -> DataFrame:
+    """One row per request and distinct ticker."""
+    return requests.withColumn("ticker", F.explode(F.array_distinct("tickers"))).drop("tickers").dropna(subset="ticker")

@@ -53,12 +53,14 @@ def expanding_folds(samples: DataFrame, folds: int = FOLDS) -> DataFrame:
     return repeated.withColumn("is_test", F.col("fold") == F.col("_testing_fold")).drop("_testing_fold")
 
 
-def training_samples(history: DataFrame, lags: int = LAGS) -> DataFrame:
-    """The samples of every ticker that has enough to train on, split into training and test."""
-    return hold_out(lag_samples(history, lags=lags).where(has_enough_samples()))
+def training_samples(history: DataFrame, lags: int = LAGS, series: Series = DAILY) -> DataFrame:
+    """The samples of every series that has enough to train on, split into training and test."""
+    return hold_out(lag_samples(history, lags=lags, series=series).where(has_enough_samples()))
 
 
-def forecast_origins(rows: DataFrame, target: str = "volatility", lags: int = LAGS, series: Series = DAILY) -> DataFrame:
+def forecast_origins(
+    rows: DataFrame, target: str = "volatility", lags: int = LAGS, series: Series = DAILY
+) -> DataFrame:
     """Per series with enough values, its last time as ``as_of`` and its last values as ``lags``, newest first."""
     recent = rows.dropna(subset=target).select(
         *series.keys,

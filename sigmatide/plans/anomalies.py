@@ -89,6 +89,11 @@ def ensemble_anomalies_with_forest(spark: SparkSession, data_dir: str, quorum: f
     return ensemble_anomalies(spark, data_dir, detectors.VOTERS, quorum)
 
 
+def ensemble_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the number of bars that the quick vote flags, their rate, their longest run and the latest one."""
+    return anomalies.anomaly_statistics(ensemble_anomalies(spark, data_dir), "ensemble_anomaly")
+
+
 def detector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score past alerts against the verdicts they received: accuracy, precision, recall, F1 and AUC per ticker."""
     reviews = read_table(spark, data_dir, "alert_reviews").drop("bar_date")

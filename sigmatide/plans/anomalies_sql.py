@@ -39,7 +39,8 @@ judged AS (
     SELECT *, CASE WHEN volatility - upper_bound > 1e-12 THEN 'High' WHEN lower_bound - volatility > 1e-12 THEN 'Low'
                    ELSE 'Normal' END AS direction
     FROM history JOIN bounds USING (ticker))
-SELECT ticker, bar_date, volatility, lower_bound, upper_bound, direction <> 'Normal' AS is_anomaly, direction FROM judged"""
+SELECT ticker, bar_date, volatility, lower_bound, upper_bound, direction <> 'Normal' AS is_anomaly, direction
+FROM judged"""
 
 # A covariance matrix of two features is diagonal once the plane is turned by `angle`.
 MAHALANOBIS_ANOMALIES = f"""
@@ -66,9 +67,17 @@ SELECT ticker, bar_date, z.is_anomaly AS zscore_vote, p.is_anomaly AS percentile
        (zscore_vote::INT + percentile_vote::INT) / 2 AS ensemble_score, ensemble_score >= 0.5 AS ensemble_anomaly
 FROM ({ZSCORE_ANOMALIES}) z JOIN ({PERCENTILE_ANOMALIES}) p USING (ticker, bar_date)"""
 
+ANOMALY_VOTE_REPORT = f"""
+WITH votes AS (SELECT *, row_number() OVER ({BY_DAY}) AS place FROM ({ANOMALY_VOTE}))
+SELECT ticker, count(*) AS total_points, count(*) FILTER (ensemble_anomaly) AS anomaly_count,
+       100 * avg(ensemble_anomaly::INT) AS anomaly_percentage, max(run) AS consecutive_anomalies,
+       max(bar_date) FILTER (ensemble_anomaly) AS last_anomaly
+FROM (SELECT *, {streak("ensemble_anomaly")} AS run FROM votes) GROUP BY ticker"""
+
 DETECTOR_METRICS = """
 WITH judged AS (
-    SELECT DISTINCT *, probability > 0.5 AS alarm FROM alert_reviews WHERE confirmed IS NOT NULL AND isfinite(probability)),
+    SELECT DISTINCT *, probability > 0.5 AS alarm
+    FROM alert_reviews WHERE confirmed IS NOT NULL AND isfinite(probability)),
 duels AS (
     SELECT ticker, avg((sign(genuine.probability - harmless.probability) + 1) / 2) AS auc
     FROM judged genuine JOIN judged harmless USING (ticker)

@@ -38,12 +38,15 @@ def rolling(aggregate: str, value: str, length: int | str = 30, series: str = BY
     return f"CASE WHEN count({value}) OVER {frame} = {length} THEN {aggregate}({value}) OVER {frame} END"
 
 
-def history(bars: str, series: str = BY_DAY, window: int | str = 30, periods: int = 365, price: str = "close_price") -> str:
+def history(
+    bars: str, series: str = BY_DAY, window: int | str = 30, periods: int = 365, price: str = "close_price"
+) -> str:
     """Common table expressions: ``history`` adds returns and volatility to ``bars``, and ``scored`` z-scores."""
     return f"""
 raw AS (SELECT *, ln({positive(price)} / lag({positive(price)}) OVER ({series})) AS raw_returns FROM {bars}),
 returned AS (SELECT *, {filled("raw_returns", series)} AS returns FROM raw),
-history AS (SELECT *, {rolling("stddev_samp", "returns", window, series)} * sqrt({periods}) AS volatility FROM returned),
+history AS (
+    SELECT *, {rolling("stddev_samp", "returns", window, series)} * sqrt({periods}) AS volatility FROM returned),
 scored AS (
     SELECT *, {ratio("volatility - volatility_mean", "volatility_std")} AS z_score
     FROM (SELECT *, {rolling("avg", "volatility", window, series)} AS volatility_mean,
@@ -75,7 +78,8 @@ def streak(flag: str, series: str = BY_DAY) -> str:
 
 FINITE_NUMBERS = ", ".join(f"{finite(name)} AS {name}" for name in BAR_NUMBERS)
 
-BARS = "bars AS (SELECT * FROM daily_bars QUALIFY row_number() OVER (PARTITION BY ticker, bar_date ORDER BY bar_id) = 1)"
+BARS = """
+bars AS (SELECT * FROM daily_bars QUALIFY row_number() OVER (PARTITION BY ticker, bar_date ORDER BY bar_id) = 1)"""
 HISTORY = f"{BARS}, {history('bars')}"
 ANALYSED = f"{HISTORY}, {analysis()}"
 

@@ -46,7 +46,7 @@ def preprocess_tickers(
 
 
 def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features for anomaly models: rate of change, rolling moments, distance from the mean, volatility of volatility."""
+    """Features for anomaly models: volatility's rate of change, rolling moments and distance from its averages."""
     featured = add_anomaly_features(volatility_history(read_bars(spark, data_dir)))
     by_window = (f"vol_{name}_{n}" for name in ("ma", "std", "skew", "kurt", "distance_ma") for n in FEATURE_WINDOWS)
     return featured.select(*BAR_KEY, "volatility", "vol_roc", *by_window, "vol_of_vol")

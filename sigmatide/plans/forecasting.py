@@ -29,7 +29,9 @@ from sigmatide.sources.tables import OutputFolder
 from sigmatide.validation import require_choices
 
 
-def autoregressive_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None, lags: int = LAGS) -> DataFrame:
+def autoregressive_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lags: int = LAGS
+) -> DataFrame:
     """Fit a linear volatility forecaster per ticker; returns its coefficients and its errors on the held-out bars.
 
     Writes ``autoregressive_models``, and every ticker's status and metrics to ``autoregressive_results``.
@@ -38,9 +40,10 @@ def autoregressive_fit(spark: SparkSession, data_dir: str, output_dir: str | Non
     fits = checkpoint(fit_autoregression(training_samples(volatility_history(bars), lags), lags=lags))
     failures = fits.select("ticker", F.when(F.isnull("coefficients"), "collinear_lags").alias("error"))
     outcomes = training_outcomes(bars.select("ticker").distinct(), failures)
+    metrics = score_predictions(predict_held_out(fits, lags), "ticker")
     tables = OutputFolder(spark, output_dir, "autoregressive_fit").publish_all(
         autoregressive_models=fits.dropna(subset="coefficients").drop("held_out"),
-        autoregressive_results=outcomes.join(score_predictions(predict_held_out(fits, lags), "ticker"), "ticker", "left"),
+        autoregressive_results=outcomes.join(metrics, "ticker", "left"),
     )
     models, results = tables.values()
     coefficients = (F.get("coefficients", index).alias(f"coef_{index + 1}") for index in range(lags))
@@ -49,7 +52,9 @@ def autoregressive_fit(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def autoregressive_forecast(spark: SparkSession, data_dir: str, horizon: int = MAX_HORIZON, lags: int = LAGS) -> DataFrame:
+def autoregressive_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = MAX_HORIZON, lags: int = LAGS
+) -> DataFrame:
     """Forecast each ticker's volatility by feeding a linear model its own predictions."""
     history = volatility_history(read_bars(spark, data_dir))
     forecasts = forecast_autoregression(fit_autoregression(training_samples(history, lags), lags=lags), horizon, lags)

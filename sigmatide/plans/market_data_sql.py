@@ -51,5 +51,6 @@ _RECEIVED_VALUES = " + ".join(
 
 FILLED_BARS = f"""
 WITH {ANALYSED}
-SELECT ticker, bar_date, r.open_price, r.high_price, r.low_price, r.close_price, r.volume, {_RECEIVED_VALUES} AS n_filled
+SELECT ticker, bar_date, r.open_price, r.high_price, r.low_price, r.close_price, r.volume,
+       {_RECEIVED_VALUES} AS n_filled
 FROM repaired r JOIN bars b USING (ticker, bar_date)"""

@@ -81,7 +81,7 @@ def regime_analysis(
         return output.publish_all(
             regime_history=decode(history, models),
             regime_states=regimes.state_statistics(volatility_models(models)),
-            current_regimes=regimes.current_regimes(history, volatility_models(models)),
+            current_regimes=regimes.current_regimes(history, regimes.starting_anywhere(volatility_models(models))),
         )["regime_history"]
 
 

@@ -71,7 +71,8 @@ SELECT ticker, as_of, volatility, coalesce(state, -1) AS state, coalesce(probabi
 FROM regime_models LEFT JOIN verdicts USING (ticker)"""
 
 DECODED_REGIMES = f"""
-WITH {_DECODED} SELECT ticker, bar_date, volatility, state, regime FROM decoded JOIN model_states USING (ticker, state)"""
+WITH {_DECODED}
+SELECT ticker, bar_date, volatility, state, regime FROM decoded JOIN model_states USING (ticker, state)"""
 
 REGIME_DURATIONS = f"""
 WITH {_DECODED},

@@ -3,13 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigmatide.defaults import HORIZON, REGIME_STATES, VOL_WINDOW
 from sigmatide.operators.agglomeration import average_linkage
 from sigmatide.operators.anomalies import anomaly_statistics, flag_by_zscore
 from sigmatide.operators.cleaning import null_non_finite
-from sigmatide.operators.requests import REQUESTED, is_reversed, request_coverage, requested_bars, unserved_requests
+from sigmatide.operators.fitting import fitted
+from sigmatide.operators.hidden_markov import fit_hidden_markov, volatility_models
+from sigmatide.operators.networks import fit_networks, for_each_type, forecast_networks
+from sigmatide.operators.regimes import current_regimes, starting_anywhere
+from sigmatide.operators.requests import (
+    REQUESTED,
+    is_reversed,
+    request_coverage,
+    requested_bars,
+    requested_history,
+    unserved_requests,
+)
+from sigmatide.operators.samples import forecast_origins, training_samples
 from sigmatide.operators.shapes import distance_matrix, volatility_shapes
-from sigmatide.operators.volatility import RANGE_ESTIMATORS, add_returns, add_volatility, analyse_bars
-from sigmatide.runtime import spill
+from sigmatide.operators.summaries import overview
+from sigmatide.operators.volatility import RANGE_ESTIMATORS, analyse_bars
+from sigmatide.runtime import checkpoint, spill
 from sigmatide.sources.market import read_bars, read_table
 from sigmatide.sources.schemas import BAR_KEY, BAR_NUMBERS
 from sigmatide.sources.tables import OutputFolder
@@ -43,12 +57,38 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     return frames
 
 
+def request_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline price and volatility figures per request and ticker, as of the end of the request's range."""
+    history = requested_history(read_table(spark, data_dir, "analysis_requests"), read_bars(spark, data_dir))
+    return _per_request(overview(history, REQUESTED))
+
+
+def request_regimes(spark: SparkSession, data_dir: str, n_states: int = REGIME_STATES) -> DataFrame:
+    """The regime that each requested ticker ends its range in, under a model learnt from that range alone.
+
+    Tickers with too few or only equal volatilities in the range give no row.
+    """
+    history = _volatilities(spark, data_dir)
+    models = volatility_models(fitted(fit_hidden_markov(history, n_states=n_states, series=REQUESTED)))
+    return _per_request(current_regimes(history, starting_anywhere(models), REQUESTED))
+
+
+def request_forecasts(spark: SparkSession, data_dir: str, model_type: str = "mlp", horizon: int = HORIZON) -> DataFrame:
+    """Forecast each requested ticker's volatility beyond its range, with a network trained on that range alone.
+
+    Tickers with too few samples in the range give no row.
+    """
+    history = _volatilities(spark, data_dir)
+    models = fit_networks(for_each_type(training_samples(history, series=REQUESTED), [model_type]), REQUESTED)
+    origins = forecast_origins(history, series=REQUESTED)
+    forecasts = forecast_networks(checkpoint(fitted(models)), origins, horizon, REQUESTED)
+    return _per_request(forecasts.drop("model_id", "model_type", "as_of"))
+
+
 def request_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly statistics per request and ticker, under the request's own window and threshold."""
-    bars = requested_bars(read_table(spark, data_dir, "analysis_requests"), read_bars(spark, data_dir))
-    window = F.col("vol_window")
-    history = add_volatility(add_returns(bars, series=REQUESTED), window, REQUESTED)
-    flagged = flag_by_zscore(history, window=window, threshold=F.col("anomaly_threshold"), series=REQUESTED)
+    history = requested_history(read_table(spark, data_dir, "analysis_requests"), read_bars(spark, data_dir))
+    flagged = flag_by_zscore(history, "volatility", F.col("vol_window"), F.col("anomaly_threshold"), REQUESTED)
     figures = ("total_points", "anomaly_count", "anomaly_percentage", "consecutive_anomalies", "last_anomaly")
     return anomaly_statistics(flagged, series=REQUESTED).select("request_id", "ticker", *figures)
 
@@ -56,8 +96,18 @@ def request_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster each request's tickers by time-warped volatility shape, into the request's own number of clusters."""
     requests = read_table(spark, data_dir, "analysis_requests")
-    returns = add_returns(requested_bars(requests, read_bars(spark, data_dir)), series=REQUESTED)
-    shapes = volatility_shapes(add_volatility(returns, series=REQUESTED), "request_id", REQUESTED)
+    history = requested_history(requests, read_bars(spark, data_dir), VOL_WINDOW)
+    shapes = volatility_shapes(history, "request_id", REQUESTED)
     cuts = requests.select(F.col("request_id").alias("scope"), F.array("n_clusters").alias("cuts"))
     labels = average_linkage(shapes.join(cuts, "scope"), spill(distance_matrix(shapes)))
     return labels.select(F.col("scope").alias("request_id"), "ticker", "cluster_id")
+
+
+def _volatilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested volatilities, stored because they serve both a fit and its use."""
+    history = requested_history(read_table(spark, data_dir, "analysis_requests"), read_bars(spark, data_dir))
+    return checkpoint(history.select(*REQUESTED.keys, "bar_date", "volatility").dropna())
+
+
+def _per_request(rows: DataFrame) -> DataFrame:
+    return rows.select("request_id", "ticker", *(name for name in rows.columns if name not in REQUESTED.keys))

@@ -1,6 +1,7 @@
 """The results of the request jobs in DuckDB SQL."""
 
 from sigmatide.plans.common_sql import BARS, FINITE_NUMBERS, analysis, history, streak
+from sigmatide.plans.volatility_sql import HEADLINE_FIGURES
 
 _BY_REQUEST = "PARTITION BY request_id, ticker ORDER BY bar_date"
 
@@ -32,6 +33,10 @@ ANALYSIS_FRAMES = f"""
 WITH {_HISTORY}, {analysis(_BY_REQUEST, "vol_window")}
 SELECT request_id, ticker, bar_date, close_price, returns, volatility, parkinson_vol, gk_vol, rs_vol FROM analysed"""
 
+REQUEST_OVERVIEW = f"""
+WITH {_HISTORY}, {analysis(_BY_REQUEST, "vol_window")}
+SELECT request_id, ticker, {HEADLINE_FIGURES} FROM repaired GROUP BY request_id, ticker HAVING count(volatility) > 0"""
+
 REQUEST_ANOMALIES = f"""
 WITH {_HISTORY},
 judged AS (

@@ -24,8 +24,8 @@ def intraday_volatility_anomalies(
     """From raw trades to the hours whose volatility is a z-score anomaly."""
     closes = spread(trades.to_closes(read_table(spark, data_dir, "trades"), "1h"), "ticker")
     history = add_volatility(add_returns(closes, series=INTRADAY), window, INTRADAY, HOURS_PER_YEAR)
-    flagged = flag_by_zscore(history, window=window, threshold=threshold, series=INTRADAY)
-    return flagged.where("is_anomaly").select("ticker", "bar_start", "close_price", "volatility", "z_score", "direction")
+    flagged = flag_by_zscore(history, window=window, threshold=threshold, series=INTRADAY).where("is_anomaly")
+    return flagged.select("ticker", "bar_start", "close_price", "volatility", "z_score", "direction")
 
 
 def trade_level_volatility(spark: SparkSession, data_dir: str, window: int = VOL_WINDOW, span: int = 20) -> DataFrame:

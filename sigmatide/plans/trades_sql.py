@@ -23,7 +23,8 @@ UNION ALL SELECT ticker, '1d', * EXCLUDE ticker FROM ({_bars("day")})"""
 
 INTRADAY_ANOMALIES = f"""
 WITH hours AS ({HOURLY_BARS}), {history("hours", "PARTITION BY ticker ORDER BY bar_start", periods=8760)}
-SELECT ticker, bar_start, close_price, volatility, z_score, {DIRECTION} AS direction FROM scored WHERE abs(z_score) > 2"""
+SELECT ticker, bar_start, close_price, volatility, z_score, {DIRECTION} AS direction
+FROM scored WHERE abs(z_score) > 2"""
 
 # The average reads 500 trades back; older ones weigh less than 1e-21.
 TRADE_VOLATILITY = f"""

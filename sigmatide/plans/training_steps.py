@@ -54,7 +54,9 @@ def cross_validate_forecasters(history: DataFrame, model_types: Sequence[str], f
     tested = networks.predict_networks(fitted(attempts), samples.where("is_test"), ("model_type",), per_fold)
     naive_error = F.col("actual") - F.get("lags", 0)
     metrics = tested.groupBy(*fold_key).agg(
-        F.count("*").alias("n_test"), F.sqrt(F.avg(naive_error * naive_error)).alias("naive_rmse"), *regression_metrics()
+        F.count("*").alias("n_test"),
+        F.sqrt(F.avg(naive_error * naive_error)).alias("naive_rmse"),
+        *regression_metrics(),
     )
     return attempts.select(*fold_key, "error", "n_train").join(metrics, fold_key, "left")
 

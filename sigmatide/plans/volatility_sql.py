@@ -24,11 +24,12 @@ SELECT ticker, vol_window, count(*) AS n, arg_max(v, bar_date) AS current_volati
        max(v) AS max_volatility, {_CHANGE}
 FROM swept WHERE v IS NOT NULL GROUP BY ticker, vol_window"""
 
+HEADLINE_FIGURES = f"""
+    max(bar_date) AS as_of, arg_max(close_price, bar_date) AS current_price,
+    arg_max(volatility, bar_date) AS current_volatility, avg(volatility) AS average_volatility, {_CHANGE}"""
+
 MARKET_OVERVIEW = f"""
-WITH {ANALYSED}
-SELECT ticker, max(bar_date) AS as_of, arg_max(close_price, bar_date) AS current_price,
-       arg_max(volatility, bar_date) AS current_volatility, avg(volatility) AS average_volatility, {_CHANGE}
-FROM repaired GROUP BY ticker HAVING count(volatility) > 0"""
+WITH {ANALYSED} SELECT ticker, {HEADLINE_FIGURES} FROM repaired GROUP BY ticker HAVING count(volatility) > 0"""
 
 SUMMARY_STATISTICS = f"""
 WITH {ANALYSED}

@@ -25,10 +25,12 @@ SESSION_SETTINGS = {
     # No stream drops late rows, so their state only grows and belongs on disk.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    # A feature job generates more classes than the default cache holds, and each task would compile them again.
+    # Let generated code be reused: a feature job overflows the default cache, and isolated streams cannot share it.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression triples the time it takes to build a wide plan.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording each expression's Python call site, and rendering each plan in full, is slow for wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

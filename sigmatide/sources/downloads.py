@@ -24,7 +24,7 @@ def downloaded_bars(lines: DataFrame) -> DataFrame:
     whole: its unreadable numbers stay null.
     """
     numbers = [parse_number(text).alias(name) for name, text in NUMBER_TEXTS.items()]
-    winners = first_per_key(_with_bar_key(lines).drop("symbol", "date_text"), BAR_KEY, F.desc("fetched_at"), F.asc("line_id"))
+    winners = first_per_key(_with_bar_key(lines), BAR_KEY, F.desc("fetched_at"), F.asc("line_id"))
     return winners.dropna(subset=BAR_KEY).select(*BAR_KEY, *numbers, "fetched_at", "line_id")
 
 
@@ -39,7 +39,9 @@ def newer_than_stored(bars: DataFrame, stored: DataFrame) -> DataFrame:
 
     A stored bar without ``fetched_at`` did not come from a download and gives way to any.
     """
-    held = stored.select(*BAR_KEY, F.struct("fetched_at", "line_id").alias("_held"))
+    # Only the downloaded days of the store are shuffled. There cannot be more days than the calendar has.
+    same_days = stored.join(F.broadcast(bars.select("bar_date").distinct()), "bar_date", "left_semi")
+    held = same_days.select(*BAR_KEY, F.struct("fetched_at", "line_id").alias("_held"))
     beaten = (F.col("_held.fetched_at") > F.col("fetched_at")) | (
         (F.col("_held.fetched_at") == F.col("fetched_at")) & (F.col("_held.line_id") <= F.col("line_id"))
     )

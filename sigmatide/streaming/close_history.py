@@ -39,7 +39,8 @@ def affected_closes(bars: DataFrame, look_back: int) -> DataFrame:
             state.update((days.tolist(), ids.tolist(), closes.tolist()))
             start, first_affected = _recomputed_range(closes, changes[0], look_back)
             columns = {"day": days, "close_price": closes, "is_affected": np.arange(len(days)) >= first_affected}
-            yield pd.DataFrame({"ticker": key[0]} | {name: [values[start:].tolist()] for name, values in columns.items()})
+            ending = {name: values[start:].tolist() for name, values in columns.items()}
+            yield pd.DataFrame([{"ticker": key[0], **ending}])
 
     narrow = bars.select("ticker", F.unix_date("bar_date").alias("day"), "bar_id", "close_price")
     endings = (

@@ -55,7 +55,7 @@ def stream_bar_upserts(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def start_term_structure(quotes: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
-    """Keep each option's last quote in ``latest_quotes``, and upsert the expiries they change into ``term_structure``."""
+    """Keep each option's last quote in ``latest_quotes`` and upsert the changed expiries into ``term_structure``."""
     latest, structure = output.table("latest_quotes", ("instrument_name",)), output.table(*TERM_STRUCTURE)
 
     def apply(requoted: DataFrame) -> None:

@@ -8,5 +8,6 @@ FINAL_HOURLY_BARS = trades_sql.HOURLY_BARS
 FINAL_DOWNLOADED_BARS = market_data_sql.LATEST_DOWNLOADS
 
 FINAL_TERM_STRUCTURE = f"""
-SELECT currency, expiry, count(*) AS n_instruments, avg({finite("mark_iv")}) AS mean_iv, max(quoted_at) AS last_quoted_at
+SELECT currency, expiry, count(*) AS n_instruments, avg({finite("mark_iv")}) AS mean_iv,
+       max(quoted_at) AS last_quoted_at
 FROM ({options_sql.LATEST_QUOTES}) GROUP BY ALL"""

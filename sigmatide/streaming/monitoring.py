@@ -33,7 +33,8 @@ def start_volatility_alerts(
 
     def publish(recent: DataFrame) -> None:
         judged = flag_by_zscore(recent, threshold=threshold).where("is_affected")
-        alerts.upsert(judged.select(*BAR_KEY, "volatility", "z_score", "direction"), delete=F.col("direction") == "Normal")
+        verdicts = judged.select(*BAR_KEY, "volatility", "z_score", "direction")
+        alerts.upsert(verdicts, delete=F.col("direction") == "Normal")
 
     return _start_monitor(bars, output, "alerts", VOL_WINDOW - 1, publish, every)
 

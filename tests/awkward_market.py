@@ -68,7 +68,9 @@ def _bars(rng) -> list[tuple]:
         for index, close in enumerate(values):
             offset = index - 335 + 20 * (index > 50)
             opened, reach = close * rng.uniform(0.97, 1.03), rng.uniform(0.99, 1.06)
-            numbers = [_spoiled(rng, value) for value in (opened, close * reach, close / reach, close, rng.lognormal(9))]
+            numbers = [
+                _spoiled(rng, value) for value in (opened, close * reach, close / reach, close, rng.lognormal(9))
+            ]
             blank = ticker == "AAA-EUR" and (index < 4 or 150 <= index < 190)
             bars.append((ticker, offset, [None] * 5 if blank else numbers))
     bars += [("TWIN-USD", offset, numbers) for ticker, offset, numbers in bars if ticker == "BBB-USD"]
@@ -77,7 +79,13 @@ def _bars(rng) -> list[tuple]:
     bars += [("NONE-USD", offset, [2.0, 3.0, 1.0, None, 0.0]) for offset in range(40)]
     bars += [(ticker, offset, [9.0] * 5) for ticker, offset, _ in bars[::23]]
     return [
-        (bar_id, ticker, day(offset), *numbers, moment(rng.choice([offset + 1, 335, 350, 366, 380], p=[0.8, *[0.05] * 4])))
+        (
+            bar_id,
+            ticker,
+            day(offset),
+            *numbers,
+            moment(rng.choice([offset + 1, 335, 350, 366, 380], p=[0.8, *[0.05] * 4])),
+        )
         for bar_id, (ticker, offset, numbers) in enumerate(bars, -5)
     ]
 
@@ -101,7 +109,9 @@ def _trades(rng) -> list[tuple]:
         times = np.sort(np.where(rng.random(count) < 1 / 3, 68.5, 67 + rng.integers(0, 6 * 96, count) / 96))
         for index, (time, price) in enumerate(zip(times, random_walk(count, count, 0.003))):
             halted = index < 3 < count or 900 <= index < 1500
-            rows.append((ticker, time, None if halted else _spoiled(rng, round(price, 1)), _spoiled(rng, rng.lognormal())))
+            rows.append(
+                (ticker, time, None if halted else _spoiled(rng, round(price, 1)), _spoiled(rng, rng.lognormal()))
+            )
     rows += [("PEG-USD", 67 + index / 24, 1.0, None) for index in range(80)] + [("NONE-USD", 67, nan, 2.0)] * 35
     return [(number, ticker, moment(time), *rest, moment(80)) for number, (ticker, time, *rest) in enumerate(rows, -9)]
 
@@ -136,9 +146,13 @@ def _responses() -> list[tuple]:
     entries = [{"instrument_name": name, "last_price": 2.5, "mark_iv": 1} for name in (*OPTION_NAMES, *OTHER_NAMES)]
     entries += [5, "text", None, [entries[0]], {}, {"instrument_name": 7, "last_price": 1}]
     for odd in ("1.5", "NaN", "", None, True, [1], {"value": 1}, 0, -1e-7):
-        entries += [{"last_price": odd, "instrument_name": option}, {"mark_iv": odd, "last_price": 3, "instrument_name": option}]
+        entries += [
+            {"last_price": odd, "instrument_name": option}, {"mark_iv": odd, "last_price": 3, "instrument_name": option}
+        ]
     spot, chain = json.dumps({"id": 1, "result": {"last_price": 100}}), json.dumps({"result": entries, "id": 1})
-    broken = [None, "", "null", "[]", '{"error": {"code": 1}}', '{"result": null}', '{"result": "busy"}', "{'result': 1}"]
+    broken = [
+        None, "", "null", "[]", '{"error": {"code": 1}}', '{"result": null}', '{"result": "busy"}', "{'result': 1}"
+    ]
     bodies = [(spot, chain), (f" {spot}\n", chain), (spot, '{"result": []}'), (chain, chain), (spot, spot)]
     bodies += [(body, chain) for body in (*broken, spot[:-1], spot + "}", spot + spot, f"[{spot}]")]
     bodies += [('{"result": {"last_price": "100"}}', chain), ('{"result": {"last_price": 100}, "id": \'x\'}', chain)]
@@ -210,11 +224,15 @@ def _forecast_log(rng) -> list[tuple]:
     def interval():
         return [None, (values(0.3), values(1.0)), (None, values(1.0)), ([0.0] * 6, [0.0] * 6)][rng.integers(4)]
 
-    return [(index, int(rng.integers(20)), day(rng.integers(-300, 200)), values(0.7), interval()) for index in range(500)]
+    return [
+        (index, int(rng.integers(20)), day(rng.integers(-300, 200)), values(0.7), interval()) for index in range(500)
+    ]
 
 
 def _alert_reviews(rng) -> list[tuple]:
-    verdicts = {"AAA-USD": (True, False, False, None), "aaa-usd": (True, False), "YES": (True,), "NO": (False,), "?": (None,)}
+    verdicts = {
+        "AAA-USD": (True, False, False, None), "aaa-usd": (True, False), "YES": (True,), "NO": (False,), "?": (None,)
+    }
     judged = [(ticker, choices[index % len(choices)]) for ticker, choices in verdicts.items() for index in range(60)]
     return [
         (index, ticker, day(index % 9), _spoiled(rng, round(rng.random() * 0.8 + 0.2 * bool(verdict), 1)), verdict)

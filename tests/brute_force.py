@@ -94,7 +94,8 @@ def implied_volatility(price: float, *terms) -> float:
 
 
 def log_likelihood(values, means, deviations, start, transition) -> float:
-    densities = -0.5 * ((np.asarray(values)[:, None] - means) / deviations) ** 2 - np.log(deviations * math.sqrt(2 * math.pi))
+    z_scores = (np.asarray(values)[:, None] - means) / deviations
+    densities = -0.5 * z_scores**2 - np.log(deviations * math.sqrt(2 * math.pi))
     forward = np.log(start) + densities[0]
     for density in densities[1:]:
         forward = np.logaddexp.reduce(forward[:, None] + np.log(transition), axis=0) + density

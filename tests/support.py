@@ -48,7 +48,9 @@ def moment(days: float) -> datetime:
 
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     """Rows in the declared column order of the market table ``name``."""
-    schema = pa.schema({column: _NESTED_TYPES.get(column) or _PLAIN_TYPES[kind] for column, kind in SCHEMAS[name].items()})
+    schema = pa.schema(
+        {column: _NESTED_TYPES.get(column) or _PLAIN_TYPES[kind] for column, kind in SCHEMAS[name].items()}
+    )
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
@@ -63,7 +65,17 @@ def write_market(folder: Path, **tables: list[tuple]) -> str:
 def bar_rows(ticker: str, closes, first_id: int = 0, first_day: int = 0) -> list[tuple]:
     """Stored bars on successive days with the given closes and no range."""
     return [
-        (first_id + index, ticker, day(first_day + index), close, close, close, close, 1.0, moment(first_day + index + 1))
+        (
+            first_id + index,
+            ticker,
+            day(first_day + index),
+            close,
+            close,
+            close,
+            close,
+            1.0,
+            moment(first_day + index + 1),
+        )
         for index, close in enumerate(closes)
     ]
 
@@ -75,7 +87,9 @@ def random_walk(length: int, seed: int, daily_volatility=0.02) -> list[float]:
 def series_frame(spark, ticker: str = "A", **columns):
     """One ticker's rows on successive days, with the given lists as columns."""
     length = len(next(iter(columns.values())))
-    return spark.createDataFrame(pa.table({"ticker": [ticker] * length, "bar_date": list(map(day, range(length))), **columns}))
+    return spark.createDataFrame(
+        pa.table({"ticker": [ticker] * length, "bar_date": list(map(day, range(length))), **columns})
+    )
 
 
 @contextmanager

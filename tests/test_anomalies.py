@@ -95,7 +95,9 @@ def test_detectors_recognise_held_out_anomalies(spark, run, market, tmp_path):
 
     results = stored(spark, tmp_path, "detector_results", ("ticker",)).set_index("ticker")
     for ticker, bars in held_out.groupby("ticker"):
-        assert results.loc[ticker, "auc"] == pytest.approx(brute_force.area_under_curve(bars["probability"], bars["label"]))
+        assert results.loc[ticker, "auc"] == pytest.approx(
+            brute_force.area_under_curve(bars["probability"], bars["label"])
+        )
     assert set(results.index[results["status"] == "failed"]) == set(histories(market)) - set(scored["ticker"])
     assert_same_rows(run(training.train_anomaly_detector, market), scored, "ticker bar_date", rtol=0, atol=0)
 

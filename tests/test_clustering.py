@@ -26,7 +26,9 @@ def shape_table(spark, shapes: dict):
 def many_shapes(count: int) -> dict:
     """Short random shapes, of which a third are flat and two are far from all others but not from each other."""
     rng = np.random.default_rng(count)
-    shapes = {f"T{index:03}": np.cumsum(rng.normal(size=rng.integers(1, 25))) * bool(index % 3) for index in range(count)}
+    shapes = {
+        f"T{index:03}": np.cumsum(rng.normal(size=rng.integers(1, 25))) * bool(index % 3) for index in range(count)
+    }
     return shapes | {"FAR-1": [900.0], "FAR-2": [1500.0]}
 
 
@@ -34,7 +36,9 @@ def nearest(distances: pd.DataFrame, count: int = 5) -> list[tuple]:
     return [
         (ticker, place, other, distance)
         for ticker in distances.index
-        for place, (other, distance) in enumerate(distances[ticker].drop(ticker).sort_values(kind="stable")[:count].items(), 1)
+        for place, (other, distance) in enumerate(
+            distances[ticker].drop(ticker).sort_values(kind="stable")[:count].items(), 1
+        )
     ]
 
 
@@ -56,7 +60,9 @@ def test_average_linkage_with_silhouettes(run, market):
 
 def test_best_cluster_count(run, market):
     distances = market_distances(market)
-    scores = {k: brute_force.silhouettes(distances, brute_force.average_linkage(distances, k)).mean() for k in range(2, 11)}
+    scores = {
+        k: brute_force.silhouettes(distances, brute_force.average_linkage(distances, k)).mean() for k in range(2, 11)
+    }
     expected = [(k, score, k == max(scores, key=scores.get)) for k, score in scores.items()]
     assert_same_rows(run(clustering.optimal_cluster_count, market), expected, "k")
 
@@ -66,7 +72,9 @@ def test_cluster_report_pools_the_members(run, market):
     for cluster, members in (labels := brute_force.average_linkage(market_distances(market), 3)).groupby(labels):
         pooled = pd.concat(histories(market)[ticker] for ticker in members.index)
         volatility, returns = pooled["volatility"], pooled["returns"]
-        statistics = (volatility.mean(), volatility.std(ddof=0), volatility.median(), returns.mean(), returns.std(ddof=0))
+        statistics = (
+            volatility.mean(), volatility.std(ddof=0), volatility.median(), returns.mean(), returns.std(ddof=0)
+        )
         expected.append((cluster, len(members), ", ".join(members.index), *statistics))
     assert_same_rows(run(clustering.clustering_report, market), expected, "cluster_id")
 
@@ -88,9 +96,12 @@ def test_each_request_is_clustered_over_its_own_dates(run, market):
 
 def test_distributed_merging_builds_the_same_tree(spark):
     shapes = many_shapes(45)
-    members, distances = shape_table(spark, shapes).withColumn("cuts", F.lit([2, 3, 5])), brute_force.distance_table(shapes)
+    members = shape_table(spark, shapes).withColumn("cuts", F.lit([2, 3, 5]))
+    distances = brute_force.distance_table(shapes)
     labels = average_linkage(members, spill(distance_matrix(members)), max_matrix=1)
-    expected = [("market", k, *labelled) for k in (2, 3, 5) for labelled in brute_force.average_linkage(distances, k).items()]
+    expected = [
+        ("market", k, *labelled) for k in (2, 3, 5) for labelled in brute_force.average_linkage(distances, k).items()
+    ]
     assert_same_rows(to_pandas(labels), expected, "k ticker")
 
 
@@ -130,11 +141,15 @@ def assert_cohesive(labels: pd.Series, distances: pd.DataFrame):
 
 def test_approximate_methods_on_small_markets(run, market):
     assert_good_neighbours(run(clustering.nearest_tickers_approx, market), market_distances(market))
-    assert_cohesive(run(clustering.cluster_tickers_affinity, market).set_index("ticker")["cluster_id"], market_distances(market))
+    assert_cohesive(
+        run(clustering.cluster_tickers_affinity, market).set_index("ticker")["cluster_id"], market_distances(market)
+    )
 
 
 def test_approximate_methods_where_landmarks_and_cells_are_a_small_part(run, large_market):
-    upper = run(clustering.dtw_distance_matrix, large_market).pivot(index="ticker_a", columns="ticker_b", values="distance")
+    upper = run(clustering.dtw_distance_matrix, large_market).pivot(
+        index="ticker_a", columns="ticker_b", values="distance"
+    )
     distances = upper.add(upper.T, fill_value=0).fillna(0)
     assert_good_neighbours(run(clustering.nearest_tickers_approx, large_market), distances)
     assert_cohesive(run(clustering.cluster_tickers_affinity, large_market).set_index("ticker")["cluster_id"], distances)
@@ -142,7 +157,9 @@ def test_approximate_methods_where_landmarks_and_cells_are_a_small_part(run, lar
 
 def test_approximate_neighbours_among_many_identical_shapes(spark):
     shapes = many_shapes(120)
-    assert_good_neighbours(to_pandas(nearest_approximately(shape_table(spark, shapes))), brute_force.distance_table(shapes))
+    assert_good_neighbours(
+        to_pandas(nearest_approximately(shape_table(spark, shapes))), brute_force.distance_table(shapes)
+    )
 
 
 def test_kmeans_ends_with_every_ticker_at_its_nearest_mean(run, market):

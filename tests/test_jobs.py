@@ -91,7 +91,9 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, awkward_market, z
 
 
 def test_options_follow_the_jobs_parameters():
-    parsed = build_parser().parse_args("train_all_models data --tickers A B --end-date 2024-01-01 --cross-validate".split())
+    parsed = build_parser().parse_args(
+        "train_all_models data --tickers A B --end-date 2024-01-01 --cross-validate".split()
+    )
     assert (parsed.tickers, parsed.end_date) == (["A", "B"], "2024-01-01")
     assert (parsed.cross_validate, parsed.implied_volatility) == (True, False)
     assert "zscore_anomalies" in build_parser().format_help()

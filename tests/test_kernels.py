@@ -79,7 +79,9 @@ def test_network_gradients_match_finite_differences(model_type):
 
     for layer, gradient in zip(layers, gradients):
         for name, array in layer.items():
-            slopes = [(nudged(array, index, 1e-6) - nudged(array, index, -1e-6)) / 2e-6 for index in np.ndindex(array.shape)]
+            slopes = [
+                (nudged(array, index, 1e-6) - nudged(array, index, -1e-6)) / 2e-6 for index in np.ndindex(array.shape)
+            ]
             assert gradient[name].ravel() == pytest.approx(slopes, abs=1e-7)
 
 
@@ -104,7 +106,9 @@ def test_markov_inference_matches_enumerating_all_paths(length):
 
     assert likelihood == pytest.approx(math.log(weights.sum()))
     assert occupancy == pytest.approx(np.average(visits, axis=0, weights=weights))
-    assert moves == pytest.approx(np.einsum("p,pit,pjt->ij", weights / weights.sum(), visits[..., :-1], visits[..., 1:]))
+    assert moves == pytest.approx(
+        np.einsum("p,pit,pjt->ij", weights / weights.sum(), visits[..., :-1], visits[..., 1:])
+    )
     other = (np.zeros((2, 9)), np.array([0.0, 1.0]), np.array([[0.0, 1.0], [1.0, 0.0]]))
     decoded, alternating = hmm.most_probable_paths(*zip((densities, start, transition), other))
     assert decoded.tolist() == paths[weights.argmax()].tolist()
@@ -149,7 +153,9 @@ def test_random_forest_balances_classes_it_cannot_separate():
 
 
 def test_implied_volatility_inverts_the_price():
-    cases = list(product((0.0101, 0.3, 1.0, 9.9), [100.0], (60.0, 99.0, 100.0, 170.0), (1 / 365, 0.3, 1.0), (True, False)))
+    cases = list(
+        product((0.0101, 0.3, 1.0, 9.9), [100.0], (60.0, 99.0, 100.0, 170.0), (1 / 365, 0.3, 1.0), (True, False))
+    )
     prices = np.array([brute_force.black_scholes(*case) for case in cases])
     solved = black_scholes.solve(prices, *map(np.array, list(zip(*cases))[1:]), 0.02)
     for (volatility, *terms), price, found in zip(cases, prices, solved):

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sigmatide.operators.joins import join_statistics
+from sigmatide.operators.joins import join_in_shards, join_statistics
 from sigmatide.operators.long_series import Blocks, exact_percentiles, number_rows
 from sigmatide.operators.options import attach_spot
 from sigmatide.operators.trades import extreme_return_statistics, trade_volatility
@@ -55,14 +55,18 @@ def test_spots_do_not_depend_on_block_size(spark, awkward_market):
 def test_runs_continue_across_blocks_but_not_across_tickers(spark):
     rows = spark.range(400).select(F.when(F.col("id") < 205, "A").otherwise("B").alias("ticker"), "id")
     blocks = Blocks.of(rows, ["ticker"], ["id"], min_size=20)
-    flagged = blocks.own_rows().where("id BETWEEN 1 AND 15 OR id BETWEEN 18 AND 81 OR id BETWEEN 190 AND 229 OR id > 390")
+    flagged = blocks.own_rows().where(
+        "id BETWEEN 1 AND 15 OR id BETWEEN 18 AND 81 OR id BETWEEN 190 AND 229 OR id > 390"
+    )
     assert sorted(map(tuple, blocks.longest_runs(flagged).collect())) == [("A", 64), ("B", 25)]
 
 
 def test_exact_percentiles_match_numpy(spark):
     rng = np.random.default_rng(0)
     groups = {"ties": rng.integers(0, 3, 900) * 1.0, "spread": rng.normal(size=101), "pair": [1.0, 3.0], "one": [7.0]}
-    rows = pd.DataFrame([(key, value) for key, values in groups.items() for value in (*values, None)], columns=["key", "x"])
+    rows = pd.DataFrame(
+        [(key, value) for key, values in groups.items() for value in (*values, None)], columns=["key", "x"]
+    )
     shares = {"lowest": 0.0, "low": 0.05, "median": 0.5, "highest": 1.0}
     result = exact_percentiles(spark.createDataFrame(rows.reset_index()), ["key"], "x", shares, ["index"])
     expected = [(key, len(values), *np.quantile(values, list(shares.values()))) for key, values in groups.items()]
@@ -77,6 +81,14 @@ def test_statistics_reach_every_row_with_or_without_a_full_broadcast(spark, max_
     assert_same_rows(to_pandas(joined), to_pandas(rows.join(statistics, "key")), "id")
 
 
+def test_a_key_with_many_clients_is_served_in_even_shards(spark):
+    clients = spark.range(3000).select("id", F.when(F.col("id") < 1000, 0).otherwise(F.col("id")).alias("key"))
+    data = spark.range(2000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    joined = to_pandas(join_in_shards(clients, data, ["key"], "id", per_shard=50, how="left"))
+    assert joined.groupby(["key", "id_shard"]).size().max() < 100
+    assert_same_rows(joined.drop(columns="id_shard"), to_pandas(clients.join(data, "key", "left")), "id")
+
+
 def usable_values(market: str, column: str) -> dict[str, np.ndarray]:
     rows = query(f"SELECT DISTINCT * FROM trades WHERE isfinite({column}) AND {column} > 0", market)
     return {ticker: np.sort(group[column]) for ticker, group in rows.groupby("ticker")}
@@ -95,7 +107,8 @@ def test_trade_summary_has_exact_moments_and_close_quartiles(run, market):
         for ticker, values in by_ticker.items():
             row = summary.loc[column, ticker]
             exact = [len(values), values.mean(), pd.Series(values).std(), values[0], values[-1]]
-            assert row[["n", "mean_value", "std_value", "min_value", "max_value"]].tolist() == pytest.approx(exact, nan_ok=True)
+            reported = row[["n", "mean_value", "std_value", "min_value", "max_value"]]
+            assert reported.tolist() == pytest.approx(exact, nan_ok=True)
             for quartile in (25, 50, 75):
                 assert_near_rank(values, row[f"p{quartile}"], quartile / 100, 0.01)
 

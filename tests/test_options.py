@@ -48,7 +48,9 @@ def test_skipped_responses_and_entries_are_set_aside_once(spark, awkward_market,
         chains = options.ingest_option_chains(spark, awkward_market, tmp_path)
     rejected = stored(spark, tmp_path, "rejected_entries")
     whole_responses = rejected["entry_index"].isna()
-    assert set(rejected[whole_responses]["reason"]) == {"invalid_spot_json", "invalid_chain_json", "no_spot_price", "no_chain"}
+    assert set(rejected[whole_responses]["reason"]) == {
+        "invalid_spot_json", "invalid_chain_json", "no_spot_price", "no_chain"
+    }
     assert set(rejected[~whole_responses]["reason"]) == {"not_an_option", "no_price"}
     assert not rejected.duplicated(["response_id", "entry_index"]).any()
     assert len(stored(spark, tmp_path, "option_chains")) == chains.count()

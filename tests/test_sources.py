@@ -114,7 +114,9 @@ def test_an_interrupted_update_stays_readable_and_reruns_complete_it(spark, awkw
 
     expected = query(market_data_sql.UPDATED_MARKET_DATA, awkward_market)
     for _ in range(2):
-        assert_same_rows(to_pandas(market_data.update_market_data(spark, awkward_market, tmp_path)), expected, "ticker bar_date")
+        assert_same_rows(
+            to_pandas(market_data.update_market_data(spark, awkward_market, tmp_path)), expected, "ticker bar_date"
+        )
     assert stored(spark, tmp_path, "rejected_lines", ("line_id",))["line_id"].is_unique
 
 

@@ -24,7 +24,9 @@ STREAMS = [
 
 @pytest.mark.parametrize("after_writing", [False, True], ids=["stop before the write", "stop after the write"])
 @pytest.mark.parametrize(("job", "source", "result", "key"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS])
-def test_a_stopped_stream_resumes(spark, run, awkward_market, tmp_path, monkeypatch, job, source, result, key, after_writing):
+def test_a_stopped_stream_resumes(
+    spark, run, awkward_market, tmp_path, monkeypatch, job, source, result, key, after_writing
+):
     market = shutil.copytree(awkward_market, tmp_path / "market", ignore=shutil.ignore_patterns(f"{source}.*"))
     rows, landing = pq.read_table(f"{awkward_market}/{source}.parquet")[::-1], market / f"{source}.parquet"
     landing.mkdir()
@@ -61,10 +63,13 @@ def test_a_late_correction_withdraws_alerts(spark, tmp_path):
 
     def alerts_after(name: str, rows: list[tuple]) -> list:
         pq.write_table(arrow_table("daily_bars", rows), landing / f"{name}.parquet")
-        monitoring.start_volatility_alerts(watch_folder(spark, str(landing), "daily_bars", 1), output).awaitTermination()
+        bars = watch_folder(spark, str(landing), "daily_bars", 1)
+        monitoring.start_volatility_alerts(bars, output).awaitTermination()
         return sorted(output.table(*monitoring.ALERTS).read().select("ticker", "bar_date").collect())
 
-    with_spike = alerts_after("history", bar_rows("A", [1.0] * 69 + [2.0], 100) + bar_rows("B", random_walk(200, 1), 200))
+    with_spike = alerts_after(
+        "history", bar_rows("A", [1.0] * 69 + [2.0], 100) + bar_rows("B", random_walk(200, 1), 200)
+    )
     corrected = alerts_after("correction", bar_rows("A", [1.0], first_id=1, first_day=69))
 
     assert len(corrected) > 0

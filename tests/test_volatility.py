@@ -21,7 +21,10 @@ def assert_close(actual, expected):
 
 def test_returns_skip_unusable_prices_and_fill_from_neighbours(spark):
     bars = series_frame(spark, close_price=[None, 100.0, 110.0, 0.0, 90.0, 99.0, math.nan, 50.0, 25.0])
-    assert_close(in_date_order(volatility.add_returns(bars).drop("close_price"))["returns"], [math.log(1.1)] * 8 + [math.log(0.5)])
+    assert_close(
+        in_date_order(volatility.add_returns(bars).drop("close_price"))["returns"],
+        [math.log(1.1)] * 8 + [math.log(0.5)],
+    )
 
 
 def test_volatility_starts_once_the_window_is_full(spark):
