@@ -66,13 +66,13 @@ def autoregressive_cross_validation(
 ) -> DataFrame:
     """Cross-validate the linear forecaster per ticker over expanding folds.
 
-    Writes ``fold_metrics`` and each ticker's ``average_metrics``.
+    Writes ``autoregressive_folds``, and each ticker's mean metrics to ``autoregressive_fold_averages``.
     """
     history, fold_key = volatility_history(read_bars(spark, data_dir)), ("ticker", "fold")
     samples = expanding_folds(lag_samples(history, lags=lags).where(has_enough_samples()), folds)
     tested = predict_held_out(fit_autoregression(samples, fold_key, lags), lags)
     output = OutputFolder(spark, output_dir, "autoregressive_cross_validation")
-    return _publish_folds(score_predictions(tested, *fold_key, "n_train"), output, averaged=("mae", "rmse"))
+    return _publish_folds(score_predictions(tested, *fold_key, "n_train"), output, "autoregressive")
 
 
 def network_cross_validation(
@@ -80,18 +80,19 @@ def network_cross_validation(
 ) -> DataFrame:
     """Cross-validate a network type per ticker over expanding folds, next to simply repeating the last value.
 
-    Writes ``fold_metrics`` and each ticker's ``average_metrics``.
+    Writes ``<model_type>_folds``, and each ticker's mean metrics to ``<model_type>_fold_averages``.
     """
     output = OutputFolder(spark, output_dir, "network_cross_validation")
     with cached(volatility_history(read_bars(spark, data_dir))) as history:
-        scores = _publish_folds(cross_validate_forecasters(history, [model_type], folds), output, averaged=("rmse",))
+        scores = _publish_folds(cross_validate_forecasters(history, [model_type], folds), output, model_type)
     return scores.select("ticker", "fold", "n_train", "n_test", "naive_rmse", "mae", "rmse", "avg_rmse")
 
 
-def _publish_folds(fold_metrics: DataFrame, output: OutputFolder, averaged: Sequence[str]) -> DataFrame:
-    stored = output.publish("fold_metrics", fold_metrics)
-    output.publish("average_metrics", average_over_folds(stored, "ticker"))
-    return stored.withColumns({f"avg_{name}": F.avg(name).over(Window.partitionBy("ticker")) for name in averaged})
+def _publish_folds(fold_metrics: DataFrame, output: OutputFolder, model: str) -> DataFrame:
+    stored = output.publish(f"{model}_folds", fold_metrics)
+    output.publish(f"{model}_fold_averages", average_over_folds(stored, "ticker"))
+    per_ticker = Window.partitionBy("ticker")
+    return stored.withColumns({f"avg_{name}": F.avg(name).over(per_ticker) for name in ("mae", "rmse")})
 
 
 def generate_forecast(

@@ -37,11 +37,11 @@ def update_market_data(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The first run starts the table from the stored history. ``change_type`` tells whether a bar was kept, replaced or
     inserted. Only downloads newer than the stored bar are written, so a rerun changes nothing. Unusable lines go to
-    ``rejected_lines``.
+    ``market_data_rejects``.
     """
     lines = read_table(spark, data_dir, "bar_downloads")
     output = OutputFolder(spark, output_dir, "update_market_data")
-    store = output.table("market_data", BAR_KEY)
+    store, rejects = output.table("market_data", BAR_KEY), output.table("market_data_rejects", ("line_id",))
 
     def update() -> None:
         if not store.exists():
@@ -52,7 +52,7 @@ def update_market_data(spark: SparkSession, data_dir: str, output_dir: str | Non
         change_type = F.when(F.col("is_new"), "inserted").otherwise("replaced")
         store.upsert(fresh.withColumn("change_type", change_type).drop("is_new"))
 
-    run_together(spark, update, lambda: output.table("rejected_lines", ("line_id",)).upsert(rejected_lines(lines)))
+    run_together(spark, update, lambda: rejects.upsert(rejected_lines(lines)))
     return store.read().drop("fetched_at", "line_id")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sigmatide.functions.numeric import holds
 from sigmatide.runtime import new_work_folder, run_together
 
 log = logging.getLogger(__name__)
@@ -21,7 +22,8 @@ log = logging.getLogger(__name__)
 # After this many partial versions in a row the table is rewritten whole, which keeps reads cheap.
 MAX_PARTIAL_VERSIONS = 32
 
-DELETED = "_deleted"
+_DELETED = "_deleted"
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "ignoreNullFields": False}
 
 
 @dataclass(frozen=True, order=True)
@@ -109,7 +111,7 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """A Parquet or JSON result table. With a ``key`` it also takes upserts."""
+    """A result table in Parquet or JSON. A Parquet table with a ``key`` also takes upserts."""
 
     def __init__(self, spark: SparkSession, path: str, key: tuple[str, ...] = (), file_format: str = "parquet"):
         super().__init__(spark, path)
@@ -119,50 +121,53 @@ class Table(VersionedFolder):
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the table's whole content. Like ``upsert``, returns the rows as they were stored."""
-        return self._write(rows, whole=True, label=label)
+        return self._write(rows, F.lit(False), self.next_location(whole=True, label=label))
 
     def upsert(self, rows: DataFrame, label: str = "", delete: Column | None = None) -> DataFrame:
         """Replace the stored rows of every key in ``rows``. A row that meets ``delete`` only removes the old ones."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        versions = self.versions()
+        delete, versions = F.lit(False) if delete is None else holds(delete), self.versions()
+        if not versions:
+            return self.replace(rows.where(~delete), label)
         if len(versions) > MAX_PARTIAL_VERSIONS:
             self.replace(self.read(), versions[-1].label)
-        if delete is not None:
-            rows = rows.withColumn(DELETED, delete) if versions else rows.where(~delete)
-        return self._write(rows, whole=not versions, label=label)
+        return self._write(rows, delete, self.next_location(whole=False, label=label))
 
     def read(self) -> DataFrame:
-        """The current rows. Only the partial versions are shuffled to find each key's last state."""
+        """The current rows. Readers need not know the key, as it is stored with the table."""
         base, *later = self._current_locations()
-        if not (self.key and later):
-            return self._live(self._load(base, *later))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        changes = self._load(*later).withColumn("_version", F.substring_index("_metadata.file_path", "/", -2))
-        changes = changes.withColumn("_version", F.substring_index("_version", "/", 1))
-        untouched = self._load(base).join(changes.select(*self.key), self.key, "left_anti")
-        if len(later) > 1:
-            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return self._live(changes.drop("_version", "_age").unionByName(untouched))
-
-    def _write(self, rows: DataFrame, whole: bool, label: str) -> DataFrame:
-        if self.key and DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        location = self.next_location(whole, label)
-        rows.write.format(self.file_format).options(ignoreNullFields=False).option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", True
-        ).save(location)
+        rows = self._load(base)
+        if later:
+            key, changes = rows.schema[_DELETED].metadata["key"], self._load(*later)
+            untouched = rows.join(changes.select(*key), key, "left_anti")
+            rows = (_last_state(changes, key) if len(later) > 1 else changes).unionByName(untouched)
+        return _without_deletions(rows)
+
+    def _write(self, rows: DataFrame, delete: Column, location: str) -> DataFrame:
+        if self.key:
+            rows = rows.select("*", delete.alias(_DELETED, metadata={"key": self.key}))
+        rows.write.options(**_WRITE_OPTIONS).save(location, self.file_format)
         log.info("Wrote %s", location)
         self._schema = rows.schema
-        return self._live(self._load(location))
+        return _without_deletions(self._load(location))
 
     def _load(self, *locations: str) -> DataFrame:
         rows = self.spark.read.load(list(locations), self.file_format, self._schema)
         self._schema = self._schema or rows.schema
         return rows
 
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(DELETED)).drop(DELETED) if self.key else rows
+
+def _last_state(changes: DataFrame, key: list[str]) -> DataFrame:
+    """Of the rows of several versions, those from the last version that mentions their key."""
+    version_folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
+    aged = changes.withColumn("_version", version_folder).withColumn("_age", age)
+    return aged.where(F.col("_age") == 1).select(*changes.columns)
+
+
+def _without_deletions(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_DELETED)).drop(_DELETED) if _DELETED in rows.columns else rows
 
 
 class OutputFolder:

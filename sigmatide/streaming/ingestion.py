@@ -11,11 +11,6 @@ from sigmatide.sources.schemas import BAR_KEY
 from sigmatide.sources.tables import OutputFolder
 from sigmatide.streaming.feeds import replay_table, start_updates
 
-# Name and key of each result table.
-HOURLY_BARS = ("hourly_bars", ("ticker", "bar_start"))
-DOWNLOADED_BARS = ("bars", BAR_KEY)
-TERM_STRUCTURE = ("term_structure", ("currency", "expiry"))
-
 
 def start_hourly_bars(trades: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
     """Upsert the hourly bars that each batch of trades changes into ``hourly_bars``.
@@ -23,7 +18,7 @@ def start_hourly_bars(trades: DataFrame, output: OutputFolder, every: str | None
     A copy of a trade may come at any time, so the state remembers every trade as well as every bar. Keep it on disk
     with the RocksDB state store, as ``build_session`` does.
     """
-    bars = output.table(*HOURLY_BARS)
+    bars = output.table("hourly_bars", ("ticker", "bar_start"))
     return start_updates(to_bars(trades, "1h"), output, "hourly_bars", bars.upsert, every)
 
 
@@ -31,12 +26,12 @@ def stream_hourly_bars(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Keep hourly price bars current from a stream of trades with late and repeated rows."""
     output = OutputFolder(spark, output_dir, "stream_hourly_bars")
     start_hourly_bars(replay_table(data_dir, "trades", output), output).awaitTermination()
-    return output.table(*HOURLY_BARS).read()
+    return output.table("hourly_bars").read()
 
 
 def start_bar_upserts(lines: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
-    """Upsert downloaded bars into ``bars`` unless it holds a newer download; bad lines go to ``rejected_lines``."""
-    bars, rejected = output.table(*DOWNLOADED_BARS), output.table("rejected_lines", ("line_id",))
+    """Upsert bars into ``live_bars`` unless it holds a newer download; bad lines go to ``live_bars_rejects``."""
+    bars, rejected = output.table("live_bars", BAR_KEY), output.table("live_bars_rejects", ("line_id",))
 
     def apply(batch: DataFrame) -> None:
         fresh = downloaded_bars(batch)
@@ -44,19 +39,20 @@ def start_bar_upserts(lines: DataFrame, output: OutputFolder, every: str | None
             fresh = newer_than_stored(fresh, bars.read()).drop("is_new")
         run_together(output.spark, lambda: bars.upsert(fresh), lambda: rejected.upsert(rejected_lines(batch)))
 
-    return start_updates(lines, output, "bars", apply, every)
+    return start_updates(lines, output, "live_bars", apply, every)
 
 
 def stream_bar_upserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest price downloads as they land, keeping the newest version of each bar."""
     output = OutputFolder(spark, output_dir, "stream_bar_upserts")
     start_bar_upserts(replay_table(data_dir, "bar_downloads", output), output).awaitTermination()
-    return output.table(*DOWNLOADED_BARS).read()
+    return output.table("live_bars").read()
 
 
 def start_term_structure(quotes: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
     """Keep each option's last quote in ``latest_quotes`` and upsert the changed expiries into ``term_structure``."""
-    latest, structure = output.table("latest_quotes", ("instrument_name",)), output.table(*TERM_STRUCTURE)
+    latest = output.table("latest_quotes", ("instrument_name",))
+    structure = output.table("term_structure", ("currency", "expiry"))
 
     def apply(requoted: DataFrame) -> None:
         expiries = latest.upsert(requoted).select(*structure.key).distinct()
@@ -69,4 +65,4 @@ def stream_iv_by_expiry(spark: SparkSession, data_dir: str, output_dir: str | No
     """Keep each currency's live implied volatility term structure from a stream of option quotes."""
     output = OutputFolder(spark, output_dir, "stream_iv_by_expiry")
     start_term_structure(replay_table(data_dir, "option_quotes", output), output).awaitTermination()
-    return output.table(*TERM_STRUCTURE).read()
+    return output.table("term_structure").read()

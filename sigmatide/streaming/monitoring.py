@@ -19,17 +19,12 @@ from sigmatide.sources.tables import OutputFolder
 from sigmatide.streaming.close_history import affected_closes
 from sigmatide.streaming.feeds import replay_table, start_updates
 
-# Name and key of each result table.
-ALERTS = ("alerts", BAR_KEY)
-CURRENT_REGIMES = ("current_regimes", ("ticker",))
-FORECASTS = ("forecasts", ("ticker",))
-
 
 def start_volatility_alerts(
     bars: DataFrame, output: OutputFolder, every: str | None = None, threshold: float = ANOMALY_THRESHOLD
 ) -> StreamingQuery:
     """Keep the z-score anomalies in ``alerts``, revising and withdrawing them when late bars change the history."""
-    alerts = output.table(*ALERTS)
+    alerts = output.table("alerts", BAR_KEY)
 
     def publish(recent: DataFrame) -> None:
         judged = flag_by_zscore(recent, threshold=threshold).where("is_affected")
@@ -43,19 +38,19 @@ def stream_volatility_alerts(spark: SparkSession, data_dir: str, output_dir: str
     """Raise volatility alerts as bars arrive, and correct them when late bars overturn them."""
     output = OutputFolder(spark, output_dir, "stream_volatility_alerts")
     start_volatility_alerts(replay_table(data_dir, "daily_bars", output), output).awaitTermination()
-    return output.table(*ALERTS).read()
+    return output.table("alerts").read()
 
 
 def start_current_regimes(
     bars: DataFrame, models: DataFrame, output: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one row per ticker that has a regime model and a volatility in ``current_regimes``."""
-    regimes = output.table(*CURRENT_REGIMES)
+    """Keep one row per ticker that has a regime model and a volatility in ``live_regimes``."""
+    regimes = output.table("live_regimes", ("ticker",))
 
     def publish(recent: DataFrame) -> None:
         regimes.upsert(current_regimes(recent, models).where(F.isnotnull("as_of")))
 
-    return _start_monitor(bars, output, "current_regimes", 0, publish, every)
+    return _start_monitor(bars, output, "live_regimes", 0, publish, every)
 
 
 def stream_current_regime(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,21 +58,21 @@ def stream_current_regime(spark: SparkSession, data_dir: str, output_dir: str |
     output = OutputFolder(spark, output_dir, "stream_current_regime")
     models = read_table(spark, data_dir, "regime_models")
     start_current_regimes(replay_table(data_dir, "daily_bars", output), models, output).awaitTermination()
-    return output.table(*CURRENT_REGIMES).read()
+    return output.table("live_regimes").read()
 
 
 def start_forecast_refresh(
     bars: DataFrame, models: DataFrame, output: OutputFolder, every: str | None = None, horizon: int = HORIZON
 ) -> StreamingQuery:
-    """Keep the forecast of each ticker's newest network in ``forecasts``."""
+    """Keep the forecast of each ticker's newest network in ``live_forecasts``."""
     require_horizon(horizon)
-    newest, forecasts = newest_models(models, ["ticker"]), output.table(*FORECASTS)
+    newest, forecasts = newest_models(models, ["ticker"]), output.table("live_forecasts", ("ticker",))
 
     def publish(recent: DataFrame) -> None:
         steps = forecast_networks(newest, forecast_origins(recent), horizon)
         forecasts.upsert(steps.select("ticker", "step", "model_id", "forecast_date", "forecast"))
 
-    return _start_monitor(bars, output, "forecasts", LAGS - 1, publish, every)
+    return _start_monitor(bars, output, "live_forecasts", LAGS - 1, publish, every)
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,7 +80,7 @@ def stream_forecast_refresh(spark: SparkSession, data_dir: str, output_dir: str
     output = OutputFolder(spark, output_dir, "stream_forecast_refresh")
     models = read_table(spark, data_dir, "forecast_models")
     start_forecast_refresh(replay_table(data_dir, "daily_bars", output), models, output).awaitTermination()
-    return output.table(*FORECASTS).read()
+    return output.table("live_forecasts").read()
 
 
 def _start_monitor(

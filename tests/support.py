@@ -121,9 +121,9 @@ def in_date_order(frame) -> pd.DataFrame:
     return to_pandas(frame).sort_values(["ticker", "bar_date"], ignore_index=True)
 
 
-def stored(spark, folder, name: str, key: tuple[str, ...] = (), file_format: str = "parquet") -> pd.DataFrame:
+def stored(spark, folder, name: str, file_format: str = "parquet") -> pd.DataFrame:
     """A table that a job wrote, as a separate reader sees it."""
-    return to_pandas(Table(spark, f"{folder}/{name}", key, file_format).read())
+    return to_pandas(Table(spark, f"{folder}/{name}", file_format=file_format).read())
 
 
 def query(sql: str, data_dir: str) -> pd.DataFrame:

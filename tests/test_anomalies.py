@@ -93,7 +93,7 @@ def test_detectors_recognise_held_out_anomalies(spark, run, market, tmp_path):
     held_out = scored[scored["is_test"]]
     assert 0.9 <= brute_force.area_under_curve(held_out["probability"], held_out["label"]) < 1
 
-    results = stored(spark, tmp_path, "detector_results", ("ticker",)).set_index("ticker")
+    results = stored(spark, tmp_path, "detector_results").set_index("ticker")
     for ticker, bars in held_out.groupby("ticker"):
         assert results.loc[ticker, "auc"] == pytest.approx(
             brute_force.area_under_curve(bars["probability"], bars["label"])

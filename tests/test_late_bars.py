@@ -55,7 +55,7 @@ def test_alerts_are_continued_exactly(spark, tmp_path, trickling_bars):
         bars = watch_folder(spark, str(landing), "daily_bars", 1)
         monitoring.start_volatility_alerts(bars, output).awaitTermination()
     expected = query(monitoring_sql.FINAL_ALERTS, write_market(tmp_path / "market", daily_bars=trickling_bars))
-    assert_same_rows(to_pandas(output.table(*monitoring.ALERTS).read()), expected, "ticker bar_date")
+    assert_same_rows(to_pandas(output.table("alerts").read()), expected, "ticker bar_date")
 
 
 def test_a_batch_passes_on_only_what_must_be_recomputed(spark, tmp_path):

@@ -37,7 +37,7 @@ def pairs(spark):
 
 
 def content(table: Table) -> list[tuple]:
-    return sorted(map(tuple, Table(table.spark, table.path, table.key).read().collect()))
+    return sorted(map(tuple, Table(table.spark, table.path).read().collect()))
 
 
 @pytest.mark.parametrize(("name", "column"), [("daily_bars", "close_price"), ("bar_downloads", "symbol")])
@@ -110,14 +110,14 @@ def test_an_interrupted_update_stays_readable_and_reruns_complete_it(spark, awkw
         patch.setattr(market_data, "downloaded_bars", lambda lines: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             market_data.update_market_data(spark, awkward_market, tmp_path)
-    assert set(stored(spark, tmp_path, "market_data", BAR_KEY)["change_type"]) == {"kept"}
+    assert set(stored(spark, tmp_path, "market_data")["change_type"]) == {"kept"}
 
     expected = query(market_data_sql.UPDATED_MARKET_DATA, awkward_market)
     for _ in range(2):
         assert_same_rows(
             to_pandas(market_data.update_market_data(spark, awkward_market, tmp_path)), expected, "ticker bar_date"
         )
-    assert stored(spark, tmp_path, "rejected_lines", ("line_id",))["line_id"].is_unique
+    assert stored(spark, tmp_path, "market_data_rejects")["line_id"].is_unique
 
 
 def test_a_late_bar_rewrites_only_the_rows_it_changes(spark, tmp_path):

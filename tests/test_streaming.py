@@ -13,12 +13,12 @@ from sigmatide.streaming.feeds import watch_folder
 from tests.support import arrow_table, assert_same_rows, bar_rows, day, random_walk, to_pandas
 
 STREAMS = [
-    (ingestion.stream_hourly_bars, "trades", ingestion.HOURLY_BARS, "ticker bar_start"),
-    (ingestion.stream_bar_upserts, "bar_downloads", ingestion.DOWNLOADED_BARS, "ticker bar_date"),
-    (ingestion.stream_iv_by_expiry, "option_quotes", ingestion.TERM_STRUCTURE, "currency expiry"),
-    (monitoring.stream_volatility_alerts, "daily_bars", monitoring.ALERTS, "ticker bar_date"),
-    (monitoring.stream_current_regime, "daily_bars", monitoring.CURRENT_REGIMES, "ticker"),
-    (monitoring.stream_forecast_refresh, "daily_bars", monitoring.FORECASTS, "ticker step"),
+    (ingestion.stream_hourly_bars, "trades", "hourly_bars", "ticker bar_start"),
+    (ingestion.stream_bar_upserts, "bar_downloads", "live_bars", "ticker bar_date"),
+    (ingestion.stream_iv_by_expiry, "option_quotes", "term_structure", "currency expiry"),
+    (monitoring.stream_volatility_alerts, "daily_bars", "alerts", "ticker bar_date"),
+    (monitoring.stream_current_regime, "daily_bars", "live_regimes", "ticker"),
+    (monitoring.stream_forecast_refresh, "daily_bars", "live_forecasts", "ticker step"),
 ]
 
 
@@ -36,7 +36,7 @@ def test_a_stopped_stream_resumes(
     upsert = Table.upsert
 
     def interrupted(table, *arguments, **options):
-        if not table.path.endswith(f"/{result[0]}"):
+        if not table.path.endswith(f"/{result}"):
             return upsert(table, *arguments, **options)
         if after_writing:
             upsert(table, *arguments, **options)
@@ -54,7 +54,7 @@ def test_a_stopped_stream_resumes(
 def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, awkward_market, tmp_path):
     for _ in range(2):
         ingestion.stream_bar_upserts(spark, awkward_market, tmp_path)
-        assert len(list(Path(tmp_path, "bars").iterdir())) == 3
+        assert len(list(Path(tmp_path, "live_bars").iterdir())) == 3
 
 
 def test_a_late_correction_withdraws_alerts(spark, tmp_path):
@@ -65,7 +65,7 @@ def test_a_late_correction_withdraws_alerts(spark, tmp_path):
         pq.write_table(arrow_table("daily_bars", rows), landing / f"{name}.parquet")
         bars = watch_folder(spark, str(landing), "daily_bars", 1)
         monitoring.start_volatility_alerts(bars, output).awaitTermination()
-        return sorted(output.table(*monitoring.ALERTS).read().select("ticker", "bar_date").collect())
+        return sorted(output.table("alerts").read().select("ticker", "bar_date").collect())
 
     with_spike = alerts_after(
         "history", bar_rows("A", [1.0] * 69 + [2.0], 100) + bar_rows("B", random_walk(200, 1), 200)

@@ -42,13 +42,13 @@ def test_every_configured_ticker_and_type_gets_a_status(spark, market, tmp_path)
 def test_options_apply_and_a_rerun_leaves_one_model_each(spark, awkward_market, tmp_path):
     chosen = {"tickers": ["AAA-USD", "GHOST-USD"], "model_types": ["gru", "hmm", "anomaly"]}
     train_all_models(spark, awkward_market, tmp_path, end_date="2024-06-01", **chosen)
-    assert stored(spark, tmp_path, "forecasters", MODEL_KEY)["created_at"].tolist() == [pd.Timestamp("2024-05-31")]
+    assert stored(spark, tmp_path, "forecasters")["created_at"].tolist() == [pd.Timestamp("2024-05-31")]
 
     train_all_models(spark, awkward_market, tmp_path, implied_volatility=True, cross_validate=True, **chosen)
 
-    assert len(stored(spark, tmp_path, "forecasters", MODEL_KEY)) == 1
-    assert len(stored(spark, tmp_path, "regime_models", ("ticker",))) == 1
-    assert "iv_rv_spread" in stored(spark, tmp_path, "detectors", ("ticker",))["features"].item()
+    assert len(stored(spark, tmp_path, "forecasters")) == 1
+    assert len(stored(spark, tmp_path, "regime_models")) == 1
+    assert "iv_rv_spread" in stored(spark, tmp_path, "detectors")["features"].item()
     results = stored(spark, tmp_path, "training_results", file_format="json")
     assert len(results) == 6
     assert results.dropna(subset="cv_rmse")[list(MODEL_KEY)].to_numpy().tolist() == [["AAA-USD", "gru"]]
@@ -76,7 +76,7 @@ def test_only_stale_models_are_retrained_and_only_once(spark, market, tmp_path):
 
     assert_same_rows(report.drop(columns="test_rmse"), expected, "ticker model_type")
     assert report["test_rmse"].notna().equals(report["outcome"] == "retrained")
-    models = stored(spark, tmp_path, "model_store", MODEL_KEY).merge(report, how="outer")
+    models = stored(spark, tmp_path, "model_store").merge(report, how="outer")
     assert (models["model_id"] != models["old_model_id"]).equals(models["outcome"] == "retrained")
 
     store = Table(spark, f"{tmp_path}/model_store", MODEL_KEY)
