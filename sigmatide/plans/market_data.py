@@ -48,7 +48,7 @@ def update_market_data(spark: SparkSession, data_dir: str, output_dir: str | Non
             history = null_non_finite(first_bar_per_day(read_bars(spark, data_dir)))
             origin = ("CAST(NULL AS timestamp_ntz) AS fetched_at", "CAST(NULL AS bigint) AS line_id")
             store.replace(history.selectExpr(*BAR_KEY, *BAR_NUMBERS, *origin, "'kept' AS change_type"))
-        fresh = newer_than_stored(downloaded_bars(lines), store.read())
+        fresh = newer_than_stored(lines, store.read())
         change_type = F.when(F.col("is_new"), "inserted").otherwise("replaced")
         store.upsert(fresh.withColumn("change_type", change_type).drop("is_new"))
 

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -103,6 +104,15 @@ def spread(frame: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession, waves), *keys)
 
 
+def deal(frame: DataFrame, number: Column, waves: int = 1) -> DataFrame:
+    """Hand numbered groups to the tasks in turn, recorded in the column ``task``.
+
+    With only a few costly groups per task, hashing would give some tasks several times the work of others.
+    """
+    tasks = task_count(frame.sparkSession, waves)
+    return frame.withColumn("task", F.pmod(number, tasks).cast("int")).repartitionById(tasks, "task")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

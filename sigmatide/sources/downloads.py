@@ -34,18 +34,19 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return explained.dropna(subset="reason").distinct()
 
 
-def newer_than_stored(bars: DataFrame, stored: DataFrame) -> DataFrame:
+def newer_than_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """The downloaded bars that should overwrite the store, with ``is_new`` set where it lacks their day.
 
     A stored bar without ``fetched_at`` did not come from a download and gives way to any.
     """
     # Only the downloaded days of the store are shuffled. There cannot be more days than the calendar has.
-    same_days = stored.join(F.broadcast(bars.select("bar_date").distinct()), "bar_date", "left_semi")
+    days = _with_bar_key(lines).select("bar_date").distinct()
+    same_days = stored.join(F.broadcast(days), "bar_date", "left_semi")
     held = same_days.select(*BAR_KEY, F.struct("fetched_at", "line_id").alias("_held"))
     beaten = (F.col("_held.fetched_at") > F.col("fetched_at")) | (
         (F.col("_held.fetched_at") == F.col("fetched_at")) & (F.col("_held.line_id") <= F.col("line_id"))
     )
-    compared = bars.join(held, list(BAR_KEY), "left").where(~beaten.eqNullSafe(True))
+    compared = downloaded_bars(lines).join(held, list(BAR_KEY), "left").where(~beaten.eqNullSafe(True))
     return compared.withColumn("is_new", F.isnull("_held")).drop("_held")
 
 

@@ -34,9 +34,7 @@ def start_bar_upserts(lines: DataFrame, output: OutputFolder, every: str | None
     bars, rejected = output.table("live_bars", BAR_KEY), output.table("live_bars_rejects", ("line_id",))
 
     def apply(batch: DataFrame) -> None:
-        fresh = downloaded_bars(batch)
-        if bars.exists():
-            fresh = newer_than_stored(fresh, bars.read()).drop("is_new")
+        fresh = newer_than_stored(batch, bars.read()).drop("is_new") if bars.exists() else downloaded_bars(batch)
         run_together(output.spark, lambda: bars.upsert(fresh), lambda: rejected.upsert(rejected_lines(batch)))
 
     return start_updates(lines, output, "live_bars", apply, every)

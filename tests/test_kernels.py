@@ -30,6 +30,14 @@ def test_warping_matches_the_recurrence_and_respects_its_lower_bound(pairs):
     assert (warping.lower_bounds(left, right) <= distances).all()
 
 
+@pytest.mark.parametrize("length", [500, 3000])
+def test_lower_bounds_are_tight_for_alike_series_and_do_not_overflow_for_opposite_ones(length):
+    wave = np.sin(np.arange(length) / 20)
+    left, right = [wave, np.full(length, 50.0)], [wave + np.cos(np.arange(length)) / 3, np.full(length, -50.0)]
+    (near, far), (near_bound, far_bound) = warping.warped_distances(left, right), warping.lower_bounds(left, right)
+    assert 0.9 * near < near_bound <= near < far_bound <= far
+
+
 def test_a_shifted_wave_is_nearer_than_a_faster_one():
     time = np.linspace(0, 4 * math.pi, 100)
     shifted, faster = warping.warped_distances([np.sin(time)] * 2, [np.sin(time + math.pi / 4), np.sin(2 * time)])

@@ -107,7 +107,7 @@ def test_ingestion_sets_bad_lines_aside_and_reports_gaps(spark, awkward_market,
 
 def test_an_interrupted_update_stays_readable_and_reruns_complete_it(spark, awkward_market, tmp_path, monkeypatch):
     with monkeypatch.context() as patch:
-        patch.setattr(market_data, "downloaded_bars", lambda lines: 1 / 0)
+        patch.setattr(market_data, "newer_than_stored", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             market_data.update_market_data(spark, awkward_market, tmp_path)
     assert set(stored(spark, tmp_path, "market_data")["change_type"]) == {"kept"}
