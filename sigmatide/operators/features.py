@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,7 +97,8 @@ def add_anomaly_features(
     require_within("A window for moments", min(windows), 4)
     lengths = sorted({*windows, VOL_OF_VOL_WINDOW})
     rows = rows.withColumn("vol_roc", ratio(column, series.previous(column)) - 1)
-    moments = _with_central_moments(rows, column, lengths, series)
+    powers = _with_power_means(rows, column, lengths, series)
+    moments = powers.withColumns({name: moment for n in lengths for name, moment in _central_moments(n).items()})
     shapes = {n: _window_shape(n, F.col(column)) for n in lengths}
     features = {f"vol_{name}_{n}": feature for n in windows for name, feature in shapes[n].items()}
     features["vol_of_vol"] = shapes[VOL_OF_VOL_WINDOW]["std"]
@@ -104,43 +106,46 @@ def add_anomaly_features(
     return moments.select(*kept, *(feature.alias(name) for name, feature in features.items()))
 
 
-def _with_central_moments(rows: DataFrame, column: str, lengths: Sequence[int], series: Series) -> DataFrame:
-    """Add ``_m1_n``, the mean of the last n values less the current one, and their central moments up to ``_m4_n``.
+def _with_power_means(rows: DataFrame, column: str, lengths: Sequence[int], series: Series) -> DataFrame:
+    """Add ``_power_k_n``, the mean k-th power of the last n values' offsets from the current one, for k up to 4.
 
     Sliding ``skewness`` and ``kurtosis`` aggregates cost about ten times as much as this arithmetic on lags, which all
-    lengths share. Powers are summed around the current value; it lies inside every window, so little cancels.
+    lengths share. The current value lies inside every window, so little cancels when moments are taken from these.
+    ``_present`` tells how many values in a row exist up to here.
     """
     value = F.col(column)
-    offsets = {f"_d{lag}": series.previous(value, lag) - value for lag in range(1, max(lengths))}
-    # Nulls are kept out of the sums, as their checks would make the generated code too long for the JIT compiler.
-    known = {name: F.zeroifnull(offset) for name, offset in offsets.items()}
-    means, central = {}, {}
-    for n in lengths:
-        for power in range(1, 5):
-            terms = " + ".join(" * ".join([name] * power) for name in list(offsets)[: n - 1])
-            means[f"_p{power}_{n}"] = F.expr(f"({terms}) / {n}")
-        p1, p2, p3, p4 = (f"_p{power}_{n}" for power in range(1, 5))
-        central |= {
-            f"_m1_{n}": F.expr(f"if(_present >= {n}, {p1}, NULL)"),
-            f"_m2_{n}": F.expr(f"if(_present >= {n}, {p2} - {p1} * {p1}, NULL)"),
-            f"_m3_{n}": F.expr(f"{p3} - {p1} * (3 * {p2} - 2 * {p1} * {p1})"),
-            f"_m4_{n}": F.expr(f"{p4} - {p1} * (4 * {p3} - {p1} * (6 * {p2} - 3 * {p1} * {p1}))"),
-        }
-    lagged = rows.withColumns(known | {"_present": series.streak(value.isNotNull())})
-    return lagged.withColumns(means).withColumns(central)
+    # Nulls are kept out of the sums, as their checks would make the generated code much longer.
+    offsets = {f"_offset_{lag}": F.zeroifnull(series.previous(value, lag) - value) for lag in range(1, max(lengths))}
+    means = {}
+    for n, power in product(lengths, (1, 2, 3, 4)):
+        terms = (" * ".join([name] * power) for name in list(offsets)[: n - 1])
+        means[f"_power_{power}_{n}"] = F.expr(f"({' + '.join(terms)}) / {n}")
+    return rows.withColumns(offsets | {"_present": series.streak(value.isNotNull())}).withColumns(means)
+
+
+def _central_moments(n: int) -> dict[str, Column]:
+    """The mean offset and the second to fourth central moments of a full window, else nulls."""
+    mean, squares, cubes, fourths = (F.col(f"_power_{power}_{n}") for power in (1, 2, 3, 4))
+    moments = (
+        mean,
+        squares - mean * mean,
+        cubes - mean * (3 * squares - 2 * mean * mean),
+        fourths - mean * (4 * cubes - mean * (6 * squares - 3 * mean * mean)),
+    )
+    return {f"_m{order}_{n}": F.when(F.col("_present") >= n, moment) for order, moment in enumerate(moments, 1)}
 
 
 def _window_shape(n: int, value: Column) -> dict[str, Column]:
-    m1, m2, m3, m4 = (F.col(f"_m{order}_{n}") for order in range(1, 5))
+    mean, m2, m3, m4 = (F.col(f"_m{order}_{n}") for order in (1, 2, 3, 4))
     deviation = F.sqrt(m2 * (n / (n - 1)))
     flat = deviation < NEGLIGIBLE
     skewness, kurtosis = F.try_divide(m3, m2 * F.sqrt(m2)), F.try_divide(m4, m2 * m2) - 3
     return {
-        "ma": value + m1,
+        "ma": value + mean,
         "std": F.when(flat, 0.0).otherwise(deviation),
         "skew": F.when(flat, 0.0).otherwise(skewness * (math.sqrt(n * (n - 1)) / (n - 2))),
         "kurt": F.when(flat, -3.0).otherwise((kurtosis * (n + 1) + 6) * ((n - 1) / ((n - 2) * (n - 3)))),
-        "distance_ma": ratio(-m1, deviation),
+        "distance_ma": ratio(-mean, deviation),
     }
 
 

@@ -32,7 +32,12 @@ def fit_each(
                     model = {"error": f"{type(error).__name__}: {error}"}
                 yield pd.DataFrame([[(problem | model).get(name) for name in columns]], columns=list(columns))
 
-    return spread(problems, waves=2).mapInPandas(fit_rows, ddl(columns))
+    return spread(problems, waves=4).mapInPandas(fit_rows, ddl(columns))
+
+
+def without_test_rows(packed: DataFrame) -> DataFrame:
+    """Packed series reduced to the rows that a model may learn from."""
+    return packed.withColumn("rows", F.filter("rows", lambda row: ~row["is_test"]))
 
 
 def fitted(models: DataFrame) -> DataFrame:

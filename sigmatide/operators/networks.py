@@ -15,7 +15,7 @@ from sigmatide.defaults import SEED
 from sigmatide.kernels import networks
 from sigmatide.kernels.networks import Training
 from sigmatide.operators.dedup import first_per_key
-from sigmatide.operators.fitting import fit_each
+from sigmatide.operators.fitting import fit_each, without_test_rows
 from sigmatide.operators.joins import join_in_shards
 from sigmatide.operators.samples import forecast_steps, require_horizon
 from sigmatide.operators.series import DAILY, Series
@@ -56,19 +56,16 @@ def fit_networks(
 
     per_model = series.within("model_type")
     created_at = F.array_max(f"rows.{series.order}").cast("timestamp_ntz")
-    problems = (
-        per_model.packed(samples, "lags", "actual", "is_test")
-        .withColumns({"created_at": created_at, "rows": F.filter("rows", lambda sample: ~sample["is_test"])})
-        .select(
-            F.shiftrightunsigned(F.xxhash64(*per_model.keys, "created_at"), 1).alias("model_id"),
-            *per_model.keys,
-            "created_at",
-            F.lit(None).cast("double").alias("blend_weight"),
-            F.size("rows").cast("long").alias("n_train"),
-            F.col("model_type").alias("kind"),
-            F.flatten("rows.lags").alias("lags"),
-            F.col("rows.actual").alias("actual"),
-        )
+    packed = per_model.packed(samples, "lags", "actual", "is_test").withColumn("created_at", created_at)
+    problems = without_test_rows(packed).select(
+        F.shiftrightunsigned(F.xxhash64(*per_model.keys, "created_at"), 1).alias("model_id"),
+        *per_model.keys,
+        "created_at",
+        F.lit(None).cast("double").alias("blend_weight"),
+        F.size("rows").cast("long").alias("n_train"),
+        F.col("model_type").alias("kind"),
+        F.flatten("rows.lags").alias("lags"),
+        F.col("rows.actual").alias("actual"),
     )
     return fit_each(problems, ["kind", "lags", "actual"], fit, _WEIGHTS | {"epochs": "int"})
 

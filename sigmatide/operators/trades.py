@@ -59,7 +59,7 @@ def to_bars_by_interval(trades: DataFrame, intervals: Sequence[str]) -> DataFram
     """
     require_choices("bar interval", intervals, INTERVAL_MINUTES)
     homes = (
-        F.struct(F.lit(interval).alias("bar_interval"), _bar_start("bar_start", interval).alias("start"))
+        F.struct(F.lit(interval).alias("bar_interval"), bar_start("bar_start", interval).alias("start"))
         for interval in intervals
     )
     pieces = to_bars(trades, min(intervals, key=INTERVAL_MINUTES.get)).select("*", F.inline(F.array(*homes)))
@@ -76,11 +76,11 @@ def to_bars_by_interval(trades: DataFrame, intervals: Sequence[str]) -> DataFram
 
 def _per_bar(trades: DataFrame, interval: str, *aggregates: Column) -> DataFrame:
     # These aggregates sort. With the time first, a busy ticker's rows differ in the sort prefix, which is faster.
-    bars = trades.groupBy(_bar_start("traded_at", interval).alias("bar_start"), "ticker").agg(*aggregates)
+    bars = trades.groupBy(bar_start("traded_at", interval).alias("bar_start"), "ticker").agg(*aggregates)
     return bars.select("ticker", "bar_start", *bars.columns[2:])
 
 
-def _bar_start(time: str, interval: str) -> Column:
+def bar_start(time: str, interval: str) -> Column:
     """The start of the bar around ``time``. Unlike ``date_trunc``, this never passes through the session's zone."""
     require_choice("bar interval", interval, INTERVAL_MINUTES)
     length = INTERVAL_MINUTES[interval]

@@ -103,5 +103,5 @@ def detector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_feature_importance(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The features that matter most to a random forest learning each ticker's z-score anomalies."""
-    labelled = detectors.labelled_bars(volatility_history(read_bars(spark, data_dir)))
-    return detectors.top_features(fitted(detectors.fit_detectors(labelled)), count)
+    inputs = detectors.detector_inputs(detectors.labelled_bars(volatility_history(read_bars(spark, data_dir))))
+    return detectors.top_features(fitted(detectors.fit_detectors(inputs)), count)

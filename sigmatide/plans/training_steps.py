@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from sigmatide.defaults import REGIME_STATES
 from sigmatide.operators import detectors, networks
-from sigmatide.operators.fitting import fitted, training_outcomes
+from sigmatide.operators.fitting import fitted, training_outcomes, without_test_rows
 from sigmatide.operators.hidden_markov import fit_hidden_markov
 from sigmatide.operators.metrics import regression_metrics, score_detections, score_predictions
 from sigmatide.operators.networks import MODEL_KEY
 from sigmatide.operators.samples import expanding_folds, has_enough_samples, lag_samples, training_samples
 from sigmatide.operators.series import DAILY
-from sigmatide.runtime import cached, checkpoint
+from sigmatide.runtime import checkpoint
 from sigmatide.sources.tables import OutputFolder
 
 
@@ -81,11 +81,10 @@ def train_detectors(
 ) -> Trained:
     """A random forest per ticker. Writes ``detectors``, ``detector_predictions`` and ``detector_results``."""
     split = detectors.stratified_hold_out(detectors.labelled_bars(history))
-    with cached(split.select("ticker", "bar_date", "label", "is_test", *features)) as labelled:
-        attempts = checkpoint(detectors.fit_detectors(labelled.where(~F.col("is_test")), features))
-        models = output.table("detectors", ("ticker",)).upsert(fitted(attempts))
-        scored = detectors.apply_detectors(models, labelled, features, keep=("label", "is_test"))
-        predictions = output.publish("detector_predictions", scored)
+    inputs = checkpoint(detectors.detector_inputs(split, features))
+    attempts = checkpoint(detectors.fit_detectors(without_test_rows(inputs)))
+    models = output.table("detectors", ("ticker",)).upsert(fitted(attempts))
+    predictions = output.publish("detector_predictions", detectors.apply_detectors(models, inputs))
     metrics = score_detections(predictions.where("is_test"), ["ticker"], "label", ["bar_date"])
     outcomes = training_outcomes(_tickers(history), attempts.select("ticker", "error"))
     results = outcomes.join(metrics.withColumnRenamed("n", "n_test"), "ticker", "left")

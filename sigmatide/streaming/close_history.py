@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sigmatide.streaming.feeds import thinned
+
 _FIELDS = {"day": np.int32, "bar_id": np.int64, "close_price": np.float64}
 _STATE_SCHEMA = "day array<int>, bar_id array<bigint>, close_price array<double>"
 _OUTPUT_SCHEMA = "ticker string, day array<int>, close_price array<double>, is_affected array<boolean>"
@@ -44,7 +46,7 @@ def affected_closes(bars: DataFrame, look_back: int) -> DataFrame:
 
     narrow = bars.select("ticker", F.unix_date("bar_date").alias("day"), "bar_id", "close_price")
     endings = (
-        narrow.mapInPandas(_without_repeats, narrow.schema)
+        thinned(narrow, ["ticker", "day"], "bar_id")
         .groupBy("ticker")
         .applyInPandasWithState(advance, _OUTPUT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     )
@@ -52,12 +54,6 @@ def affected_closes(bars: DataFrame, look_back: int) -> DataFrame:
     return closes.select("ticker", F.date_from_unix_date("day").alias("bar_date"), "close_price", "is_affected")
 
 
-def _without_repeats(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out repeated days before the shuffle, as a stream allows no aggregate ahead of custom state."""
-    for chunk in chunks:
-        yield chunk.sort_values("bar_id").drop_duplicates(["ticker", "day"])
-
-
 def _recomputed_range(closes: np.ndarray, first_change: int, look_back: int) -> tuple[int, int]:
     """The index of the first close that is needed, and of the first whose results may differ."""
     usable = np.isfinite(closes) & (closes > 0)

@@ -1,8 +1,10 @@
 """Market tables as streams, and the plumbing that all streaming jobs share."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +14,8 @@ from sigmatide.sources.tables import OutputFolder
 from sigmatide.validation import require_within
 
 CATCH_UP_BATCHES = 3
+# A piece is read by one task, so a large batch needs many.
+MAX_PIECE_ROWS = 100_000
 
 
 def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
@@ -30,10 +34,25 @@ def replay_table(data_dir: str, name: str, output: OutputFolder, batches: int =
     if any(path.endswith(f"/{name}.parquet") for path in table.inputFiles()):
         pieces = output.folder(f"{name}_pieces")
         if not pieces.exists():
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(pieces.next_location())
+            piece_rows = min(math.ceil(table.count() / (2 * batches)), MAX_PIECE_ROWS)
+            table.write.option("maxRecordsPerFile", piece_rows).parquet(pieces.next_location())
         folder = pieces.last_location()
         table = output.spark.read.schema(table.schema).parquet(folder)
-    return watch_folder(output.spark, folder, name, max(1, len(table.inputFiles()) // batches))
+    return watch_folder(output.spark, folder, name, math.ceil(len(table.inputFiles()) / batches))
+
+
+def thinned(stream: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """Within each chunk of input, keep only one row with the lowest ``row_id`` per key.
+
+    Stateful operators shuffle every row, so a flood of repeats would otherwise reach a single task in full.
+    """
+
+    def thin(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            winners = pa.table(chunk).group_by(list(key), use_threads=False).aggregate([(row_id, "min")])
+            yield chunk.take(pc.index_in(winners[f"{row_id}_min"], chunk[row_id]).combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema)
 
 
 def start_updates(

@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sigmatide.operators.options import latest_option_quotes, term_structure
-from sigmatide.operators.trades import to_bars
 from sigmatide.runtime import run_together
 from sigmatide.sources.downloads import downloaded_bars, newer_than_stored, rejected_lines
 from sigmatide.sources.schemas import BAR_KEY
 from sigmatide.sources.tables import OutputFolder
 from sigmatide.streaming.feeds import replay_table, start_updates
+from sigmatide.streaming.trade_ledger import record_and_rebuild
 
 
 def start_hourly_bars(trades: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
-    """Upsert the hourly bars that each batch of trades changes into ``hourly_bars``.
+    """Record each batch of trades in ``trade_ledger`` and upsert the bars that it changes into ``hourly_bars``."""
+    bars, ledger = output.table("hourly_bars", ("ticker", "bar_start")), f"{output.path}/trade_ledger"
 
-    A copy of a trade may come at any time, so the state remembers every trade as well as every bar. Keep it on disk
-    with the RocksDB state store, as ``build_session`` does.
-    """
-    bars = output.table("hourly_bars", ("ticker", "bar_start"))
-    return start_updates(to_bars(trades, "1h"), output, "hourly_bars", bars.upsert, every)
+    def apply(batch: DataFrame) -> None:
+        bars.upsert(record_and_rebuild(batch, ledger, "1h"))
+
+    return start_updates(trades, output, "hourly_bars", apply, every)
 
 
 def stream_hourly_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from sigmatide.sources.tables import OutputFolder, Table
 from sigmatide.streaming import ingestion, monitoring
-from sigmatide.streaming.feeds import watch_folder
-from tests.support import arrow_table, assert_same_rows, bar_rows, day, random_walk, to_pandas
+from sigmatide.streaming.feeds import thinned, watch_folder
+from sigmatide.streaming.trade_ledger import record_and_rebuild
+from tests.support import arrow_table, assert_same_rows, bar_rows, day, moment, random_walk, to_pandas
 
 STREAMS = [
     (ingestion.stream_hourly_bars, "trades", "hourly_bars", "ticker bar_start"),
@@ -57,6 +58,25 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, awkwa
         assert len(list(Path(tmp_path, "live_bars").iterdir())) == 3
 
 
+def test_a_flood_of_repeats_is_thinned_without_a_shuffle(spark):
+    rows = spark.range(9000, numPartitions=1).selectExpr("id % 3 AS key", "100 - id % 30 AS row_id")
+    assert sorted(thinned(rows, ["key"], "row_id").collect()) == [(0, 73), (1, 72), (2, 71)]
+
+
+@pytest.mark.parametrize(("max_broadcast", "rebuilt"), [(10, [("A", 2)]), (0, [("A", 2), ("B", 1)])])
+def test_a_late_trade_rebuilds_its_bar_or_at_most_its_day(spark, tmp_path, max_broadcast, rebuilt):
+    def deliver(*trades: tuple) -> list:
+        rows = [(trade_id, ticker, moment(time), 1.0, 1.0, moment(9)) for trade_id, ticker, time in trades]
+        bars = record_and_rebuild(
+            spark.createDataFrame(arrow_table("trades", rows)), str(tmp_path), "1h", max_broadcast
+        )
+        return sorted(bars.select("ticker", "trade_count").collect())
+
+    assert deliver() == []
+    deliver((1, "A", 0.5), (2, "B", 0.5), (3, "A", 1.5))
+    assert deliver((1, "A", 0.5), (4, "A", 0.51)) == rebuilt
+
+
 def test_a_late_correction_withdraws_alerts(spark, tmp_path):
     output, landing = OutputFolder(spark, tmp_path, "test"), tmp_path / "landing"
     landing.mkdir()
