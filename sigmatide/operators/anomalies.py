@@ -1,6 +1,7 @@
 """Statistical anomaly detectors, their vote, and reports on what they flag."""
 
 import math
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +36,13 @@ def flag_by_zscore(
     threshold: float | Column = ANOMALY_THRESHOLD,
     series: Series = DAILY,
 ) -> DataFrame:
-    """Add the rolling z-score, and ``is_anomaly`` and ``direction`` by whether it lies beyond ``threshold``."""
+    """Add the rolling z-score, and ``is_anomaly`` and ``direction`` by whether it lies beyond ``threshold``.
+
+    Rows that lack ``column`` have nothing to flag, and come back unchanged with a warning.
+    """
+    if column not in rows.columns:
+        warnings.warn(f"No column {column!r} to look for anomalies in", stacklevel=2)
+        return rows
     return _with_verdict(add_zscore(rows, column, window, series), direction("z_score", -threshold, threshold))
 
 

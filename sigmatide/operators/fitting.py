@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from sigmatide.runtime import spread
+from sigmatide.runtime import checkpoint, spread, task_count
 from sigmatide.sources.schemas import ddl
 
 
@@ -19,20 +21,29 @@ def fit_each(
     message in ``error`` and stops no other. Running out of memory is the task's failure, which Spark retries.
     """
     kept = {name: kind for name, kind in problems.dtypes if name not in inputs}
-    columns = kept | model_columns | {"error": "string"}
+    added = model_columns | {"error": "string"}
+    added_schema = to_arrow_schema(StructType.fromDDL(ddl(added)))
 
-    def fit_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def attempt(arguments: tuple) -> dict:
+        try:
+            return fit(*arguments)
+        except MemoryError:
+            raise
+        except Exception as error:
+            return {"error": f"{type(error).__name__}: {error}"}
+
+    def fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for problem in batch.to_dict("records"):
-                try:
-                    model = fit(*(problem[name] for name in inputs))
-                except MemoryError:
-                    raise
-                except Exception as error:
-                    model = {"error": f"{type(error).__name__}: {error}"}
-                yield pd.DataFrame([[(problem | model).get(name) for name in columns]], columns=list(columns))
-
-    return spread(problems, waves=4).mapInPandas(fit_rows, ddl(columns))
+            for index, arguments in enumerate(zip(*(batch[name].to_numpy(zero_copy_only=False) for name in inputs))):
+                model = pa.RecordBatch.from_pylist([attempt(arguments)], added_schema)
+                yield pa.record_batch(batch.select(list(kept)).take([index]).columns + model.columns, [*kept, *added])
+
+    return spread(problems, waves=4).mapInArrow(fit_rows, ddl(kept | added))
+
+
+def run_fits(attempts: DataFrame) -> DataFrame:
+    """Carry out the fits now and keep them, so that none runs twice, in no more partitions than storing them needs."""
+    return checkpoint(attempts).coalesce(task_count(attempts.sparkSession))
 
 
 def without_test_rows(packed: DataFrame) -> DataFrame:

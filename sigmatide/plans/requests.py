@@ -7,7 +7,7 @@ from sigmatide.defaults import HORIZON, REGIME_STATES, VOL_WINDOW
 from sigmatide.operators.agglomeration import average_linkage
 from sigmatide.operators.anomalies import anomaly_statistics, flag_by_zscore
 from sigmatide.operators.cleaning import null_non_finite
-from sigmatide.operators.fitting import fitted
+from sigmatide.operators.fitting import fitted, run_fits
 from sigmatide.operators.hidden_markov import fit_hidden_markov, volatility_models
 from sigmatide.operators.networks import fit_networks, for_each_type, forecast_networks
 from sigmatide.operators.regimes import current_regimes, starting_anywhere
@@ -81,7 +81,7 @@ def request_forecasts(spark: SparkSession, data_dir: str, model_type: str = "mlp
     history = _volatilities(spark, data_dir)
     models = fit_networks(for_each_type(training_samples(history, series=REQUESTED), [model_type]), REQUESTED)
     origins = forecast_origins(history, series=REQUESTED)
-    forecasts = forecast_networks(checkpoint(fitted(models)), origins, horizon, REQUESTED)
+    forecasts = forecast_networks(fitted(run_fits(models)), origins, horizon, REQUESTED)
     return _per_request(forecasts.drop("model_id", "model_type", "as_of"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sigmatide.defaults import REGIME_STATES
 from sigmatide.operators import detectors, networks
-from sigmatide.operators.fitting import fitted, training_outcomes, without_test_rows
+from sigmatide.operators.fitting import fitted, run_fits, training_outcomes, without_test_rows
 from sigmatide.operators.hidden_markov import fit_hidden_markov
 from sigmatide.operators.metrics import regression_metrics, score_detections, score_predictions
 from sigmatide.operators.networks import MODEL_KEY
@@ -33,7 +33,7 @@ class Trained:
 def train_forecasters(history: DataFrame, model_types: Sequence[str], output: OutputFolder) -> Trained:
     """Networks per ticker and type. Writes ``forecasters``, ``forecaster_predictions`` and ``forecaster_results``."""
     samples = training_samples(history)
-    attempts = checkpoint(networks.fit_networks(networks.for_each_type(samples, model_types)))
+    attempts = run_fits(networks.fit_networks(networks.for_each_type(samples, model_types)))
     models = output.table("forecasters", MODEL_KEY).upsert(fitted(attempts))
     tested = networks.predict_networks(models, samples.where("is_test"), keep=("model_type",))
     predictions = output.publish("forecaster_predictions", tested.drop("lags"))
@@ -50,7 +50,7 @@ def cross_validate_forecasters(history: DataFrame, model_types: Sequence[str], f
     """
     per_fold, fold_key = DAILY.within("fold"), [*MODEL_KEY, "fold"]
     samples = expanding_folds(lag_samples(history).where(has_enough_samples()), folds)
-    attempts = checkpoint(networks.fit_networks(networks.for_each_type(samples, model_types), per_fold))
+    attempts = run_fits(networks.fit_networks(networks.for_each_type(samples, model_types), per_fold))
     tested = networks.predict_networks(fitted(attempts), samples.where("is_test"), ("model_type",), per_fold)
     naive_error = F.col("actual") - F.get("lags", 0)
     metrics = tested.groupBy(*fold_key).agg(
@@ -69,7 +69,7 @@ def train_regimes(
     covariance_type: str = "diag",
 ) -> Trained:
     """A hidden Markov model per ticker. Writes ``regime_models`` and ``regime_results``."""
-    attempts = checkpoint(fit_hidden_markov(history, features, n_states, covariance_type))
+    attempts = run_fits(fit_hidden_markov(history, features, n_states, covariance_type))
     models = output.table("regime_models", ("ticker",)).upsert(fitted(attempts))
     details = attempts.select("ticker", "error", "log_likelihood", "iterations", "converged")
     results = training_outcomes(_tickers(history), details)
@@ -82,7 +82,7 @@ def train_detectors(
     """A random forest per ticker. Writes ``detectors``, ``detector_predictions`` and ``detector_results``."""
     split = detectors.stratified_hold_out(detectors.labelled_bars(history))
     inputs = checkpoint(detectors.detector_inputs(split, features))
-    attempts = checkpoint(detectors.fit_detectors(without_test_rows(inputs)))
+    attempts = run_fits(detectors.fit_detectors(without_test_rows(inputs)))
     models = output.table("detectors", ("ticker",)).upsert(fitted(attempts))
     predictions = output.publish("detector_predictions", detectors.apply_detectors(models, inputs))
     metrics = score_detections(predictions.where("is_test"), ["ticker"], "label", ["bar_date"])

@@ -27,6 +27,12 @@ def test_zscore_finds_planted_outliers_and_their_direction(spark):
     assert flagged[flagged["is_anomaly"]]["direction"].to_dict() == {12: "High", 25: "Low", 40: "High"}
 
 
+def test_zscore_passes_on_rows_without_its_column(spark):
+    rows = series_frame(spark, price=[1.0])
+    with pytest.warns(UserWarning, match="volatility"):
+        assert flag_by_zscore(rows) is rows
+
+
 @pytest.mark.parametrize(
     ("flags", "longest"), [([False, True, True, None, True, True, True, False], 3), ([False] * 4, 0), ([True] * 3, 3)]
 )
