@@ -117,21 +117,10 @@ def forecast_with_intervals(
     require_within("The confidence", confidence, 0.5, 0.999)
     require_within("The number of calibration bars", calibration_bars, 1)
 
-    def calibrated(model: dict, values: np.ndarray) -> list[dict]:
-        lags = len(model["scaler_mean"])
-        paths = _roll_forward(model, np.lib.stride_tricks.sliding_window_view(values, lags)[:, ::-1], horizon)
-        steps = []
-        for ahead, path in enumerate(paths.T):
-            outcomes = values[lags + ahead :]
-            errors = np.sort(np.abs(outcomes - path[: len(outcomes)]))
-            rank = int(np.ceil(round((len(errors) + 1) * confidence, 9)))
-            margin = errors[rank - 1] if rank <= len(errors) else None
-            steps.append({"value": path[-1], "margin": margin, "n_calibration": len(errors)})
-        return steps
-
     @F.pandas_udf("array<struct<value: double, margin: double, n_calibration: int>>")
     def forecast(stored: pd.DataFrame, recent: pd.Series) -> pd.Series:
-        return pd.Series(list(map(calibrated, stored.to_dict("records"), recent)))
+        pairs = zip(stored.to_dict("records"), recent)
+        return pd.Series([_calibrated_steps(model, values, horizon, confidence) for model, values in pairs])
 
     known, lags = F.size("rows"), F.size("scaler_mean")
     used = F.least(known, lags + calibration_bars)
@@ -178,3 +167,17 @@ def _roll_forward(model: dict, lags: np.ndarray, horizon: int) -> np.ndarray:
     for _ in range(horizon):
         known = np.column_stack([predict(known[:, :width]), known])
     return known[:, horizon - 1 :: -1]
+
+
+def _calibrated_steps(model: dict, values: np.ndarray, horizon: int, confidence: float) -> list[dict]:
+    """Forecast from the end of ``values``, with each step's margin from the forecasts that start earlier in them."""
+    lags = len(model["scaler_mean"])
+    paths = _roll_forward(model, np.lib.stride_tricks.sliding_window_view(values, lags)[:, ::-1], horizon)
+    steps = []
+    for ahead, path in enumerate(paths.T):
+        outcomes = values[lags + ahead :]
+        errors = np.sort(np.abs(outcomes - path[: len(outcomes)]))
+        rank = int(np.ceil(round((len(errors) + 1) * confidence, 9)))
+        margin = errors[rank - 1] if rank <= len(errors) else None
+        steps.append({"value": path[-1], "margin": margin, "n_calibration": len(errors)})
+    return steps

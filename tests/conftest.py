@@ -1,5 +1,5 @@
 import os
-from functools import cache
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,7 +12,10 @@ from tests.support import to_pandas
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -42,12 +45,36 @@ def market(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+class Results:
+    """Runs a job with default settings on a market, once per test session, and gives its result as pandas."""
+
+    def __init__(self, spark):
+        self.spark, self.pool, self.runs = spark, ThreadPoolExecutor(4), {}
+
+    def start(self, job, data_dir: str) -> Future:
+        if (job, data_dir) not in self.runs:
+            self.runs[job, data_dir] = self.pool.submit(lambda: to_pandas(job(self.spark, data_dir)))
+        return self.runs[job, data_dir]
+
+    def __call__(self, job, data_dir: str):
+        return self.start(job, data_dir).result().copy()
+
+
 @pytest.fixture(scope="session")
 def run(spark):
-    """Run a job with default settings on a market, once per test session, and give its result as pandas."""
+    results = Results(spark)
+    yield results
+    results.pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run_ahead(request, run):
+    """Like ``run``, but also starts the ``job`` of the test's other cases: small jobs leave most cores idle."""
 
-    @cache
-    def result(job, data_dir):
-        return to_pandas(job(spark, data_dir))
+    def result(job, data_dir: str):
+        for case in request.session.items:
+            if case.function is request.function:
+                run.start(case.callspec.params["job"], data_dir)
+        return run(job, data_dir)
 
-    return lambda job, data_dir: result(job, data_dir).copy()
+    return result

@@ -5,7 +5,18 @@ import re
 import pytest
 
 from sigmatide.cli import all_jobs, build_parser, main
-from sigmatide.plans import anomalies, features, options, options_sql, trades, trades_sql, volatility
+from sigmatide.plans import (
+    anomalies,
+    clustering,
+    features,
+    forecasting,
+    options,
+    options_sql,
+    trades,
+    trades_sql,
+    training,
+    volatility,
+)
 from sigmatide.sources.market import read_bars
 from tests.support import assert_same_rows, bar_rows, query, session_settings, to_pandas, write_market
 
@@ -30,26 +41,26 @@ def plan_of(capsys):
     return explained
 
 
-@pytest.mark.parametrize("name", all_jobs())
-def test_empty_input_gives_empty_output(spark, empty_market, name):
-    assert all_jobs()[name](spark, empty_market).collect() == []
+@pytest.mark.parametrize("job", all_jobs().values(), ids=all_jobs())
+def test_empty_input_gives_empty_output(run_ahead, empty_market, job):
+    assert run_ahead(job, empty_market).empty
 
 
 @pytest.mark.parametrize(
-    "name",
+    "job",
     [
-        "train_all_models",
-        "pooled_forecasters",
-        "network_cross_validation",
-        "cluster_tickers_agglomerative",
-        "cluster_tickers_kmeans",
-        "cluster_tickers_affinity",
-        "nearest_tickers_approx",
-        "similar_tickers",
+        training.train_all_models,
+        forecasting.pooled_forecasters,
+        forecasting.network_cross_validation,
+        clustering.cluster_tickers_agglomerative,
+        clustering.cluster_tickers_kmeans,
+        clustering.cluster_tickers_affinity,
+        clustering.nearest_tickers_approx,
+        clustering.similar_tickers,
     ],
 )
-def test_a_market_without_any_movement(run, pegged_market, name):
-    assert len(run(all_jobs()[name], pegged_market)) > 0
+def test_a_market_without_any_movement(run_ahead, pegged_market, job):
+    assert len(run_ahead(job, pegged_market)) > 0
 
 
 @pytest.mark.parametrize(
@@ -65,7 +76,6 @@ def test_a_market_without_any_movement(run, pegged_market, name):
         anomalies.ensemble_anomalies,
         trades.intraday_volatility_anomalies,
     ],
-    ids=lambda job: job.__name__,
 )
 def test_per_ticker_jobs_shuffle_once_to_reduce_and_once_for_all_windows(spark, awkward_market, plan_of, job):
     plan = plan_of(job(spark, awkward_market))

@@ -56,7 +56,9 @@ def test_options_apply_and_a_rerun_leaves_one_model_each(spark, awkward_market,
 
 def test_a_failing_fit_is_recorded_and_stops_no_other(spark):
     problems = spark.createDataFrame([("A", 4.0), ("B", 0.0), ("C", None)], "ticker string, value double")
-    attempts = fit_each(problems.dropna(), ["value"], lambda value: {"inverse": 1 / value}, {"inverse": "double"})
+    attempts = fit_each(
+        problems.dropna(), ["value"], lambda value: {"inverse": 1 / float(value)}, {"inverse": "double"}
+    )
     outcomes = to_pandas(training_outcomes(problems.select("ticker"), attempts)).sort_values("ticker")
     assert outcomes["status"].tolist() == ["success", "failed", "failed"]
     assert outcomes["reason"].str.split(":").str[0].tolist() == [None, "ZeroDivisionError", "insufficient_data"]
