@@ -60,9 +60,8 @@ def test_average_linkage_with_silhouettes(run, market):
 
 def test_best_cluster_count(run, market):
     distances = market_distances(market)
-    scores = {
-        k: brute_force.silhouettes(distances, brute_force.average_linkage(distances, k)).mean() for k in range(2, 11)
-    }
+    counts = range(2, min(11, len(distances)))
+    scores = {k: brute_force.silhouettes(distances, brute_force.average_linkage(distances, k)).mean() for k in counts}
     expected = [(k, score, k == max(scores, key=scores.get)) for k, score in scores.items()]
     assert_same_rows(run(clustering.optimal_cluster_count, market), expected, "k")
 
