@@ -112,6 +112,17 @@ def test_similar_tickers_stay_within_their_sector(run, market):
     assert_same_rows(run(clustering.similar_tickers, market), expected, "ticker place")
 
 
+def test_peers_are_the_first_other_members_of_a_cluster(run, awkward_market):
+    labels = run(clustering.cluster_tickers_kmeans, awkward_market)
+    expected = [
+        (ticker, cluster, place, other)
+        for cluster, members in labels.groupby("cluster_id")["ticker"]
+        for ticker in members
+        for place, other in enumerate(sorted(set(members) - {ticker})[:5], 1)
+    ]
+    assert_same_rows(run(clustering.cluster_peers, awkward_market), expected, "ticker place")
+
+
 def test_exact_neighbours_across_several_tiles(spark):
     shapes = many_shapes(70)
     found = to_pandas(nearest_in_scope(shape_table(spark, shapes)).drop("scope"))
