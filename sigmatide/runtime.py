@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="sigmatide-")
     if context.getCheckpointDir() is None:
@@ -68,15 +68,47 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spill(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but through Parquet files.
+def hadoop_path(spark: SparkSession, location: str) -> tuple:
+    """Hadoop's file system and path for a location, which PySpark does not expose."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
-    A checkpoint inherits its plan's size estimate, which is far too low for a table that outgrows its input, and
-    Spark might broadcast it. Files tell the planner their true size.
-    """
-    folder = new_work_folder(frame.sparkSession, "spill")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+class Scratch:
+    """Intermediate tables in the shared folder. As a context manager it removes, at its end, those that it wrote."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def spill(self, frame: DataFrame) -> DataFrame:
+        """Like ``checkpoint``, but through Parquet files.
+
+        A checkpoint inherits its plan's size estimate, which is far too low for a table that outgrows its input, and
+        Spark might broadcast it. Files tell the planner their true size.
+        """
+        folder = new_work_folder(self._spark, "spill")
+        frame.write.parquet(folder)
+        stored = self._spark.read.schema(frame.schema).parquet(folder)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove tables that ``spill`` returned and that nothing will read again."""
+        for frame in stored:
+            file_system, path = hadoop_path(self._spark, self._folders.pop(frame))
+            file_system.delete(path, True)
+
+
+def spill(frame: DataFrame) -> DataFrame:
+    """Store a table that a lazy result still reads, and that therefore stays in the shared folder."""
+    return Scratch(frame.sparkSession).spill(frame)
 
 
 @contextmanager

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sigmatide.functions.numeric import holds
-from sigmatide.runtime import new_work_folder, run_together
+from sigmatide.runtime import hadoop_path, new_work_folder, run_together
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +90,7 @@ class VersionedFolder:
 
     def mark_finished(self, location: str) -> None:
         """Commit a version whose writer leaves no ``_SUCCESS`` file of its own."""
-        file_system, marker = self._resolve(f"{location}/_SUCCESS")
+        file_system, marker = hadoop_path(self.spark, f"{location}/_SUCCESS")
         file_system.create(marker).close()
 
     def _current_locations(self) -> list[str]:
@@ -100,15 +100,10 @@ class VersionedFolder:
         return [self.location(version) for version in versions]
 
     def _listing(self, finished_only: bool) -> list[Version]:
-        file_system, pattern = self._resolve(f"{self.path}/version=*" + ("/_SUCCESS" if finished_only else ""))
+        file_system, pattern = hadoop_path(self.spark, f"{self.path}/version=*" + "/_SUCCESS" * finished_only)
         matches = (match.getPath().toString() for match in file_system.globStatus(pattern) or [])
         return sorted(Version.of_folder(match.removesuffix("/_SUCCESS").rsplit("/", 1)[1]) for match in matches)
 
-    def _resolve(self, location: str) -> tuple:
-        """Hadoop's file system and path for a location, which PySpark does not expose."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
 
 class Table(VersionedFolder):
     """A result table in Parquet or JSON. A Parquet table with a ``key`` also takes upserts."""
