@@ -17,6 +17,7 @@ from sigmatide.validation import require_columns
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOLS = b"#*$%&|<>"
+_IS_ALPHANUMERIC = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _REPEAT_WINDOW = 3
 # Text without spaces counts as one word for every so many bytes.
 _BYTES_PER_UNSPACED_WORD = 16
@@ -30,7 +31,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     order: int = 4
     lower_band: float = 0.5
-    upper_band: float = 1.3
+    upper_band: float = 1.25
 
 
 def judge_quality(
@@ -40,9 +41,9 @@ def judge_quality(
 
     ``base_failed`` marks too few words, or too many in repeated three-word windows. Any other document is kept if its
     ``bits_per_word``, the binary logarithm of its perplexity, lies from ``min_bits`` to ``max_bits``: noise lies above
-    that band and formulaic filler below. The model is counted on all documents, or on those where ``learn_from`` is
-    true. A language's band follows from the exact median, to a hundredth of a bit, of its documents that pass the base
-    rules.
+    that band and formulaic filler below. Only words with a letter or digit share the bits, so that separators cannot
+    dilute them. The model is counted on all documents, or on those where ``learn_from`` is true. A language's band
+    follows from the exact median, to a hundredth of a bit, of its documents that pass the base rules.
 
     A null or empty text has no words and fails. A null ``lang`` is a language of its own, and a tie with a band's edge
     is kept. Texts of any length are measured in full. Rows that repeat a ``doc_id`` all feed the model but give one
@@ -53,7 +54,7 @@ def judge_quality(
     lengths = kneser_ney.code_lengths(documents, rules.order, F.lit(True) if learn_from is None else learn_from)
     words = F.col("n_words")
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    per_word = F.try_divide("bits", F.greatest(words, F.col("n_bytes") / _BYTES_PER_UNSPACED_WORD))
+    per_word = F.try_divide("bits", F.greatest("n_spelled", F.col("n_bytes") / _BYTES_PER_UNSPACED_WORD))
     scored = measure_texts(documents).join(lengths, "doc_id")
     scored = store(scored.withColumns({"base_failed": failed, "bits_per_word": per_word}))
 
@@ -67,18 +68,18 @@ def judge_quality(
 
 
 def measure_texts(documents: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with a key for its ``language``, ``n_bytes`` and the ``MEASURES``.
+    """Each ``doc_id`` with a key for its ``language``, ``n_bytes``, ``n_spelled`` words and the ``MEASURES``.
 
     These are its words, their code points, its markup symbols, its lines with a word that equal an earlier line, and
     its words that lie in a three-word window which occurs more than once.
     """
+    names = ("doc_id", "language", "n_bytes", "n_spelled", *MEASURES)
 
     def measure(blocks):
         for block in blocks:
-            given = {"doc_id": block["doc_id"], "language": block["language"]}
-            yield given | {"n_bytes": pc.binary_length(block["text"])} | dict(zip(MEASURES, _measure(block["text"])))
+            yield dict(zip(names, (block["doc_id"], block["language"], *_measure(block["text"])), strict=True))
 
-    schema = ", ".join(f"{name} long" for name in ("doc_id", "language", "n_bytes", *MEASURES))
+    schema = ", ".join(f"{name} long" for name in names)
     texts = select_texts(documents, "doc_id", F.xxhash64("lang").alias("language"))
     return map_blocks(texts, measure, schema).dropDuplicates(["doc_id"])
 
@@ -88,7 +89,9 @@ def _measure(texts: pa.Array) -> tuple:
     words = split_words(data, offsets)
     word_chars = segment_sums((data & 0xC0 != 0x80) & ~is_space(data), offsets)
     symbols = [len(text) - len(text.translate(None, _SYMBOLS)) for text in texts.to_pylist()]
-    return np.diff(words.offsets), word_chars, symbols, _repeated_lines(words, offsets), _repeated_words(words)
+    spelled = segment_sums(np.logical_or.reduceat(_IS_ALPHANUMERIC[data], words.starts), words.offsets)
+    sizes = pc.binary_length(texts), spelled, np.diff(words.offsets)
+    return *sizes, word_chars, symbols, _repeated_lines(words, offsets), _repeated_words(words)
 
 
 def _repeated_lines(words: Slices, text_offsets: np.ndarray) -> np.ndarray:
