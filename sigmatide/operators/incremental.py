@@ -5,6 +5,8 @@ row records in ``needs_from`` the first day whose close its volatility rests on.
 closes from the day that its predecessor names.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from sigmatide.functions.numeric import holds
 from sigmatide.operators.dedup import daily_series, first_bar_per_day
 from sigmatide.operators.series import DAILY
 from sigmatide.operators.volatility import add_volatility, log_returns
-from sigmatide.runtime import spread
+from sigmatide.runtime import checkpoint, spread
 from sigmatide.sources.schemas import BAR_KEY
+from sigmatide.sources.tables import Table, month_number
 
 _CLOSES = (*BAR_KEY, "bar_id", "close_price")
 _DERIVED = ("returns", "volatility", "needs_from")
@@ -25,12 +28,10 @@ def tracked_history(bars: DataFrame, window: int = VOL_WINDOW) -> DataFrame:
     return _with_derived(daily_series(bars.select(*_CLOSES)), window)
 
 
-def revised_rows(stored: DataFrame, arrivals: DataFrame, window: int = VOL_WINDOW) -> DataFrame:
+def revised_rows(table: Table, arrivals: DataFrame, window: int = VOL_WINDOW) -> DataFrame:
     """The rows that newly arrived bars add to, or change in, a stored ``tracked_history``."""
     arrived = first_bar_per_day(arrivals.select(*_CLOSES))
-    earliest = arrivals.groupBy("ticker").agg(F.min("bar_date").alias("first_arrival"))
-    before = F.when(F.col("bar_date") < F.col("first_arrival"), F.col("needs_from"))
-    restarts = stored.join(earliest, "ticker").groupBy("ticker", "first_arrival").agg(F.max(before).alias("restart"))
+    stored, restarts = _months_needed(table, arrivals, window)
 
     # Without a restart day the ticker had no return before the arrival, which may then be filled back to its start.
     compared = ("bar_id", *_DERIVED)
@@ -50,6 +51,30 @@ def revised_rows(stored: DataFrame, arrivals: DataFrame, window: int = VOL_WINDO
     return _with_derived(days, window).where(F.col("is_affected") & ~unchanged).select(*_CLOSES, *_DERIVED)
 
 
+def _months_needed(table: Table, arrivals: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The stored rows to continue from, and each arriving ticker's ``first_arrival`` and ``restart`` day.
+
+    The months from two windows before the earliest arrival are read. Older ones are read only if some ticker's history
+    cannot be continued from those, as after a long halt or for a new listing, and then only such tickers are kept.
+    """
+    earliest = arrivals.groupBy("ticker").agg(F.min("bar_date").alias("first_arrival"))
+    before = F.when(F.col("bar_date") < F.col("first_arrival"), F.col("needs_from"))
+
+    def restarts_in(rows: DataFrame) -> DataFrame:
+        return earliest.join(rows, "ticker", "left").groupBy(*earliest.columns).agg(F.max(before).alias("restart"))
+
+    first_day = arrivals.agg(F.min("bar_date")).first()[0] or date.max
+    horizon = (first_day - min(timedelta(days=2 * window), first_day - date.min)).replace(day=1)
+    recent = table.read(lambda month: month >= month_number(horizon)).where(F.col("bar_date") >= horizon)
+    restarts = checkpoint(restarts_in(recent))
+    reaching_back = restarts.where(~holds(F.col("restart") >= horizon))
+    if reaching_back.isEmpty():
+        return recent, restarts
+    older = table.read(lambda month: month < month_number(horizon)).where(F.col("bar_date") < horizon)
+    stored = recent.unionByName(checkpoint(older.join(reaching_back, "ticker", "left_semi")))
+    return stored, restarts_in(stored)
+
+
 def _with_derived(days: DataFrame, window: int) -> DataFrame:
     measured = days.withColumns({"returns": log_returns(), "needs_from": DAILY.previous("bar_date")})
     source_day = DAILY.forward_filled(F.when(F.isnotnull("returns"), F.col("needs_from")))

@@ -17,6 +17,7 @@ from sigmatide.sources.schemas import BAR_KEY, BAR_NUMBERS
 from sigmatide.sources.tables import OutputFolder, Table
 
 PROGRESS_FORMAT = "until-%Y%m%dT%H%M%S%f"
+_INSTANT = timedelta(microseconds=1)
 
 
 def ingest_bar_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,14 +42,15 @@ def update_market_data(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     lines = read_table(spark, data_dir, "bar_downloads")
     output = OutputFolder(spark, output_dir, "update_market_data")
-    store, rejects = output.table("market_data", BAR_KEY), output.table("market_data_rejects", ("line_id",))
+    store = output.table("market_data", BAR_KEY, by_month="bar_date")
+    rejects = output.table("market_data_rejects", ("line_id",))
 
     def update() -> None:
         if not store.exists():
             history = null_non_finite(first_bar_per_day(read_bars(spark, data_dir)))
             origin = ("CAST(NULL AS timestamp_ntz) AS fetched_at", "CAST(NULL AS bigint) AS line_id")
             store.replace(history.selectExpr(*BAR_KEY, *BAR_NUMBERS, *origin, "'kept' AS change_type"))
-        fresh = newer_than_stored(lines, store.read())
+        fresh = newer_than_stored(lines, store)
         change_type = F.when(F.col("is_new"), "inserted").otherwise("replaced")
         store.upsert(fresh.withColumn("change_type", change_type).drop("is_new"))
 
@@ -68,9 +70,10 @@ def incremental_volatility_update(
     the job again picks up only what has arrived since.
     """
     bars = read_bars(spark, data_dir)
-    table = OutputFolder(spark, output_dir, "incremental_volatility_update").table("volatility", BAR_KEY)
+    output = OutputFolder(spark, output_dir, "incremental_volatility_update")
+    table = output.table("volatility", BAR_KEY, by_month="bar_date")
     last_arrival = bars.agg(F.max("loaded_at")).first()[0] or datetime(1970, 1, 1)
-    end = last_arrival + timedelta(microseconds=1)
+    end = last_arrival + _INSTANT
     for until in sorted({min(datetime.fromisoformat(cutoff), end) for cutoff in cutoffs} | {end}):
         advance_volatility_table(table, bars, until)
     return table.read().select(*BAR_KEY, "bar_id", "returns", "volatility")
@@ -79,16 +82,19 @@ def incremental_volatility_update(
 def advance_volatility_table(table: Table, bars: DataFrame, until: datetime) -> None:
     """One run: fold the bars that arrived since the previous run, and before ``until``, into the table.
 
-    The run's end is committed together with its rows, so a restart neither skips nor repeats a run.
+    The run's end is committed together with its rows, so a restart skips nothing. The previous run's last instant is
+    read again, since more bars may have landed with that same time; those already known change nothing.
     """
     arrived = F.col("loaded_at")
     arrivals, label = bars.where(arrived < F.lit(str(until)).cast("timestamp_ntz")), until.strftime(PROGRESS_FORMAT)
     progress = table.last_label()
     if progress is None:
         table.replace(tracked_history(arrivals), label)
-    elif (since := datetime.strptime(progress, PROGRESS_FORMAT)) < until:
-        arrivals = arrivals.where(arrived >= F.lit(str(since)).cast("timestamp_ntz"))
-        table.upsert(revised_rows(table.read(), arrivals), label)
+    elif (since := datetime.strptime(progress, PROGRESS_FORMAT)) <= until:
+        arrivals = arrivals.where(arrived >= F.lit(str(since - _INSTANT)).cast("timestamp_ntz"))
+        revised = revised_rows(table, arrivals)
+        if since < until or not revised.isEmpty():
+            table.upsert(revised, label)
 
 
 def trailing_year_bars(spark: SparkSession, data_dir: str, days: int = DAYS_PER_YEAR) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sigmatide.functions.parsing import parse_date, parse_number, parse_ticker
 from sigmatide.operators.dedup import first_per_key
 from sigmatide.sources.schemas import BAR_KEY, SCHEMAS
+from sigmatide.sources.tables import Table
 
 # The text column that each number of a bar is read from.
 NUMBER_TEXTS = {
@@ -34,14 +35,14 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return explained.dropna(subset="reason").distinct()
 
 
-def newer_than_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
+def newer_than_stored(lines: DataFrame, store: Table) -> DataFrame:
     """The downloaded bars that should overwrite the store, with ``is_new`` set where it lacks their day.
 
     A stored bar without ``fetched_at`` did not come from a download and gives way to any.
     """
-    # Only the downloaded days of the store are shuffled. There cannot be more days than the calendar has.
+    # Only the downloaded months are read, and only their downloaded days shuffled. The calendar bounds both.
     days = _with_bar_key(lines).select("bar_date").distinct()
-    same_days = stored.join(F.broadcast(days), "bar_date", "left_semi")
+    same_days = store.read_around(days).join(F.broadcast(days), "bar_date", "left_semi")
     held = same_days.select(*BAR_KEY, F.struct("fetched_at", "line_id").alias("_held"))
     beaten = (F.col("_held.fetched_at") > F.col("fetched_at")) | (
         (F.col("_held.fetched_at") == F.col("fetched_at")) & (F.col("_held.line_id") <= F.col("line_id"))

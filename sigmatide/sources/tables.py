@@ -1,14 +1,17 @@
 """Result tables that stay readable when a job stops halfway.
 
 Overwriting a folder in place loses the old rows before the new ones are safe. Here every write goes to a new
-``version=...`` folder and counts only once Spark has marked it ``_SUCCESS``. A version is either the whole table or
-just the changed rows, so an upsert costs as much as its input, not as much as the table. Nothing is ever deleted;
+``version=...`` folder and counts only once Spark has marked it ``_SUCCESS``. An upsert writes just the changed rows. A
+table that is kept by month is also read and compacted only in the months that change. Nothing is ever deleted;
 ``Table.superseded`` lists what a retention policy may remove. A table takes one writer at a time.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from datetime import date
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from sigmatide.runtime import hadoop_path, new_work_folder, run_together
 
 log = logging.getLogger(__name__)
 
-# After this many partial versions in a row the table is rewritten whole, which keeps reads cheap.
+# After this many partial versions in a row the months that they touch are rewritten, which keeps reads cheap.
 MAX_PARTIAL_VERSIONS = 32
 
 _DELETED = "_deleted"
@@ -28,20 +31,28 @@ _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "ign
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write to a table. ``label`` can record how far its input had got."""
+    """One write to a table. ``label`` can record how far its input had got.
+
+    Its ``extent`` is the ``whole`` table, all rows of some ``months``, or only the ``part`` that changed.
+    """
 
     number: int
-    whole: bool
+    extent: str
     label: str
 
     @property
     def folder(self) -> str:
-        return f"version={self.number:08d}.{'whole' if self.whole else 'part'}.{self.label}".rstrip(".")
+        return f"version={self.number:08d}.{self.extent}.{self.label}".rstrip(".")
 
     @classmethod
     def of_folder(cls, folder: str) -> "Version":
         number, extent, *label = folder.removeprefix("version=").split(".", 2)
-        return cls(int(number), extent == "whole", "".join(label))
+        return cls(int(number), extent, "".join(label))
+
+
+def month_number(day: date) -> int:
+    """A day's month as tables name it, such as 202412."""
+    return 100 * day.year + day.month
 
 
 class VersionedFolder:
@@ -52,10 +63,13 @@ class VersionedFolder:
         self.path = path.rstrip("/")
 
     def versions(self) -> list[Version]:
-        """The finished versions that make up the current content: the last whole one and those after it."""
-        finished = self._listing(finished_only=True)
-        last_whole = max((version.number for version in finished if version.whole), default=0)
-        return [version for version in finished if version.number >= last_whole]
+        """The finished versions that make up the current content, from the last whole one."""
+        current = []
+        for version in self._listing(finished_only=True):
+            if version.extent != "part":
+                current = [earlier for earlier in current if version.extent == "months" and earlier.extent != "part"]
+            current.append(version)
+        return current
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -81,42 +95,55 @@ class VersionedFolder:
 
     def last_location(self) -> str:
         """The path of the last finished write."""
-        return self._current_locations()[-1]
+        return self.location(self._current()[-1])
 
-    def next_location(self, whole: bool = True, label: str = "") -> str:
+    def next_location(self, extent: str = "whole", label: str = "") -> str:
         """An unused path for the next write."""
         last = max((version.number for version in self._listing(finished_only=False)), default=0)
-        return self.location(Version(last + 1, whole, label))
+        return self.location(Version(last + 1, extent, label))
 
     def mark_finished(self, location: str) -> None:
         """Commit a version whose writer leaves no ``_SUCCESS`` file of its own."""
         file_system, marker = hadoop_path(self.spark, f"{location}/_SUCCESS")
         file_system.create(marker).close()
 
-    def _current_locations(self) -> list[str]:
-        versions = self.versions()
-        if not versions:
+    def _current(self) -> list[Version]:
+        if not (versions := self.versions()):
             raise FileNotFoundError(f"No finished write under {self.path}")
-        return [self.location(version) for version in versions]
+        return versions
 
     def _listing(self, finished_only: bool) -> list[Version]:
-        file_system, pattern = hadoop_path(self.spark, f"{self.path}/version=*" + "/_SUCCESS" * finished_only)
-        matches = (match.getPath().toString() for match in file_system.globStatus(pattern) or [])
+        matches = self._matching(f"{self.path}/version=*" + "/_SUCCESS" * finished_only)
         return sorted(Version.of_folder(match.removesuffix("/_SUCCESS").rsplit("/", 1)[1]) for match in matches)
 
+    def _matching(self, pattern: str) -> list[str]:
+        file_system, path = hadoop_path(self.spark, pattern)
+        return [match.getPath().toString() for match in file_system.globStatus(path) or []]
 
-class Table(VersionedFolder):
-    """A result table in Parquet or JSON. A Parquet table with a ``key`` also takes upserts."""
 
-    def __init__(self, spark: SparkSession, path: str, key: tuple[str, ...] = (), file_format: str = "parquet"):
+class Table(VersionedFolder):
+    """A result table in Parquet or JSON. A Parquet table with a ``key`` also takes upserts.
+
+    ``by_month`` names a date column that the key determines. Each month's rows then lie in a folder of their own.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: tuple[str, ...] = (),
+        file_format: str = "parquet",
+        by_month: str | None = None,
+    ):
         super().__init__(spark, path)
         self.key = list(key)
         self.file_format = file_format
+        self.by_month = by_month
         self._schema: StructType | None = None
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the table's whole content. Like ``upsert``, returns the rows as they were stored."""
-        return self._write(rows, F.lit(False), self.next_location(whole=True, label=label))
+        return self._write(rows, F.lit(False), "whole", label)
 
     def upsert(self, rows: DataFrame, label: str = "", delete: Column | None = None) -> DataFrame:
         """Replace the stored rows of every key in ``rows``. A row that meets ``delete`` only removes the old ones."""
@@ -125,37 +152,82 @@ class Table(VersionedFolder):
         delete, versions = F.lit(False) if delete is None else holds(delete), self.versions()
         if not versions:
             return self.replace(rows.where(~delete), label)
-        if len(versions) > MAX_PARTIAL_VERSIONS:
-            self.replace(self.read(), versions[-1].label)
-        return self._write(rows, delete, self.next_location(whole=False, label=label))
-
-    def read(self) -> DataFrame:
-        """The current rows. Readers need not know the key, as it is stored with the table."""
-        base, *later = self._current_locations()
-        rows = self._load(base)
-        if later:
-            key, changes = rows.schema[_DELETED].metadata["key"], self._load(*later)
-            untouched = rows.join(changes.select(*key), key, "left_anti")
-            rows = (_last_state(changes, key) if len(later) > 1 else changes).unionByName(untouched)
-        return _without_deletions(rows)
-
-    def _write(self, rows: DataFrame, delete: Column, location: str) -> DataFrame:
+        changes = [version for version in versions if version.extent == "part"]
+        if len(changes) >= MAX_PARTIAL_VERSIONS:
+            self._compact(changes)
+        return self._write(rows, delete, "part", label)
+
+    def read(self, months: Callable[[int], bool] | None = None) -> DataFrame:
+        """The current rows; of a table kept by month, optionally only those whose ``month_number`` passes ``months``.
+
+        Readers need to know neither the key nor the layout, as both are stored with the table.
+        """
+        return _without_deletions(self._state(months))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the months that ``rows`` fall into. The calendar bounds their number."""
+        touched = {month for (month,) in rows.select(self._month()).distinct().collect()}
+        return self.read(lambda month: month in touched)
+
+    def _month(self) -> Column:
+        return 100 * F.year(self.by_month) + F.month(self.by_month)
+
+    def _folders(self, location: str) -> dict[int | None, str]:
+        """A version's folders by month. Files outside any month, if only an empty one, come under None."""
+        months = {int(folder.rpartition("=")[2]): folder for folder in self._matching(f"{location}/month=*")}
+        return months or {None: location}
+
+    def _state(self, months: Callable[[int], bool] | None) -> DataFrame:
+        """The last rows of every key, deletions included. Only the months that have changes take a join."""
+        versions, bases, changes = self._current(), {}, {}
+        for version in versions:
+            for month, folder in self._folders(self.location(version)).items():
+                if months and month is not None and not months(month):
+                    continue
+                if version.extent == "part":
+                    changes.setdefault(month, []).append(folder)
+                else:
+                    bases[month] = folder
+        self._schema = self._schema or self._load(self.location(versions[0])).schema
+        settled = [folder for month, folder in bases.items() if month not in changes]
+        parts = [self._load(*settled)] if settled or not changes else []
+        if changes:
+            key, changed = self._schema[_DELETED].metadata["key"], self._load(*chain(*changes.values()))
+            older = self._load(*(bases[month] for month in changes if month in bases))
+            parts.append(older.join(changed.select(*key), key, "left_anti").select(*older.columns))
+            parts.append(_last_state(changed, key) if max(map(len, changes.values())) > 1 else changed)
+        return reduce(DataFrame.unionByName, parts)
+
+    def _compact(self, changes: list[Version]) -> None:
+        if not self.by_month:
+            self.replace(self.read(), changes[-1].label)
+            return
+        touched = {month for version in changes for month in self._folders(self.location(version))}
+        # Deletions are kept, or a month that lost all its rows would leave no folder to hide the older one.
+        self._write(self._state(lambda month: month in touched), F.col(_DELETED), "months", changes[-1].label)
+
+    def _write(self, rows: DataFrame, delete: Column, extent: str, label: str) -> DataFrame:
+        location = self.next_location(extent, label)
         if self.key:
-            rows = rows.select("*", delete.alias(_DELETED, metadata={"key": self.key}))
-        rows.write.options(**_WRITE_OPTIONS).save(location, self.file_format)
+            rows = rows.select(*rows.drop(_DELETED).columns, delete.alias(_DELETED, metadata={"key": self.key}))
+        writer = rows.write
+        if self.by_month:
+            if extent == "whole":
+                # Without rows there would be no month, and so no file to tell the columns.
+                rows.limit(0).write.parquet(f"{location}/columns")
+            writer = rows.withColumn("month", self._month()).hint("rebalance", "month").write.partitionBy("month")
+        writer.options(**_WRITE_OPTIONS).save(location, self.file_format, mode="append")
         log.info("Wrote %s", location)
         self._schema = rows.schema
         return _without_deletions(self._load(location))
 
     def _load(self, *locations: str) -> DataFrame:
-        rows = self.spark.read.load(list(locations), self.file_format, self._schema)
-        self._schema = self._schema or rows.schema
-        return rows
+        return self.spark.read.load(list(locations), self.file_format, self._schema, recursiveFileLookup=True)
 
 
 def _last_state(changes: DataFrame, key: list[str]) -> DataFrame:
     """Of the rows of several versions, those from the last version that mentions their key."""
-    version_folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    version_folder = F.substring_index(F.substring_index("_metadata.file_path", "/version=", -1), "/", 1)
     age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
     aged = changes.withColumn("_version", version_folder).withColumn("_age", age)
     return aged.where(F.col("_age") == 1).select(*changes.columns)
@@ -172,9 +244,11 @@ class OutputFolder:
         self.spark = spark
         self.path = str(output_dir).rstrip("/") if output_dir else new_work_folder(spark, job)
 
-    def table(self, name: str, key: tuple[str, ...] = (), file_format: str = "parquet") -> Table:
+    def table(
+        self, name: str, key: tuple[str, ...] = (), file_format: str = "parquet", by_month: str | None = None
+    ) -> Table:
         """The table ``name`` in this folder, written or not."""
-        return Table(self.spark, f"{self.path}/{name}", key, file_format)
+        return Table(self.spark, f"{self.path}/{name}", key, file_format, by_month)
 
     def folder(self, name: str) -> VersionedFolder:
         """A versioned folder for output that is not a plain table."""

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sigmatide.operators.incremental import revised_rows
 from sigmatide.plans import market_data, market_data_sql
 from sigmatide.plans.volatility import export_analysis_csv
 from sigmatide.sources import tables
@@ -94,6 +95,44 @@ def test_partial_versions_are_compacted(spark, tmp_path, pairs, monkeypatch):
     assert content(table) == [("key 0", 4), ("key 1", 5), ("last", 5)]
 
 
+def months_read(rows) -> set[str]:
+    return {Path(file).parent.name for file in rows.inputFiles() if "month=" in file}
+
+
+def test_a_table_kept_by_month_reads_and_compacts_only_touched_months(spark, tmp_path, monkeypatch):
+    def days(*rows: tuple):
+        return spark.createDataFrame([(day(offset), value) for offset, value in rows], "day date, value int")
+
+    monkeypatch.setattr(tables, "MAX_PARTIAL_VERSIONS", 2)
+    table = Table(spark, str(tmp_path), ("day",), by_month="day")
+    table.replace(days())
+    assert Table(spark, str(tmp_path)).read().columns == ["day", "value"]
+    table.replace(days((0, 1), (31, 1), (60, 1), (61, 1)))
+    for change in ((31, None), (60, 2), (91, 3), (91, 4)):
+        table.upsert(days(change), delete=F.isnull("value"))
+
+    assert content(Table(spark, str(tmp_path))) == [(day(0), 1), (day(60), 2), (day(61), 1), (day(91), 4)]
+    assert {folder.name for folder in tmp_path.glob("*.months/month=*")} == {"month=202402", "month=202403"}
+    assert months_read(table.read_around(days((62, 0)))) == {"month=202403"}
+    assert table.read_around(days((400, 0))).isEmpty()
+
+
+def test_a_new_day_reads_only_the_last_months(spark, tmp_path):
+    bars = read_bars(spark, write_market(tmp_path / "market", daily_bars=bar_rows("A", random_walk(350, 1))))
+    table = Table(spark, f"{tmp_path}/volatility", BAR_KEY, by_month="bar_date")
+    market_data.advance_volatility_table(table, bars, moment(350))
+    revised = revised_rows(table, bars.where("bar_id = 349"))
+    assert months_read(revised) == {"month=202410", "month=202411", "month=202412"}
+    assert revised.select("bar_date").collect() == [(day(349),)]
+
+
+def test_a_bar_that_lands_late_with_the_last_arrival_time_is_taken(spark, tmp_path):
+    rows = [(*row[:-1], moment(50)) for row in bar_rows("A", random_walk(41, 1))]
+    for count in (40, 41):
+        market = write_market(tmp_path / "market", daily_bars=rows[:count])
+        assert market_data.incremental_volatility_update(spark, market, tmp_path).count() == count
+
+
 def test_ingestion_sets_bad_lines_aside_and_reports_gaps(spark, awkward_market, tmp_path):
     first, second = (to_pandas(market_data.ingest_bar_downloads(spark, awkward_market, tmp_path)) for _ in range(2))
     assert_same_rows(second, first, "ticker bar_date")
