@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sigmatide.runtime import hadoop_path, task_count
 from sigmatide.sources.market import read_table, table_path
 from sigmatide.sources.schemas import SCHEMAS, ddl
 from sigmatide.sources.tables import OutputFolder
@@ -16,6 +17,8 @@ from sigmatide.validation import require_within
 CATCH_UP_BATCHES = 3
 # A piece is read by one task, so a large batch needs many.
 MAX_PIECE_ROWS = 100_000
+# However much has piled up, a batch reads no more than this for each task of a stage.
+MAX_BATCH_BYTES_PER_TASK = 64 << 20
 
 
 def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
@@ -24,21 +27,29 @@ def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 
 def replay_table(data_dir: str, name: str, output: OutputFolder, batches: int = CATCH_UP_BATCHES) -> DataFrame:
-    """Stream a stored table in about ``batches`` batches.
+    """Stream a stored table in about ``batches`` batches, or in more where those would be too large.
 
     A directory is streamed where it lies, and a later run picks up only its new files. Spark streams neither a lone
-    file nor part of one, so such a table is first copied, once, into pieces under ``output``.
+    file nor part of one, so such a table is first copied into pieces under ``output``, and again whenever its length or
+    modification time has changed. Rows that are thereby sent twice do no harm, as every stream ignores copies.
     """
     require_within("The number of batches", batches, 1)
-    table, folder = read_table(output.spark, data_dir, name), table_path(data_dir, name)
-    if any(path.endswith(f"/{name}.parquet") for path in table.inputFiles()):
-        pieces = output.folder(f"{name}_pieces")
-        if not pieces.exists():
+    spark = output.spark
+    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
+    file_system, path = hadoop_path(spark, folder)
+    source, reader = file_system.getFileStatus(path), spark.readStream.schema(ddl(SCHEMAS[name]))
+    if source.isFile():
+        pieces, stamp = output.folder(f"{name}_pieces"), f"{source.getLen()}-{source.getModificationTime()}"
+        if pieces.last_label() != stamp:
             piece_rows = min(math.ceil(table.count() / (2 * batches)), MAX_PIECE_ROWS)
-            table.write.option("maxRecordsPerFile", piece_rows).parquet(pieces.next_location())
-        folder = pieces.last_location()
-        table = output.spark.read.schema(table.schema).parquet(folder)
-    return watch_folder(output.spark, folder, name, math.ceil(len(table.inputFiles()) / batches))
+            table.write.option("maxRecordsPerFile", piece_rows).parquet(pieces.next_location(label=stamp))
+        table = spark.read.schema(table.schema).parquet(pieces.last_location())
+        file_system, path = hadoop_path(spark, pieces.last_location())
+        folder, reader = pieces.path, reader.option("recursiveFileLookup", True)
+    # Half a file of slack keeps files of slightly unequal size from adding a batch.
+    share = 1 / batches + 1 / (2 * len(table.inputFiles()))
+    limit = min(file_system.getContentSummary(path).getLength() * share, MAX_BATCH_BYTES_PER_TASK * task_count(spark))
+    return reader.option("maxBytesPerTrigger", math.ceil(limit)).parquet(folder)
 
 
 def thinned(stream: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:

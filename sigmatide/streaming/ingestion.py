@@ -14,10 +14,10 @@ from sigmatide.streaming.trade_ledger import record_and_rebuild
 
 def start_hourly_bars(trades: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
     """Record each batch of trades in ``trade_ledger`` and upsert the bars that it changes into ``hourly_bars``."""
-    bars, ledger = output.table("hourly_bars", ("ticker", "bar_start")), f"{output.path}/trade_ledger"
+    bars = output.table("hourly_bars", ("ticker", "bar_start"), by_month="bar_start")
 
     def apply(batch: DataFrame) -> None:
-        bars.upsert(record_and_rebuild(batch, ledger, "1h"))
+        bars.upsert(record_and_rebuild(batch, f"{output.path}/trade_ledger", "1h"))
 
     return start_updates(trades, output, "hourly_bars", apply, every)
 
@@ -31,10 +31,11 @@ def stream_hourly_bars(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def start_bar_upserts(lines: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
     """Upsert bars into ``live_bars`` unless it holds a newer download; bad lines go to ``live_bars_rejects``."""
-    bars, rejected = output.table("live_bars", BAR_KEY), output.table("live_bars_rejects", ("line_id",))
+    bars = output.table("live_bars", BAR_KEY, by_month="bar_date")
+    rejected = output.table("live_bars_rejects", ("line_id",))
 
     def apply(batch: DataFrame) -> None:
-        fresh = newer_than_stored(batch, bars.read()).drop("is_new") if bars.exists() else downloaded_bars(batch)
+        fresh = newer_than_stored(batch, bars).drop("is_new") if bars.exists() else downloaded_bars(batch)
         run_together(output.spark, lambda: bars.upsert(fresh), lambda: rejected.upsert(rejected_lines(batch)))
 
     return start_updates(lines, output, "live_bars", apply, every)
@@ -49,12 +50,12 @@ def stream_bar_upserts(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def start_term_structure(quotes: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
     """Keep each option's last quote in ``latest_quotes`` and upsert the changed expiries into ``term_structure``."""
-    latest = output.table("latest_quotes", ("instrument_name",))
-    structure = output.table("term_structure", ("currency", "expiry"))
+    latest = output.table("latest_quotes", ("instrument_name",), by_month="expiry")
+    structure = output.table("term_structure", ("currency", "expiry"), by_month="expiry")
 
     def apply(requoted: DataFrame) -> None:
         expiries = latest.upsert(requoted).select(*structure.key).distinct()
-        structure.upsert(term_structure(latest.read().join(expiries, structure.key, "left_semi")))
+        structure.upsert(term_structure(latest.read_around(expiries).join(expiries, structure.key, "left_semi")))
 
     return start_updates(latest_option_quotes(quotes), output, "term_structure", apply, every)
 

@@ -48,7 +48,7 @@ def start_current_regimes(
     regimes = output.table("live_regimes", ("ticker",))
 
     def publish(recent: DataFrame) -> None:
-        regimes.upsert(current_regimes(recent, models).where(F.isnotnull("as_of")))
+        regimes.upsert(_for_each_ticker(recent, current_regimes(recent, models)), delete=F.isnull("as_of"))
 
     return _start_monitor(bars, output, "live_regimes", 0, publish, every)
 
@@ -70,7 +70,8 @@ def start_forecast_refresh(
 
     def publish(recent: DataFrame) -> None:
         steps = forecast_networks(newest, forecast_origins(recent), horizon)
-        forecasts.upsert(steps.select("ticker", "step", "model_id", "forecast_date", "forecast"))
+        steps = steps.select("ticker", "step", "model_id", "forecast_date", "forecast")
+        forecasts.upsert(_for_each_ticker(recent, steps), delete=F.isnull("step"))
 
     return _start_monitor(bars, output, "live_forecasts", LAGS - 1, publish, every)
 
@@ -83,6 +84,11 @@ def stream_forecast_refresh(spark: SparkSession, data_dir: str, output_dir: str
     return output.table("live_forecasts").read()
 
 
+def _for_each_ticker(recent: DataFrame, results: DataFrame) -> DataFrame:
+    """The results of a batch's tickers. One that a correction has left without any gets a row of nulls."""
+    return recent.select("ticker").distinct().join(results, "ticker", "left")
+
+
 def _start_monitor(
     bars: DataFrame,
     output: OutputFolder,

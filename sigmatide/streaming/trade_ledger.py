@@ -1,7 +1,7 @@
 """The trades seen so far, from which a stream rebuilds the bars that a batch touches.
 
-A copy of a trade may arrive at any time, so counting trades once means remembering all of them. Parquet files by day
-hold that far more cheaply than a state store, and a batch reads only the days that it has trades for.
+A copy of a trade may arrive at any time, so counting trades once means remembering all of them. Parquet files hold that
+far more cheaply than a state store. They lie in one folder per bar period, and a batch reads only its own periods.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sigmatide.functions.numeric import is_positive
 from sigmatide.operators.joins import MAX_BROADCAST_ROWS
 from sigmatide.operators.trades import bar_start, to_bars
-from sigmatide.runtime import checkpoint, run_together
+from sigmatide.runtime import run_together, spill
 
 
 def record_and_rebuild(
@@ -18,21 +18,22 @@ def record_and_rebuild(
 ) -> DataFrame:
     """Append a batch of trades to the folder ``ledger`` and return the bars they fall into, built from all of it.
 
-    Bars count each trade once, so appending a batch again after a stop does no harm. A batch that touches too many
-    bars to broadcast gets all bars of its days.
+    Bars count each trade once, so appending a batch again after a stop does no harm. The list of touched bars is
+    broadcast if it has at most ``max_broadcast`` rows; the result is the same either way.
     """
     spark = batch.sparkSession
     priced = batch.where(is_positive("price")).drop("received_at")
-    placed = priced.withColumns({"bar_start": bar_start("traded_at", interval), "day": F.expr("date(traded_at)")})
+    placed = priced.withColumn("bar_start", bar_start("traded_at", interval))
+    period = F.date_format("bar_start", "yyyyMMdd'T'HHmm").alias("period")
+    filed = placed.select("*", period).hint("rebalance", "period")
     _, touched = run_together(
         spark,
-        lambda: placed.write.mode("append").partitionBy("day").parquet(ledger),
-        lambda: checkpoint(placed.select("ticker", "bar_start", "day").distinct()),
+        lambda: filed.write.mode("append").partitionBy("period").parquet(ledger),
+        lambda: spill(placed.select("ticker", "bar_start").distinct()),
     )
-    bars_per_day = dict(touched.groupBy("day").count().collect())
-    if not bars_per_day:
+    bars_per_period = dict(touched.groupBy(period).count().collect())
+    if not bars_per_period:
         return to_bars(priced, interval)
-    trades = spark.read.schema(placed.drop("day").schema).parquet(*(f"{ledger}/day={day}" for day in bars_per_day))
-    if sum(bars_per_day.values()) <= max_broadcast:
-        trades = trades.join(F.broadcast(touched), ["ticker", "bar_start"], "left_semi")
-    return to_bars(trades, interval)
+    trades = spark.read.schema(placed.schema).parquet(*(f"{ledger}/period={name}" for name in bars_per_period))
+    touched = F.broadcast(touched) if sum(bars_per_period.values()) <= max_broadcast else touched
+    return to_bars(trades.join(touched, ["ticker", "bar_start"], "left_semi"), interval)

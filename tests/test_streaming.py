@@ -11,7 +11,7 @@ from sigmatide.sources.tables import OutputFolder, Table
 from sigmatide.streaming import ingestion, monitoring
 from sigmatide.streaming.feeds import thinned, watch_folder
 from sigmatide.streaming.trade_ledger import record_and_rebuild
-from tests.support import arrow_table, assert_same_rows, bar_rows, day, moment, random_walk, to_pandas
+from tests.support import arrow_table, assert_same_rows, bar_rows, day, moment, random_walk, to_pandas, write_market
 
 STREAMS = [
     (ingestion.stream_hourly_bars, "trades", "hourly_bars", "ticker bar_start"),
@@ -58,23 +58,46 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, awkwa
         assert len(list(Path(tmp_path, "live_bars").iterdir())) == 3
 
 
+def test_a_single_file_that_has_grown_is_read_in_full(spark, tmp_path):
+    for hours in (6, 12):
+        trades = [(hour, "A", moment(hour / 24 + 0.01), 1.0, 1.0, moment(1)) for hour in range(hours)]
+        bars = ingestion.stream_hourly_bars(spark, write_market(tmp_path / "market", trades=trades), tmp_path)
+        assert to_pandas(bars)["trade_count"].tolist() == [1] * hours
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"), [(monitoring.stream_current_regime, 1), (monitoring.stream_forecast_refresh, 5)]
+)
+def test_a_ticker_that_loses_its_volatility_is_withdrawn(spark, awkward_market, tmp_path, job, rows):
+    market = shutil.copytree(awkward_market, tmp_path / "market", ignore=shutil.ignore_patterns("daily_bars.*"))
+    (market / "daily_bars.parquet").mkdir()
+    history, correction = bar_rows("AAA-USD", [1.0, 2.0] + [None] * 38, first_id=100), bar_rows("AAA-USD", [None])
+    for name, delivery, expected in (("history", history, rows), ("correction", correction, 0)):
+        pq.write_table(arrow_table("daily_bars", delivery), market / "daily_bars.parquet" / f"{name}.parquet")
+        assert job(spark, market, tmp_path).count() == expected
+
+
 def test_a_flood_of_repeats_is_thinned_without_a_shuffle(spark):
     rows = spark.range(9000, numPartitions=1).selectExpr("id % 3 AS key", "100 - id % 30 AS row_id")
     assert sorted(thinned(rows, ["key"], "row_id").collect()) == [(0, 73), (1, 72), (2, 71)]
 
 
-@pytest.mark.parametrize(("max_broadcast", "rebuilt"), [(10, [("A", 2)]), (0, [("A", 2), ("B", 1)])])
-def test_a_late_trade_rebuilds_its_bar_or_at_most_its_day(spark, tmp_path, max_broadcast, rebuilt):
+@pytest.mark.parametrize("max_broadcast", [10, 0])
+def test_a_late_trade_rebuilds_only_its_bar_from_only_its_hour(spark, tmp_path, max_broadcast):
+    read = []
+
     def deliver(*trades: tuple) -> list:
         rows = [(trade_id, ticker, moment(time), 1.0, 1.0, moment(9)) for trade_id, ticker, time in trades]
         bars = record_and_rebuild(
             spark.createDataFrame(arrow_table("trades", rows)), str(tmp_path), "1h", max_broadcast
         )
+        read[:] = {Path(file).parent.name for file in bars.inputFiles() if "period=" in file}
         return sorted(bars.select("ticker", "trade_count").collect())
 
     assert deliver() == []
     deliver((1, "A", 0.5), (2, "B", 0.5), (3, "A", 1.5))
-    assert deliver((1, "A", 0.5), (4, "A", 0.51)) == rebuilt
+    assert deliver((1, "A", 0.5), (4, "A", 0.51)) == [("A", 2)]
+    assert read == ["period=20240101T1200"]
 
 
 def test_a_late_correction_withdraws_alerts(spark, tmp_path):
