@@ -19,6 +19,7 @@ from sigmatide.plans import (
     regimes,
     requests,
     saved_models,
+    scoring,
     trades,
     training,
     volatility,
@@ -38,6 +39,7 @@ JOB_MODULES = (
     training,
     forecasting,
     saved_models,
+    scoring,
     clustering,
     ingestion,
     monitoring,

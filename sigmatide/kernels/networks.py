@@ -25,11 +25,12 @@ class Training:
     max_epochs: int
     batch_size: int
     dropout: float = 0.0
-    learning_rate: float = 0.01
+    learning_rate: float = 0.001
     validation_share: float = 0.1
-    # Training stops after `patience` epochs that lower the validation loss by less than `tolerance`.
+    # Training stops after `patience` epochs that do not lower the validation loss. Halfway there the learning rate is
+    # halved, down to `min_learning_rate`.
     patience: int = 10
-    tolerance: float = 1e-3
+    min_learning_rate: float = 0.0001
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -225,13 +226,13 @@ def _descend(
             energy += 0.001 * (gradient * gradient - energy)
             weights -= rate * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps) * momentum / (np.sqrt(energy) + 1e-7)
         loss = np.mean((forward(model_type, layers, inputs.take(checked, axis=1))[0] - targets[checked]) ** 2)
-        stale = 0 if loss < best_loss - training.tolerance else stale + 1
+        stale += 1
         if loss < best_loss:
-            best, best_loss = weights.copy(), loss
+            best, best_loss, stale = weights.copy(), loss, 0
         if stale == training.patience:
             break
         if stale == training.patience // 2:
-            rate /= 2
+            rate = max(rate / 2, training.min_learning_rate)
     if not np.isfinite(best_loss):
         raise FloatingPointError("The training loss is not finite")
     return _views(best.astype(float), template), epoch

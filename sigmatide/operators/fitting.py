@@ -17,8 +17,8 @@ def fit_each(
 ) -> DataFrame:
     """Replace the ``inputs`` of every row by the ``model_columns`` that ``fit`` returns for them.
 
-    Rows are dealt out evenly, as fitting takes far longer than their size suggests. A fit that fails leaves the
-    message in ``error`` and stops no other. Running out of memory is the task's failure, which Spark retries.
+    Rows are dealt out evenly, as fitting takes far longer than their size suggests. A fit whose numbers fail it
+    leaves the message in ``error`` and stops no other. Any other exception fails the task.
     """
     kept = {name: kind for name, kind in problems.dtypes if name not in inputs}
     added = model_columns | {"error": "string"}
@@ -27,9 +27,7 @@ def fit_each(
     def attempt(arguments: tuple) -> dict:
         try:
             return fit(*arguments)
-        except MemoryError:
-            raise
-        except Exception as error:
+        except (ArithmeticError, ValueError) as error:
             return {"error": f"{type(error).__name__}: {error}"}
 
     def fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

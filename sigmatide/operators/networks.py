@@ -5,6 +5,7 @@ interchangeable. Models meet their data through joins and are never collected or
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -22,9 +23,9 @@ from sigmatide.operators.series import DAILY, Series
 from sigmatide.sources.schemas import NETWORK_LAYERS
 from sigmatide.validation import require_choices, require_within
 
-_RECURRENT = Training(units=(50,), max_epochs=100, batch_size=32, dropout=0.2, learning_rate=0.02, patience=6)
+_RECURRENT = Training(units=(50,), max_epochs=100, batch_size=32, dropout=0.2, learning_rate=0.01)
 TRAINING = {
-    "mlp": Training(units=(100, 50), max_epochs=1000, batch_size=64),
+    "mlp": Training(units=(100, 50), max_epochs=1000, batch_size=32, learning_rate=0.003),
     "rnn": _RECURRENT,
     "lstm": _RECURRENT,
     "gru": _RECURRENT,
@@ -37,6 +38,28 @@ _WEIGHTS = {"scaler_mean": "array<double>", "scaler_scale": "array<double>", "la
 _MODEL_FIELDS = ("model_type", *_WEIGHTS)
 
 
+def training_settings(
+    layers: Sequence[int] | None = None,
+    units: int | None = None,
+    epochs: int | None = None,
+    batch_size: int | None = None,
+) -> dict[str, Training]:
+    """``TRAINING`` with the feed-forward ``layers``' sizes, the recurrent ``units`` or the schedule changed."""
+    for size in (*(layers or ()), units, epochs, batch_size):
+        if size is not None:
+            require_within("A layer's size, the epochs and the batch size", size, 1)
+    sizes = {kind: layers if kind == "mlp" else units and [units] for kind in TRAINING}
+    return {
+        kind: replace(
+            default,
+            units=tuple(sizes[kind] or default.units),
+            max_epochs=epochs or default.max_epochs,
+            batch_size=batch_size or default.batch_size,
+        )
+        for kind, default in TRAINING.items()
+    }
+
+
 def for_each_type(rows: DataFrame, model_types: Sequence[str]) -> DataFrame:
     """Repeat the rows once per network type, named in ``model_type``."""
     require_choices("network type", model_types, NETWORK_TYPES)
@@ -104,33 +127,28 @@ def forecast_networks(models: DataFrame, origins: DataFrame, horizon: int, serie
     )
 
 
-def forecast_with_intervals(
-    models: DataFrame, history: DataFrame, horizon: int, confidence: float, calibration_bars: int
-) -> DataFrame:
+def forecast_with_intervals(models: DataFrame, history: DataFrame, horizon: int, confidence: float) -> DataFrame:
     """Forecasts with conformal prediction intervals (Vovk, Gammerman and Shafer 2005).
 
-    Each model is also started from each of its ticker's last ``calibration_bars`` bars. A step's margin is the
-    absolute error which that step stayed within often enough for ``confidence``, with the finite-sample correction.
-    This assumes nothing about the errors' distribution. With too few past errors the bounds are null.
+    Each model is also started from every earlier bar of its ticker. A step's margin is the absolute error which that
+    step stayed within often enough for ``confidence``, with the finite-sample correction. This assumes nothing about
+    the errors' distribution. With too few past errors the bounds are null.
     """
     require_horizon(horizon)
     require_within("The confidence", confidence, 0.5, 0.999)
-    require_within("The number of calibration bars", calibration_bars, 1)
 
     @F.pandas_udf("array<struct<value: double, margin: double, n_calibration: int>>")
-    def forecast(stored: pd.DataFrame, recent: pd.Series) -> pd.Series:
-        pairs = zip(stored.to_dict("records"), recent)
+    def forecast(stored: pd.DataFrame, histories: pd.Series) -> pd.Series:
+        pairs = zip(stored.to_dict("records"), histories)
         return pd.Series([_calibrated_steps(model, values, horizon, confidence) for model, values in pairs])
 
-    known, lags = F.size("rows"), F.size("scaler_mean")
-    used = F.least(known, lags + calibration_bars)
     origins = (
         _with_data(models, DAILY.packed(history.dropna(subset="volatility"), "volatility"), DAILY)
-        .where(known >= lags)
-        .withColumns({"as_of": F.array_max("rows.bar_date"), "recent": F.slice("rows.volatility", -used, used)})
+        .where(F.size("rows") >= F.size("scaler_mean"))
+        .withColumn("as_of", F.array_max("rows.bar_date"))
     )
     value, margin = F.col("forecast.value"), F.col("forecast.margin")
-    return forecast_steps(origins, forecast(F.struct(*_MODEL_FIELDS), "recent")).select(
+    return forecast_steps(origins, forecast(F.struct(*_MODEL_FIELDS), "rows.volatility")).select(
         "model_id",
         "step",
         *MODEL_KEY,

@@ -63,5 +63,5 @@ def _estimator(kind: str, seed: int) -> Estimator:
     if kind == "linear":
         return LinearRegression(solver="normal")
     if kind == "gbt":
-        return GBTRegressor(maxIter=10, maxDepth=3, minInstancesPerNode=20, seed=seed)
+        return GBTRegressor(maxIter=20, maxDepth=5, minInstancesPerNode=20, seed=seed)
     return RandomForestRegressor(numTrees=20, maxDepth=5, minInstancesPerNode=20, seed=seed)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from sigmatide.defaults import ANOMALY_THRESHOLD, TAIL_SHARES, TREES, VOL_WINDOW
 from sigmatide.functions.numeric import finite, is_finite
 from sigmatide.operators import anomalies, detectors
-from sigmatide.operators.fitting import fitted
 from sigmatide.operators.metrics import score_detections
 from sigmatide.operators.series import DAILY
 from sigmatide.operators.volatility import volatility_history
+from sigmatide.plans.training_steps import successful_fits
 from sigmatide.sources.market import read_bars, read_table
 from sigmatide.sources.schemas import BAR_KEY
+from sigmatide.sources.tables import OutputFolder
 
 JOINT_FEATURES = ("returns", "volatility")
 
@@ -101,7 +102,13 @@ def detector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_detections(judged, ["ticker"], "confirmed", ["review_id"])
 
 
-def detector_feature_importance(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The features that matter most to a random forest learning each ticker's z-score anomalies."""
+def detector_feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 5, n_trees: int = TREES
+) -> DataFrame:
+    """The features that matter most to a random forest learning each ticker's z-score anomalies.
+
+    Tickers whose forest cannot be fitted are listed in ``failed_fits``.
+    """
     inputs = detectors.detector_inputs(detectors.labelled_bars(volatility_history(read_bars(spark, data_dir))))
-    return detectors.top_features(fitted(detectors.fit_detectors(inputs)), count)
+    output = OutputFolder(spark, output_dir, "detector_feature_importance")
+    return detectors.top_features(successful_fits(detectors.fit_detectors(inputs, n_trees), ["ticker"], output), count)

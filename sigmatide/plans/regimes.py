@@ -1,4 +1,7 @@
-"""Jobs on volatility regimes, under the saved models in ``regime_models`` or under freshly fitted ones."""
+"""Jobs on volatility regimes, under freshly fitted models or under saved ones.
+
+Saved models are those in ``regime_models``, or those that a training job wrote to ``model_dir``.
+"""
 
 from collections.abc import Sequence
 
@@ -13,51 +16,58 @@ from sigmatide.operators.hidden_markov import available_features, decode, featur
 from sigmatide.operators.volatility import analyse_bars, volatility_history
 from sigmatide.plans.training_steps import train_regimes
 from sigmatide.runtime import cached
-from sigmatide.sources.market import read_bars, read_table
+from sigmatide.sources.market import read_bars
+from sigmatide.sources.models import read_regime_models
 from sigmatide.sources.schemas import BAR_KEY
 from sigmatide.sources.tables import OutputFolder
 
 
-def regime_state_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_state_statistics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Describe each saved model's states in volatility's own units, with the long-run share of time in each."""
-    return regimes.state_statistics(_saved_models(spark, data_dir)).drop("start_prob", "transition")
+    return regimes.state_statistics(read_regime_models(spark, data_dir, model_dir)).drop("start_prob", "transition")
 
 
-def regime_outlook(spark: SparkSession, data_dir: str, steps: int = HORIZON) -> DataFrame:
+def regime_outlook(spark: SparkSession, data_dir: str, steps: int = HORIZON, model_dir: str | None = None) -> DataFrame:
     """The chance of being in each regime some steps from now, from every starting regime."""
-    return regimes.outlook(_saved_models(spark, data_dir), steps)
+    return regimes.outlook(read_regime_models(spark, data_dir, model_dir), steps)
 
 
-def regime_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_classification(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Classify each bar's volatility on its own into the nearest regime of the ticker's saved model."""
-    return regimes.classify(_volatilities(spark, data_dir), _saved_models(spark, data_dir))
+    return regimes.classify(_volatilities(spark, data_dir), read_regime_models(spark, data_dir, model_dir))
+
 
+def current_regime(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each modelled ticker's current volatility regime, with the model's confidence.
 
-def current_regime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each modelled ticker's current volatility regime, with the model's confidence."""
-    return regimes.current_regimes(_volatilities(spark, data_dir), _saved_models(spark, data_dir))
+    A trained model's start is that of its own history, so its long-run shares serve as the prior instead.
+    """
+    models = read_regime_models(spark, data_dir, model_dir)
+    models = regimes.starting_anywhere(models) if model_dir else models
+    return regimes.current_regimes(_volatilities(spark, data_dir), models)
 
 
-def regime_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_decode(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Label every bar with its regime along the most probable state sequence of the ticker's saved model."""
-    return decode(_volatilities(spark, data_dir), feature_models(_saved_models(spark, data_dir)))
+    return decode(_volatilities(spark, data_dir), feature_models(read_regime_models(spark, data_dir, model_dir)))
 
 
-def regime_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_durations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How often each regime occurs per ticker, and the mean, median, longest and shortest of its spells."""
-    return regimes.durations(regime_decode(spark, data_dir))
+    return regimes.durations(regime_decode(spark, data_dir, model_dir))
 
 
-def regime_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_transitions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Compare the regime changes in each ticker's history with its saved model's, to spot models that have drifted."""
-    models = _saved_models(spark, data_dir)
+    models = read_regime_models(spark, data_dir, model_dir)
     return regimes.transitions(decode(_volatilities(spark, data_dir).dropna(), feature_models(models)), models)
 
 
-def anomalies_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomalies_by_regime(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How often each regime of a ticker brings z-score anomalies, over the bars that have a volatility."""
     flagged = flag_by_zscore(_volatilities(spark, data_dir)).select(*BAR_KEY, "volatility", "direction")
-    decoded = decode(flagged.dropna(subset="volatility"), feature_models(_saved_models(spark, data_dir)))
+    models = feature_models(read_regime_models(spark, data_dir, model_dir))
+    decoded = decode(flagged.dropna(subset="volatility"), models)
     high, low = (F.count_if(F.col("direction") == side) for side in ("High", "Low"))
     return decoded.groupBy("ticker", "state").agg(
         F.count("*").alias("n_bars"),
@@ -107,9 +117,5 @@ def multi_feature_regimes(
         return output.publish("regime_history", decode(history, models, used))
 
 
-def _saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "regime_models")
-
-
 def _volatilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return volatility_history(read_bars(spark, data_dir)).select(*BAR_KEY, "volatility")

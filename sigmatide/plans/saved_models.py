@@ -1,9 +1,9 @@
-"""Jobs that use the networks in ``forecast_models`` as they are; nothing is trained."""
+"""Jobs that use saved networks as they are: those in ``forecast_models``, or those trained into a ``model_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigmatide.defaults import DAYS_PER_YEAR, HORIZON
+from sigmatide.defaults import HORIZON
 from sigmatide.operators import networks
 from sigmatide.operators.backtest import as_log_entries, score_forecast_log
 from sigmatide.operators.metrics import score_predictions
@@ -11,18 +11,23 @@ from sigmatide.operators.samples import forecast_origins, lag_samples, training_
 from sigmatide.operators.volatility import volatility_history
 from sigmatide.runtime import checkpoint
 from sigmatide.sources.market import read_bars, read_table
+from sigmatide.sources.models import read_networks
 from sigmatide.sources.tables import OutputFolder
 
 
 def saved_model_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizon: int = HORIZON,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Forecast each ticker's volatility with every saved network, old versions too.
 
     The forecasts are upserted into ``predictions`` by model and starting day, so a rerun adds no second copy.
     """
     origins = forecast_origins(volatility_history(read_bars(spark, data_dir)))
-    forecasts = networks.forecast_networks(read_table(spark, data_dir, "forecast_models"), origins, horizon)
+    forecasts = networks.forecast_networks(read_networks(spark, data_dir, model_dir), origins, horizon)
     table = OutputFolder(spark, output_dir, "saved_model_forecast").table("predictions", ("model_id", "as_of"))
     return table.upsert(forecasts).drop("as_of", "last_volatility")
 
@@ -33,33 +38,33 @@ def forecast_intervals(
     output_dir: str | None = None,
     horizon: int = HORIZON,
     confidence: float = 0.95,
-    calibration_bars: int = DAYS_PER_YEAR,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Forecast with every saved network and give each step an interval sized by the model's own recent errors.
+    """Forecast with every saved network and give each step an interval sized by the model's own past errors.
 
     The predictions are upserted with their intervals into ``forecast_log``, the layout that the backtest reads.
     """
-    models, history = read_table(spark, data_dir, "forecast_models"), volatility_history(read_bars(spark, data_dir))
-    forecasts = checkpoint(networks.forecast_with_intervals(models, history, horizon, confidence, calibration_bars))
+    models, history = read_networks(spark, data_dir, model_dir), volatility_history(read_bars(spark, data_dir))
+    forecasts = checkpoint(networks.forecast_with_intervals(models, history, horizon, confidence))
     log = OutputFolder(spark, output_dir, "forecast_intervals").table("forecast_log", ("prediction_id",))
     log.upsert(as_log_entries(forecasts))
     return forecasts
 
 
-def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_evaluation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Test every saved network on the last fifth of its ticker's samples; ``is_best`` marks the lowest RMSE."""
     held_out = training_samples(volatility_history(read_bars(spark, data_dir))).where("is_test")
     tested = networks.predict_networks(
-        read_table(spark, data_dir, "forecast_models"), held_out, keep=("model_id", "model_type")
+        read_networks(spark, data_dir, model_dir), held_out, keep=("model_id", "model_type")
     )
     scores = checkpoint(score_predictions(tested, "model_id", "ticker", "model_type"))
     winners = scores.groupBy("ticker").agg(F.min(F.struct("rmse", "model_id"))["model_id"].alias("winner"))
     return scores.join(winners, "ticker").select(*scores.columns, F.expr("model_id = winner").alias("is_best"))
 
 
-def saved_model_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_ensemble(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Blend the one-step predictions of each ticker's newest network of every type by their weights."""
-    models = networks.newest_models(read_table(spark, data_dir, "forecast_models"))
+    models = networks.newest_models(read_networks(spark, data_dir, model_dir))
     samples = lag_samples(volatility_history(read_bars(spark, data_dir)))
     return networks.blend_predictions(networks.predict_networks(models, samples, keep=("blend_weight",)))
 

@@ -3,13 +3,14 @@
 Models are upserted by ticker (and type), so a rerun leaves one of each. They are tested as read back from the store.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigmatide.defaults import REGIME_STATES
+from sigmatide.defaults import REGIME_STATES, TREES
+from sigmatide.kernels.networks import Training
 from sigmatide.operators import detectors, networks
 from sigmatide.operators.fitting import fitted, run_fits, training_outcomes, without_test_rows
 from sigmatide.operators.hidden_markov import fit_hidden_markov
@@ -30,10 +31,22 @@ class Trained:
     predictions: DataFrame | None = None
 
 
-def train_forecasters(history: DataFrame, model_types: Sequence[str], output: OutputFolder) -> Trained:
+def successful_fits(attempts: DataFrame, keys: Sequence[str], output: OutputFolder) -> DataFrame:
+    """Run fits whose models are not saved, and write the ``keys`` and ``error`` of any failures to ``failed_fits``."""
+    attempts = run_fits(attempts)
+    output.publish("failed_fits", attempts.select(*keys, "error").dropna(subset="error"))
+    return fitted(attempts)
+
+
+def train_forecasters(
+    history: DataFrame,
+    model_types: Sequence[str],
+    output: OutputFolder,
+    training: Mapping[str, Training] = networks.TRAINING,
+) -> Trained:
     """Networks per ticker and type. Writes ``forecasters``, ``forecaster_predictions`` and ``forecaster_results``."""
     samples = training_samples(history)
-    attempts = run_fits(networks.fit_networks(networks.for_each_type(samples, model_types)))
+    attempts = run_fits(networks.fit_networks(networks.for_each_type(samples, model_types), training=training))
     models = output.table("forecasters", MODEL_KEY).upsert(fitted(attempts))
     tested = networks.predict_networks(models, samples.where("is_test"), keep=("model_type",))
     predictions = output.publish("forecaster_predictions", tested.drop("lags"))
@@ -43,14 +56,16 @@ def train_forecasters(history: DataFrame, model_types: Sequence[str], output: Ou
     return Trained(models, output.table("forecaster_results", MODEL_KEY).upsert(results), predictions)
 
 
-def cross_validate_forecasters(history: DataFrame, model_types: Sequence[str], folds: int) -> DataFrame:
+def cross_validate_forecasters(
+    history: DataFrame, model_types: Sequence[str], folds: int, training: Mapping[str, Training] = networks.TRAINING
+) -> DataFrame:
     """Per ticker, type and fold: the test metrics of a fresh network, and the RMSE of repeating the newest lag.
 
     A fold whose training failed keeps its row, with the ``error`` and no metrics.
     """
     per_fold, fold_key = DAILY.within("fold"), [*MODEL_KEY, "fold"]
     samples = expanding_folds(lag_samples(history).where(has_enough_samples()), folds)
-    attempts = run_fits(networks.fit_networks(networks.for_each_type(samples, model_types), per_fold))
+    attempts = run_fits(networks.fit_networks(networks.for_each_type(samples, model_types), per_fold, training))
     tested = networks.predict_networks(fitted(attempts), samples.where("is_test"), ("model_type",), per_fold)
     naive_error = F.col("actual") - F.get("lags", 0)
     metrics = tested.groupBy(*fold_key).agg(
@@ -77,12 +92,15 @@ def train_regimes(
 
 
 def train_detectors(
-    history: DataFrame, output: OutputFolder, features: Sequence[str] = detectors.DETECTOR_FEATURES
+    history: DataFrame,
+    output: OutputFolder,
+    features: Sequence[str] = detectors.DETECTOR_FEATURES,
+    n_trees: int = TREES,
 ) -> Trained:
     """A random forest per ticker. Writes ``detectors``, ``detector_predictions`` and ``detector_results``."""
     split = detectors.stratified_hold_out(detectors.labelled_bars(history))
     inputs = checkpoint(detectors.detector_inputs(split, features))
-    attempts = run_fits(detectors.fit_detectors(without_test_rows(inputs)))
+    attempts = run_fits(detectors.fit_detectors(without_test_rows(inputs), n_trees))
     models = output.table("detectors", ("ticker",)).upsert(fitted(attempts))
     predictions = output.publish("detector_predictions", detectors.apply_detectors(models, inputs))
     metrics = score_detections(predictions.where("is_test"), ["ticker"], "label", ["bar_date"])
