@@ -125,13 +125,20 @@ def tally_votes(rows: DataFrame, votes: Sequence[str], quorum: float = 0.5) -> D
     return rows.withColumns({"ensemble_score": score, "ensemble_anomaly": score >= quorum})
 
 
-def anomaly_statistics(flagged: DataFrame, flag: str = "is_anomaly", series: Series = DAILY) -> DataFrame:
-    """Per series: number, rate, longest run and latest time of anomalies, and counts by ``direction`` if present."""
+def anomaly_statistics(
+    flagged: DataFrame, flag: str = "is_anomaly", series: Series = DAILY, recent: int = 0
+) -> DataFrame:
+    """Per series: number, rate, longest run and latest time of anomalies, and counts by ``direction`` if present.
+
+    Given a number ``recent``, the times of up to that many latest anomalies are listed in ``recent_anomalies``.
+    """
     require_columns(flagged, flag)
     anomalous = holds(F.col(flag))
     counts = {"anomaly_count": anomalous}
     if "direction" in flagged.columns:
         counts |= {f"{side.lower()}_anomalies": anomalous & (F.col("direction") == side) for side in ("High", "Low")}
+    time = F.when(anomalous, F.col(series.order))
+    latest = F.reverse(F.slice(F.sort_array(F.collect_list(time), asc=False), 1, recent)).alias("recent_anomalies")
     return (
         flagged.withColumn("_streak", series.streak(anomalous))
         .groupBy(*series.keys)
@@ -140,7 +147,8 @@ def anomaly_statistics(flagged: DataFrame, flag: str = "is_anomaly", series: Ser
             *(F.count_if(condition).alias(name) for name, condition in counts.items()),
             (F.count_if(anomalous) * 100 / F.count("*")).alias("anomaly_percentage"),
             F.max("_streak").alias("consecutive_anomalies"),
-            F.max(F.when(anomalous, F.col(series.order))).alias("last_anomaly"),
+            F.max(time).alias("last_anomaly"),
+            *([latest] if recent else []),
         )
     )
 

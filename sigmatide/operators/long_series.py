@@ -54,11 +54,17 @@ class Blocks:
         overlap: int = 0,
         min_size: int = MIN_BLOCK_ROWS,
     ) -> "Blocks":
-        """Cut up ``rows``. Blocks grow with the root of the row count, so neither they nor their number get large."""
+        """Cut up ``rows``, whose ``keys`` must not be null.
+
+        Blocks grow with the root of the row count, so neither they nor their number get large.
+        """
         numbered, count = number_rows(rows, [*keys, *order])
         size = max(min_size, math.isqrt(count))
         homes = F.expr(f"sequence(position div {size}, (position + {overlap}) div {size})")
-        return cls(spread(numbered.withColumn("block", F.explode(homes)), *keys, "block"), tuple(keys), size, overlap)
+        placed = numbered.withColumn("block", F.explode(homes))
+        # A join would add these filters to one side only, and that side could then not reuse the other's shuffle.
+        placed = placed.where(" AND ".join(f"`{key}` IS NOT NULL" for key in (*keys, "block")))
+        return cls(spread(placed, *keys, "block"), tuple(keys), size, overlap)
 
     @property
     def series(self) -> Series:
@@ -74,12 +80,16 @@ class Blocks:
         return self.rows.where(F.col("position") >= self._start())
 
     def filled(self, column: str, backward: bool = True) -> "Blocks":
-        """Fill ``column`` forward, then optionally backward, over any distance."""
+        """Fill ``column`` forward, then optionally backward, over any distance.
+
+        The rows and their summaries share one shuffle, provided that all columns of the rows are used afterwards.
+        """
+        row = F.struct(*self.rows.columns)
         present = F.when(F.isnotnull(column), F.col("position"))
         # A block hands on what is known at the next block's first row, which is a borrowed one.
         before_handover = F.when(F.col("position") <= self._start() + self.size - self.overlap, present)
         ends = self.rows.groupBy(*self.series.keys).agg(
-            F.min_by(column, present).alias("first"), F.max_by(column, before_handover).alias("last")
+            F.min_by(row, present)[column].alias("first"), F.max_by(row, before_handover)[column].alias("last")
         )
         chain = Series(self.keys, "block")
         carried = F.last("last", ignorenulls=True).over(chain.ordered.rowsBetween(Window.unboundedPreceding, -1))
@@ -90,6 +100,16 @@ class Blocks:
         joined = within.join(carries, list(self.series.keys), "left")
         return self.with_rows(joined.withColumn(column, F.coalesce(column, "_carried")).drop("_carried"))
 
+    def running_sums(self, *columns: str) -> DataFrame:
+        """The own rows, with each of ``columns`` replaced by its sum from the start of the series."""
+        rows, keys = self.own_rows(), list(self.series.keys)
+        totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in columns))
+        earlier = Series(self.keys, "block").ordered.rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in columns))
+        within = rows.withColumns({name: F.sum(name).over(self.series.so_far) for name in columns})
+        joined = within.join(totals.select(*keys, carried.alias("_carried")).hint("shuffle_hash"), keys)
+        return joined.withColumns({name: F.col(name) + F.col("_carried")[name] for name in columns}).drop("_carried")
+
     def longest_runs(self, flagged: DataFrame) -> DataFrame:
         """Per series, the ``longest_run`` of successive rows among ``flagged``, a selection of its own rows."""
         stretches = (

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sigmatide.defaults import HORIZON
 from sigmatide.operators.dedup import first_bar_per_day
 from sigmatide.operators.joins import join_in_shards
 from sigmatide.operators.series import Series
@@ -14,6 +15,19 @@ REQUESTS_PER_SHARD = 16
 # A request's view of one ticker. Including the shard lets windows reuse the partitioning of the join.
 REQUESTED = Series(("ticker", "request_id_shard", "request_id"), "bar_date")
 
+# What the form shows until an analyst changes it.
+DEFAULT_OPTIONS = {
+    "model_type": "mlp",
+    "forecast_horizon": HORIZON,
+    "clustering_method": "agglomerative",
+    "use_implied_volatility": False,
+}
+
+
+def with_options(requests: DataFrame, options: DataFrame) -> DataFrame:
+    """The requests with their further settings. A null setting, or no row at all, stands for the default."""
+    return requests.join(options, "request_id", "left").fillna(DEFAULT_OPTIONS)
+
 
 def requested_bars(requests: DataFrame, stored_bars: DataFrame) -> DataFrame:
     """One row per request, listed ticker and day in its range, carrying the bar and the request's settings."""

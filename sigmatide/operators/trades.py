@@ -129,7 +129,7 @@ def extreme_return_statistics(
 
 def _returns_in_blocks(trades: DataFrame, look_back: int, block_rows: int) -> Blocks:
     blocks = Blocks.of(distinct_trades(trades, "traded_at", "price"), ["ticker"], TRADE_ORDER, look_back, block_rows)
-    return blocks.with_rows(blocks.rows.withColumn("returns", log_returns("price", blocks.series)))
+    return blocks.with_rows(blocks.rows.withColumn("returns", log_returns("price", blocks.series)).drop("traded_at"))
 
 
 def describe_trades(trades: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:

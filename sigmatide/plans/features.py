@@ -17,10 +17,11 @@ from sigmatide.operators.features import (
     normalize,
     prepare_for_modeling,
 )
+from sigmatide.operators.options import compare_with_latest_iv
 from sigmatide.operators.samples import expanding_folds, has_enough_samples, hold_out, lag_samples
 from sigmatide.operators.series import DAILY
 from sigmatide.operators.volatility import analyse_bars, volatility_history
-from sigmatide.sources.market import read_bars
+from sigmatide.sources.market import read_bars, read_table
 from sigmatide.sources.schemas import BAR_KEY, BAR_NUMBERS
 from sigmatide.sources.tables import OutputFolder
 
@@ -34,13 +35,17 @@ def preprocess_tickers(
     end_date: str | None = None,
     window: int = VOL_WINDOW,
     lags: int = LAGS,
+    implied_volatility: bool = False,
 ) -> DataFrame:
     """Build the full feature table: returns, four volatility estimators, lags and moving averages.
 
     The table is written as ``processed``. ``end_date`` is exclusive, and bars outside the range have no effect.
+    ``implied_volatility`` adds the options' mean mark by expiry, and its spread and ratio to realized volatility.
     """
     bars = daily_series(read_bars(spark, data_dir, tickers, start_date, end_date))
     analysed = analyse_bars(bars.select(*BAR_KEY, *BAR_NUMBERS), window).drop("rs_vol_std")
+    if implied_volatility:
+        analysed = compare_with_latest_iv(analysed, read_table(spark, data_dir, "option_quotes"))
     output = OutputFolder(spark, output_dir, "preprocess_tickers")
     return output.publish("processed", add_volatility_features(analysed, lags))
 

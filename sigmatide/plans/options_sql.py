@@ -18,13 +18,13 @@ def _json_number(document: str, path: str) -> str:
     return f"CASE WHEN {is_number} THEN try_cast(json_extract({document}, '{path}') AS DOUBLE) END"
 
 
-_QUOTES = _options("(SELECT DISTINCT * FROM option_quotes)")
+OPTION_QUOTES = _options("(SELECT DISTINCT * FROM option_quotes)")
 
 LATEST_QUOTES = f"""
-SELECT * FROM {_QUOTES}
+SELECT * FROM {OPTION_QUOTES}
 QUALIFY row_number() OVER (PARTITION BY instrument_name ORDER BY quoted_at DESC, quote_id DESC) = 1"""
 
-_SPREAD = f"implied_volatility - volatility AS iv_rv_spread, {ratio('implied_volatility', 'volatility')} AS iv_rv_ratio"
+SPREAD = f"implied_volatility - volatility AS iv_rv_spread, {ratio('implied_volatility', 'volatility')} AS iv_rv_ratio"
 
 OPTION_CHAINS = f"""
 WITH responses AS (
@@ -45,7 +45,7 @@ FROM {_options("entries")} WHERE price IS NOT NULL"""
 DAILY_TERM_STRUCTURE = f"""
 SELECT currency, quoted_at::DATE AS quote_date, expiry, (expiry - quoted_at::DATE)::INT AS days_to_expiry,
        avg(mark_iv) AS mean_iv, count(*) AS n_quotes, count(DISTINCT instrument_name) AS n_instruments
-FROM {_QUOTES} WHERE isfinite(mark_iv) GROUP BY ALL"""
+FROM {OPTION_QUOTES} WHERE isfinite(mark_iv) GROUP BY ALL"""
 
 BARS_WITH_OPEN_OPTIONS = f"""
 WITH {BARS}
@@ -57,11 +57,11 @@ JOIN ({LATEST_QUOTES}) ON currency = split_part(ticker, '-', 1) AND expiry > bar
 COMBINED_VOLATILITY = f"""
 WITH {HISTORY},
 expiries AS (SELECT currency, expiry, avg({finite("mark_iv")}) AS expiry_iv FROM ({LATEST_QUOTES}) GROUP BY ALL)
-SELECT ticker, bar_date, volatility, expiry_iv, {filled("expiry_iv")} AS implied_volatility, {_SPREAD}
+SELECT ticker, bar_date, volatility, expiry_iv, {filled("expiry_iv")} AS implied_volatility, {SPREAD}
 FROM history LEFT JOIN expiries ON currency = split_part(ticker, '-', 1) AND expiry = bar_date"""
 
 DAILY_SPREAD = f"""
 WITH {HISTORY}
-SELECT ticker, bar_date, count(*) AS n_quotes, avg(mark_iv) AS implied_volatility, volatility, {_SPREAD}
-FROM history JOIN {_QUOTES} ON currency = split_part(ticker, '-', 1) AND quoted_at::DATE = bar_date
+SELECT ticker, bar_date, count(*) AS n_quotes, avg(mark_iv) AS implied_volatility, volatility, {SPREAD}
+FROM history JOIN {OPTION_QUOTES} ON currency = split_part(ticker, '-', 1) AND quoted_at::DATE = bar_date
 WHERE isfinite(mark_iv) GROUP BY ticker, bar_date, volatility"""

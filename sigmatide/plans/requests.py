@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigmatide.defaults import HORIZON, REGIME_STATES, VOL_WINDOW
-from sigmatide.operators.agglomeration import average_linkage
+from sigmatide.defaults import MAX_HORIZON, REGIME_STATES, VOL_WINDOW
+from sigmatide.functions.instruments import currency_of
 from sigmatide.operators.anomalies import anomaly_statistics, flag_by_zscore
 from sigmatide.operators.cleaning import null_non_finite
-from sigmatide.operators.fitting import fitted, run_fits
+from sigmatide.operators.clustering import kmeans_per_scope, linkage_per_scope
+from sigmatide.operators.detectors import vote_on_anomalies
 from sigmatide.operators.hidden_markov import fit_hidden_markov, volatility_models
-from sigmatide.operators.networks import fit_networks, for_each_type, forecast_networks
+from sigmatide.operators.networks import fit_networks, forecast_networks
+from sigmatide.operators.options import compare_with_iv_known_at
 from sigmatide.operators.regimes import current_regimes, starting_anywhere
 from sigmatide.operators.requests import (
     REQUESTED,
@@ -18,16 +20,22 @@ from sigmatide.operators.requests import (
     requested_bars,
     requested_history,
     unserved_requests,
+    with_options,
 )
-from sigmatide.operators.samples import forecast_origins, training_samples
-from sigmatide.operators.shapes import distance_matrix, volatility_shapes
-from sigmatide.operators.summaries import overview
+from sigmatide.operators.samples import forecast_origins, has_enough_samples, lag_samples
+from sigmatide.operators.shapes import volatility_shapes
+from sigmatide.operators.summaries import group_characteristics, overview
 from sigmatide.operators.volatility import RANGE_ESTIMATORS, analyse_bars
-from sigmatide.runtime import checkpoint, spill
+from sigmatide.plans.training_steps import successful_fits
+from sigmatide.runtime import checkpoint
 from sigmatide.sources.market import read_bars, read_table
 from sigmatide.sources.schemas import BAR_KEY, BAR_NUMBERS
 from sigmatide.sources.tables import OutputFolder
 
+_LISTING = ("request_id", "ticker")
+_IMPLIED = ("expiry_iv", "implied_volatility", "iv_rv_spread", "iv_rv_ratio")
+_ANOMALY_FIGURES = ("total_points", "anomaly_count", "anomaly_percentage", "consecutive_anomalies")
+
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each request whether it can be served, and how many of its tickers are unknown or without data."""
@@ -43,15 +51,21 @@ def load_requested_bars(spark: SparkSession, data_dir: str, output_dir: str | No
     return bars.select("request_id", *BAR_KEY, *BAR_NUMBERS)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, implied_volatility: bool = False
+) -> DataFrame:
     """Compute the analysis frame behind every request, each with its own volatility window.
 
     The frames are stored as ``analysis_frames``; requests that got none are explained in ``unserved_requests``.
+    ``implied_volatility`` adds the columns of ``request_implied_volatility`` to all frames.
     """
     requests = read_table(spark, data_dir, "analysis_requests")
     analysed = analyse_bars(requested_bars(requests, read_bars(spark, data_dir)), F.col("vol_window"), REQUESTED)
     output = OutputFolder(spark, output_dir, "dashboard_refresh")
     columns = ("request_id", *BAR_KEY, "close_price", "returns", "volatility", *RANGE_ESTIMATORS)
+    if implied_volatility:
+        quotes, columns = read_table(spark, data_dir, "option_quotes"), (*columns, *_IMPLIED)
+        analysed = compare_with_iv_known_at(checkpoint(analysed), quotes, "requested_at", REQUESTED)
     frames = output.publish("analysis_frames", analysed.select(*columns))
     output.publish("unserved_requests", unserved_requests(requests, frames))
     return frames
@@ -63,44 +77,102 @@ def request_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_request(overview(history, REQUESTED))
 
 
-def request_regimes(spark: SparkSession, data_dir: str, n_states: int = REGIME_STATES) -> DataFrame:
+def request_implied_volatility(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For the requests that ask for it, compare realized volatility with the option marks known when each was sent.
+
+    ``expiry_iv`` is the mean mark of the currency's options that expire on a bar's day, and ``implied_volatility``
+    fills it over the range. The rows are stored as ``implied_volatility_frames``. Requested currencies for which no
+    such mark was known are listed in ``currencies_without_options``.
+    """
+    requests = _requests_with_options(spark, data_dir).where("use_implied_volatility")
+    history = requested_history(requests, read_bars(spark, data_dir))
+    history = checkpoint(history.select(*REQUESTED.keys, "bar_date", "requested_at", "volatility"))
+    quotes = read_table(spark, data_dir, "option_quotes")
+    compared = compare_with_iv_known_at(history, quotes, "requested_at", REQUESTED).drop("requested_at")
+    output = OutputFolder(spark, output_dir, "request_implied_volatility")
+    frames = output.publish("implied_volatility_frames", _per_request(compared))
+    marked = frames.groupBy("request_id", currency_of("ticker").alias("currency")).agg(F.count("expiry_iv").alias("n"))
+    output.publish("currencies_without_options", marked.where("n = 0").drop("n"))
+    return frames
+
+
+def request_regimes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_states: int = REGIME_STATES
+) -> DataFrame:
     """The regime that each requested ticker ends its range in, under a model learnt from that range alone.
 
-    Tickers with too few or only equal volatilities in the range give no row.
+    Tickers with too few or only equal volatilities in the range give no row. Nor do those whose fit fails, which are
+    listed in ``failed_fits``.
     """
-    history = _volatilities(spark, data_dir)
-    models = volatility_models(fitted(fit_hidden_markov(history, n_states=n_states, series=REQUESTED)))
-    return _per_request(current_regimes(history, starting_anywhere(models), REQUESTED))
+    history, output = _volatilities(spark, data_dir), OutputFolder(spark, output_dir, "request_regimes")
+    models = successful_fits(fit_hidden_markov(history, n_states=n_states, series=REQUESTED), _LISTING, output)
+    return _per_request(current_regimes(history, starting_anywhere(volatility_models(models)), REQUESTED))
 
 
-def request_forecasts(spark: SparkSession, data_dir: str, model_type: str = "mlp", horizon: int = HORIZON) -> DataFrame:
-    """Forecast each requested ticker's volatility beyond its range, with a network trained on that range alone.
+def request_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast each requested ticker's volatility beyond its range, with a network trained on all of that range.
 
-    Tickers with too few samples in the range give no row.
+    The network type and the horizon are the request's own. Tickers with too few samples in the range give no row. Nor
+    do those whose training fails, which are listed in ``failed_fits``.
     """
-    history = _volatilities(spark, data_dir)
-    models = fit_networks(for_each_type(training_samples(history, series=REQUESTED), [model_type]), REQUESTED)
-    origins = forecast_origins(history, series=REQUESTED)
-    forecasts = forecast_networks(fitted(run_fits(models)), origins, horizon, REQUESTED)
-    return _per_request(forecasts.drop("model_id", "model_type", "as_of"))
+    history, requests = _volatilities(spark, data_dir), _requests_with_options(spark, data_dir)
+    samples = lag_samples(history, series=REQUESTED).where(has_enough_samples()).withColumn("is_test", F.lit(False))
+    attempts = fit_networks(samples.join(requests.select("request_id", "model_type"), "request_id"), REQUESTED)
+    models = successful_fits(attempts, _LISTING, OutputFolder(spark, output_dir, "request_forecasts"))
+    forecasts = forecast_networks(models, forecast_origins(history, series=REQUESTED), MAX_HORIZON, REQUESTED)
+    wanted = forecasts.join(requests.select("request_id", "forecast_horizon"), "request_id")
+    wanted = wanted.where(F.col("step") <= F.col("forecast_horizon"))
+    return _per_request(wanted.drop("model_id", "model_type", "as_of", "forecast_horizon"))
 
 
 def request_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly statistics per request and ticker, under the request's own window and threshold."""
     history = requested_history(read_table(spark, data_dir, "analysis_requests"), read_bars(spark, data_dir))
     flagged = flag_by_zscore(history, "volatility", F.col("vol_window"), F.col("anomaly_threshold"), REQUESTED)
-    figures = ("total_points", "anomaly_count", "anomaly_percentage", "consecutive_anomalies", "last_anomaly")
-    return anomaly_statistics(flagged, series=REQUESTED).select("request_id", "ticker", *figures)
+    return anomaly_statistics(flagged, series=REQUESTED).select(*_LISTING, *_ANOMALY_FIGURES, "last_anomaly")
+
+
+def request_ensemble_anomalies(spark: SparkSession, data_dir: str, recent: int = 10) -> DataFrame:
+    """Per request and ticker, statistics and the latest dates of the bars that the z-score or the percentiles flag.
+
+    Volatility uses the request's window. The detectors keep their standard settings and see only the request's range.
+    """
+    history = requested_history(read_table(spark, data_dir, "analysis_requests"), read_bars(spark, data_dir))
+    votes = vote_on_anomalies(history, ("zscore", "percentile"), series=REQUESTED)
+    return _per_request(anomaly_statistics(votes, "ensemble_anomaly", REQUESTED, recent).drop("last_anomaly"))
 
 
 def request_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster each request's tickers by time-warped volatility shape, into the request's own number of clusters."""
     requests = read_table(spark, data_dir, "analysis_requests")
     history = requested_history(requests, read_bars(spark, data_dir), VOL_WINDOW)
-    shapes = volatility_shapes(history, "request_id", REQUESTED)
-    cuts = requests.select(F.col("request_id").alias("scope"), F.array("n_clusters").alias("cuts"))
-    labels = average_linkage(shapes.join(cuts, "scope"), spill(distance_matrix(shapes)))
-    return labels.select(F.col("scope").alias("request_id"), "ticker", "cluster_id")
+    labels = linkage_per_scope(_shapes_of(requests, volatility_shapes(history, "request_id", REQUESTED)))
+    return labels.withColumnRenamed("scope", "request_id")
+
+
+def request_clustering_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group each request's tickers by its chosen method, and describe each group over the request's dates.
+
+    Requests in which fewer than two tickers have a volatility are listed in ``unclustered_requests``.
+    """
+    requests = _requests_with_options(spark, data_dir)
+    history = requested_history(requests, read_bars(spark, data_dir), VOL_WINDOW)
+    history = checkpoint(history.select(*REQUESTED.keys, "bar_date", "volatility", "returns"))
+    shapes, wants_kmeans = volatility_shapes(history, "request_id", REQUESTED), F.col("clustering_method") == "kmeans"
+    by_means = kmeans_per_scope(_shapes_of(requests.where(wants_kmeans), shapes))
+    labels = by_means.unionByName(linkage_per_scope(_shapes_of(requests.where(~wants_kmeans), shapes)))
+    labels = checkpoint(labels.withColumnRenamed("scope", "request_id"))
+    left_out = requests.select("request_id", "start_date", "end_date").join(labels, "request_id", "left_anti")
+    OutputFolder(spark, output_dir, "request_clustering_report").publish("unclustered_requests", left_out)
+    return group_characteristics(history, labels, "cluster_id", within=["request_id"])
+
+
+def _requests_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_options(*(read_table(spark, data_dir, name) for name in ("analysis_requests", "request_options")))
+
+
+def _shapes_of(requests: DataFrame, shapes: DataFrame) -> DataFrame:
+    return shapes.join(requests.select(F.col("request_id").alias("scope"), "n_clusters"), "scope")
 
 
 def _volatilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of the request jobs in DuckDB SQL."""
 
-from sigmatide.plans.common_sql import BARS, FINITE_NUMBERS, analysis, history, streak
+from sigmatide.plans.common_sql import BARS, FINITE_NUMBERS, analysis, filled, finite, history, ratio, rolling, streak
+from sigmatide.plans.options_sql import OPTION_QUOTES, SPREAD
 from sigmatide.plans.volatility_sql import HEADLINE_FIGURES
 
 _BY_REQUEST = "PARTITION BY request_id, ticker ORDER BY bar_date"
@@ -46,3 +47,33 @@ SELECT request_id, ticker, count(*) AS total_points, count(*) FILTER (odd) AS an
        100 * avg(odd::INT) AS anomaly_percentage, max(run) AS consecutive_anomalies,
        max(bar_date) FILTER (odd) AS last_anomaly
 FROM (SELECT *, {streak("odd", _BY_REQUEST)} AS run FROM judged) GROUP BY ALL"""
+
+REQUEST_IMPLIED_VOLATILITY = f"""
+WITH {_HISTORY},
+asking AS (SELECT * FROM analysis_requests JOIN request_options USING (request_id) WHERE use_implied_volatility),
+known AS (
+    SELECT request_id, currency, expiry AS bar_date, mark_iv
+    FROM asking JOIN {OPTION_QUOTES} ON quoted_at <= requested_at
+    QUALIFY row_number() OVER (PARTITION BY request_id, instrument_name ORDER BY quoted_at DESC, quote_id DESC) = 1),
+marks AS (SELECT request_id, currency, bar_date, avg({finite("mark_iv")}) AS expiry_iv FROM known GROUP BY ALL),
+compared AS (
+    SELECT *, {filled("expiry_iv", _BY_REQUEST)} AS implied_volatility
+    FROM (SELECT *, split_part(ticker, '-', 1) AS currency FROM history SEMI JOIN asking USING (request_id))
+    LEFT JOIN marks USING (request_id, currency, bar_date))
+SELECT request_id, ticker, bar_date, volatility, expiry_iv, implied_volatility, {SPREAD} FROM compared"""
+
+_MEAN, _DEVIATION = (rolling(aggregate, "volatility", 30, _BY_REQUEST) for aggregate in ("avg", "stddev_samp"))
+
+REQUEST_ANOMALY_VOTE = f"""
+WITH {_HISTORY},
+measured AS (
+    SELECT *, {ratio(f"volatility - {_MEAN}", _DEVIATION)} AS z_score, row_number() OVER ({_BY_REQUEST}) AS place,
+           quantile_cont(volatility, [0.05, 0.95]) OVER (PARTITION BY request_id, ticker) AS bounds
+    FROM history),
+judged AS (
+    SELECT *, coalesce(abs(z_score) > 2 OR volatility NOT BETWEEN bounds[1] - 1e-12 AND bounds[2] + 1e-12, false) AS odd
+    FROM measured)
+SELECT request_id, ticker, count(*) AS total_points, count(*) FILTER (odd) AS anomaly_count,
+       100 * avg(odd::INT) AS anomaly_percentage, max(run) AS consecutive_anomalies,
+       coalesce(list_sort(max(bar_date, 10) FILTER (odd)), []) AS recent_anomalies
+FROM (SELECT *, {streak("odd", _BY_REQUEST)} AS run FROM judged) GROUP BY ALL"""

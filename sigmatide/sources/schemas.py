@@ -59,6 +59,13 @@ SCHEMAS = {
         "anomaly_threshold": "double",
         "n_clusters": "int",
     },
+    "request_options": {
+        "request_id": "bigint",
+        "model_type": "string",
+        "forecast_horizon": "int",
+        "clustering_method": "string",
+        "use_implied_volatility": "boolean",
+    },
     "regime_models": {
         "ticker": "string",
         "created_at": "timestamp_ntz",

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sigmatide.kernels.linkage import merge_down
 from sigmatide.operators.agglomeration import average_linkage
 from sigmatide.operators.clustering import CLUSTERING_METHODS, cluster_shapes
 from sigmatide.operators.neighbours import nearest_approximately, nearest_in_scope
@@ -15,7 +16,18 @@ from sigmatide.plans import clustering, requests
 from sigmatide.runtime import spill
 from tests import brute_force
 from tests.brute_force import market_distances
-from tests.support import assert_same_rows, histories, input_rows, to_pandas, volatilities
+from tests.support import (
+    assert_same_rows,
+    bar_rows,
+    day,
+    histories,
+    input_rows,
+    session_settings,
+    stored,
+    to_pandas,
+    volatilities,
+    write_market,
+)
 
 
 def shape_table(spark, shapes: dict):
@@ -93,17 +105,87 @@ def test_each_request_is_clustered_over_its_own_dates(run, market):
     assert_same_rows(run(requests.request_clusters, market), expected, "request_id ticker")
 
 
-def test_distributed_merging_builds_the_same_tree(spark):
-    shapes = many_shapes(45)
+@pytest.mark.parametrize(("size", "block_clusters"), [(45, 12), (150, 64)])
+def test_merging_in_blocks_builds_the_same_tree(spark, size, block_clusters):
+    shapes = many_shapes(size)
     members = shape_table(spark, shapes).withColumn("cuts", F.lit([2, 3, 5]))
     distances = brute_force.distance_table(shapes)
-    labels = average_linkage(members, spill(distance_matrix(members)), max_matrix=1)
-    expected = [
-        ("market", k, *labelled) for k in (2, 3, 5) for labelled in brute_force.average_linkage(distances, k).items()
-    ]
+    labels = average_linkage(members, spill(distance_matrix(members)), block_clusters)
+    cuts = merge_down(distances.to_numpy(), np.ones(len(shapes)), (2, 3, 5))
+    expected = [("market", k, *labelled) for k in cuts for labelled in zip(distances.index, cuts[k])]
     assert_same_rows(to_pandas(labels), expected, "k ticker")
 
 
+def test_merging_one_pair_at_a_time_follows_the_definition():
+    distances = brute_force.distance_table(many_shapes(45))
+    for k, labels in merge_down(distances.to_numpy(), np.ones(len(distances)), (2, 3, 5)).items():
+        assert labels.tolist() == brute_force.average_linkage(distances, k)[distances.index].tolist()
+
+
+def distances_to_means(series: dict, labels: pd.Series) -> pd.DataFrame:
+    """From each standardised, zero-padded series to the mean of each cluster."""
+    shapes = {ticker: pd.Series(brute_force.standardised(values)) for ticker, values in series.items()}
+    points = pd.DataFrame(shapes).T.fillna(0).sort_index()
+    means = points.groupby(labels).mean().to_numpy()
+    return pd.DataFrame(np.linalg.norm(points.to_numpy()[:, None] - means, axis=2), points.index)
+
+
+def test_each_request_is_described_under_its_own_method(spark, run, market, tmp_path):
+    report = to_pandas(requests.request_clustering_report(spark, market, tmp_path))
+    linkage, left_out = run(requests.request_clusters, market), stored(spark, tmp_path, "unclustered_requests")
+    methods = {row["request_id"]: row["clustering_method"] for row in input_rows(market, "request_options")}
+    asked = {row["request_id"]: row for row in input_rows(market, "analysis_requests")}
+    assert set(report["request_id"]) == set(linkage["request_id"]) == set(asked) - set(left_out["request_id"])
+    for request_id, by_linkage in linkage.groupby("request_id"):
+        request, groups = asked[request_id], report[report["request_id"] == request_id].sort_values("cluster_id")
+        series, labels = {}, by_linkage.set_index("ticker")["cluster_id"].sort_index()
+        for ticker in labels.index:
+            bars = histories(market)[ticker]
+            closes = bars["close_price"][bars["bar_date"].between(request["start_date"], request["end_date"], "left")]
+            series[ticker] = brute_force.realized_volatility(closes).dropna()
+        if methods.get(request_id) == "kmeans":
+            listed = (", " + groups["members"] + ", ").tolist()
+            labels[:] = [[f", {ticker}, " in members for members in listed].index(True) for ticker in labels.index]
+            assert labels.tolist() == distances_to_means(series, labels).idxmin(axis=1).tolist()
+            distinct = {tuple(np.trim_zeros(brute_force.standardised(values), "b")) for values in series.values()}
+            assert_numbered_by_smallest_ticker(labels, min(request["n_clusters"], len(distinct)))
+        rosters = [members.index for _, members in labels.groupby(labels)]
+        assert groups["members"].tolist() == [", ".join(tickers) for tickers in rosters]
+        medians = [pd.concat(series[ticker] for ticker in tickers).median() for tickers in rosters]
+        assert groups["median_volatility"].tolist() == pytest.approx(medians)
+
+
+def test_market_segments_choose_the_best_count(spark, market, tmp_path):
+    result = to_pandas(clustering.kmeans_market_segments(spark, market, tmp_path)).set_index("ticker").sort_index()
+    assert set(result["k"]) == set(range(2, 11))
+    for k, rows in result.groupby("k"):
+        labels = rows["cluster_id"]
+        assert_numbered_by_smallest_ticker(labels, k)
+        to_means = distances_to_means(volatilities(market), labels)
+        own, other = np.sort(to_means, axis=1)[:, :2].T
+        assert labels.tolist() == to_means.idxmin(axis=1).tolist()
+        assert rows["silhouette"].tolist() == pytest.approx(np.where(labels.duplicated(False), 1 - own / other, 0))
+    best = result.groupby("k")["silhouette"].mean().idxmax()
+    assert result["is_best"].equals(result["k"] == best)
+    assert (len(stored(spark, tmp_path, "segment_scores")), len(stored(spark, tmp_path, "segments"))) == (9, best)
+
+
+def test_kmeans_does_not_depend_on_the_layout(spark):
+    labels = []
+    for partitions in (4, 7):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            shapes = shape_table(spark, many_shapes(200)).repartition(partitions)
+            labels.append(sorted(cluster_shapes(shapes, 8, "kmeans").collect()))
+    assert labels[0] == labels[1]
+
+
+def test_any_grouping_can_be_described_over_a_date_range(spark, tmp_path):
+    market = write_market(tmp_path / "market", daily_bars=bar_rows("A", [1.0, 3.0] * 10 + [2.0**n for n in range(40)]))
+    pd.DataFrame({"ticker": ["A", "B"], "desk": ["x", "x"]}).to_parquet(tmp_path / "desks.parquet")
+    groups = clustering.sector_characteristics(spark, market, str(day(20)), None, f"{tmp_path}/desks.parquet", "desk")
+    assert_same_rows(to_pandas(groups), [("x", 2, "A, B", 0, 0, 0, np.log(2), 0)], "desk")
+
+
 def test_similar_tickers_stay_within_their_sector(run, market):
     distances, expected = market_distances(market), []
     for sector, assets in pd.DataFrame(input_rows(market, "assets")).groupby("sector"):
@@ -174,10 +256,7 @@ def test_approximate_neighbours_among_many_identical_shapes(spark):
 
 def test_kmeans_ends_with_every_ticker_at_its_nearest_mean(run, market):
     result = run(clustering.cluster_tickers_kmeans, market).set_index("ticker").sort_index()
-    shapes = {ticker: pd.Series(brute_force.standardised(values)) for ticker, values in volatilities(market).items()}
-    points = pd.DataFrame(shapes).T.fillna(0).sort_index()
-    means = points.groupby(result["cluster_id"]).mean()
-    to_means = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
+    to_means = distances_to_means(volatilities(market), result["cluster_id"]).to_numpy()
     assert_numbered_by_smallest_ticker(result["cluster_id"], 3)
     assert result["cluster_id"].tolist() == to_means.argmin(axis=1).tolist()
     assert result["distance"].tolist() == pytest.approx(to_means.min(axis=1))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from sigmatide.operators.joins import join_in_shards, join_statistics
 from sigmatide.operators.long_series import Blocks, exact_percentiles, number_rows
-from sigmatide.operators.options import attach_spot
+from sigmatide.operators.options import attach_spot, compare_with_iv_known_at
+from sigmatide.operators.requests import REQUESTED, requested_history, with_options
 from sigmatide.operators.trades import extreme_return_statistics, trade_volatility
-from sigmatide.plans import trades, trades_sql
-from sigmatide.sources.market import read_table
+from sigmatide.plans import requests_sql, trades, trades_sql
+from sigmatide.sources.market import read_bars, read_table
 from tests.support import assert_same_rows, query, session_settings, to_pandas
 
 
@@ -122,3 +123,25 @@ def test_trade_sizes_are_flagged_against_close_percentiles(run, market):
         assert_near_rank(by_ticker[ticker], upper, 0.95, 0.005)
         sides = np.select([rows["quantity"] > upper, rows["quantity"] < lower], ["High", "Low"], "Normal")
         assert (rows["direction"] == sides).all()
+
+
+def test_marks_known_to_a_request_are_summed_across_blocks(spark, awkward_market):
+    requests, options, quotes = (
+        read_table(spark, awkward_market, name) for name in ("analysis_requests", "request_options", "option_quotes")
+    )
+    asking = with_options(requests, options).where("use_implied_volatility")
+    history = requested_history(asking, read_bars(spark, awkward_market))
+    expected = query(requests_sql.REQUEST_IMPLIED_VOLATILITY, awkward_market)
+    compared = compare_with_iv_known_at(history, quotes, "requested_at", REQUESTED, block_rows=5)
+    assert expected["expiry_iv"].nunique() > 5
+    assert_same_rows(to_pandas(compared.select(*expected.columns)), expected, "request_id ticker bar_date")
+
+
+@pytest.mark.parametrize(("operator", "table"), [(trade_volatility, "trades"), (attach_spot, "option_quotes")])
+def test_filling_shuffles_the_rows_into_blocks_only_once(spark, awkward_market, capsys, operator, table):
+    frame = operator(read_table(spark, awkward_market, table))
+    frame.collect()
+    frame.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    exchanges = [line for line in final_plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert ["ReusedExchange" in line for line in exchanges] == [False, True]

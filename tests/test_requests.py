@@ -1,11 +1,24 @@
 """Models per request see only the request's own range."""
 
+from functools import partial
+
+import pandas as pd
 import pytest
 
-from sigmatide.plans.forecasting import generate_forecast
+from sigmatide.kernels import hmm, networks
+from sigmatide.operators.networks import TRAINING
+from sigmatide.plans.features import preprocess_tickers
+from sigmatide.plans.options import combined_volatility_data
 from sigmatide.plans.regimes import regime_analysis
-from sigmatide.plans.requests import dashboard_refresh, load_requested_bars, request_forecasts, request_regimes
-from tests.support import assert_same_rows, bar_rows, day, moment, random_walk, stored, write_market
+from sigmatide.plans.requests import (
+    dashboard_refresh,
+    load_requested_bars,
+    request_forecasts,
+    request_implied_volatility,
+    request_regimes,
+)
+from tests import brute_force
+from tests.support import assert_same_rows, bar_rows, day, moment, random_walk, stored, to_pandas, write_market
 
 CLOSES = random_walk(400, 1)
 
@@ -16,9 +29,8 @@ def requested_market(tmp_path_factory) -> str:
     requests = [
         (key, moment(0), ["A", "GHOST"], day(start), day(end), 30, 2.0, 3) for key, (start, end) in ranges.items()
     ]
-    return write_market(
-        tmp_path_factory.mktemp("requested"), daily_bars=bar_rows("A", CLOSES), analysis_requests=requests
-    )
+    tables = {"analysis_requests": requests, "request_options": [(2, "rnn", 3, None, None)]}
+    return write_market(tmp_path_factory.mktemp("requested"), daily_bars=bar_rows("A", CLOSES), **tables)
 
 
 @pytest.fixture(scope="module")
@@ -26,10 +38,35 @@ def first_range_only(tmp_path_factory) -> str:
     return write_market(tmp_path_factory.mktemp("range"), daily_bars=bar_rows("A", CLOSES[50:300], first_day=50))
 
 
-def test_a_request_forecast_equals_a_forecast_from_its_range(run, requested_market, first_range_only):
-    forecasts = run(request_forecasts, requested_market)
+def test_a_request_forecast_learns_from_its_whole_range_with_its_own_settings(run, requested_market):
+    forecasts = run(request_forecasts, requested_market).sort_values("step")
     assert set(forecasts["request_id"]) == {1, 2}
-    assert_same_rows(forecasts.query("request_id == 1").iloc[:, 1:], run(generate_forecast, first_range_only), "step")
+    for request_id, closes, kind, horizon in ((1, CLOSES[50:300], "mlp", 5), (2, CLOSES, "rnn", 3)):
+        values = brute_force.realized_volatility(pd.Series(closes)).dropna()
+        lags, actual = brute_force.samples_of(values)
+        model = networks.fit(kind, lags, actual.to_numpy(), TRAINING[kind], 42) | {"model_type": kind}
+        expected = brute_force.recursive_forecast(partial(brute_force.network_output, model), values, horizon)
+        own = forecasts[forecasts["request_id"] == request_id]
+        assert own["forecast"].tolist() == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_failed_fit_is_reported(spark, requested_market, tmp_path, monkeypatch):
+    monkeypatch.setattr(hmm, "fit", lambda *_: 1 / 0)
+    assert request_regimes(spark, requested_market, tmp_path).isEmpty()
+    failures = stored(spark, tmp_path, "failed_fits")
+    assert set(failures["request_id"]) == {1, 2} and failures["error"].str.startswith("ZeroDivisionError").all()
+
+
+def test_the_implied_volatility_switch(spark, run, awkward_market, tmp_path):
+    asked = to_pandas(request_implied_volatility(spark, awkward_market, tmp_path))
+    lacking = stored(spark, tmp_path, "currencies_without_options")
+    assert set(lacking["request_id"]) == set(asked[asked["implied_volatility"].isna()]["request_id"])
+    frames = to_pandas(dashboard_refresh(spark, awkward_market, implied_volatility=True))
+    frames = frames[frames["request_id"].isin(asked["request_id"])]
+    assert_same_rows(frames[asked.columns], asked, "request_id ticker bar_date")
+    combined = run(combined_volatility_data, awkward_market)
+    features = to_pandas(preprocess_tickers(spark, awkward_market, implied_volatility=True))
+    assert_same_rows(features[combined.columns], combined, "ticker bar_date")
 
 
 def test_a_request_regime_equals_an_analysis_of_its_range(spark, run, requested_market, first_range_only, tmp_path):
