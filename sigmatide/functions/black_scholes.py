@@ -15,6 +15,11 @@ MIN_VOLATILITY, MAX_VOLATILITY = 0.01, 10.0
 _TOLERANCE = 1e-12
 _MAX_STEPS = 100
 
+# The normal distribution function on a grid that reaches as far as doubles can tell it from 0.
+_GRID_STEP, _GRID_REACH = 1 / 512, 39
+_GRID_CDF = np.array([math.erfc(-x / math.sqrt(2)) / 2 for x in np.arange(-_GRID_REACH, _GRID_REACH, _GRID_STEP)])
+_GAUSS_LEGENDRE = list(zip(*np.polynomial.legendre.leggauss(3)))
+
 
 def implied_volatility(
     price: Column, spot: Column, strike: Column, years: Column, is_call: Column, rate: float = RISK_FREE_RATE
@@ -81,4 +86,9 @@ def _time_value(
 
 
 def _normal_cdf(points: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(math.erfc, (points / -math.sqrt(2)).tolist()), float, len(points)) / 2
+    """The nearest grid value plus the density's integral from there, good to about 13 digits even far in the tail."""
+    points = np.clip(np.nan_to_num(points), -_GRID_REACH, _GRID_REACH - 1)
+    cell = np.rint(points / _GRID_STEP)
+    half = (points - cell * _GRID_STEP) / 2
+    area = sum(weight * np.exp(-((points + (node - 1) * half) ** 2) / 2) for node, weight in _GAUSS_LEGENDRE)
+    return _GRID_CDF[cell.astype(int) + len(_GRID_CDF) // 2] + area * half / math.sqrt(2 * math.pi)

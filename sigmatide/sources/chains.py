@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmatide.functions.instruments import option_terms, years_to_expiry
+from sigmatide.functions.numeric import holds
 from sigmatide.functions.parsing import STRICT_JSON, is_one_json_value
 
 SPOT_SCHEMA = "result struct<last_price: double>"
@@ -34,15 +35,17 @@ def parse_chains(responses: DataFrame) -> DataFrame:
     bodies = responses.distinct().withColumns(
         {
             "spot_price": F.from_json("spot_body", SPOT_SCHEMA, STRICT_JSON)["result"]["last_price"],
-            "entries": F.from_json("chain_body", CHAIN_SCHEMA, STRICT_JSON)["result"],
+            "entries": _entries(F.col("chain_body")),
+            "unquoted": _entries_without_quotes(),
         }
     )
     checked = bodies.withColumn("reason", _response_rejection())
     listed = F.when(F.isnull("reason"), F.col("entries"))
+    is_plain_value = holds(F.get("unquoted", "entry_index"))
     entries = (
         checked.select("*", F.posexplode_outer(listed).alias("entry_index", "entry_text"))
         .dropna(how="all", subset=["entry_index", "reason"])
-        .withColumn("entry", F.from_json("entry_text", ENTRY_SCHEMA, STRICT_JSON))
+        .withColumn("entry", F.from_json(F.when(~is_plain_value, F.col("entry_text")), ENTRY_SCHEMA, STRICT_JSON))
         .withColumns(
             {
                 "instrument_name": F.col("entry.instrument_name"),
@@ -67,6 +70,21 @@ def rejected_entries(parsed: DataFrame) -> DataFrame:
     return parsed.dropna(subset="reason").select("response_id", "entry_index", "currency", "reason", "entry_text")
 
 
+def _entries(body: Column) -> Column:
+    return F.from_json(body, CHAIN_SCHEMA, STRICT_JSON)["result"]
+
+
+def _entries_without_quotes() -> Column:
+    """Which entries cannot be objects with fields; null for a body without escapes.
+
+    As raw text, a string that holds an object's JSON looks like the object. But all its quotes were escaped, so it has
+    none left once the body's escapes are blanked.
+    """
+    body = F.col("chain_body")
+    blanked = F.when(body.contains("\\"), F.regexp_replace(body, r"\\.", "_"))
+    return F.transform(_entries(blanked), lambda entry: ~entry.contains('"'))
+
+
 def _response_rejection() -> Column:
     return (
         F.when(~is_one_json_value("spot_body"), "invalid_spot_json")

@@ -48,6 +48,7 @@ def write_awkward_market(folder: Path) -> str:
         folder,
         assets=[*assets, ("IDLE-USD", "Idle", "dormant")],
         analysis_requests=_requests(),
+        request_options=_request_options(),
         regime_models=_regime_models(),
         forecast_models=_forecast_models(rng),
         **{name: [rows[index] for index in rng.permutation(len(rows))] for name, rows in repeated.items()},
@@ -145,6 +146,7 @@ def _responses() -> list[tuple]:
     option = OPTION_NAMES[0]
     entries = [{"instrument_name": name, "last_price": 2.5, "mark_iv": 1} for name in (*OPTION_NAMES, *OTHER_NAMES)]
     entries += [5, "text", None, [entries[0]], {}, {"instrument_name": 7, "last_price": 1}]
+    entries += [json.dumps(entries[0]), {**entries[1], "note": 'said "so"\\'}]
     for odd in ("1.5", "NaN", "", None, True, [1], {"value": 1}, 0, -1e-7):
         entries += [
             {"last_price": odd, "instrument_name": option}, {"mark_iv": odd, "last_price": 3, "instrument_name": option}
@@ -176,11 +178,16 @@ def _requests() -> list[tuple]:
         *((["AAA-USD"], -window, 150, window, 1.7, 2) for window in range(5, 61)),
     ]
     return [
-        (index, moment(0), tickers, day(start), day(end), *settings)
+        (index, moment(index % 11), tickers, day(start), day(end), *settings)
         for index, (tickers, start, end, *settings) in enumerate(asked)
     ]
 
 
+def _request_options() -> list[tuple]:
+    chosen = [(0, None, None, None, None), (1, "rnn", 30, "kmeans", True), (2, "gru", 1, "agglomerative", False)]
+    return chosen + [(request_id, None, 2, "kmeans", True) for request_id in (*range(3, 40), 999)]
+
+
 def _regime_models() -> list[tuple]:
     sticky = [[0.9, 0.1, 0.0], [0.05, 0.9, 0.05], [0.0, 0.2, 0.8]]
     chains = {

@@ -154,6 +154,20 @@ def test_random_forest_finds_the_deciding_feature():
     assert np.mean((trees.mean_leaf_value(forest, points[400:]) > 0.5) == labels[400:]) > 0.98
 
 
+def test_random_forest_finds_a_cut_between_any_two_values():
+    points = np.arange(1000.0)[:, None]
+    labels = (points[:, 0] > 500) & (points[:, 0] < 505)
+    forest, _ = trees.fit_random_forest(points, labels, 100, 42)
+    assert np.array_equal(trees.mean_leaf_value(forest, points) > 0.5, labels)
+
+
+def test_option_values_stay_accurate_far_out_of_the_money():
+    strikes = np.geomspace(101, 700, 50)
+    prices = np.array([brute_force.black_scholes(0.2, 100.0, strike, 0.25, True) for strike in strikes])
+    same = np.ones(len(strikes))
+    assert black_scholes.solve(prices, 100 * same, strikes, same / 4, same > 0, 0.02) == pytest.approx(0.2, rel=1e-9)
+
+
 def test_random_forest_balances_classes_it_cannot_separate():
     forest, importances = trees.fit_random_forest(np.zeros((500, 4)), np.arange(500) < 50, 100, 42)
     assert trees.mean_leaf_value(forest, np.zeros((1, 4))) == pytest.approx(0.5, abs=0.03)
