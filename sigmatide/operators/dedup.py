@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sigmatide.runtime import spread
 from sigmatide.sources.schemas import BAR_KEY
 
 
@@ -22,7 +21,7 @@ def first_bar_per_day(bars: DataFrame) -> DataFrame:
 
 def daily_series(stored_bars: DataFrame) -> DataFrame:
     """The first bar per day, partitioned by ticker for all windows and aggregates that follow."""
-    return spread(first_bar_per_day(stored_bars), "ticker")
+    return first_bar_per_day(stored_bars).repartition("ticker")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFrame:
