@@ -22,16 +22,22 @@ def spark():
     return session
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_market() -> str:
     """About twenty tickers with a year and a half of realistic bars."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_market() -> str:
     """About two hundred tickers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,10 +2,11 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from sigmatide.runtime import shared_folder
+from sigmatide.runtime import Scratch, shared_folder
 
 
 def session(master: str, checkpoint_dir: str | None) -> Mock:
@@ -27,3 +28,12 @@ def test_only_a_local_session_falls_back_to_a_temporary_folder():
     assert Path(shared_folder(session("local[2]", None))).is_dir()
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn", None))
+
+
+def test_scratch_tables_are_removed_when_released_or_at_the_end(spark):
+    with Scratch(spark) as scratch:
+        tables = [scratch.spill(spark.range(3)) for _ in range(2)]
+        first, second = (Path(urlparse(table.inputFiles()[0]).path) for table in tables)
+        scratch.release(tables[0])
+        assert (first.exists(), second.exists()) == (False, True)
+    assert not second.exists()
