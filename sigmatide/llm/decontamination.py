@@ -72,13 +72,13 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
 def _item_windows(items: DataFrame, reader: Callable[[], Memo], rules: LeakRules) -> DataFrame:
     def cut(blocks):
         for block in blocks:
-            for template, reading in enumerate(readings(block["text"], reader())):
+            for reading in readings(block["text"], reader()):
                 lengths = np.diff(reading.offsets)
                 widths = np.minimum(lengths, rules.window)
                 for width in np.unique(widths[lengths >= rules.min_item_tokens]).tolist():
                     starts = ranges(reading.offsets[:-1], np.where(widths == width, lengths - width + 1, 0))
                     hashes = hash_windows(reading.symbols, width)[starts]
-                    yield _window_rows(block["id"], reading, bool(template), width, starts, hashes, rules)
+                    yield _window_rows(block["id"], reading, width, starts, hashes, rules)
 
     return map_blocks(select_texts(items, "id"), cut, _WINDOWS)
 
@@ -90,18 +90,18 @@ def _document_windows(texts: DataFrame, wanted: DataFrame, reader: Callable[[],
 
     def cut(blocks):
         for block in blocks:
-            for template, reading in enumerate(readings(block["text"], reader())):
+            for reading in readings(block["text"], reader()):
                 for width in widths:
                     hashes = hash_windows(reading.symbols, width)
                     starts = np.flatnonzero(_is_set(shared.value, hashes))
                     starts = starts[_is_set(shared.value, hashes[starts] >> 32)]
-                    yield _window_rows(block["id"], reading, bool(template), width, starts, hashes[starts], rules)
+                    yield _window_rows(block["id"], reading, width, starts, hashes[starts], rules)
 
     return map_blocks(texts, cut, _WINDOWS)
 
 
 def _window_rows(
-    ids: pa.Array, reading: Reading, template: bool, width: int, starts: np.ndarray, hashes: np.ndarray, rules: LeakRules
+    ids: pa.Array, reading: Reading, width: int, starts: np.ndarray, hashes: np.ndarray, rules: LeakRules
 ) -> dict:
     """The windows at ``starts`` that lie within one text and hold enough fixed words."""
     text = np.searchsorted(reading.offsets, starts, side="right") - 1
@@ -110,7 +110,7 @@ def _window_rows(
     text, slots = text[usable], slots[usable]
     return {
         "id": ids.take(text),
-        "template": np.full(len(text), template),
+        "template": np.full(len(text), reading.is_template),
         "tokens": np.diff(reading.offsets)[text],
         "position": starts[usable] - reading.offsets[text],
         "hash": hashes[usable].view(np.int64),

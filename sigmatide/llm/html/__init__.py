@@ -1 +1 @@
-"""Extraction of a web page's main text: ``dom`` parses, ``features`` describes the nodes, and ``extraction`` decides."""
+"""A web page's main text: ``dom`` parses, ``features`` describes the nodes, and ``extraction`` decides."""

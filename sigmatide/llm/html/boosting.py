@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for a binary label, small enough to travel with a task and score nodes where they are parsed."""
+"""Gradient-boosted trees for a binary label, small enough to travel with a task to where pages are parsed."""
 
 from dataclasses import dataclass
 

@@ -90,7 +90,7 @@ class _PageReader:
 
     def _text(self, text: str) -> None:
         if not self._hiding:
-            self._run.append(unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
+            self._run.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             if self._in_link:
                 self._link_chars += len(text)
 

@@ -45,7 +45,8 @@ class _Site:
         if self._chance(0.08):
             blocks = [self._main("div", "<br>".join(self._prose(longest) for _ in blocks))]
         for _ in range(self._number(1, 6) - 1):
-            insert = self._insert() + self._some(self._dice.choice([self._advert, self._sidebar, self._form, self._hidden]))
+            insert = self._insert()
+            insert += self._some(self._dice.choice([self._advert, self._sidebar, self._form, self._hidden]))
             blocks.insert(self._dice.randint(1, len(blocks)), insert)
         body = "".join(blocks)
         if self._chance(0.15):
@@ -104,10 +105,12 @@ class _Site:
 
     def _comments(self) -> str:
         tag, signed = self._dice.choice(["div", "div", "li", "article" if self._semantic else "div"]), self._chance(0.7)
-        comments = "".join(
-            self._box("comments", f"<div>{self._dice.choice([self._link(2), self._words(1, 4)])}</div>" * signed + text, tag)
-            for text in (f"<p>{self._words(4, 150)}</p>" for _ in range(self._number(1, 10)))
-        )
+
+        def comment() -> str:
+            text, author = self._words(4, 150), self._dice.choice([self._link(2), self._words(1, 4)])
+            return self._box("comments", f"<div>{author}</div>" * signed + f"<p>{text}</p>", tag)
+
+        comments = "".join(comment() for _ in range(self._number(1, 10)))
         inner = self._heading() + (f"<ol>{comments}</ol>" if tag == "li" else comments) + self._some(self._form)
         return self._box("comments", inner, "section")
 
@@ -136,7 +139,8 @@ class _Site:
         return f"<{tag} {MAIN_MARK}>{inner}</{tag}>"
 
     def _prose(self, longest: int) -> str:
-        return self._words(max(1, longest // 40), longest) + f" {self._link(4)} {self._words(2, 9)}" * self._chance(0.15)
+        sentence = self._words(max(1, longest // 40), longest)
+        return sentence + f" {self._link(4)} {self._words(2, 9)}" * self._chance(0.15)
 
     def _line(self, longest: int = 30) -> str:
         return self._dice.choice(["{}", "<p>{}</p>", "<div>{}</div>"]).format(self._words(2, longest))

@@ -108,7 +108,7 @@ def _tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
     comparable = (100 * F.col("largest") >= percent * F.col("other.smallest")) & (
         100 * F.col("other.largest") >= percent * F.col("smallest")
     )
-    met = heads.join(others, "column").where(comparable & ((F.col("tile") != F.col("other.tile")) | (F.col("rows") > 1)))
+    met = heads.join(others, "column").where(comparable).where("tile != other.tile OR rows > 1")
     return met.groupBy("tile", F.col("other.tile").alias("other")).agg(F.collect_list("column").alias("common"))
 
 

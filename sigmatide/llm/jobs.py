@@ -1,4 +1,4 @@
-"""Corpus jobs. Each takes a session and the folder of ``documents``, ``pages`` and ``benchmark``, and returns a report."""
+"""Corpus jobs. Each takes a session and the folder of ``documents``, ``pages`` and ``benchmark``."""
 
 import os
 
@@ -81,7 +81,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_token_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, end_id: int = 1, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents' token ids as wavelet matrices, and report each document's place and checksum as read back."""
+    """Write all documents' token ids as wavelet matrices, and report their places and checksums as read back."""
     folder = output_dir or new_work_folder(spark, "token_shards")
     write_shards(read_corpus_table(spark, data_dir), folder, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id)
     shards = TokenShards(spark, folder)

@@ -77,7 +77,8 @@ def assemble_sequences(placed: DataFrame, window: int, pad_id: int) -> DataFrame
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     padded = F.rpad(ids, window * TOKEN_ID.itemsize, F.lit(np.array(pad_id, TOKEN_ID).tobytes()))
-    return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", F.col("pieces.offset").alias("piece_offsets"))
+    offsets = F.col("pieces.offset").alias("piece_offsets")
+    return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", offsets)
 
 
 def best_fit(lengths: Sequence[int], window: int) -> tuple[list[int], list[int]]:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from sigmatide.llm.layers import Layer, TooLarge, unwrap
 from sigmatide.llm.support.texts import map_blocks, select_texts, strings
 
+_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 # Each kind of secret: its pattern, the group that is measured, and the least length of that group.
 SECRET_KINDS = {
-    "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""), 2, 12),
+    "assign": (re.compile(_ASSIGNMENT, re.ASCII | re.IGNORECASE), 2, 12),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f][0-9a-f]{15,}"), 0, 16),
 }
@@ -37,7 +38,8 @@ def scan_secrets(documents: DataFrame, allowance: int = EXPANSION_ALLOWANCE) ->
 
     def scan(blocks):
         for block in blocks:
-            yield {"doc_id": block["doc_id"], "spans": [find_secrets(text, allowance) for text in strings(block["text"])]}
+            spans = [find_secrets(text, allowance) for text in strings(block["text"])]
+            yield {"doc_id": block["doc_id"], "spans": spans}
 
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
     return map_blocks(select_texts(documents, "doc_id"), scan, schema)

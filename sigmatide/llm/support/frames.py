@@ -36,7 +36,7 @@ def store(frame: DataFrame) -> DataFrame:
 
 
 def one_row_each(documents: DataFrame) -> DataFrame:
-    """Each ``doc_id`` that is not null with one of its rows, nested as ``document`` so that no column name can clash."""
+    """Each ``doc_id`` that is not null with one of its rows, nested as ``document`` so that no name can clash."""
     nested = documents.dropna(subset="doc_id").select("doc_id", F.struct("*").alias("document"))
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
     return nested.repartition("doc_id").withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")

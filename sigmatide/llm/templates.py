@@ -38,7 +38,7 @@ _TYPE_OF = (
     | dict.fromkeys(SENTENCE_OPENERS, WORD)
 )
 # Chinese and Japanese have no spaces, so each of their characters is a token.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = re.compile(rf"\d+(?:[.,:/]\d+)*|[{_UNSPACED}]|[^\W\d_{_UNSPACED}]+")
 
 
@@ -48,6 +48,7 @@ class Reading(NamedTuple):
     symbols: np.ndarray
     slots: np.ndarray
     offsets: np.ndarray
+    is_template: bool
 
 
 def token_codes(word: str) -> list[int]:
@@ -71,7 +72,7 @@ def readings(texts: pa.Array, reader: Memo) -> Iterator[Reading]:
     """
     codes, offsets = reader(split_words(*joined_bytes(texts)))
     type_mask = np.uint64((1 << TYPE_BITS) - 1)
-    yield Reading(codes | type_mask, np.zeros(len(codes), np.int64), offsets)
+    yield Reading(codes | type_mask, np.zeros(len(codes), np.int64), offsets, is_template=False)
 
     types = codes & type_mask
     typed = np.flatnonzero(types != WORD)
@@ -82,4 +83,4 @@ def readings(texts: pa.Array, reader: Memo) -> Iterator[Reading]:
     codes[opening] = mix(types[opening])
     merged = typed[continues]
     kept = np.delete(codes, merged), np.delete(slots, merged).view(np.int64)
-    yield Reading(*kept, offsets - np.searchsorted(merged, offsets))
+    yield Reading(*kept, offsets - np.searchsorted(merged, offsets), is_template=True)

@@ -20,6 +20,7 @@ from sigmatide.llm.wavelet import WaveletMatrix
 from sigmatide.validation import require_within
 
 SHARD_TOKENS = 1 << 21
+_FILE_OPTIONS = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": False}
 _SHARD = (
     "first_doc_id long, last_doc_id long, n_tokens long, doc_ids array<long>, offsets array<long>,"
     " alphabet binary, planes array<binary>"
@@ -51,7 +52,7 @@ def write_shards(
 
     ordered = select_texts(documents, "doc_id").dropna().orderBy("doc_id")
     shards = map_blocks(ordered, build, _SHARD, min(BLOCK_BYTES, shard_tokens))
-    shards.write.options(maxRecordsPerFile=1, **{"parquet.enable.dictionary": False}).parquet(folder, compression="zstd")
+    shards.write.options(**_FILE_OPTIONS).parquet(folder)
 
 
 def _first_copies(blocks):

@@ -13,8 +13,8 @@ ODD_TEXTS = [
     " \t\n\r\x0b\x0c ",
     "one",
     "It's WE'RE they'll  x   y \n\n z ",
-    "a  b   c   d\u0085 e　\n f \x1c g\x1f  h",
-    "ÀÉÎ İstanbul ΟΔΥΣΣΕΥΣ J̌ é Straße ÿ × 日本語のテキスト 🙂🙂",
+    "a\u00a0 b  \u00a0c \u2003 d\u0085 e\u3000\n f \x1c g\x1f  h",
+    "ÀÉÎ İstanbul ΟΔΥΣΣΕΥΣ J\u030c e\u0301 Straße ÿ × 日本語のテキスト 🙂🙂",
     "before  <|endoftext|>  after<|startoftext|>x<|ENDOFTEXT|> 1234.5, done!?",
     "nul\x00byte \x00 \x00\x00",
     "x" * 20_000,

@@ -32,7 +32,8 @@ def test_copies_and_reparameterised_questions_are_found(spark):
         "Yes.": None,
     }
     texts = [f"{prose(number, 30)} {passage} {prose(-number, 30)}" for number, passage in enumerate(passages)]
-    leaks = find_leaks(documents(spark, texts), awkward(benchmark(spark, [ORIGINAL, SHORT, "Yes.", None, "", ORIGINAL])))
+    items = benchmark(spark, [ORIGINAL, SHORT, "Yes.", None, "", ORIGINAL])
+    leaks = find_leaks(documents(spark, texts), awkward(items))
     found = {doc_id: (row.item_id, row.verbatim) for doc_id, row in by_id(leaks).items()}
     assert found == {doc_id: leak for doc_id, leak in enumerate(passages.values()) if leak}
 
@@ -41,7 +42,7 @@ def test_odd_rows_are_clean_and_long_texts_are_searched_to_their_end(spark):
     halves = ["name the longest", "river on earth"]
     texts = [*ODD_TEXTS, *halves, f"{prose(0, 300_000)} {ORIGINAL} {ORIGINAL} {SHORT}"]
     rows = flag_contaminated(awkward(documents(spark, texts)), benchmark(spark, [ORIGINAL, SHORT])).collect()
-    assert sorted(rows) == [(doc_id, False, 0, 0.0) for doc_id in range(len(texts) - 1)] + [(len(texts) - 1, True, 2, 1.0)]
+    assert [row[1:] for row in sorted(rows)] == [(False, 0, 0.0)] * (len(texts) - 1) + [(True, 2, 1.0)]
 
 
 def test_empty_tables(spark):

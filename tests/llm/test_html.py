@@ -20,7 +20,8 @@ MAIN_TEXT = f"Tides & moons\n{FIRST}\nLater\n{SECOND} source.\nDone."
 PAGES = {
     "semantic": f"""<header><p>The Daily Example</p><nav>{LINKS}</nav></header><main><article>{STORY}</article>
         <section id="comments"><h3>Comments</h3><article class="comment"><p>{CHATTER}</p></article></section></main>
-        <aside><p>{CHATTER}</p></aside><form><label>Your mail</label><button>Send</button></form><footer>© us</footer>""",
+        <aside><p>{CHATTER}</p></aside><form><label>Your mail</label><button>Send</button></form>
+        <footer>© us</footer>""",
     "class names": f"""<div class="cookieBanner">We use cookies to improve this site. <button>OK</button></div>
         <div id="page" class="has-sidebar"><div class="top-menu">{LINKS}</div><div class="entry-content">{STORY}
         <div class="ad-box">Buy two boats for the price of one, only this week.</div></div>
@@ -43,7 +44,7 @@ def blocks_of(page: str) -> list[str]:
         ('<div title="a > b">1 < 2</span></div></div>after', ["1 < 2", "after"]),
         ('<p>seen <span style="display: none">un<span>se</span>en </span>too<svg/> well', ["seen too well"]),
         ("text<!-- never closed <p>no", ["text"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
 )
 def test_parsing(page, expected):
@@ -57,8 +58,8 @@ def test_hand_written_layouts(layout):
 
 def test_held_out_layouts():
     forest = parse_pages(labelled_pages(300, seed=1))
-    kept, truth = np.array(choose_nodes(forest, default_node_model().log_odds(node_features(forest)))), node_labels(forest)
-    leaves = np.array(list(map(bool, forest.texts)))
+    kept = np.array(choose_nodes(forest, default_node_model().log_odds(node_features(forest))))
+    truth, leaves = node_labels(forest), np.array(list(map(bool, forest.texts)))
     assert (kept & truth)[leaves].sum() > 0.96 * max(kept[leaves].sum(), truth[leaves].sum())
 
 

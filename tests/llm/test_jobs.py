@@ -67,7 +67,7 @@ def test_secrets_in_plain_sight_are_counted_and_digested(report, texts):
 
 
 def test_page_texts_are_the_articles(report, tables):
-    articles = (re.search("<article>(.*)</article>", page, re.DOTALL)[1] for page in tables["pages"].sort_values("page_id").html)
+    articles = tables["pages"].sort_values("page_id").html.str.extract("(?s)<article>(.*)</article>")[0]
     blocks = ([" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article)] for article in articles)
     assert report(jobs.page_texts).text.tolist() == ["\n".join(filter(None, parts)) for parts in blocks]
 

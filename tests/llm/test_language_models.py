@@ -71,12 +71,13 @@ def test_quality_rules(spark):
     # Deliberately corrupted texts, made up for the test.
     noise = [" ".join("".join(dice.choices("bcdfgjpqwxyz", k=8)) for _ in range(80)) for _ in range(4)]
     filler = " ".join(dice.choice(["lo", "mi", "tu", "sa", "ka", "ni", "or"]) for _ in range(60))
-    half_repeated = " ".join(distinct[:15] + distinct[15:45] + distinct[:15])
-    cases = [*noise, filler, " ".join(distinct[:49]), " ".join(distinct[:50]), half_repeated, " ".join(distinct[:40] * 2)]
+    half_repeated = distinct[:45] + distinct[:15]
+    cases = [*noise, filler, *map(" ".join, (distinct[:49], distinct[:50], half_repeated, distinct[:40] * 2))]
     texts, langs = cases + TEXTS, ["en", None, None, None, None] + ["en"] * (len(TEXTS) + 4)
     rows = by_id(judge_quality(awkward(documents(spark, texts, langs))))
 
-    assert [tuple(rows[doc_id][name] for name in MEASURES) for doc_id in sorted(rows)] == list(map(plain_measures, texts))
+    measured = [tuple(rows[doc_id][name] for name in MEASURES) for doc_id in sorted(rows)]
+    assert measured == list(map(plain_measures, texts))
     assert [rows[doc_id].base_failed for doc_id in range(9)] == [False] * 5 + [True, False, False, True]
     assert rows[0].bits_per_word > rows[0].max_bits and rows[4].bits_per_word < rows[4].min_bits
     assert [rows[doc_id].kept for doc_id in range(5)] == [False, True, True, True, False]
@@ -125,7 +126,8 @@ def test_context_tree_weighting_matches_its_definition(spark, large_corpus_plans
 
 def test_scores_with_nothing_to_learn_from(spark):
     odd, nothing = awkward(documents(spark, ODD_TEXTS)), F.lit(None).cast("boolean")
-    assert [row.bits_per_byte for row in by_id(score_bytes(odd, nothing)).values()] == pytest.approx([8] * len(ODD_TEXTS))
+    rows = score_bytes(odd, nothing).collect()
+    assert [row.bits_per_byte for row in rows] == pytest.approx([8] * len(ODD_TEXTS))
     expected = [(doc_id, len(words_of(text)) + 1, 0, 0, 0.0) for doc_id, text in enumerate(ODD_TEXTS)]
     assert sorted(score_words(odd, nothing).collect()) == expected
 

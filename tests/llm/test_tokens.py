@@ -1,6 +1,7 @@
 """Token counts, shards and packing, against the tokenizer library itself."""
 
 import random
+from collections import Counter
 from itertools import accumulate, groupby
 from pathlib import Path
 
@@ -21,7 +22,7 @@ from sigmatide.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import ODD_TEXTS, awkward, by_id, documents, prose
 
 TEXTS = [*ODD_TEXTS, *(prose(seed, 7 * seed) for seed in range(40))]
-FRAGMENTS = [*"ab AZ  \n\t'.,<|1é  ́à—語", "'s", "'ll", "<|endoftext|>", " ", " ", "\x1d"]
+FRAGMENTS = [*"ab AZ  \n\t'.,<|1é\u00a0\u2009\u0301à—語", "'s", "'ll", "<|endoftext|>", "\u1680", "\u205f", "\x1d"]
 NOISE = ["".join(random.Random(seed).choices(FRAGMENTS, k=seed % 30)) for seed in range(3000)]
 
 
@@ -83,9 +84,9 @@ def test_shards_round_trip_and_answer_queries(spark, tmp_path, word_tokenizer_fi
     shards, lengths, token = TokenShards(spark, str(folder)), list(map(len, expected)), expected[-1][0]
     assert [ids_in(row.ids) for row in sorted(shards.documents().collect())] == expected
     assert sorted(shards.index().collect()) == list(zip(range(len(TEXTS)), accumulate(lengths, initial=0), lengths))
-    assert dict(shards.count(token).collect()) == {d: ids.count(token) for d, ids in enumerate(expected) if token in ids}
     places = [(doc_id, at) for doc_id, ids in enumerate(expected) for at, found in enumerate(ids) if found == token]
     assert sorted(shards.occurrences(token).collect()) == places
+    assert dict(shards.count(token).collect()) == Counter(doc_id for doc_id, _ in places)
     assert [row.token for row in shards.span(30, 5, 10_000).collect()] == expected[30][5:]
 
 
@@ -117,7 +118,8 @@ def test_packing_places_every_id_once_without_gaps(spark, word_tokenizer_file, w
     for doc_id, own in groupby(rows, lambda row: row.doc_id):
         parts = [packed[row.sequence_id][row.offset : row.offset + row.length] for row in own]
         assert sum(parts, []) == expected[doc_id] and all(len(part) == 128 for part in parts[:-1])
-    assert {(row.doc_id, row.doc_tokens, row.pool) for row in rows} == {(d, len(e), "mine") for d, e in enumerate(expected)}
+    assert {(row.doc_id, row.doc_tokens) for row in rows} == set(enumerate(map(len, expected)))
+    assert {row.pool for row in rows} == {"mine"}
     assert all(packed[number][row.n_tokens :] == [9] * (128 - row.n_tokens) for number, row in sequences.items())
     assert sum(row.n_tokens for row in sequences.values()) == sum(map(len, expected)) > 0.95 * 128 * len(sequences)
     assert sorted(sequences) == list(range(len(sequences)))
