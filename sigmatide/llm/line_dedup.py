@@ -72,9 +72,9 @@ def redundant_lines(documents: DataFrame, similarity: LineSimilarity = LineSimil
     """
     require_columns(documents, "doc_id", "text")
     split = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "text")).dropna()
-    lines = split.where(F.col("text").rlike(r"\S")).withColumn("line", F.xxhash64("text"))
+    lines = split.withColumn("line", F.xxhash64("text"))
     with Steps(documents.sparkSession) as steps:
-        signed = steps.spill(_band_keys(lines, similarity))
+        signed = steps.spill(_band_keys(lines.where(F.col("text").rlike(r"\S")), similarity))
         bands = signed.drop("doc_id", "position")
         distinct = steps.spill(bands.groupBy(*bands.columns).agg(F.count("*").alias("n")))
         roots = _components(lines, _candidates(distinct, similarity, steps), similarity, steps)
@@ -91,10 +91,10 @@ def redundant_lines(documents: DataFrame, similarity: LineSimilarity = LineSimil
 
 
 def _characters(text: str) -> Column:
-    return F.encode(F.make_valid_utf8(text), "UTF-32")
+    return F.encode(text, "UTF-32")
 
 
-def _last_shingle(characters: str, similarity: LineSimilarity) -> Column:
+def _last_shingle(characters: Column | str, similarity: LineSimilarity) -> Column:
     """The byte, from 1, at which a line's last shingle starts."""
     return F.greatest(F.length(characters) - _CHARACTER_BYTES * similarity.shingle + 1, F.lit(1))
 
@@ -120,11 +120,14 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _candidates(distinct: DataFrame, similarity: LineSimilarity, steps: Steps) -> DataFrame:
     """Each ``line`` with each ``pivot`` of its buckets, and a bit in ``bands`` for every bucket that they share."""
     buckets = F.array(*(f"band_{band}" for band in range(similarity.bands)))
-    members = distinct.select("line", "n", F.posexplode(buckets).alias("band", "bucket"))
-    most_repeated = F.max_by("line", F.col("n") + F.col("line") / 2.0**65)
-    sized = members.groupBy("bucket").agg(F.count("*").alias("n"), most_repeated.alias("pivot"))
-    shared = look_up(members.drop("n"), steps.spill(sized.where(F.col("n") > 1)), "bucket", scatter_by="line")
-    pairs = shared.where(F.col("line") != F.col("pivot")).groupBy("pivot", "line")
+    members = distinct.select("line", F.col("n").alias("copies"), F.posexplode(buckets).alias("band", "bucket"))
+    # Nearly all buckets hold a single line, so only their names are shuffled to find the others.
+    shared = steps.spill(members.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > 1))
+    members = steps.spill(look_up(members, shared, "bucket", scatter_by="line").where(F.col("n").isNotNull()))
+    most_repeated = F.max_by("line", F.col("copies") + F.col("line") / 2.0**65).alias("pivot")
+    pivots = steps.spill(members.groupBy("bucket", "n").agg(most_repeated))
+    pairs = look_up(members.drop("n"), pivots, "bucket", scatter_by="line")
+    pairs = pairs.where(F.col("line") != F.col("pivot")).groupBy("pivot", "line")
     return steps.spill(pairs.agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands")))
 
 
@@ -143,16 +146,19 @@ def _components(lines: DataFrame, candidates: DataFrame, similarity: LineSimilar
 
 
 def _against_pivots(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each candidate as its difference from the pivot: the pivot's shingles it is ``lacking``, and its ``extra`` ones."""
+    """Each candidate as its difference from the pivot: the shingles that it is ``lacking``, and its ``extra`` ones."""
 
-    def shingles(characters: str) -> Column:
+    def cut_up(characters: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_shingle(characters, similarity), F.lit(_CHARACTER_BYTES))
         width = _CHARACTER_BYTES * similarity.shingle
         return F.transform(starts, lambda start: F.xxhash64(F.substring(characters, start, width)))
 
+    def shingles(text: str) -> Column:
+        # As a lambda's argument the bytes are held. As a column they would be copied whole for every shingle.
+        return F.transform(F.array(_characters(text)), cut_up)[0]
+
     paired = candidates.join(texts.toDF("pivot", "pivot_text"), "pivot").join(spread(texts, "line"), "line")
-    encoded = paired.withColumns({"own": _characters("text"), "base": _characters("pivot_text")})
-    cut = encoded.withColumns({"own": shingles("own"), "base": F.array_distinct(shingles("base"))})
+    cut = paired.withColumns({"own": shingles("text"), "base": F.array_distinct(shingles("pivot_text"))})
     differences = {"lacking": F.array_except("base", "own"), "extra": F.array_except("own", "base")}
     compared = cut.withColumns({"pivot_size": F.size("base"), **differences})
     size = F.col("pivot_size") - F.size("lacking") + F.size("extra")
@@ -162,28 +168,31 @@ def _against_pivots(candidates: DataFrame, texts: DataFrame, similarity: LineSim
 def _links_between_members(members: DataFrame, roots: DataFrame, similarity: LineSimilarity, steps: Steps) -> DataFrame:
     """Links between the components of lines that share a bucket, exactly, from their differences to its pivot.
 
-    Only members outside a pivot's largest component have to look for partners. They visit the pivot's members in tiles.
+    Only members outside a pivot's largest component have to look for partners. They meet its members in tiles of
+    bounded size, where two cheap upper bounds on the overlap rule out most pairs.
     """
-    labelled = members.join(roots.toDF("line", "root"), "line", "left").withColumn("root", F.coalesce("root", "line"))
-    parts = labelled.groupBy("pivot", "root").count().groupBy("pivot")
-    pivots = parts.agg(F.sum("count").alias("n"), F.max_by("root", "count").alias("main"), F.count("*").alias("parts"))
-    divided = steps.spill(pivots.where(F.col("parts") > 1).drop("parts"))
-    open_members = look_up(labelled, divided, "pivot", scatter_by="line").where(F.col("main").isNotNull())
-    open_members = steps.spill(open_members.withColumn("tiles", F.ceil(F.col("n") / MEMBERS_PER_TILE)))
-
-    hosts = open_members.withColumn("tile", F.pmod("line", "tiles")).alias("host")
-    strays = open_members.where(F.col("root") != F.col("main"))
-    guests = strays.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("guest")
-    apart = F.expr("guest.root < host.root OR host.root = host.main") & F.expr("guest.bands & host.bands != 0")
-    sizes = F.col("guest.size"), F.col("host.size")
-    at_most = F.expr(
-        "host.pivot_size - greatest(size(guest.lacking), size(host.lacking))"
-        " + size(array_intersect(guest.extra, host.extra))"
-    )
-    common = F.expr(
-        "host.pivot_size - size(array_union(guest.lacking, host.lacking))"
-        " + size(array_intersect(guest.extra, host.extra))"
-    )
-    met = spread(guests, "pivot", "tile").hint("merge").join(hosts, ["pivot", "tile"])
-    linked = met.where(apart & similarity.holds(at_most, *sizes) & similarity.holds(common, *sizes))
+    labelled = members.select("pivot", "line").join(roots.toDF("line", "root"), "line", "left")
+    labelled = steps.spill(labelled.withColumn("root", F.coalesce("root", "line")))
+    sizes = F.sum("count").alias("n"), (F.sum("count") - F.max("count")).alias("strays")
+    parts = labelled.groupBy("pivot", "root").count()
+    pivots = parts.groupBy("pivot").agg(*sizes, F.max_by("root", "count").alias("main"))
+    divided = steps.spill(pivots.where(F.col("strays") > 0))
+    unsettled = look_up(members, divided, "pivot", scatter_by="line").where(F.col("main").isNotNull())
+    unsettled = unsettled.join(labelled, ["pivot", "line"])
+
+    row_count, column_count = (F.ceil(F.col(name) / MEMBERS_PER_TILE) for name in ("n", "strays"))
+    all_rows, all_columns = (F.explode(F.sequence(F.lit(0), count - 1)) for count in (row_count, column_count))
+    hosts = unsettled.withColumns({"row": F.pmod("line", row_count), "column": all_columns})
+    guests = unsettled.where("root != main").withColumns({"row": all_rows, "column": F.pmod("line", column_count)})
+    tile = ["pivot", "row", "column"]
+    met = spread(guests, *tile).alias("guest").hint("merge").join(hosts.alias("host"), tile)
+
+    linked = met.where("(guest.root < host.root OR host.root = host.main) AND guest.bands & host.bands != 0")
+    for lost, regained in (
+        ("greatest(size(guest.lacking), size(host.lacking))", "least(size(guest.extra), size(host.extra))"),
+        ("greatest(size(guest.lacking), size(host.lacking))", "size(array_intersect(guest.extra, host.extra))"),
+        ("size(array_union(guest.lacking, host.lacking))", "size(array_intersect(guest.extra, host.extra))"),
+    ):
+        common = F.expr(f"host.pivot_size - {lost} + {regained}")
+        linked = linked.where(similarity.holds(common, F.col("guest.size"), F.col("host.size")))
     return linked.select(F.col("guest.root").alias("one"), F.col("host.root").alias("other")).distinct()

@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, awkward, by_id, documents, edited, prose
 
 def similar_pairs(sets: dict) -> list[tuple]:
     pairs = combinations([key for key in sets if sets[key]], 2)
-    return [(one, other) for one, other in pairs if 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other])]
+    return [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
 
 
 def plain_join(texts: list) -> list[tuple]:
@@ -41,7 +41,8 @@ def test_the_join_finds_exactly_the_similar_documents(spark):
 
 def test_small_tiles_and_hot_shingles_change_nothing(spark, large_corpus_plans):
     texts = near_copies()
-    assert sorted(link_similar(documents(spark, texts), rows_per_tile=9, hot_documents=10).collect()) == plain_join(texts)
+    linked = link_similar(documents(spark, texts), rows_per_tile=9, hot_documents=10)
+    assert sorted(linked.collect()) == plain_join(texts)
 
 
 def test_no_documents_give_no_rows(spark):
@@ -51,14 +52,15 @@ def test_no_documents_give_no_rows(spark):
 
 def plain_redundant_lines(texts: list) -> set[tuple]:
     lines = {(d, at): line for d, text in enumerate(texts) for at, line in enumerate((text or "").split("\n"))}
-    sets = {at: {line[i : i + 10] for i in range(max(len(line) - 9, 1))} for at, line in lines.items() if words_of(line)}
+    worded = {place: line for place, line in lines.items() if words_of(line)}
+    sets = {place: {line[at : at + 10] for at in range(max(len(line) - 9, 1))} for place, line in worded.items()}
     return {place for place, first in smallest_reachable(sets, similar_pairs(sets)).items() if place != first}
 
 
 def test_one_line_of_each_component_stays(spark):
     line, wide, long = prose("line", 80), "".join(map(chr, range(0x1F300, 0x1F364))), prose("long", 20_000)
-    texts = [*ODD_TEXTS, "one\n\n \nother\n", f"{line}\n{wide}", f"{edited(line, 1, 1)}\nkept\n{wide[:-3]}\n{wide[:70]}"]
-    texts += [long, edited(long, 0, 50), line]
+    texts = [*ODD_TEXTS, "one\n\n \nother\n", f"{line}\n{wide}"]
+    texts += [f"{edited(line, 1, 1)}\nkept\n{wide[:-3]}\n{wide[:70]}", long, edited(long, 0, 50), line]
     gone, rows = plain_redundant_lines(texts), by_id(drop_similar_lines(awkward(documents(spark, texts))))
     assert len(gone) == 6 and len(rows) == len(texts)
     for doc_id, text in enumerate(texts):
@@ -83,3 +85,9 @@ def test_recall_at_the_threshold(spark):
     texts = [f"{line}\n{line[: 89 - number % 2]}" for number, line in enumerate(lines)]
     found = {row.doc_id for row in redundant_lines(documents(spark, texts)).collect()}
     assert found <= set(range(0, 2000, 2)) and len(found) >= 990
+
+
+def test_lines_that_are_not_utf8_do_no_harm(spark):
+    # Deliberately corrupted text, made up for the test.
+    corrupted = spark.range(2).selectExpr("id AS doc_id", "CAST(X'61FF62EDA080' AS string) AS text")
+    assert redundant_lines(corrupted).collect() == [(1, 0)]
