@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -46,11 +46,11 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes ``(spark, data_dir)``, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -59,14 +59,14 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, documented by the job's docstring."""
     parser = argparse.ArgumentParser(prog="sigmatide", description="Volatility analytics for coin markets.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="folder that holds the market tables")
+        command.add_argument("data_dir", help="folder that holds the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = f"--{parameter.name.replace('_', '-')}"
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_reading(parameter))
@@ -85,13 +85,13 @@ def _reading(parameter: inspect.Parameter) -> dict:
     return {"action": "store_true"} if kind is bool else {"type": kind}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then save its result or show its first rows."""
-    settings = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run one job of the ``modules``, then save its result or show its first rows."""
+    settings = vars(build_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("sigmatide").setLevel(logging.INFO)
     job, destination, file_format = (settings.pop(name) for name in ("job", "save", "format"))
-    result = all_jobs()[job](build_session(), **settings)
+    result = all_jobs(modules)[job](build_session(), **settings)
     if destination:
         result.write.option("header", True).save(destination, file_format)
     else:
