@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _BINS = 32
-_RIDGE = 1.0
+_RIDGE = 4.0
 _ROW_SHARE = 0.3
 _COLUMN_SHARE = 0.6
 

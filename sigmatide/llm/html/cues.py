@@ -43,6 +43,8 @@ MARKED = 1 << len(CUES)
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-sidebar" or "tag-cookies" say something about an element, but not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_][\w-]+")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -53,7 +55,7 @@ def attribute_bits(attributes: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in _NAMING_ATTRIBUTES:
-            for token in _TOKEN.findall(value):
+            for token in _TOKEN.findall(_MODIFIER.sub("", value)):
                 bits |= _TOKEN_BITS.get(token.lower(), 0)
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
             bits |= BIT["hidden"]

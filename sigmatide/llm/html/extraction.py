@@ -25,7 +25,7 @@ def fit_node_model(pages: Iterable[str], max_pages: int = MAX_TRAINING_PAGES) ->
 
 @cache
 def default_node_model() -> BoostedTrees:
-    """A model fitted to generated layouts, which takes a few seconds."""
+    """A model fitted to generated layouts, once per process; that takes about ten seconds."""
     return fit_node_model(labelled_pages(MAX_TRAINING_PAGES))
 
 

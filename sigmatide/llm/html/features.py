@@ -9,6 +9,7 @@ from sigmatide.llm.support.arrays import owners
 _CLUTTER_CUES = "nav_tag footer_tag aside_tag control_tag menu footer sidebar advert notice form comments meta hidden"
 _CLUTTER = sum(BIT[cue] for cue in _CLUTTER_CUES.split())
 _LANDMARKS = BIT["article_tag"] | BIT["main_tag"]
+_HEADERS = BIT["header_tag"] | BIT["header"]
 
 
 def node_features(forest: Forest) -> np.ndarray:
@@ -18,7 +19,9 @@ def node_features(forest: Forest) -> np.ndarray:
     columns = [*_densities(forest, chars, page), *_siblings(forest, chars), *_places(forest, chars, page)]
     for cues in (forest.cues, forest.ancestor_cues):
         columns += [cues & BIT[cue] != 0 for cue in CUES] + [cues & _CLUTTER != 0]
-    return np.array(columns, np.float32).T
+    closest = _closest_cues(forest, _CLUTTER | _HEADERS | _LANDMARKS | BIT["content"])
+    columns += [(closest & bits != 0) & (closest & _CLUTTER == 0) for bits in (_LANDMARKS, BIT["content"], _HEADERS)]
+    return np.array([*columns, closest & _CLUTTER != 0], np.float32).T
 
 
 def node_labels(forest: Forest) -> np.ndarray:
@@ -27,6 +30,14 @@ def node_labels(forest: Forest) -> np.ndarray:
     return forest.subtree_sums(main) > 0
 
 
+def _closest_cues(forest: Forest, bits: int) -> np.ndarray:
+    """For each node, the cues of the nearest element on its way to the root that has any of ``bits``."""
+    holders = np.where(forest.cues & bits != 0, np.arange(len(forest.cues)), forest.parents)
+    while (holders != holders[holders]).any():
+        holders = holders[holders]
+    return forest.cues[holders]
+
+
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
@@ -42,14 +53,20 @@ def _densities(forest: Forest, chars: np.ndarray, page: np.ndarray) -> list[np.n
 
 
 def _siblings(forest: Forest, chars: np.ndarray) -> list[np.ndarray]:
-    """How a node compares with the other children of its parent."""
+    """How a node compares with the other children of its parent, and what its two neighbours are; -1 for none."""
     text, parents, is_child = forest.subtree_sums(chars), forest.parents, forest.depths > 0
     largest = np.zeros(len(chars), np.int64)
     np.maximum.at(largest, parents, text * is_child)
     family = np.bincount(parents, is_child, len(chars))[parents]
     paragraphs = np.bincount(parents, forest.cues & BIT["prose_tag"] != 0, len(chars))[parents]
-    ends = parents + 1 == np.arange(len(chars)), forest.ends == forest.ends[parents]
-    return [family, _share(paragraphs, family), _share(text, text[parents]), _share(text, largest[parents]), *ends]
+    columns = [family, _share(paragraphs, family), _share(text, text[parents]), _share(text, largest[parents])]
+    elder = np.flatnonzero(forest.ends < forest.ends[parents])
+    is_prose, is_title = (forest.cues & BIT[cue] != 0 for cue in ("prose_tag", "title_tag"))
+    for node, neighbour in ((elder, forest.ends[elder]), (forest.ends[elder], elder)):
+        for values in (text * is_prose, is_prose | is_title):
+            columns.append(np.full(len(chars), -1))
+            columns[-1][node] = values[neighbour]
+    return columns
 
 
 def _places(forest: Forest, chars: np.ndarray, page: np.ndarray) -> list[np.ndarray]:

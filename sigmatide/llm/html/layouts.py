@@ -9,6 +9,7 @@ import random
 from sigmatide.llm.html.cues import MAIN_MARK, TOKEN_CUES
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
+_MISLEADING_NAMES = ("sidebar-right", "ad-free", "nav-open", "comments-open")
 
 
 def labelled_pages(count: int, seed: int = 0) -> list[str]:
@@ -30,14 +31,15 @@ class _Site:
             column = self._box("content", column, "main" if self._semantic else "div")
         columns = [column, self._some(self._sidebar), self._some(self._sidebar)]
         self._dice.shuffle(columns)
-        if not self._semantic and self._chance(0.15):
-            columns = ["<table><tr>", *(f"<td>{part}</td>" for part in columns), "</tr></table>"]
         top = self._some(self._notice, self._header, self._advert) + self._menu() * self._chance(0.7)
         bottom = self._some(self._comments, self._form, self._notice) + self._footer() * self._chance(0.9)
+        if not self._semantic and self._chance(0.25):
+            rows = [[top or self._words(1, 6)], columns, [self._dice.choice([bottom, self._words(2, 15)])]]
+            return "<table>" + "".join("<tr><td>" + "<td>".join(cells) for cells in rows) + "</table>"
         return self._wrapped(top + self._wrapped("".join(columns)) + bottom + self._some(self._notice, self._hidden))
 
     def _article(self) -> str:
-        title = self._main(self._dice.choice(["h1"] * 6 + ["h2"]), self._words(1, 14)) * self._chance(0.9)
+        title = self._main(self._dice.choice(["h1"] * 8 + ["h2", "div"]), self._words(1, 14)) * self._chance(0.9)
         if self._chance(0.2):
             title = self._box("header", title + self._some(self._meta))
         tag, longest = self._dice.choice(["p"] * 6 + ["div"]), self._dice.choice([6, 40, 120, 120, 400])
@@ -48,6 +50,8 @@ class _Site:
             insert = self._insert()
             insert += self._some(self._dice.choice([self._advert, self._sidebar, self._form, self._hidden]))
             blocks.insert(self._dice.randint(1, len(blocks)), insert)
+        if self._chance(0.15):
+            blocks = [self._main("p", self._words(1, 20))]
         body = "".join(blocks)
         if self._chance(0.15):
             body = "".join(f"<section>{''.join(blocks[at : at + 4])}</section>" for at in range(0, len(blocks), 4))
@@ -56,7 +60,13 @@ class _Site:
         if self._chance(0.3):
             body += self._some(self._meta, self._footer, self._comments, self._notice)
         tag = "article" if self._semantic and self._chance(0.85) else "div"
-        return title + self._box("content", body, tag) if self._chance(0.1) else self._box("content", title + body, tag)
+        forms = {
+            self._box("content", title + body, tag): 72,
+            title + self._box("content", body, tag): 10,
+            title + body: 12,
+            f'<{tag} class="post {self._dice.choice(_MISLEADING_NAMES)}">{title}{body}</{tag}>': 6,
+        }
+        return self._dice.choices(list(forms), forms.values())[0]
 
     def _insert(self) -> str:
         """Main text that is not a paragraph."""
@@ -130,7 +140,7 @@ class _Site:
     def _wrapped(self, inner: str) -> str:
         """Layout wrappers, some with names that mislead."""
         for _ in range(self._dice.choice([0, 0, 1, 2])):
-            name = self._dice.choice(["wrap"] * 10 + ["site-content", "has-sidebar", "with-ads", "nav-open"])
+            name = self._dice.choice(["wrap"] * 14 + ["site-content", *_MISLEADING_NAMES])
             tag = "form" if self._chance(0.03) else "div"
             inner = f'<{tag} class="{name}">{inner}</{tag}>'
         return inner

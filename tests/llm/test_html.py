@@ -28,6 +28,8 @@ PAGES = {
         <div class="sidebar"><p>{CHATTER}</p></div></div><div class="site-footer"><p>All rights reserved.</p></div>""",
     "no cues": f"""<div>{LINKS}</div><div><div>{STORY}</div><div><h3>See also</h3>{LINKS}</div></div>
         <div>© 2020 Example <a href="/terms">Terms</a></div>""",
+    "misleading": f"""<nav>{LINKS}</nav><article class="post has-comments tag-cookies">{STORY}</article>""",
+    "flat": f"<nav>{LINKS}</nav>{STORY}<footer>Made with care</footer>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}</table><div class=footer>Made with care</div>",
 }
 
