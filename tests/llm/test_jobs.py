@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sigmatide.cli import main
 from sigmatide.llm import jobs, jobs_sql
 from tests.support import assert_same_rows
 
@@ -103,3 +104,9 @@ def test_base_scores_match_their_sql(report, tables):
     expected = duck(jobs_sql.UNIGRAM_SCORES, **tables, held_out=rows[rows.held_out])
     assert_same_rows(rows[expected.columns], expected, "doc_id")
     assert rows.bits_per_byte[rows.held_out].median() < 2.5
+
+
+def test_the_command_line_runs_a_corpus_job(spark, sample_market, tmp_path):
+    main(["token_counts", sample_market, "--limit", "100", "--save", f"{tmp_path}/counts"], [jobs])
+    rows = pd.read_parquet(tmp_path / "counts")
+    assert rows.over_limit.equals(rows.n_tokens > 100)
