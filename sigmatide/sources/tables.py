@@ -124,7 +124,8 @@ class VersionedFolder:
 class Table(VersionedFolder):
     """A result table in Parquet or JSON. A Parquet table with a ``key`` also takes upserts.
 
-    ``by_month`` names a date column that the key determines. Each month's rows then lie in a folder of their own.
+    ``by_month`` names a date column that the key determines. Each month's rows then lie in a folder of their own. A
+    table that was stored in the other layout is rewritten by its next upsert.
     """
 
     def __init__(
@@ -153,7 +154,9 @@ class Table(VersionedFolder):
         if not versions:
             return self.replace(rows.where(~delete), label)
         changes = [version for version in versions if version.extent == "part"]
-        if len(changes) >= MAX_PARTIAL_VERSIONS:
+        if bool(self.by_month) != bool(self._columns_folder(versions[0])):
+            self.replace(self.read(), versions[-1].label)
+        elif len(changes) >= MAX_PARTIAL_VERSIONS:
             self._compact(changes)
         return self._write(rows, delete, "part", label)
 
@@ -172,6 +175,10 @@ class Table(VersionedFolder):
     def _month(self) -> Column:
         return 100 * F.year(self.by_month) + F.month(self.by_month)
 
+    def _columns_folder(self, whole: Version) -> list[str]:
+        """The folder without rows that only a table kept by month has."""
+        return self._matching(f"{self.location(whole)}/columns")
+
     def _folders(self, location: str) -> dict[int | None, str]:
         """A version's folders by month. Files outside any month, if only an empty one, come under None."""
         months = {int(folder.rpartition("=")[2]): folder for folder in self._matching(f"{location}/month=*")}
@@ -188,7 +195,8 @@ class Table(VersionedFolder):
                     changes.setdefault(month, []).append(folder)
                 else:
                     bases[month] = folder
-        self._schema = self._schema or self._load(self.location(versions[0])).schema
+        if not self._schema:
+            self._schema = self._load(*(self._columns_folder(versions[0]) or [self.location(versions[0])])).schema
         settled = [folder for month, folder in bases.items() if month not in changes]
         parts = [self._load(*settled)] if settled or not changes else []
         if changes:

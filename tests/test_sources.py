@@ -117,6 +117,13 @@ def test_a_table_kept_by_month_reads_and_compacts_only_touched_months(spark, tmp
     assert table.read_around(days((400, 0))).isEmpty()
 
 
+def test_a_table_changes_its_layout_on_the_next_upsert(spark, tmp_path):
+    for value, by_month in enumerate((None, "day", None)):
+        rows = spark.createDataFrame([(day(0), value), (day(40 + value), value)], "day date, value int")
+        Table(spark, str(tmp_path), ("day",), by_month=by_month).upsert(rows)
+        assert content(Table(spark, str(tmp_path))) == [(day(0), value), *((day(40 + n), n) for n in range(value + 1))]
+
+
 def test_a_new_day_reads_only_the_last_months(spark, tmp_path):
     bars = read_bars(spark, write_market(tmp_path / "market", daily_bars=bar_rows("A", random_walk(350, 1))))
     table = Table(spark, f"{tmp_path}/volatility", BAR_KEY, by_month="bar_date")
