@@ -1,6 +1,7 @@
 """An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) of byte n-grams, estimated by Spark.
 
-Bytes need no vocabulary, so no word is ever unknown or pruned and one model serves every script.
+Bytes need no vocabulary, so no word is ever unknown or pruned and one model serves every script. Scoring tasks hold the
+model as a sorted array of hashes; ``support.counts`` says how it is split when it outgrows a broadcast.
 """
 
 from collections.abc import Sequence

@@ -4,7 +4,8 @@ import hashlib
 import html
 import re
 import zlib
-from itertools import accumulate
+from collections import Counter, defaultdict
+from itertools import accumulate, chain, combinations
 
 import duckdb
 import numpy as np
@@ -13,6 +14,7 @@ import pytest
 
 from sigmatide.cli import main
 from sigmatide.llm import jobs, jobs_sql
+from tests.llm.corpus import smallest_reachable
 from tests.support import assert_same_rows
 
 
@@ -106,6 +108,26 @@ def test_base_scores_match_their_sql(report, tables):
     assert rows.bits_per_byte[rows.held_out].median() < 2.5
 
 
+def similar_lines(lines: list[str]) -> set[tuple[int, int]]:
+    """All pairs at 80% or more. Two such lines share one of the rarest fifth of the shingles of each."""
+    sets = [{line[at : at + 10] for at in range(max(len(line) - 9, 1))} for line in lines]
+    frequency, holders = Counter(chain.from_iterable(sets)), defaultdict(list)
+    for number, shingles in enumerate(sets):
+        for _, shingle in sorted(zip(map(frequency.get, shingles), shingles))[: len(shingles) // 5 + 1]:
+            holders[shingle].append(number)
+    pairs = {pair for numbers in holders.values() for pair in combinations(numbers, 2)}
+    return {(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+
+
+def test_line_dedup_removes_only_and_almost_all_that_an_exact_search_does(report, texts):
+    lines = list(dict.fromkeys(filter(str.strip, "\n".join(texts).split("\n"))))
+    links = similar_lines(lines)
+    redundant = {lines[line] for line, first in smallest_reachable(set(chain(*links)), links).items() if line != first}
+    kept = list(filter(str.strip, "\n".join(report(jobs.deduplicated_lines).text).split("\n")))
+    assert [line for line in kept if line not in redundant] == [line for line in lines if line not in redundant]
+    assert len(redundant & set(kept)) <= 0.005 * len(redundant)
+
+
 def test_the_command_line_runs_a_corpus_job(spark, sample_market, tmp_path):
     main(["token_counts", sample_market, "--limit", "100", "--save", f"{tmp_path}/counts"], [jobs])
     rows = pd.read_parquet(tmp_path / "counts")
