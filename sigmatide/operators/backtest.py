@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmatide.functions.numeric import finite, is_finite
+from sigmatide.operators.joins import join_in_shards
 from sigmatide.operators.metrics import regression_metrics
 from sigmatide.operators.series import Series
 
+PREDICTIONS_PER_SHARD = 100_000
+
 
 def as_log_entries(forecasts: DataFrame) -> DataFrame:
     """Turn one row per forecast step, with its bounds, into the layout of ``forecast_log``.
@@ -25,7 +28,8 @@ def as_log_entries(forecasts: DataFrame) -> DataFrame:
 
 def score_forecast_log(log: DataFrame, models: DataFrame, history: DataFrame) -> DataFrame:
     """Per ticker, model type and step: the errors of logged forecasts and how often their intervals held."""
-    predictions = log.distinct().join(models.select("model_id", "ticker", "model_type"), "model_id")
+    owners = models.select("model_id", "ticker", "model_type")
+    predictions = join_in_shards(log.distinct(), owners, ["model_id"], "prediction_id", PREDICTIONS_PER_SHARD)
     steps = predictions.select("*", F.posexplode("forecast_values").alias("index", "predicted")).select(
         "ticker",
         "model_type",
