@@ -51,8 +51,8 @@ def link_similar(
     with Steps(documents.sparkSession) as steps:
         described = steps.spill(incidence.describe_sets(documents, width))
         sets = described.select("doc_id", "n_shingles", "digest").distinct()
-        grouped = sets.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-        classes = steps.spill(grouped.where(F.col("n_shingles") > 0))
+        first_and_count = F.min("doc_id").alias("doc_id"), F.count("*").alias("n")
+        classes = steps.spill(sets.groupBy("digest", "n_shingles").agg(*first_and_count))
 
         entries = described.agg(F.sum("n_shingles")).first()[0] or 0
         hot = steps.spill(incidence.hot_shingles(described, hot_documents))
@@ -60,16 +60,21 @@ def link_similar(
         rows = steps.spill(_assign_tiles(rows, rows_per_tile, steps))
         found = steps.spill(_multiply(rows, steps.spill(_tile_pairs(rows, percent)), percent))
 
-        roots = find_roots(found.select("doc_id", "leader")).withColumnRenamed("node", "doc_id")
-        links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
-        labelled = classes.join(roots, "doc_id", "left").join(links, "doc_id", "left")
-        labelled = labelled.where((F.col("n") > 1) | F.col("links").isNotNull())
-        n_links = (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
-        labels = steps.spill(labelled.select("digest", "n", F.coalesce("root", "doc_id").alias("root"), n_links))
+        labels = steps.spill(_label_classes(classes, found))
         outcome = F.coalesce("root", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
         return store(look_up(sets, labels, "digest", scatter_by="doc_id").select("doc_id", "n_shingles", *outcome))
 
 
+def _label_classes(classes: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``root`` and ``n_links`` of each set that has copies or links. Both are null for the empty set."""
+    roots = find_roots(found.select("doc_id", "leader")).withColumnRenamed("node", "doc_id")
+    links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    labelled = classes.join(roots, "doc_id", "left").join(links, "doc_id", "left")
+    labels = {"root": F.coalesce("root", "doc_id"), "n_links": F.col("n") - 1 + F.zeroifnull("links")}
+    unless_empty = (F.when(F.col("n_shingles") > 0, value).alias(name) for name, value in labels.items())
+    return labelled.where((F.col("n") > 1) | F.col("links").isNotNull()).select("digest", "n", *unless_empty)
+
+
 def _matrix_rows(cells: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """One sparse row per distinct set that could link, with its ``prefix`` and an ``anchor`` to place it by.
 
