@@ -7,10 +7,12 @@ import lzma
 import re
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -31,7 +33,7 @@ _LOOKALIKE = re.compile(f"[{_INVISIBLE}\u00a0\uff01-\uff5e\U0001d400-\U0001d7ff]
 _DIGIT = "[A-Za-z0-9+/_-]"
 _BASE64 = re.compile(rf"(?<!{_DIGIT}){_DIGIT}{{22,}}(?:(?<={_DIGIT}{{60}})\r?\n{_DIGIT}+)*={{0,2}}")
 _TO_STANDARD_DIGITS = str.maketrans("-_", "+/", "\r\n=")
-_READABLE = re.compile(rb"(?:[\t-\r -~]|[\xc2-\xf4][\x80-\xbf]{1,3}){16}")
+_READABLE = re.compile(rb"(?:[\t-\r -~]|[\xc2-\xf4][\x80-\xbf]{1,3}){16,}+")
 
 # The bytes that open a compressed stream of each format.
 _STREAM_START = re.compile(
@@ -75,7 +77,7 @@ def unwrap(layer: Layer, limit: int) -> Iterator[Layer]:
     yield from _substitute(layer, "unicode", _UNICODE_DISGUISE, _unescape)
     yield from _substitute(layer, "unicode", _LOOKALIKE, _plain_form)
     for blob in _BASE64.finditer(layer.text):
-        yield from _from_base64(layer, blob)
+        yield from _from_base64(layer, blob, limit)
     if layer.outer:
         yield from _decompress(layer, limit)
 
@@ -124,31 +126,37 @@ def _substitute(layer: Layer, encoding: str, pattern: re.Pattern, decode: Callab
         yield Layer(text, encoding, layer, lambda start, end: (source_of(start)[0], source_of(end - 1)[1]))
 
 
-def _from_base64(layer: Layer, blob: re.Match) -> Iterator[Layer]:
-    """What ``blob`` decodes to. Other text may be glued to its front, so all four alignments are tried."""
-    digits = blob[0].translate(_TO_STANDARD_DIGITS)
-    for skipped in range(4):
-        usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
-        data = binascii.a2b_base64(usable + "==")
-        if _READABLE.search(data) or _STREAM_START.search(data):
-            text = _as_text(data)
-            yield Layer(text, "base64", layer, _digit_spans(blob, skipped, text))
+def _from_base64(layer: Layer, blob: re.Match, limit: int) -> Iterator[Layer]:
+    """The readable stretches and compressed streams that ``blob`` encodes; other bytes, as of an image, hold no text.
 
-
-def _digit_spans(blob: re.Match, skipped: int, text: str) -> Callable[[int, int], Span]:
-    """Maps a span of decoded ``text`` to its digits, and to the padding too if it reaches the end."""
+    Other text may be glued to the blob's front, so all four alignments are tried.
+    """
+    digits = blob[0].translate(_TO_STANDARD_DIGITS)
     lines = [line.span() for line in re.finditer(r"[^\r\n]+", blob[0])]
     digits_before = list(accumulate((end - start for start, end in lines), initial=0))
 
     def position(digit: int) -> int:
-        line = bisect_right(digits_before, skipped + digit) - 1
-        return blob.start() + lines[line][0] + skipped + digit - digits_before[line]
+        line = bisect_right(digits_before, digit) - 1
+        return blob.start() + lines[line][0] + digit - digits_before[line]
 
-    def outer_span(start: int, end: int) -> Span:
-        first, last = (index if text.isascii() else len(_as_bytes(text[:index])) for index in (start, end))
-        return position(4 * first // 3), blob.end() if end == len(text) else position((4 * last - 1) // 3) + 1
+    def stretch(data: bytes, skipped: int, offset: int, stop: int) -> Layer:
+        """``data[offset:stop]``, whose spans map to their digits, and to the padding too if they reach the end."""
+        text = _as_text(data[offset:stop])
+        byte_offsets = cache(lambda: array("q", accumulate(map(len, map(_as_bytes, text)), initial=offset)))
 
-    return outer_span
+        def outer_span(start: int, end: int) -> Span:
+            first, last = byte_offsets()[start], byte_offsets()[end]
+            beyond = blob.end() if last == len(data) else position(skipped + (4 * last - 1) // 3) + 1
+            return position(skipped + 4 * first // 3), beyond
+
+        return Layer(text, "base64", layer, outer_span)
+
+    for skipped in range(4):
+        data = binascii.a2b_base64(digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)] + "==")
+        for readable in _READABLE.finditer(data):
+            yield stretch(data, skipped, *readable.span())
+        if opening := _STREAM_START.search(data):
+            yield from _decompress(stretch(data, skipped, opening.start(), len(data)), limit)
 
 
 def _decompress(layer: Layer, limit: int) -> Iterator[Layer]:
