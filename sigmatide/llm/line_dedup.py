@@ -6,13 +6,14 @@ each other, so no link within a bucket is lost, while a group of near copies cos
 """
 
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmatide.llm.support.components import find_roots
-from sigmatide.llm.support.frames import Steps, look_up, one_row_each, store
+from sigmatide.llm.support.frames import HOT_KEY_ROWS, Steps, look_up, one_row_each, store
 from sigmatide.runtime import spread
 from sigmatide.validation import require_columns, require_within
 
@@ -56,9 +57,13 @@ def drop_similar_lines(documents: DataFrame, similarity: LineSimilarity = LineSi
     """
     lines = redundant_lines(documents, similarity)
     gone = store(lines.groupBy("doc_id").agg(F.collect_list("position").alias("gone")))
-    marked = one_row_each(documents).join(gone, "doc_id", "left").withColumn("lines", F.split("document.text", "\n"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    text = F.array_join(F.transform(staying, lambda position: F.col("lines")[position]), "\n")
+
+    def rejoined(parts: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
+        return F.array_join(F.transform(staying, lambda position: parts[position]), "\n")
+
+    marked = one_row_each(documents).join(gone, "doc_id", "left")
+    text = F.when(F.col("gone").isNotNull(), _with_value(F.split("document.text", "\n"), rejoined))
     document = F.col("document").withField("text", F.coalesce(text, "document.text"))
     document = document.withField("n_removed", F.coalesce(F.array_size("gone"), F.lit(0)).cast("long"))
     return marked.select(document.alias("document")).select("document.*")
@@ -72,16 +77,18 @@ def redundant_lines(documents: DataFrame, similarity: LineSimilarity = LineSimil
     """
     require_columns(documents, "doc_id", "text")
     split = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "text")).dropna()
-    lines = split.withColumn("line", F.xxhash64("text"))
+    has_content = (F.ascii("text") > ord(" ")) | F.col("text").rlike(r"\S")
+    lines = split.where(has_content).withColumn("line", F.xxhash64("text"))
     with Steps(documents.sparkSession) as steps:
-        signed = steps.spill(_band_keys(lines.where(F.col("text").rlike(r"\S")), similarity))
+        signed = steps.spill(_band_keys(lines, similarity))
         bands = signed.drop("doc_id", "position")
         distinct = steps.spill(bands.groupBy(*bands.columns).agg(F.count("*").alias("n")))
-        roots = _components(lines, _candidates(distinct, similarity, steps), similarity, steps)
+        roots = _components(lines, distinct, similarity, steps)
 
-        grouped = roots.union(roots.select("root", "root").distinct()).toDF("line", "root")
-        repeated = distinct.select("line", "n").where(F.col("n") > 1).join(grouped, "line", "full")
-        groups = steps.spill(repeated.select("line", "n", F.coalesce("root", "line").alias("group")))
+        grouped = roots.select(F.explode(F.array("node", "root")).alias("line"), "root")
+        repeated = grouped.unionByName(distinct.select("line", "n").where(F.col("n") > 1), allowMissingColumns=True)
+        group = F.coalesce(F.min("root"), "line").alias("group")
+        groups = steps.spill(repeated.groupBy("line").agg(F.max("n").alias("n"), group))
         copies = look_up(signed.select("doc_id", "position", "line"), groups, "line", scatter_by="doc_id")
         copies = store(copies.where(F.col("group").isNotNull()).select("group", "doc_id", "position"))
     place = F.struct("doc_id", "position")
@@ -90,6 +97,11 @@ def redundant_lines(documents: DataFrame, similarity: LineSimilarity = LineSimil
     return later.select("doc_id", "position")
 
 
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value held. Inside a lambda, Spark would copy or recompute it for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _characters(text: str) -> Column:
     return F.encode(text, "UTF-32")
 
@@ -131,14 +143,18 @@ def _candidates(distinct: DataFrame, similarity: LineSimilarity, steps: Steps) -
     return steps.spill(pairs.agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands")))
 
 
-def _components(lines: DataFrame, candidates: DataFrame, similarity: LineSimilarity, steps: Steps) -> DataFrame:
+def _components(lines: DataFrame, distinct: DataFrame, similarity: LineSimilarity, steps: Steps) -> DataFrame:
     """Verify all that share a bucket and return ``find_roots`` of the links."""
-    involved = candidates.select(F.explode(F.array("pivot", "line")).alias("line")).groupBy("line")
-    involved = steps.spill(involved.agg(F.count("*").alias("n")))
+    candidates = _candidates(distinct, similarity, steps)
+    ends = candidates.select(F.posexplode(F.array("line", "pivot")).alias("is_pivot", "line"))
+    busy = distinct.select("line", "n").where(F.col("n") >= HOT_KEY_ROWS)
+    involved = ends.unionByName(busy, allowMissingColumns=True).groupBy("line")
+    involved = steps.spill(involved.agg(F.sum("is_pivot").alias("members"), F.max("n").alias("n")))
     wanted = look_up(lines.select("doc_id", "line", "text"), involved, "line", scatter_by="doc_id")
-    texts = steps.spill(wanted.where(F.col("n").isNotNull()).select("line", "text").distinct())
+    texts = steps.spill(wanted.where(F.col("members").isNotNull()).select("line", "text", "members").distinct())
 
-    members = steps.spill(_against_pivots(candidates, texts, similarity))
+    crowds = involved.where(F.col("members") > MEMBERS_PER_TILE).select("line", "members").toDF("pivot", "n")
+    members = steps.spill(_against_pivots(look_up(candidates, crowds, "pivot", scatter_by="line"), texts, similarity))
     near = similarity.holds(F.col("pivot_size") - F.size("lacking"), F.col("size"), F.col("pivot_size"))
     roots = find_roots(members.where(near).select("pivot", "line"))
     further = steps.spill(_links_between_members(members, roots, similarity, steps))
@@ -146,7 +162,11 @@ def _components(lines: DataFrame, candidates: DataFrame, similarity: LineSimilar
 
 
 def _against_pivots(candidates: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each candidate as its difference from the pivot: the shingles that it is ``lacking``, and its ``extra`` ones."""
+    """Each candidate as its difference from the pivot: the shingles that it is ``lacking``, and its ``extra`` ones.
+
+    A pivot is cut into shingles once for each tile of its members. Candidates carry their number as ``n`` if they fill
+    more than one.
+    """
 
     def cut_up(characters: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_shingle(characters, similarity), F.lit(_CHARACTER_BYTES))
@@ -154,11 +174,14 @@ def _against_pivots(candidates: DataFrame, texts: DataFrame, similarity: LineSim
         return F.transform(starts, lambda start: F.xxhash64(F.substring(characters, start, width)))
 
     def shingles(text: str) -> Column:
-        # As a lambda's argument the bytes are held. As a column they would be copied whole for every shingle.
-        return F.transform(F.array(_characters(text)), cut_up)[0]
-
-    paired = candidates.join(texts.toDF("pivot", "pivot_text"), "pivot").join(spread(texts, "line"), "line")
-    cut = paired.withColumns({"own": shingles("text"), "base": F.array_distinct(shingles("pivot_text"))})
+        return _with_value(_characters(text), cut_up)
+
+    tiles = F.ceil(F.coalesce("n", F.lit(1)) / MEMBERS_PER_TILE)
+    members = candidates.withColumn("tile", F.pmod("line", tiles)).join(texts.drop("members"), "line")
+    pivots = texts.where(F.col("members") > 0).toDF("pivot", "text", "n")
+    pivots = spread(pivots.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))), "pivot", "tile")
+    bases = pivots.select("pivot", "tile", F.array_distinct(shingles("text")).alias("base"))
+    cut = members.hint("merge").join(bases, ["pivot", "tile"]).withColumn("own", shingles("text"))
     differences = {"lacking": F.array_except("base", "own"), "extra": F.array_except("own", "base")}
     compared = cut.withColumns({"pivot_size": F.size("base"), **differences})
     size = F.col("pivot_size") - F.size("lacking") + F.size("extra")
@@ -171,14 +194,14 @@ def _links_between_members(members: DataFrame, roots: DataFrame, similarity: Lin
     Only members outside a pivot's largest component have to look for partners. They meet its members in tiles of
     bounded size, where two cheap upper bounds on the overlap rule out most pairs.
     """
-    labelled = members.select("pivot", "line").join(roots.toDF("line", "root"), "line", "left")
-    labelled = steps.spill(labelled.withColumn("root", F.coalesce("root", "line")))
+    labels = roots.select(F.col("node").alias("line"), "root", F.lit(1).alias("n"))
+    labelled = look_up(members, labels, "line", scatter_by="pivot").drop("n")
+    labelled = labelled.withColumn("root", F.coalesce("root", "line"))
     sizes = F.sum("count").alias("n"), (F.sum("count") - F.max("count")).alias("strays")
     parts = labelled.groupBy("pivot", "root").count()
     pivots = parts.groupBy("pivot").agg(*sizes, F.max_by("root", "count").alias("main"))
-    divided = steps.spill(pivots.where(F.col("strays") > 0))
-    unsettled = look_up(members, divided, "pivot", scatter_by="line").where(F.col("main").isNotNull())
-    unsettled = unsettled.join(labelled, ["pivot", "line"])
+    pivots = steps.spill(pivots.where((F.col("strays") > 0) | (F.col("n") >= HOT_KEY_ROWS)))
+    unsettled = look_up(labelled, pivots, "pivot", scatter_by="line").where(F.col("strays") > 0)
 
     row_count, column_count = (F.ceil(F.col(name) / MEMBERS_PER_TILE) for name in ("n", "strays"))
     all_rows, all_columns = (F.explode(F.sequence(F.lit(0), count - 1)) for count in (row_count, column_count))

@@ -19,25 +19,26 @@ def find_roots(links: DataFrame) -> DataFrame:
     with Steps(links.sparkSession) as steps:
         compressed, earlier = False, ()
         while True:
-            pointers = steps.spill(pointers.distinct())
+            pointers = steps.spill(pointers)
             nodes = steps.spill(_describe_nodes(pointers))
             steps.release(*earlier)
-            earlier = pointers, nodes
-            inner = (F.col("parents") > 0) & (F.col("n") > F.col("parents"))
-            chained, forked = nodes.agg(F.bool_or(inner), F.bool_or(F.col("parents") > 1)).first()
+            earlier, children = (pointers, nodes), nodes.where(F.col("lowest").isNotNull())
+            chained, forked = children.agg(F.bool_or("is_parent"), F.bool_or("is_forked")).first()
             if not chained and not forked:
-                return store(pointers.select(F.col("child").alias("node"), F.col("parent").alias("root")))
+                return store(children.select("node", F.col("lowest").alias("root")))
             compressed = chained and not (compressed and forked)
-            pointers = (_compress if compressed else _unite)(pointers, nodes.drop("parents"))
+            pointers = (_compress if compressed else _unite)(pointers, nodes.select("node", "n", "lowest"))
 
 
 def _describe_nodes(pointers: DataFrame) -> DataFrame:
-    """Each node's number of links ``n``, its number of ``parents`` and the ``lowest`` of them."""
+    """Each node's number of links ``n``, its ``lowest`` parent, and whether it has several parents or any child."""
     as_child = pointers.select(F.col("child").alias("node"), "parent")
-    as_parent = pointers.select(F.col("parent").alias("node"))
-    ends = as_child.unionByName(as_parent, allowMissingColumns=True)
+    ends = as_child.unionByName(pointers.select(F.col("parent").alias("node")), allowMissingColumns=True)
     return ends.groupBy("node").agg(
-        F.count("*").alias("n"), F.count("parent").alias("parents"), F.min("parent").alias("lowest")
+        F.count("*").alias("n"),
+        F.min("parent").alias("lowest"),
+        (F.min("parent") < F.max("parent")).alias("is_forked"),
+        F.bool_or(F.isnull("parent")).alias("is_parent"),
     )
 
 

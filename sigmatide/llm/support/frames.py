@@ -12,22 +12,33 @@ from sigmatide.runtime import Scratch
 
 Built = TypeVar("Built")
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Once a step is stored, nothing rereads its shuffle files.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Steps hold mostly hashes, on which dictionaries are built only to be abandoned.
+    "parquet.enable.dictionary": "false",
+}
 # A key with fewer rows does not burden a task.
 HOT_KEY_ROWS = 200
 
 
 class Steps(Scratch):
-    """The stored steps of a long job. A step's shuffle files are dropped once it is stored, as nothing rereads them."""
+    """The stored steps of a long job, written with as little disk and time as they need."""
 
     def spill(self, frame: DataFrame) -> DataFrame:
-        settings = frame.sparkSession.conf
-        before = settings.get(_DROP_SHUFFLE_FILES)
-        settings.set(_DROP_SHUFFLE_FILES, "true")
+        session = frame.sparkSession.conf
+        found = {name: session.get(name, None) for name in _STEP_SETTINGS}
+        changed = {name: before for name, before in found.items() if before != _STEP_SETTINGS[name]}
         try:
+            for name in changed:
+                session.set(name, _STEP_SETTINGS[name])
             return super().spill(frame)
         finally:
-            settings.set(_DROP_SHUFFLE_FILES, before)
+            for name, before in changed.items():
+                if before is None:
+                    session.unset(name)
+                else:
+                    session.set(name, before)
 
 
 def store(frame: DataFrame) -> DataFrame:
@@ -46,7 +57,8 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, scatter_by: str) -> Dat
     """Left-join ``rows`` to a stored ``table`` with one narrow row per ``key``, whose column ``n`` says how busy it is.
 
     A small table is broadcast. Of a large one only the busiest keys are, and the rows that they answer pass through
-    the shuffle scattered by the column ``scatter_by``, so that no key gathers in one task.
+    the shuffle scattered by the column ``scatter_by``, so that no key gathers in one task. For that, the table must
+    have a row for every busy key.
     """
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, "left")

@@ -29,7 +29,7 @@ def test_every_stage_takes_effect(spark, folder, word_ids):
 
 @pytest.mark.parametrize("name", list(STAGES)[:-1])
 def test_cleaning_stages_keep_their_columns_on_odd_rows(spark, folder, name):
-    texts = [*ODD_TEXTS, prose(0, 500)]
+    texts = [*ODD_TEXTS, prose(0, 500), "again\n\n" * 30_000]
     docs = awkward(documents(spark, texts, [None] * len(texts)).withColumn("n_chars", F.length("text").cast("long")))
     docs = docs.withColumn("n_removed", F.lit("mine"))
     result = STAGES[name](spark, docs, folder)
