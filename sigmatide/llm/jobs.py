@@ -22,9 +22,9 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The Parquet table ``name`` in ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """The Parquet table ``name`` in ``folder``."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
