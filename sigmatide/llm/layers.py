@@ -12,34 +12,47 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import accumulate
-from urllib.parse import unquote
+from urllib.parse import unquote_plus
 
 import zstandard
 
 Span = tuple[int, int]
 
 _URL_ESCAPE = re.compile(r"%(?:[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|[0-9a-fA-F]{2})")
+# Forms send a space as a plus sign, which elsewhere is a base64 digit. Spaces matter only beside ":" and "=".
+_FORM_SEPARATOR = re.compile(r"\+(?<!\+\+)\+*+%3[AaDd]\+*|%3[AaDd]\++")
 _UNICODE_DISGUISE = re.compile(
-    r"""\\(?:u[0-9a-fA-F]{4}|U000[0-9a-fA-F]{5}|u\{[0-9a-fA-F]{1,5}\}|x[0-9a-fA-F]{2}|["'/\\nr])"""
+    r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}|%u[0-9a-fA-F]{4}"
+    r"""|\\(?:u[0-9a-fA-F]{4}|U000[0-9a-fA-F]{5}|u\{[0-9a-fA-F]{1,5}\}|x[0-9a-fA-F]{2}|["'/\\nr])"""
     r"|&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z]{2,16});"
 )
 # Invisible characters, the no-break space, and the full-width and mathematical forms of ASCII.
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
-_LOOKALIKE = re.compile(f"[{_INVISIBLE}\u00a0\uff01-\uff5e\U0001d400-\U0001d7ff]")
+_LOOKALIKES = f"{_INVISIBLE}\u00a0\uff01-\uff5e\U0001d400-\U0001d7ff"
+_LOOKALIKE = re.compile(f"[{_LOOKALIKES}]")
+# In UTF-16 of either byte order, every second byte of an ASCII text is zero.
+_UTF16_PADDING = re.compile(r"\x00(?:(?=[\t-~]\x00)|(?<=\x00[\t-~]\x00))")
+
+# A space between two words that no decoding can change or make a separator. No secret or escape spans such a gap.
+_PLAIN_WORD = rf"[^\s%\\&+:=\x00{_LOOKALIKES}]++"
+_NEXT_GAP = re.compile(rf"(?<!\S){_PLAIN_WORD}(?P<gap> ){_PLAIN_WORD}\s", re.ASCII)
+_LAST_GAP = re.compile(f"(?s:.*){_NEXT_GAP.pattern}", re.ASCII)
 
 # The shortest secret has 16 bytes, which take 22 digits. Wrapped base64 has lines of 60 digits or more.
 _DIGIT = "[A-Za-z0-9+/_-]"
-_BASE64 = re.compile(rf"(?<!{_DIGIT}){_DIGIT}{{22,}}(?:(?<={_DIGIT}{{60}})\r?\n{_DIGIT}+)*={{0,2}}")
-_TO_STANDARD_DIGITS = str.maketrans("-_", "+/", "\r\n=")
-_READABLE = re.compile(rb"(?:[\t-\r -~]|[\xc2-\xf4][\x80-\xbf]{1,3}){16,}+")
+_BASE64 = re.compile(rf"(?<!{_DIGIT}){_DIGIT}{{22,}}(?:(?<={_DIGIT}{{60}})\r?\n[ \t]*{_DIGIT}+)*={{0,2}}")
+_TO_STANDARD_DIGITS = str.maketrans("-_", "+/", "\r\n \t=")
+_READABLE = re.compile(rb"(?:[\t-\r -~]|[\xc2-\xf4][\x80-\xbf]{1,3}){16,}+|(?:[\t-\r -~]\x00){15,}+[\t-\r -~]?")
 
 # The bytes that open a compressed stream of each format.
 _STREAM_START = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
-    rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
+    rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)|(?P<zip>PK\x03\x04[\x00-\xff]{4}\x08\x00)"
 )
+# A member of a ZIP archive has a header of this size, which ends in the lengths of two fields that follow it.
+_ZIP_HEADER_BYTES = 30
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,9 +86,11 @@ class TooLarge(Layer):
 
 def unwrap(layer: Layer, limit: int) -> Iterator[Layer]:
     """Every layer directly inside ``layer``. A stream is not decompressed much beyond ``limit`` bytes."""
-    yield from _substitute(layer, "url", _URL_ESCAPE, lambda escape: unquote(escape, errors="surrogateescape"))
+    for escape in (_URL_ESCAPE, _FORM_SEPARATOR) if "%" in layer.text else ():
+        yield from _substitute(layer, "url", escape, partial(unquote_plus, errors="surrogateescape"))
     yield from _substitute(layer, "unicode", _UNICODE_DISGUISE, _unescape)
     yield from _substitute(layer, "unicode", _LOOKALIKE, _plain_form)
+    yield from _substitute(layer, "utf16", _UTF16_PADDING, lambda _: "")
     for blob in _BASE64.finditer(layer.text):
         yield from _from_base64(layer, blob, limit)
     if layer.outer:
@@ -95,6 +110,8 @@ def _unescape(escape: str) -> str:
         return html.unescape(escape)
     if len(escape) == 2:
         return {"n": "\n", "r": "\r"}.get(escape[1], escape[1])
+    if escape.count("u") == 2:
+        return bytes.fromhex(escape.replace("\\u", "")).decode("utf-16-be")
     code = int(escape[2:].strip("{}"), 16)
     if escape[1] == "x":
         return _as_text(bytes([code]))
@@ -106,14 +123,30 @@ def _plain_form(character: str) -> str:
 
 
 def _substitute(layer: Layer, encoding: str, pattern: re.Pattern, decode: Callable[[str], str]) -> Iterator[Layer]:
-    """The layer with all matches of ``pattern`` decoded in place, if that changes it."""
-    starts, ends, sources = [0], [0], [(0, 0)]
+    """Each passage between two gaps that changes when the matches of ``pattern`` are decoded in place.
+
+    The rest of the layer is not copied or scanned again, so deep nesting costs the same in a text of any length.
+    """
+    text, end = layer.text, 0
+    while match := pattern.search(text, end):
+        before, after = _LAST_GAP.match(text, end, match.start()), _NEXT_GAP.search(text, match.end())
+        start, end = before.end("gap") if before else end, after.start("gap") if after else len(text)
+        inner = _decoded_passage(layer, (start, end), encoding, pattern, decode)
+        if inner.text and inner.text != text[start:end]:
+            yield inner
+
+
+def _decoded_passage(
+    layer: Layer, passage: Span, encoding: str, pattern: re.Pattern, decode: Callable[[str], str]
+) -> Layer:
+    offset, stop = passage
+    starts, ends, sources = [0], [0], [(offset, offset)]
 
     def replace(match: re.Match) -> str:
         decoded = decode(match[0])
-        starts.append(ends[-1] + match.start() - sources[-1][1])
+        starts.append(ends[-1] + offset + match.start() - sources[-1][1])
         ends.append(starts[-1] + len(decoded))
-        sources.append(match.span())
+        sources.append((offset + match.start(), offset + match.end()))
         return decoded
 
     def source_of(position: int) -> Span:
@@ -121,9 +154,8 @@ def _substitute(layer: Layer, encoding: str, pattern: re.Pattern, decode: Callab
         beyond = sources[last][1] + position - ends[last]
         return sources[last] if position < ends[last] else (beyond, beyond + 1)
 
-    text = pattern.sub(replace, layer.text)
-    if text and text != layer.text:
-        yield Layer(text, encoding, layer, lambda start, end: (source_of(start)[0], source_of(end - 1)[1]))
+    text = pattern.sub(replace, layer.text[offset:stop])
+    return Layer(text, encoding, layer, lambda start, end: (source_of(start)[0], source_of(end - 1)[1]))
 
 
 def _from_base64(layer: Layer, blob: re.Match, limit: int) -> Iterator[Layer]:
@@ -132,7 +164,7 @@ def _from_base64(layer: Layer, blob: re.Match, limit: int) -> Iterator[Layer]:
     Other text may be glued to the blob's front, so all four alignments are tried.
     """
     digits = blob[0].translate(_TO_STANDARD_DIGITS)
-    lines = [line.span() for line in re.finditer(r"[^\r\n]+", blob[0])]
+    lines = [line.span() for line in re.finditer(r"\S+", blob[0])]
     digits_before = list(accumulate((end - start for start, end in lines), initial=0))
 
     def position(digit: int) -> int:
@@ -157,10 +189,13 @@ def _from_base64(layer: Layer, blob: re.Match, limit: int) -> Iterator[Layer]:
             yield stretch(data, skipped, *readable.span())
         if opening := _STREAM_START.search(data):
             yield from _decompress(stretch(data, skipped, opening.start(), len(data)), limit)
+        if not skipped and (content := _inflate_bare(data, limit)):
+            whole = stretch(data, 0, 0, len(data))
+            yield _stream_content(whole, (0, len(whole.text)), "deflate", content, limit)
 
 
 def _decompress(layer: Layer, limit: int) -> Iterator[Layer]:
-    """The content of each compressed stream in the layer. Any part of it maps to the whole stream."""
+    """The content of each compressed stream in the layer."""
     data, done, characters = _as_bytes(layer.text), 0, 0
     for opening in _STREAM_START.finditer(data):
         if opening.start() < done:
@@ -170,21 +205,37 @@ def _decompress(layer: Layer, limit: int) -> Iterator[Layer]:
             start = characters + len(_as_text(data[done : opening.start()]))
             span = start, start + len(_as_text(data[opening.start() : opening.start() + used]))
             done, characters = opening.start(), start
-            kind, text = (TooLarge, "") if len(content) > limit else (Layer, _as_text(content))
-            yield kind(text, opening.lastgroup, layer, lambda *_, whole=span: whole)
+            yield _stream_content(layer, span, opening.lastgroup, content, limit)
             limit = max(limit - len(content), 0)
 
 
+def _stream_content(layer: Layer, stream: Span, encoding: str, content: bytes, limit: int) -> Layer:
+    """What a stream expands to. Any part of it maps to the whole stream."""
+    kind, text = (TooLarge, "") if len(content) > limit else (Layer, _as_text(content))
+    return kind(text, encoding, layer, lambda *_: stream)
+
+
+def _inflate_bare(data: bytes, limit: int) -> bytes:
+    """The content of a deflate stream without a header. It is told from noise by ending exactly with ``data``."""
+    stream = zlib.decompressobj(-zlib.MAX_WBITS)
+    try:
+        content = stream.decompress(data, limit + 1)
+    except zlib.error:
+        return b""
+    return content if len(content) > limit or stream.eof and not stream.unused_data else b""
+
+
 def _inflate(name: str, data: memoryview, limit: int) -> tuple[bytes, int]:
     """As much of a stream's content as is intact, and how many bytes of ``data`` gave it."""
     stream = {
         "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
         "zlib": zlib.decompressobj,
+        "zip": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
         "bzip2": bz2.BZ2Decompressor,
         "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
         "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
     }[name]()
-    content, used = bytearray(), 0
+    content, used = bytearray(), _zip_content_start(data) if name == "zip" else 0
     with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
         # Zstandard takes no output limit, but so short a bite cannot expand to more than a few megabytes.
         while used < len(data) and not stream.eof and len(content) <= limit:
@@ -193,3 +244,8 @@ def _inflate(name: str, data: memoryview, limit: int) -> tuple[bytes, int]:
             content += stream.decompress(bite) if name == "zstd" else stream.decompress(bite, limit + 1 - len(content))
         used -= len(stream.unused_data)
     return bytes(content), used
+
+
+def _zip_content_start(member: memoryview) -> int:
+    lengths = member[_ZIP_HEADER_BYTES - 4 : _ZIP_HEADER_BYTES]
+    return _ZIP_HEADER_BYTES + int.from_bytes(lengths[:2], "little") + int.from_bytes(lengths[2:], "little")
