@@ -10,13 +10,17 @@ import numpy as np
 
 from sigmatide.llm.html.cues import BIT, TAG_BITS, attribute_bits
 
-# HTML's elements by how they are read. Any other element is a block.
-_UNREAD = "script style title textarea noscript template svg iframe select"
+# HTML's elements by how they are read. Any other element is a block, but a custom one is inline in running text.
+_UNREAD = "script style title textarea noscript noembed noframes iframe select audio video canvas annotation"
+_UNREAD_NESTING = frozenset(["svg", "template"])
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt ruby s samp small
-    span strike strong sub sup time tt u var""".split()
+    span strike strong sub sup time tt u var meter output progress
+    math menclose mfenced mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder
+    munderover semantics""".split()
 )
-_IGNORED = frozenset("html head body area base col embed img input link meta param source track wbr svg".split())
+_RUNNING_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd caption figcaption".split())
+_IGNORED = frozenset("html head body area base col embed img input link meta param source track wbr".split())
 _BREAKS = frozenset(["br", "hr"])
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
@@ -24,7 +28,7 @@ _CLOSES |= {"tr": ("td", "th", "tr"), "option": ("option",)}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|({_UNREAD.replace(' ', '|')})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
+    rf"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|({_UNREAD.replace(' ', '|')})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
@@ -74,20 +78,24 @@ class _PageReader:
         texts.append("")
 
     def read(self, page: str) -> None:
-        parts = _MARKUP.split(page)
+        parts, unread_depth = _MARKUP.split(page), 0
         self._text(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag and (tag := tag.lower()) not in _IGNORED:
-                if tag in _INLINE:
-                    self._inline(tag, closing, attributes)
-                else:
-                    self._block(tag, closing, attributes)
-            if text:
+                if tag in _UNREAD_NESTING:
+                    unread_depth = max(unread_depth - 1, 0) if closing else unread_depth + (attributes[-1:] != "/")
+                elif not unread_depth:
+                    is_inline = tag in _INLINE or "-" in tag and self._in_running_text(tag)
+                    (self._inline if is_inline else self._block)(tag, closing, attributes)
+            if text and not unread_depth:
                 self._text(text)
         self._end_run()
         while self._stack:
             self._close()
 
+    def _in_running_text(self, custom_tag: str) -> bool:
+        return self._stack[-1][0] in _RUNNING_TEXT and not self._open[custom_tag]
+
     def _text(self, text: str) -> None:
         if not self._hiding:
             self._run.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)

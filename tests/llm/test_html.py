@@ -46,6 +46,11 @@ def blocks_of(page: str) -> list[str]:
         ('<div title="a > b">1 < 2</span></div></div>after', ["1 < 2", "after"]),
         ('<p>seen <span style="display: none">un<span>se</span>en </span>too<svg/> well', ["seen too well"]),
         ("text<!-- never closed <p>no", ["text"]),
+        ("<p>a<!-->b<!--->c<!-- no --!>d", ["abcd"]),
+        ("<p>a<svg><svg></svg><text>no</text></svg>b<template><template></template><p>no</template>c", ["abc"]),
+        ("<p>a <video controls>Your browser cannot play this.</video>b", ["a b"]),
+        ("<p>so <math><mi>x</mi><mo>+</mo><mn>1</mn><annotation>x plus 1</annotation></math> is", ["so x+1 is"]),
+        ("<site-box><p>a <tool-tip>b</tool-tip> c</site-box>d", ["a b c", "d"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
 )
