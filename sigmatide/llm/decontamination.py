@@ -13,10 +13,13 @@ from sigmatide.llm.support.frames import Steps, per_worker, store
 from sigmatide.llm.support.memo import Memo
 from sigmatide.llm.support.texts import map_blocks, select_texts
 from sigmatide.llm.templates import PRONOUN, TYPE_BITS, Reading, readings, token_reader
+from sigmatide.operators.joins import join_in_shards
 from sigmatide.validation import require_columns
 
 # The filter that spares most windows the join grows with the benchmark, up to 32 MB.
 MAX_FILTER_BITS = 28
+# A window that more documents share is matched in several tasks.
+WINDOWS_PER_SHARD = 10_000
 _WINDOWS = "id long, template boolean, tokens long, position long, hash long, slots array<long>"
 
 
@@ -52,8 +55,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
     with Steps(documents.sparkSession) as steps:
         wanted = steps.spill(_item_windows(items, reader, rules))
         texts = select_texts(documents, F.col("doc_id").alias("id")).dropna()
-        seen = _document_windows(texts, wanted, reader, rules)
-        return store(_leaks(seen.alias("doc").join(wanted.alias("item"), ["hash", "template"]), rules))
+        seen = steps.spill(_document_windows(texts, wanted, reader, rules))
+        return store(_leaks(_matching_windows(seen, wanted), rules))
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -133,6 +136,13 @@ def _is_set(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bloom[hashes.view(np.int64) >> 3 & len(bloom) - 1] >> (hashes.astype(np.uint8) & 7) & 1).view(bool)
 
 
+def _matching_windows(seen: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each window of a ``doc`` with each equal one of an ``item``, however many documents share it."""
+    keys, window = ["hash", "template"], F.struct("id", "tokens", "position", "slots")
+    sides = seen.select(*keys, "id", window.alias("doc")), wanted.select(*keys, window.alias("item"))
+    return join_in_shards(*sides, keys, "id", WINDOWS_PER_SHARD)
+
+
 def _leaks(matches: DataFrame, rules: LeakRules) -> DataFrame:
     """Line matching windows up, check their slots, and add up how much of each item they cover."""
     pair = "doc_id", "item_id", "template", "tokens"

@@ -1,5 +1,6 @@
 """Benchmark leaks. The questions are made up for the test."""
 
+from sigmatide.llm import decontamination
 from sigmatide.llm.decontamination import find_leaks, flag_contaminated
 from tests.llm.corpus import ODD_TEXTS, awkward, by_id, documents, prose
 
@@ -45,6 +46,13 @@ def test_odd_rows_are_clean_and_long_texts_are_searched_to_their_end(spark):
     assert [row[1:] for row in sorted(rows)] == [(False, 0, 0.0)] * (len(texts) - 1) + [(True, 2, 1.0)]
 
 
+def test_a_passage_of_many_documents_is_found_in_every_shard(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "WINDOWS_PER_SHARD", 7)
+    texts = [f"{prose(number, 20)} {ORIGINAL * (number % 3 == 0)}" for number in range(150)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [SHORT, ORIGINAL]))
+    assert sorted(leaks.collect()) == [(doc_id, 1, 1.0, True) for doc_id in range(0, 150, 3)]
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, [ORIGINAL]), benchmark(spark, [])).collect() == [(0, False, 0, 0.0)]
     assert flag_contaminated(documents(spark, []), benchmark(spark, [ORIGINAL])).isEmpty()
