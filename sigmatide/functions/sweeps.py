@@ -17,7 +17,8 @@ def volatility_by_window(returns: Column | str, shortest: int, longest: int) ->
     """From an array of returns in order, a summary of the volatility under each window that fits into it.
 
     Spark evaluates every sliding frame from scratch: 1,820 updates per bar for the windows 5 to 60. Here each window
-    extends the previous one by a single value (Welford 1962), which takes 60 and is just as accurate.
+    extends the previous one by a single value (Welford 1962), which takes 60 and is just as accurate. Spark's array
+    lambdas can express that too, but they are interpreted and make the job over twice as slow.
     """
 
     def sweep(values: np.ndarray) -> list[dict]:

@@ -35,6 +35,14 @@ def test_volatility_ratio_and_window_sweep(spark):
     assert swept[1:] == pytest.approx((3, 2, 3 * YEAR, 2.366025 * YEAR, 3 * YEAR, 26.794919))
 
 
+def test_the_window_sweep_keeps_its_precision_after_a_jump(spark):
+    returns = series_frame(spark, returns=[500.0, 1.0, 1.0 + 2**-30, 1.0 + 2**-29])
+    swept = summaries.window_sweep(returns, 2, 9)
+    rows = sorted(swept.select("vol_window", "n", "current_volatility").collect())
+    assert [row[:2] for row in rows] == [(2, 3), (3, 2), (4, 1)]
+    assert [row[2] * 2**30 / YEAR for row in rows[:2]] == pytest.approx([sqrt(0.5), 1])
+
+
 def test_normalised_features(spark):
     rows = in_date_order(features.normalize(series_frame(spark, x=[1.0, 3.0, 5.0]), ["x"], features.SCALINGS))
     assert sorted(rows.iloc[0, 3:]) == pytest.approx([-sqrt(1.5), -1, 0])
