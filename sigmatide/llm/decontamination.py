@@ -154,8 +154,10 @@ def _leaks(matches: DataFrame, rules: LeakRules) -> DataFrame:
         "item.position",
         (F.col("doc.position") - F.col("item.position")).alias("shift"),
         "doc.slots",
-        F.posexplode("item.slots").alias("step", "asked"),
+        F.col("item.slots").alias("item_slots"),
     )
+    # This one shuffle, of windows and not of their tokens, serves all groupings below.
+    aligned = aligned.repartition("doc_id", "item_id").select("*", F.posexplode("item_slots").alias("step", "asked"))
     token, given = (F.col("position") + F.col("step")).alias("token"), F.get("slots", "step").alias("given")
     tokens = aligned.select(*pair, "shift", token, "asked", given).distinct()
 
