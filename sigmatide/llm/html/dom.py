@@ -11,8 +11,8 @@ import numpy as np
 from sigmatide.llm.html.cues import BIT, TAG_BITS, attribute_bits
 
 # HTML's elements by how they are read. Any other element is a block, but a custom one is inline in running text.
-_UNREAD = "script style title textarea noscript noembed noframes iframe select audio video canvas annotation"
-_UNREAD_NESTING = frozenset(["svg", "template"])
+_UNREAD = "script style title textarea noscript noembed noframes iframe select"
+_EMBEDDED = frozenset("svg template audio video canvas annotation".split())
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt ruby s samp small
     span strike strong sub sup time tt u var meter output progress
@@ -73,26 +73,43 @@ class _PageReader:
         self._nodes, self._texts = nodes, texts
         self._stack, self._open = [("", len(nodes), 0)], Counter()
         self._run, self._link_chars = [], 0
-        self._in_link, self._hiding = False, []
+        self._in_link, self._hiding, self._embedded = False, [], Counter()
         nodes.append([len(nodes), 0, 0, 0, 0, 0])
         texts.append("")
 
     def read(self, page: str) -> None:
-        parts, unread_depth = _MARKUP.split(page), 0
+        parts = _MARKUP.split(page)
         self._text(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
-            if tag and (tag := tag.lower()) not in _IGNORED:
-                if tag in _UNREAD_NESTING:
-                    unread_depth = max(unread_depth - 1, 0) if closing else unread_depth + (attributes[-1:] != "/")
-                elif not unread_depth:
-                    is_inline = tag in _INLINE or "-" in tag and self._in_running_text(tag)
-                    (self._inline if is_inline else self._block)(tag, closing, attributes)
-            if text and not unread_depth:
+            if tag and (tag := tag.lower()) not in _IGNORED and not self._skip_embedded(tag, closing, attributes):
+                if tag in _INLINE or "-" in tag and self._in_running_text(tag):
+                    self._inline(tag, closing, attributes)
+                else:
+                    self._block(tag, closing, attributes)
+            if text and not self._embedded:
                 self._text(text)
         self._end_run()
         while self._stack:
             self._close()
 
+    def _skip_embedded(self, tag: str, closing: str, attributes: str) -> bool:
+        """Take the tag if it belongs to an embedded element. One that is never closed ends with what surrounds it."""
+        inside = self._embedded
+        if not inside and tag not in _EMBEDDED:
+            return False
+        next_paragraph = not closing and tag == self._stack[-1][0] == "p" and not inside["template"]
+        if next_paragraph or closing and self._open[tag] and not inside[tag]:
+            inside.clear()
+            return False
+        if not closing and not attributes.endswith("/"):
+            inside[tag] += 1
+        elif closing and inside[tag]:
+            inside[tag] -= 1
+            outermost = next(iter(inside))
+            if not inside[outermost]:
+                inside.clear()
+        return True
+
     def _in_running_text(self, custom_tag: str) -> bool:
         return self._stack[-1][0] in _RUNNING_TEXT and not self._open[custom_tag]
 

@@ -50,6 +50,7 @@ def blocks_of(page: str) -> list[str]:
         ("<p>a<svg><svg></svg><text>no</text></svg>b<template><template></template><p>no</template>c", ["abc"]),
         ("<p>a <video controls>Your browser cannot play this.</video>b", ["a b"]),
         ("<p>so <math><mi>x</mi><mo>+</mo><mn>1</mn><annotation>x plus 1</annotation></math> is", ["so x+1 is"]),
+        ("<div><video><p>no</p></video>a<audio src=x></div>b<p>c<svg><p>d", ["a", "b", "c", "d"]),
         ("<site-box><p>a <tool-tip>b</tool-tip> c</site-box>d", ["a b c", "d"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
