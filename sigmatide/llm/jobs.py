@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from sigmatide.llm.decontamination import flag_contaminated
 from sigmatide.llm.html.extraction import extract_main_text
 from sigmatide.llm.jaccard_join import link_similar
+from sigmatide.llm.lexical_search import rank_documents
 from sigmatide.llm.line_dedup import drop_similar_lines
 from sigmatide.llm.lm_scoring import score_bytes, score_words
+from sigmatide.llm.minhash_dedup import group_near_copies
 from sigmatide.llm.packing import cut_pieces, pack_pieces
+from sigmatide.llm.periodic_runs import RUN_FIELDS, find_runs, most_repeated
 from sigmatide.llm.quality import judge_quality
 from sigmatide.llm.secret_scan import SECRET_KINDS, scan_secrets
 from sigmatide.llm.token_counts import count_tokens
@@ -120,3 +123,31 @@ def language_model_scores(spark: SparkSession, data_dir: str, folds: int = 10) -
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     return drop_similar_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The documents that match each benchmark item best by BM25: where to look for its sources and paraphrases."""
+    return rank_documents(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"), count)
+
+
+def repetition_report(spark: SparkSession, data_dir: str, min_words: int = 24, min_turns: int = 3) -> DataFrame:
+    """How many looping stretches every document has, and which of them turns most often."""
+    return summarise_runs(find_runs(read_corpus_table(spark, data_dir), min_words, min_turns))
+
+
+def summarise_runs(found: DataFrame) -> DataFrame:
+    """The result of ``find_runs`` in brief. Digests stand for the list of runs and for the collapsed text."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", *(run[name] for name in RUN_FIELDS)))
+    return found.withColumn("top", most_repeated(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def minhash_groups(spark: SparkSession, data_dir: str, width: int = 5, percent: int = 85) -> DataFrame:
+    """Every document's group of near copies by MinHash, and whether it is the one of them to keep."""
+    return group_near_copies(read_corpus_table(spark, data_dir), width, percent)

@@ -84,10 +84,18 @@ class Slices(NamedTuple):
     def hashes(self) -> np.ndarray:
         return hash_slices(self.data, self.starts, self.ends)
 
-
-def split_words(data: np.ndarray, text_offsets: np.ndarray) -> Slices:
-    """The runs between ASCII white space in the result of ``joined_bytes``."""
-    edges = np.flatnonzero(np.diff(is_space(data), prepend=True))
+    def values(self) -> pa.Array:
+        """The byte strings themselves, for comparisons that must not rest on hashes."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).take(np.arange(0, len(edges) - 1, 2))
+
+
+def split_words(
+    data: np.ndarray, text_offsets: np.ndarray, separates: Callable[[np.ndarray], np.ndarray] = is_space
+) -> Slices:
+    """The runs between ASCII white space, or other separating bytes, in the result of ``joined_bytes``."""
+    edges = np.flatnonzero(np.diff(separates(data), prepend=True))
     starts, ends = edges[::2].copy(), edges[1::2].copy()
     return Slices(data, starts, ends, np.searchsorted(starts, text_offsets))
 

@@ -56,6 +56,14 @@ def test_components_match_their_sql(report, tables):
     assert_same_rows(report(jobs.near_duplicate_components).reset_index(), expected, "doc_id")
 
 
+def test_minhash_groups_match_their_sql(report, tables):
+    assert_same_rows(report(jobs.minhash_groups).reset_index(), duck(jobs_sql.NEAR_COPY_GROUPS, **tables), "doc_id")
+
+
+def test_best_matches_equal_their_sql(report, tables):
+    assert_same_rows(report(jobs.benchmark_search).reset_index(), duck(jobs_sql.BEST_MATCHES, **tables), "item_id rank")
+
+
 def test_secrets_in_plain_sight_are_counted_and_digested(report, texts):
     assignment = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = {"assign": (assignment, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
