@@ -22,6 +22,7 @@ MAX_HORIZON = 30
 REGIME_STATES = 3
 CLUSTERS = 3
 NEIGHBOURS = 5
+WARPING_BAND = 30
 
 RISK_FREE_RATE = 0.02
 SEED = 42

@@ -155,3 +155,29 @@ def silhouettes(distances: pd.DataFrame, labels: pd.Series) -> pd.Series:
         return (outside - inside) / max(inside, outside) if max(inside, outside) > 0 else 0.0
 
     return pd.Series({ticker: silhouette(ticker) for ticker in labels.index})
+
+
+def banded_distance(first, second, band: int) -> float:
+    n, m, totals = len(first), len(second), {(-1, -1): -abs(first[0] - second[0])}
+    allowed = np.abs(np.arange(n)[:, None] * (m - 1) - np.arange(m) * (n - 1)) <= band * (max(n, m) - 1)
+    first, second = list(map(float, first)), list(map(float, second))
+    for i, j in np.argwhere(allowed).tolist():
+        above, left, diagonal = (totals.get(cell, math.inf) for cell in ((i - 1, j), (i, j - 1), (i - 1, j - 1)))
+        cost = abs(first[i] - second[j])
+        totals[i, j] = min(above, left, diagonal + cost) + cost
+    return totals[n - 1, m - 1]
+
+
+def viterbi(values, means, deviations, start, transition) -> tuple[list[int], float]:
+    """The most probable states, and their log-likelihood together with the values."""
+    z_scores = (np.asarray(values)[:, None] - means) / deviations
+    densities = -0.5 * z_scores**2 - np.log(np.multiply(deviations, math.sqrt(2 * math.pi)))
+    with np.errstate(divide="ignore"):
+        scores, moves, origins = np.log(start) + densities[0], np.log(transition), []
+    for density in densities[1:]:
+        origins.append((scores[:, None] + moves).argmax(axis=0))
+        scores = (scores[:, None] + moves).max(axis=0) + density
+    path = [scores.argmax()]
+    for origin in reversed(origins):
+        path.append(origin[path[-1]])
+    return path[::-1], scores.max()
