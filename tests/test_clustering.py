@@ -11,7 +11,7 @@ from sigmatide.kernels.linkage import merge_down
 from sigmatide.operators.agglomeration import average_linkage
 from sigmatide.operators.clustering import CLUSTERING_METHODS, cluster_shapes
 from sigmatide.operators.neighbours import nearest_approximately, nearest_in_scope
-from sigmatide.operators.shapes import distance_matrix
+from sigmatide.operators.shapes import distance_matrix, median_distance
 from sigmatide.plans import clustering, requests
 from sigmatide.runtime import spill
 from tests import brute_force
@@ -220,7 +220,7 @@ def assert_good_neighbours(found: pd.DataFrame, distances: pd.DataFrame):
         assert listed["similar_ticker"].is_unique and listed["distance"].is_monotonic_increasing
         assert listed["distance"].tolist() == pytest.approx(others[listed["similar_ticker"]].tolist())
         hits += (listed["distance"] <= others.nsmallest(5).max() + 1e-9).tolist()
-    assert np.mean(hits) >= 0.8
+    assert np.mean(hits) >= 0.9
 
 
 def assert_cohesive(labels: pd.Series, distances: pd.DataFrame):
@@ -247,6 +247,16 @@ def test_approximate_methods_where_landmarks_and_cells_are_a_small_part(run, lar
     assert_cohesive(run(clustering.cluster_tickers_affinity, large_market).set_index("ticker")["cluster_id"], distances)
 
 
+def test_the_median_distance_is_that_of_all_pairs_and_not_of_neighbours(spark, run, large_market, awkward_market):
+    def shapes_of(market: str):
+        return shape_table(spark, {name: brute_force.standardised(own) for name, own in volatilities(market).items()})
+
+    apart = run(clustering.dtw_distance_matrix, large_market).query("distance > 0")["distance"]
+    assert median_distance(shapes_of(large_market)) == pytest.approx(apart.median(), rel=0.05)
+    apart = market_distances(awkward_market).to_numpy()
+    assert median_distance(shapes_of(awkward_market), exact=True) == pytest.approx(np.median(apart[apart > 0]))
+
+
 def test_approximate_neighbours_among_many_identical_shapes(spark):
     shapes = many_shapes(120)
     assert_good_neighbours(
