@@ -95,13 +95,19 @@ def trade_volatility(
 
     Trades have no fixed spacing, so the deviation is not annualised.
     """
-    look_back = window + exponential_memory(span)
-    blocks = _returns_in_blocks(trades, look_back, block_rows).filled("returns")
-    rows = add_volatility(blocks.rows, window, blocks.series, periods_per_year=1)
-    rows = add_exponential_averages(rows, [span], blocks.series)
+    blocks = volatility_in_blocks(trades, window, exponential_memory(span), block_rows)
+    rows = add_exponential_averages(blocks.rows, [span], blocks.series)
     return blocks.with_rows(rows).own_rows().select("trade_id", "ticker", "returns", "volatility", f"vol_ema_{span}")
 
 
+def volatility_in_blocks(
+    trades: DataFrame, window: int = VOL_WINDOW, look_back: int = 0, block_rows: int = MIN_BLOCK_ROWS
+) -> Blocks:
+    """Every trade's ``returns`` and ``volatility``, in blocks that also know the ``look_back`` volatilities before."""
+    blocks = _returns_in_blocks(trades, window + look_back, block_rows).filled("returns")
+    return blocks.with_rows(add_volatility(blocks.rows, window, blocks.series, periods_per_year=1))
+
+
 def extreme_return_statistics(
     trades: DataFrame, shares: tuple[float, float] = TAIL_SHARES, block_rows: int = MIN_BLOCK_ROWS
 ) -> DataFrame:

@@ -3,14 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sigmatide.defaults import ANOMALY_THRESHOLD, HOURS_PER_YEAR, VOL_WINDOW
-from sigmatide.operators import trades
+from sigmatide.defaults import ANOMALY_THRESHOLD, HOURS_PER_YEAR, REGIME_STATES, VOL_WINDOW
+from sigmatide.operators import long_regimes, trades
 from sigmatide.operators.anomalies import flag_by_zscore
+from sigmatide.operators.fitting import training_outcomes
+from sigmatide.operators.regimes import in_volatility_units
 from sigmatide.operators.series import INTRADAY
 from sigmatide.operators.volatility import add_returns, add_volatility
 from sigmatide.runtime import spread
 from sigmatide.sources.market import read_table
+from sigmatide.sources.tables import OutputFolder, Table
 
 
 def bars_from_trades(spark: SparkSession, data_dir: str, intervals: Sequence[str] = ("1h", "1d")) -> DataFrame:
@@ -33,6 +37,45 @@ def trade_level_volatility(spark: SparkSession, data_dir: str, window: int = VOL
     return trades.trade_volatility(read_table(spark, data_dir, "trades"), window, span)
 
 
+def trade_level_regimes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    n_states: int = REGIME_STATES,
+    window: int = VOL_WINDOW,
+    max_iterations: int = long_regimes.MAX_ITERATIONS,
+) -> DataFrame:
+    """Learn each ticker's volatility regimes trade by trade, and label its whole series along the most probable path.
+
+    Every trade also gets the parameters of its state. Writes ``trade_regime_models`` with their scalers, and each
+    ticker's status, likelihoods and convergence to ``trade_regime_results``. Given the ``model_dir`` of an earlier run,
+    nothing is trained or written.
+    """
+    stored = read_table(spark, data_dir, "trades")
+    chunks = long_regimes.pack_chunks(trades.volatility_in_blocks(stored, window), "volatility", "trade_id")
+    if model_dir:
+        models = Table(spark, f"{model_dir}/trade_regime_models").read()
+    else:
+        output = OutputFolder(spark, output_dir, "trade_level_regimes")
+        fits = long_regimes.fit_chunks(chunks, n_states, max_iterations).hint("rebalance")
+        models = output.table("trade_regime_models", ("ticker",)).upsert(fits)
+        details = models.selectExpr("ticker", "string(NULL) AS error", "log_likelihoods", "iterations", "converged")
+        outcomes = training_outcomes(stored.select("ticker").distinct(), details)
+        output.table("trade_regime_results", ("ticker",)).upsert(outcomes)
+    decoded = in_volatility_units(long_regimes.decode_chunks(chunks, models).select("*", "model.*"))
+    by_state = {
+        "regime": "regimes",
+        "state_mean": "means",
+        "state_std": "deviations",
+        "start_prob": "states.start_prob",
+        "transition": "states.transition",
+    }
+    rows = decoded.select("*", F.inline(F.arrays_zip("ids", "values", "path")).alias("trade_id", "volatility", "state"))
+    parameters = (F.get(values, "state").alias(name) for name, values in by_state.items())
+    return rows.select("trade_id", "ticker", "volatility", "state", *parameters)
+
+
 def trade_return_anomaly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each ticker's trade-to-trade returns outside its exact 5th to 95th percentiles, with their longest run."""
     return trades.extreme_return_statistics(read_table(spark, data_dir, "trades"))
