@@ -15,6 +15,7 @@ from sigmatide.plans import (
     features,
     forecasting,
     market_data,
+    market_models,
     options,
     regimes,
     requests,
@@ -38,6 +39,7 @@ JOB_MODULES = (
     regimes,
     training,
     forecasting,
+    market_models,
     saved_models,
     scoring,
     clustering,

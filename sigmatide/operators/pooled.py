@@ -37,7 +37,7 @@ def add_pooled_features(samples: DataFrame, lags: int = LAGS) -> DataFrame:
 
 def fit_pooled(featured: DataFrame, kind: str, seed: int = SEED) -> RegressionModel:
     """Fit one model of the given kind on all training samples."""
-    return _estimator(kind, seed).fit(featured.where(~F.col("is_test")).select("features", "label"))
+    return pooled_estimator(kind, seed).fit(featured.where(~F.col("is_test")).select("features", "label"))
 
 
 def predict_pooled(model: RegressionModel, featured: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ def load_pooled(kind: str, folder: VersionedFolder) -> RegressionModel:
     return _MODEL_CLASSES[kind].load(folder.last_location())
 
 
-def _estimator(kind: str, seed: int) -> Estimator:
+def pooled_estimator(kind: str, seed: int = SEED) -> Estimator:
+    """The untrained regressor of one of the ``POOLED_KINDS``."""
     require_choice("model kind", kind, POOLED_KINDS)
     if kind == "linear":
         return LinearRegression(solver="normal")

@@ -71,6 +71,12 @@ def forecast_origins(
     return recent.where(F.isnull("_next") & F.get("lags", lags - 1).isNotNull()).drop("_next")
 
 
+def origins_after(samples: DataFrame, series: Series = DAILY) -> DataFrame:
+    """``forecast_origins`` for the series of ``lag_samples``, taken from the last sample of each."""
+    lags = F.slice(F.array_prepend("lags", F.col("actual")), 1, F.size("lags")).alias("lags")
+    return samples.where("sample = n_samples").select(*series.keys, F.col(series.order).alias("as_of"), lags)
+
+
 def require_horizon(horizon: int) -> None:
     """Errors compound as forecasts feed on themselves, so the horizon is limited."""
     require_within("The horizon", horizon, 1, MAX_HORIZON)

@@ -147,8 +147,8 @@ def deal(frame: DataFrame, number: Column, waves: int = 1) -> DataFrame:
     return frame.withColumn("task", F.pmod(number, tasks).cast("int")).repartitionById(tasks, "task")
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+def run_together(spark: SparkSession, *actions: Callable[[], Result], at_most: int | None = None) -> list[Result]:
+    """Run independent Spark actions side by side, all or ``at_most`` at a time, and return their results in order."""
+    with ThreadPoolExecutor(at_most or len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
