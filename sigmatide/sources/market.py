@@ -40,8 +40,14 @@ def read_bars(
     end_date: date | str | None = None,
 ) -> DataFrame:
     """The stored daily bars, optionally of some tickers from ``start_date`` up to, not including, ``end_date``."""
+    return select_bars(read_table(spark, data_dir, "daily_bars"), tickers, start_date, end_date)
+
+
+def select_bars(
+    bars: DataFrame, tickers: Sequence[str] | None, start_date: date | str | None, end_date: date | str | None
+) -> DataFrame:
+    """The filters of ``read_bars``, in a form that reaches the scan."""
     start_date, end_date = date_range(start_date, end_date)
-    bars = read_table(spark, data_dir, "daily_bars")
     if tickers is not None:
         bars = bars.where(F.col("ticker").isin(list(tickers)))
     if start_date:

@@ -84,3 +84,12 @@ def run_ahead(request, run):
         return run(job, data_dir)
 
     return result
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explained(frame) -> str:
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explained

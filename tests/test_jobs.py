@@ -32,15 +32,6 @@ def pegged_market(tmp_path_factory) -> str:
     return write_market(tmp_path_factory.mktemp("pegged"), daily_bars=bars, assets=[("A", "", "s"), ("B", "", "s")])
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explained(frame) -> str:
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explained
-
-
 @pytest.mark.parametrize("job", all_jobs().values(), ids=all_jobs())
 def test_empty_input_gives_empty_output(run_ahead, empty_market, job):
     assert run_ahead(job, empty_market).empty
@@ -57,6 +48,8 @@ def test_empty_input_gives_empty_output(run_ahead, empty_market, job):
         clustering.cluster_tickers_affinity,
         clustering.nearest_tickers_approx,
         clustering.similar_tickers,
+        clustering.banded_nearest_tickers,
+        clustering.cluster_hierarchy,
     ],
 )
 def test_a_market_without_any_movement(run_ahead, pegged_market, job):
