@@ -10,6 +10,7 @@ Models have the layout of the ``regime_models`` table.
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmatide.defaults import NEGLIGIBLE, REGIME_STATES
-from sigmatide.functions.numeric import total
+from sigmatide.functions.numeric import array_sum, holds
 from sigmatide.kernels.hmm import MIN_PROBABILITY, log_densities
 from sigmatide.kernels.max_plus import Trellis, step_matrices
 from sigmatide.operators.hidden_markov import MIN_OBSERVATIONS
@@ -38,6 +39,8 @@ MAX_BROADCAST_MODELS = 100_000
 
 _CHUNKS = Series(("ticker",), "block")
 _PARAMETERS = ("scaler_mean", "scaler_scale", "states")
+_STATE = ("mean", "variance", "start_prob", "transition")
+_MOMENTS = 3
 
 
 def pack_chunks(blocks: Blocks, value: str, row_id: str) -> DataFrame:
@@ -48,13 +51,16 @@ def pack_chunks(blocks: Blocks, value: str, row_id: str) -> DataFrame:
 
 
 def decode_chunks(chunks: DataFrame, models: DataFrame) -> DataFrame:
-    """Add to the chunks of modelled tickers their ``model`` and their part of the most probable ``path``.
+    """Add to the chunks of modelled tickers their ``model`` and their part of the most probable ``path``."""
+
+    @F.pandas_udf("array<int>")
+    def fill_in(rows: pd.DataFrame) -> pd.Series:
+        return pd.Series([_best_path(**row).astype(np.int32) for row in rows.to_dict("records")])
 
-    ``before`` is the state before the chunk, null at a series' start, and ``log_likelihood`` is that of the whole path
-    together with the standardised values.
-    """
     extents = chunks.groupBy("ticker").agg(F.count("*").alias("n"), F.min("block").alias("first_block"))
-    return _decode(chunks, checkpoint(models.select("ticker", *_PARAMETERS).join(extents, "ticker")))
+    located = checkpoint(models.select("ticker", *_PARAMETERS).join(extents, "ticker"))
+    bounded = _with_handovers(chunks, located, chunks.count())
+    return bounded.select(*chunks.columns, "model", fill_in(F.struct("values", "model", "ends")).alias("path"))
 
 
 def fit_chunks(
@@ -81,15 +87,23 @@ def fit_chunks(
 
 
 def _finished_fits(chunks: DataFrame, n_states: int, max_iterations: int, tolerance: float) -> Iterator[DataFrame]:
-    chunks = chunks.select("ticker", "block", "values")
-    models = _starting_models(chunks, n_states)
+    chunks, n_chunks = chunks.select("ticker", "block", "values"), chunks.count()
+    models = _starting_models(chunks, n_states, n_chunks)
     gain = F.col("log_likelihood") - F.try_element_at("log_likelihoods", F.lit(-1))
     progress = {
-        "converged": F.coalesce(gain < tolerance * F.col("n"), F.lit(False)),
+        "converged": holds(gain < tolerance * F.col("n")),
         "log_likelihoods": F.array_append("log_likelihoods", F.col("log_likelihood")),
     }
+
+    @F.pandas_udf("array<double>")
+    def tally_path(rows: pd.DataFrame) -> pd.Series:
+        records = rows.to_dict("records")
+        return pd.Series([_tally(row["values"], row["model"], _best_path(**row), row["ends"]) for row in records])
+
+    tallies = {"tally": tally_path(F.struct("values", "model", "ends")), "log_likelihood": F.col("ends.log_likelihood")}
     for _ in range(max_iterations):
-        models = checkpoint(_re_estimated(models, _decode(chunks, models), n_states).withColumns(progress))
+        tallied = _with_handovers(chunks, models, n_chunks).withColumns(tallies)
+        models = checkpoint(_re_estimated(tallied, n_states).withColumns(progress).drop("log_likelihood"))
         yield models.where("converged")
         models = models.where("NOT converged")
         if models.isEmpty():
@@ -97,7 +111,7 @@ def _finished_fits(chunks: DataFrame, n_states: int, max_iterations: int, tolera
     yield models
 
 
-def _starting_models(chunks: DataFrame, n_states: int) -> DataFrame:
+def _starting_models(chunks: DataFrame, n_states: int, n_chunks: int) -> DataFrame:
     """Models estimated from equally filled bands of each series' distinct values, so that no randomness is involved."""
     values = chunks.select("ticker", "block", F.explode("values").alias("value"))
     scalers = values.groupBy("ticker").agg(
@@ -108,96 +122,111 @@ def _starting_models(chunks: DataFrame, n_states: int) -> DataFrame:
         (F.max("value") - F.min("value")).alias("span"),
     )
     shares = {f"edge_{band}": band / n_states for band in range(1, n_states)}
-    edges = exact_percentiles(values.drop("block").distinct(), ["ticker"], "value", shares, ["ticker"]).drop("n")
+    edges = exact_percentiles(values.drop("block").distinct(), ["ticker"], "value", shares, ["ticker"])
     even = F.lit(1 / n_states)
     uninformed = _state(F.lit(0.0), F.lit(1.0), even, F.array_repeat(even, n_states))
     blank = {"states": F.array_repeat(uninformed, n_states), "log_likelihoods": F.array().cast("array<double>")}
-    trainable = scalers.where((F.col("n") >= MIN_OBSERVATIONS) & (F.col("span") > NEGLIGIBLE))
-    models = checkpoint(trainable.join(edges, "ticker").withColumns(blank))
+    trainable = scalers.where((F.col("n") >= MIN_OBSERVATIONS) & (F.col("span") > NEGLIGIBLE)).drop("span")
+    models = trainable.join(edges.select("ticker", F.array(*shares).alias("edges")), "ticker").withColumns(blank)
 
-    band = F.transform("values", lambda value: total((value > F.col(edge)).cast("int") for edge in shares))
-    banded = join_statistics(chunks, models, ["ticker"], MAX_BROADCAST_MODELS).withColumns(
-        {"model": F.struct(*_PARAMETERS), "path": band, "before": F.lit(None).cast("int"), "log_likelihood": F.lit(0.0)}
-    )
-    return checkpoint(_re_estimated(models.drop("span", *shares), banded, n_states))
+    @F.pandas_udf("array<double>")
+    def tally_bands(rows: pd.DataFrame) -> pd.Series:
+        pairs = zip(rows["values"], rows["model"])
+        return pd.Series([_tally(own, model, np.searchsorted(model["edges"], own), None) for own, model in pairs])
+
+    tallies = {"tally": tally_bands(F.struct("values", "model")), "log_likelihood": F.lit(0.0)}
+    tallied = _beside(chunks, _nested(checkpoint(models)), n_chunks).withColumns(tallies)
+    return checkpoint(_re_estimated(tallied, n_states).drop("edges", "log_likelihood"))
 
 
-def _re_estimated(models: DataFrame, labelled: DataFrame, n_states: int) -> DataFrame:
-    """The models that make the paths in ``labelled`` most likely. A state that no path visits stays as it was.
+def _re_estimated(tallied: DataFrame, n_states: int) -> DataFrame:
+    """The models that make the tallied paths most likely. A state that no path visits stays as it was.
 
     One series has just one start, which says nothing about the start probabilities, so those stay even.
     """
-    steps = labelled.withColumn("origin", F.slice(F.array_prepend("path", F.col("before")), 1, F.size("path")))
-    steps = steps.select("ticker", "log_likelihood", "model.*", F.inline(F.arrays_zip("values", "path", "origin")))
-    value, state, origin = (F.col("values") - F.col("scaler_mean")) / F.col("scaler_scale"), steps.path, steps.origin
-    states = range(n_states)
-    observed = steps.groupBy("ticker").agg(
-        F.max("log_likelihood").alias("log_likelihood"),
-        F.array(*(F.avg(F.when(state == own, value)) for own in states)).alias("means"),
-        F.array(*(F.var_pop(F.when(state == own, value)) for own in states)).alias("variances"),
-        F.array(*(F.count_if((origin == own) & (state == to)) for own in states for to in states)).alias("moves"),
-    )
+    width = _MOMENTS + n_states
+    by_state = (", ".join(f"sum(tally[{state * width + at}])" for at in range(width)) for state in range(n_states))
+    sums = F.array(*(F.expr(f"array({own})") for own in by_state)).alias("sums")
+    likelihood = F.max("log_likelihood").alias("log_likelihood")
+    summed = tallied.groupBy("ticker").agg(F.first("model").alias("model"), likelihood, sums)
 
     def updated(old: Column, own: Column) -> Column:
-        moves = [F.col("moves")[own * n_states + to] for to in states]
-        chances = ((move / total(moves) + MIN_PROBABILITY) / (1 + n_states * MIN_PROBABILITY) for move in moves)
+        mean, moves = F.try_divide(own[1], own[0]), F.slice(own, _MOMENTS + 1, n_states)
+        variance, exits = F.try_divide(own[2], own[0]) - mean * mean, array_sum(moves)
+        chances = F.transform(moves, lambda move: (move / exits + MIN_PROBABILITY) / (1 + n_states * MIN_PROBABILITY))
         return _state(
-            F.coalesce(F.col("means")[own], old["mean"]),
-            F.greatest(F.coalesce(F.col("variances")[own], old["variance"]), F.lit(MIN_VARIANCE)),
+            F.coalesce(mean, old["mean"]),
+            F.greatest(F.coalesce(variance, old["variance"]), F.lit(MIN_VARIANCE)),
             old["start_prob"],
-            F.when(total(moves) > 0, F.array(*chances)).otherwise(old["transition"]),
+            F.when(exits > 0, chances).otherwise(old["transition"]),
         )
 
-    joined = models.drop("log_likelihood").join(observed, "ticker")
-    return joined.withColumn("states", F.transform("states", updated)).drop("means", "variances", "moves")
+    models = summed.select("ticker", "model.*", "log_likelihood", "sums")
+    return models.withColumn("states", F.zip_with("states", "sums", updated)).drop("sums")
+
+
+def _state(*fields: Column) -> Column:
+    return F.struct(*(field.alias(name) for field, name in zip(fields, _STATE, strict=True)))
 
 
-def _state(mean: Column, variance: Column, start: Column, transition: Column) -> Column:
-    chances = start.alias("start_prob"), transition.alias("transition")
-    return F.struct(mean.alias("mean"), variance.alias("variance"), *chances)
+def _nested(models: DataFrame) -> DataFrame:
+    return models.select("ticker", "n", F.struct(*models.drop("ticker").columns).alias("model"))
 
 
-def _decode(chunks: DataFrame, models: DataFrame) -> DataFrame:
-    """``decode_chunks`` for stored models that know their series' ``first_block`` and its size ``n``."""
+def _beside(chunks: DataFrame, table: DataFrame, n_chunks: int) -> DataFrame:
+    """Join a stored table with a row per ticker or per chunk. Few chunks prove it small without a count of its own."""
+    keys = [name for name in ("ticker", "block") if name in table.columns]
+    if n_chunks <= MAX_BROADCAST_MODELS:
+        return chunks.join(F.broadcast(table), keys)
+    return join_statistics(chunks, table, keys, MAX_BROADCAST_MODELS)
+
+
+def _with_handovers(chunks: DataFrame, models: DataFrame, n_chunks: int) -> DataFrame:
+    """Add each chunk's ``model`` and the ``ends`` of its part of the best path, for models that know their series."""
 
     @F.pandas_udf("array<double>")
     def best_scores(rows: pd.DataFrame) -> pd.Series:
-        return pd.Series([_trellis(*row).best.ravel() for row in rows.itertuples(index=False)])
+        return pd.Series([_trellis(**row).best.ravel() for row in rows.to_dict("records")])
 
-    @F.pandas_udf("array<struct<before: int, last: int, log_likelihood: double>>")
+    @F.pandas_udf("array<struct<is_first: boolean, before: int, last: int, log_likelihood: double>>")
     def hand_over(scores: pd.Series, widths: pd.Series) -> pd.Series:
         return pd.Series(list(map(_handovers, scores, widths)))
 
-    @F.pandas_udf("array<int>")
-    def path_between(rows: pd.DataFrame, befores: pd.Series, lasts: pd.Series) -> pd.Series:
-        ends = zip(rows.itertuples(index=False), befores, lasts)
-        return pd.Series([_trellis(*row).path(before, last).astype(np.int32) for row, before, last in ends])
-
-    chunk = F.struct("values", "model", "is_first")
-    modelled = join_statistics(chunks, models, ["ticker"], MAX_BROADCAST_MODELS).withColumns(
-        {"model": F.struct(*_PARAMETERS), "is_first": F.col("block") == F.col("first_block")}
-    )
+    is_first = (F.col("block") == F.col("model.first_block")).alias("is_first")
+    scores = best_scores(F.struct("values", "model", is_first))
+    by_ticker = _beside(chunks, _nested(models), n_chunks).withColumn("scores", scores).groupBy("ticker", "n")
     # Blocks grow with the root of the table, so even the longest series has few enough for one row.
-    chains = _CHUNKS.packed(modelled.withColumn("scores", best_scores(chunk)), "scores").join(models, "ticker")
-    chains = chains.withColumn("model", F.struct(*_PARAMETERS))
-    handovers = hand_over(F.flatten("rows.scores"), F.size("states"))
-    ends = _CHUNKS.unpacked(chains, "ends", handovers, ("n", "model")).select("ticker", "block", "n", "model", "ends.*")
-    bounded = join_statistics(chunks, checkpoint(ends), ["ticker", "block"], MAX_BROADCAST_MODELS)
-    path = path_between(chunk, F.zeroifnull("before"), "last").alias("path")
-    return bounded.withColumn("is_first", F.isnull("before")).select(
-        *chunks.columns, "model", "before", path, "log_likelihood"
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("block", "scores"))).alias("rows")
+    chains = by_ticker.agg(F.first("model").alias("model"), in_order)
+    handovers = hand_over(F.flatten("rows.scores"), F.size("model.states"))
+    ends = _CHUNKS.unpacked(chains, "ends", handovers, ("n", "model")).drop("scores")
+    return _beside(chunks, checkpoint(ends), n_chunks)
+
+
+def _scaled(values: np.ndarray, model: dict) -> np.ndarray:
+    return (values - model["scaler_mean"]) / model["scaler_scale"]
 
 
 def _trellis(values: np.ndarray, model: dict, is_first: bool) -> Trellis:
-    means, variances, start, transition = map(np.array, zip(*(state.values() for state in model["states"])))
-    scaled = (values - model["scaler_mean"]) / model["scaler_scale"]
-    densities = log_densities(scaled[None], means[:, None], variances[:, None, None])
+    means, variances, start, transition = (np.array([state[name] for state in model["states"]]) for name in _STATE)
+    densities = log_densities(_scaled(values, model)[None], means[:, None], variances[:, None, None])
     return Trellis(step_matrices(densities, transition, start if is_first else None))
 
 
-def _handovers(scores: np.ndarray, n_states: int) -> list[dict]:
+def _handovers(scores: np.ndarray, n_states: int) -> list[tuple]:
     """From the matrices of a series' chunks, the states before and at the end of each on the best path."""
     chain = Trellis(scores.reshape(-1, n_states, n_states).transpose(1, 2, 0))
-    lasts, best = chain.path(0, chain.best[0].argmax()).tolist(), chain.best[0].max()
-    return [{"before": before, "last": last, "log_likelihood": best} for before, last in zip([None, *lasts], lasts)]
+    states = [0, *chain.path(0, chain.best[0].argmax()).tolist()]
+    return [(place == 0, *ends, chain.best[0].max()) for place, ends in enumerate(pairwise(states))]
+
+
+def _best_path(values: np.ndarray, model: dict, ends: dict) -> np.ndarray:
+    return _trellis(values, model, ends["is_first"]).path(ends["before"], ends["last"])
+
+
+def _tally(values: np.ndarray, model: dict, path: np.ndarray, ends: dict | None) -> np.ndarray:
+    """State after state: the count, sum and sum of squares of its scaled values, then its moves to each state."""
+    n_states, scaled = len(model["states"]), _scaled(values, model)
+    visits = path if ends is None or ends["is_first"] else np.append(ends["before"], path)
+    moves = np.bincount(visits[:-1] * n_states + visits[1:], minlength=n_states**2).reshape(n_states, -1)
+    return np.column_stack([*(np.bincount(path, scaled**power, n_states) for power in range(_MOMENTS)), moves]).ravel()
