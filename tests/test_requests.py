@@ -69,6 +69,21 @@ def test_the_implied_volatility_switch(spark, run, awkward_market, tmp_path):
     assert_same_rows(features[combined.columns], combined, "ticker bar_date")
 
 
+def test_marks_of_any_size_count_and_leave_nothing_behind(spark, tmp_path):
+    calls = [0.5, 2e10, -3.5e25, 1.7e308, 0.25, None]
+    quotes = [(at, moment(at), "A-2JAN24-5-C", 1.0, mark) for at, mark in enumerate(calls)]
+    quotes += [(10 + at, moment(at), "A-2JAN24-5-P", 1.0, mark) for at, mark in ((0, 0.5), (3, 1.5e308), (4, 0.5))]
+    market = write_market(
+        tmp_path,
+        daily_bars=bar_rows("A", [1.0], first_day=1),
+        option_quotes=quotes,
+        analysis_requests=[(at, moment(at), ["A"], day(0), day(5), 30, 2.0, 3) for at in range(len(calls))],
+        request_options=[(at, None, None, None, True) for at in range(len(calls))],
+    )
+    means = to_pandas(request_implied_volatility(spark, market)).sort_values("request_id")["expiry_iv"]
+    assert means.tolist() == pytest.approx([0.5, 1e10 + 0.25, -1.75e25, 1.6e308, 0.375, 0.5], rel=1e-14)
+
+
 def test_a_request_regime_equals_an_analysis_of_its_range(spark, run, requested_market, first_range_only, tmp_path):
     regimes = run(request_regimes, requested_market)
     assert set(regimes["request_id"]) == {1, 2}
