@@ -5,12 +5,13 @@ train on all but each ticker's newest bars, unless they are given a ``model_dir`
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmatide.defaults import NEGLIGIBLE, TREES
-from sigmatide.operators import detectors, networks
+from sigmatide.operators import detectors, networks, options
 from sigmatide.operators.hidden_markov import MIN_OBSERVATIONS, decode, volatility_models
 from sigmatide.operators.regimes import state_statistics
 from sigmatide.operators.samples import lag_samples
@@ -18,7 +19,7 @@ from sigmatide.operators.series import DAILY
 from sigmatide.operators.volatility import volatility_history
 from sigmatide.plans.training_steps import train_detectors, train_forecasters, train_regimes
 from sigmatide.runtime import cached, checkpoint, run_together
-from sigmatide.sources.market import read_bars
+from sigmatide.sources.market import read_bars, read_table
 from sigmatide.sources.schemas import BAR_KEY
 from sigmatide.sources.tables import OutputFolder, Table
 from sigmatide.validation import require_choice, require_within
@@ -46,14 +47,22 @@ def score_with_models(model_dir: str, bars: DataFrame, new_bars: int = NEW_BARS)
     return scored.join(regimes.select(*BAR_KEY, "regime", "state_mean"), list(BAR_KEY), "left")
 
 
-def score_with_detectors(model_dir: str, bars: DataFrame, new_bars: int = NEW_BARS) -> DataFrame:
+def score_with_detectors(
+    model_dir: str, bars: DataFrame, new_bars: int = NEW_BARS, quotes: DataFrame | None = None
+) -> DataFrame:
     """Each stored forest's ``probability`` and ``is_alert`` for those of its ticker's last bars that have a z-score.
 
-    A detector that also learnt from option data cannot work from bars alone, and is passed over.
+    Every forest gets the features that it learnt from. If some learnt from option data, the ``quotes`` are required.
     """
-    history = volatility_history(bars).withColumn("is_new", _is_new(new_bars))
-    inputs = detectors.detector_inputs(detectors.featured_bars(history).where("is_new"), keep=("volatility",))
-    scored = detectors.apply_detectors(Table(bars.sparkSession, f"{model_dir}/detectors").read(), inputs)
+    spark, history = bars.sparkSession, volatility_history(bars)
+    feature_sets = _feature_sets(spark, model_dir)
+    if any(detectors.OPTION_FEATURE in features for features in feature_sets):
+        if quotes is None:
+            raise ValueError(f"Detectors in {model_dir} were trained with implied volatility; pass the option quotes")
+        history = options.compare_with_latest_iv(history, quotes)
+    newest = detectors.featured_bars(history.withColumn("is_new", _is_new(new_bars))).where("is_new")
+    inputs = (detectors.detector_inputs(newest, features, keep=("volatility",)) for features in feature_sets)
+    scored = detectors.apply_detectors(Table(spark, f"{model_dir}/detectors").read(), reduce(DataFrame.union, inputs))
     return scored.select(*BAR_KEY, "volatility", "label", "probability", F.col("predicted").alias("is_alert"))
 
 
@@ -115,11 +124,19 @@ def saved_detector_alerts(
         model_dir = output.path
         with cached(_earlier_history(bars, new_bars)) as history:
             train_detectors(history, output, n_trees=n_trees)
-    alerts = output.publish("detector_alerts", score_with_detectors(model_dir, bars, new_bars))
+    needs_quotes = any(detectors.OPTION_FEATURE in features for features in _feature_sets(spark, model_dir))
+    quotes = read_table(spark, data_dir, "option_quotes") if needs_quotes else None
+    alerts = output.publish("detector_alerts", score_with_detectors(model_dir, bars, new_bars, quotes))
     output.publish("unscored_tickers", _unscored(bars, alerts, Table(spark, f"{model_dir}/detector_results").read()))
     return alerts
 
 
+def _feature_sets(spark: SparkSession, model_dir: str) -> list[Sequence[str]]:
+    """The lists of features among the stored detectors: one for each way in which they were trained."""
+    stored = Table(spark, f"{model_dir}/detectors").read().select("features").distinct()
+    return [features for (features,) in stored.collect()] or [detectors.DETECTOR_FEATURES]
+
+
 def _is_new(new_bars: int) -> Column:
     require_within("The number of new bars", new_bars, 1)
     return DAILY.position() > F.count("*").over(DAILY.whole) - new_bars

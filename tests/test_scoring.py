@@ -9,7 +9,16 @@ from sigmatide.plans import regimes, saved_models, scoring
 from sigmatide.plans.training import train_all_models
 from sigmatide.sources.market import read_bars
 from tests import brute_force
-from tests.support import assert_same_rows, bar_rows, histories, random_walk, stored, to_pandas, write_market
+from tests.support import (
+    assert_same_rows,
+    bar_rows,
+    histories,
+    moment,
+    random_walk,
+    stored,
+    to_pandas,
+    write_market,
+)
 
 
 def rmse(errors: pd.Series) -> float:
@@ -85,3 +94,17 @@ def test_separate_jobs_reproduce_the_predictions_of_train_all(spark, tmp_path):
     assert sorted(evaluated["rmse"]) == pytest.approx(sorted(stored(spark, models, "forecaster_results")["rmse"]))
     decoded = to_pandas(regimes.regime_decode(spark, market, models)).merge(scored, on=["ticker", "bar_date"])
     assert len(decoded) == len(scored) and decoded["regime_x"].equals(decoded["regime_y"])
+
+
+def test_detectors_trained_with_and_without_implied_volatility_are_scored_together(spark, tmp_path):
+    bars = bar_rows("A", random_walk(260, 1)) + bar_rows("B", random_walk(260, 2), first_id=500)
+    quotes = [(1, moment(0), "A-1MAR24-5-C", 1.0, 0.4), (2, moment(0), "A-1JUL24-5-C", 1.0, 0.7)]
+    market, models = write_market(tmp_path / "market", daily_bars=bars, option_quotes=quotes), f"{tmp_path}/models"
+    for ticker in "AB":
+        train_all_models(spark, market, models, [ticker], ["anomaly"], implied_volatility=ticker == "A", n_trees=9)
+        alerts = to_pandas(scoring.saved_detector_alerts(spark, market, model_dir=models))
+        both = alerts.merge(stored(spark, models, "detector_predictions"), on=["ticker", "bar_date"])
+        assert len(both) == 30 and both["probability_x"].equals(both["probability_y"])
+    assert alerts.groupby("ticker").size().to_dict() == {"A": 30, "B": 30}
+    with pytest.raises(ValueError, match="option quotes"):
+        scoring.score_with_detectors(models, read_bars(spark, market))
