@@ -2,7 +2,8 @@
 
 Returns are filled over gaps of any length, so no fixed look-back is enough to continue a history. Instead every stored
 row records in ``needs_from`` the first day whose close its volatility rests on. An arriving bar then only takes the
-closes from the day that its predecessor names.
+closes from the day that its predecessor names. A small table beside the history holds each ticker's first day, so that
+a new listing is recognised without searching the old months for it.
 """
 
 from datetime import date, timedelta
@@ -28,6 +29,25 @@ def tracked_history(bars: DataFrame, window: int = VOL_WINDOW) -> DataFrame:
     return _with_derived(daily_series(bars.select(*_CLOSES)), window)
 
 
+def record_first_days(table: Table, arrivals: DataFrame) -> None:
+    """Note each ticker's first day before ``arrivals`` are stored in ``table``.
+
+    A run that stops in between leaves a day that is too early at worst, which costs a longer read but never a row.
+    """
+    first_days, days = _first_days(table), arrivals.select(*BAR_KEY)
+    if table.exists() and not first_days.exists():
+        days = days.union(table.read().select(*BAR_KEY))
+    earliest = days.groupBy("ticker").agg(F.min("bar_date").alias("first_day"))
+    if first_days.exists():
+        known = first_days.read().withColumnRenamed("first_day", "known")
+        earliest = earliest.join(known, "ticker", "left").where(~holds(F.col("known") <= F.col("first_day")))
+    first_days.upsert(earliest.select("ticker", "first_day"))
+
+
+def _first_days(table: Table) -> Table:
+    return Table(table.spark, f"{table.path}_first_days", ("ticker",))
+
+
 def revised_rows(table: Table, arrivals: DataFrame, window: int = VOL_WINDOW) -> DataFrame:
     """The rows that newly arrived bars add to, or change in, a stored ``tracked_history``."""
     arrived = first_bar_per_day(arrivals.select(*_CLOSES))
@@ -55,7 +75,7 @@ def _months_needed(table: Table, arrivals: DataFrame, window: int) -> tuple[Data
     """The stored rows to continue from, and each arriving ticker's ``first_arrival`` and ``restart`` day.
 
     The months from two windows before the earliest arrival are read. Older ones are read only if some ticker's history
-    cannot be continued from those, as after a long halt or for a new listing, and then only such tickers are kept.
+    cannot be continued from those, as after a long halt: then from its first day on, and only such tickers are kept.
     """
     earliest = arrivals.groupBy("ticker").agg(F.min("bar_date").alias("first_arrival"))
     before = F.when(F.col("bar_date") < F.col("first_arrival"), F.col("needs_from"))
@@ -68,10 +88,15 @@ def _months_needed(table: Table, arrivals: DataFrame, window: int) -> tuple[Data
     recent = table.read(lambda month: month >= month_number(horizon)).where(F.col("bar_date") >= horizon)
     restarts = checkpoint(restarts_in(recent))
     reaching_back = restarts.where(~holds(F.col("restart") >= horizon))
-    if reaching_back.isEmpty():
+    if (first_days := _first_days(table)).exists():
+        oldest = reaching_back.join(first_days.read(), "ticker").agg(F.min("first_day")).first()[0] or horizon
+    else:
+        oldest = horizon if reaching_back.isEmpty() else date.min
+    if oldest >= horizon:
         return recent, restarts
-    older = table.read(lambda month: month < month_number(horizon)).where(F.col("bar_date") < horizon)
-    stored = recent.unionByName(checkpoint(older.join(reaching_back, "ticker", "left_semi")))
+    older = table.read(lambda month: month_number(oldest) <= month < month_number(horizon))
+    wanted = older.where(F.col("bar_date") < horizon).join(reaching_back, "ticker", "left_semi")
+    stored = recent.unionByName(checkpoint(wanted))
     return stored, restarts_in(stored)
 
 

@@ -6,11 +6,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigmatide.defaults import DAYS_PER_YEAR
+from sigmatide.defaults import DAYS_PER_YEAR, VOL_WINDOW
 from sigmatide.operators.cleaning import audit_bars, null_non_finite, repair_bars, trailing_period
 from sigmatide.operators.dedup import daily_series, first_bar_per_day
-from sigmatide.operators.incremental import revised_rows, tracked_history
+from sigmatide.operators.incremental import record_first_days, revised_rows, tracked_history
+from sigmatide.operators.volatility import RANGE_ESTIMATORS, analyse_bars
 from sigmatide.runtime import run_together
+from sigmatide.sources.bar_store import BarStore
 from sigmatide.sources.downloads import downloaded_bars, newer_than_stored, rejected_lines
 from sigmatide.sources.market import read_bars, read_table
 from sigmatide.sources.schemas import BAR_KEY, BAR_NUMBERS
@@ -89,14 +91,38 @@ def advance_volatility_table(table: Table, bars: DataFrame, until: datetime) ->
     arrivals, label = bars.where(arrived < F.lit(str(until)).cast("timestamp_ntz")), until.strftime(PROGRESS_FORMAT)
     progress = table.last_label()
     if progress is None:
+        record_first_days(table, arrivals)
         table.replace(tracked_history(arrivals), label)
     elif (since := datetime.strptime(progress, PROGRESS_FORMAT)) <= until:
         arrivals = arrivals.where(arrived >= F.lit(str(since - _INSTANT)).cast("timestamp_ntz"))
         revised = revised_rows(table, arrivals)
         if since < until or not revised.isEmpty():
+            record_first_days(table, arrivals)
             table.upsert(revised, label)
 
 
+def bar_store_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    tickers: Sequence[str] | None = None,
+    start_date: str | None = None,
+    end_date: str | None = None,
+    window: int = VOL_WINDOW,
+) -> DataFrame:
+    """Analyse tickers from a store of bars bucketed by ticker, which reads only their buckets and shuffles nothing.
+
+    Without a ``store_dir``, all bars are first written to ``bar_store``; pass that ``output_dir`` to later calls.
+    Returns the filled bars with their returns and every volatility estimator.
+    """
+    store = BarStore(spark, f"{OutputFolder(spark, store_dir or output_dir, 'bar_store_analysis').path}/bar_store")
+    if store_dir is None:
+        store.replace(read_bars(spark, data_dir))
+    analysed = analyse_bars(store.read(tickers, start_date, end_date), window)
+    return analysed.select(*BAR_KEY, *BAR_NUMBERS, "returns", "volatility", *RANGE_ESTIMATORS)
+
+
 def trailing_year_bars(spark: SparkSession, data_dir: str, days: int = DAYS_PER_YEAR) -> DataFrame:
     """Each ticker's default analysis period: its own last year of bars, unfilled."""
     recent = trailing_period(daily_series(read_bars(spark, data_dir)), days)

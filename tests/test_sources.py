@@ -133,6 +133,24 @@ def test_a_new_day_reads_only_the_last_months(spark, tmp_path):
     assert revised.select("bar_date").collect() == [(day(349),)]
 
 
+def test_a_new_listing_reads_no_old_month_and_a_halted_ticker_only_its_own(spark, tmp_path, monkeypatch):
+    rows = bar_rows("A", random_walk(349, 1)) + bar_rows("HALTED", random_walk(40, 2), 400, 190)
+    rows += bar_rows("NEW", [1.0], 500, 349) + bar_rows("HALTED", [90.0], 501, 349)
+    bars = read_bars(spark, write_market(tmp_path / "market", daily_bars=rows))
+    table, opened = Table(spark, f"{tmp_path}/volatility", BAR_KEY, by_month="bar_date"), set()
+    market_data.advance_volatility_table(table, bars, moment(350))
+
+    def read_and_note(months):
+        opened.update(months_read(Table.read(table, months)))
+        return Table.read(table, months)
+
+    monkeypatch.setattr(table, "read", read_and_note)
+    assert revised_rows(table, bars.where("bar_id = 500")).first()["ticker"] == "NEW"
+    assert min(opened) == "month=202410"
+    assert revised_rows(table, bars.where("bar_id = 501")).first()["volatility"] > 0
+    assert min(opened) == "month=202407"
+
+
 def test_a_bar_that_lands_late_with_the_last_arrival_time_is_taken(spark, tmp_path):
     rows = [(*row[:-1], moment(50)) for row in bar_rows("A", random_walk(41, 1))]
     for count in (40, 41):
