@@ -8,17 +8,23 @@ import re
 import unicodedata
 import zlib
 from array import array
-from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import accumulate
+from itertools import accumulate, chain
 from urllib.parse import unquote_plus
 
 import zstandard
 
 Span = tuple[int, int]
+# Gives bytes piece by piece, from the start on every call.
+Source = Callable[[], Iterable[bytes]]
+
+# A stream's content is read in chunks of this size, of which each repeats the end of the one before.
+CHUNK_BYTES = 1 << 22
+CHUNK_OVERLAP = 1 << 19
 
 _URL_ESCAPE = re.compile(r"%(?:[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|[0-9a-fA-F]{2})")
 # Forms send a space as a plus sign, which elsewhere is a base64 digit. Spaces matter only beside ":" and "=".
@@ -34,6 +40,7 @@ _LOOKALIKES = f"{_INVISIBLE}\u00a0\uff01-\uff5e\U0001d400-\U0001d7ff"
 _LOOKALIKE = re.compile(f"[{_LOOKALIKES}]")
 # In UTF-16 of either byte order, every second byte of an ASCII text is zero.
 _UTF16_PADDING = re.compile(r"\x00(?:(?=[\t-~]\x00)|(?<=\x00[\t-~]\x00))")
+_MAY_BE_ESCAPED = re.compile(rf"[%\\&\x00{_LOOKALIKES}]")
 
 # A space between two words that no decoding can change or make a separator. No secret or escape spans such a gap.
 _PLAIN_WORD = rf"[^\s%\\&+:=\x00{_LOOKALIKES}]++"
@@ -43,6 +50,8 @@ _LAST_GAP = re.compile(f"(?s:.*){_NEXT_GAP.pattern}", re.ASCII)
 # The shortest secret has 16 bytes, which take 22 digits. Wrapped base64 has lines of 60 digits or more.
 _DIGIT = "[A-Za-z0-9+/_-]"
 _BASE64 = re.compile(rf"(?<!{_DIGIT}){_DIGIT}{{22,}}(?:(?<={_DIGIT}{{60}})\r?\n[ \t]*{_DIGIT}+)*={{0,2}}")
+_MORE_DIGITS = re.compile(rf"(?:{_DIGIT}++|\r?\n?[ \t]*+)*+".encode())
+_MAX_INDENT = 80
 _TO_STANDARD_DIGITS = str.maketrans("-_", "+/", "\r\n \t=")
 _READABLE = re.compile(rb"(?:[\t-\r -~]|[\xc2-\xf4][\x80-\xbf]{1,3}){16,}+|(?:[\t-\r -~]\x00){15,}+[\t-\r -~]?")
 
@@ -53,16 +62,23 @@ _STREAM_START = re.compile(
 )
 # A member of a ZIP archive has a header of this size, which ends in the lengths of two fields that follow it.
 _ZIP_HEADER_BYTES = 30
+# So few bytes of deflate or Zstandard cannot expand to more than a few megabytes.
+_BITE_BYTES = 64
 
 
 @dataclass(frozen=True, eq=False)
 class Layer:
-    """A text, and how it came from its ``outer`` layer. Bytes that are not UTF-8 appear as lone surrogates."""
+    """A text, and how it came from its ``outer`` layer. Bytes that are not UTF-8 appear as lone surrogates.
+
+    Where the text is one chunk of something longer, ``following`` gives the rest to a stream that starts in it.
+    """
 
     text: str
     encoding: str = ""
     outer: "Layer | None" = None
     outer_span: Callable[[int, int], Span] | None = None
+    following: Source = tuple
+    escapes_in: Callable[[int, int], list[str]] | None = None
 
     def original_span(self, start: int, end: int) -> Span:
         """The part of the outermost text that encodes ``text[start:end]``."""
@@ -70,8 +86,13 @@ class Layer:
             start, end = layer.outer_span(start, end)
         return start, end
 
-    def encodings(self) -> list[str]:
-        return [layer.encoding for layer in self._outwards()][::-1]
+    def encodings(self, start: int, end: int) -> list[str]:
+        """The encodings around ``text[start:end]``, outermost first."""
+        names = []
+        for layer in self._outwards():
+            names[:0] = layer.escapes_in(start, end) if layer.escapes_in else [layer.encoding]
+            start, end = layer.outer_span(start, end)
+        return names
 
     def _outwards(self) -> Iterator["Layer"]:
         layer = self
@@ -80,21 +101,14 @@ class Layer:
             layer = layer.outer
 
 
-class TooLarge(Layer):
-    """Stands for a compressed stream that expands beyond the limit."""
-
-
-def unwrap(layer: Layer, limit: int) -> Iterator[Layer]:
-    """Every layer directly inside ``layer``. A stream is not decompressed much beyond ``limit`` bytes."""
-    for escape in (_URL_ESCAPE, _FORM_SEPARATOR) if "%" in layer.text else ():
-        yield from _substitute(layer, "url", escape, partial(unquote_plus, errors="surrogateescape"))
-    yield from _substitute(layer, "unicode", _UNICODE_DISGUISE, _unescape)
-    yield from _substitute(layer, "unicode", _LOOKALIKE, _plain_form)
-    yield from _substitute(layer, "utf16", _UTF16_PADDING, lambda _: "")
+def unwrap(layer: Layer) -> Iterator[Layer]:
+    """Every layer directly inside ``layer``, each made only when it is asked for."""
+    if _MAY_BE_ESCAPED.search(layer.text):
+        yield from _unescaped_passages(layer)
     for blob in _BASE64.finditer(layer.text):
-        yield from _from_base64(layer, blob, limit)
+        yield from _from_base64(layer, blob)
     if layer.outer:
-        yield from _decompress(layer, limit)
+        yield from _decompress(layer)
 
 
 def _as_text(data: bytes) -> str:
@@ -122,28 +136,43 @@ def _plain_form(character: str) -> str:
     return "" if character in _INVISIBLE else unicodedata.normalize("NFKC", character)
 
 
-def _substitute(layer: Layer, encoding: str, pattern: re.Pattern, decode: Callable[[str], str]) -> Iterator[Layer]:
-    """Each passage between two gaps that changes when the matches of ``pattern`` are decoded in place.
+_unquote = partial(unquote_plus, errors="surrogateescape")
+# The escapes that are decoded in place: the name of their encoding, their pattern and their decoder.
+_ESCAPES = (
+    ("url", _FORM_SEPARATOR, _unquote),
+    ("url", _URL_ESCAPE, _unquote),
+    ("unicode", _UNICODE_DISGUISE, _unescape),
+    ("unicode", _LOOKALIKE, _plain_form),
+    ("utf16", _UTF16_PADDING, lambda _: ""),
+)
+_ANY_ESCAPE = re.compile(
+    rf"(?=\+|{_MAY_BE_ESCAPED.pattern})(?:{'|'.join(f'({pattern.pattern})' for _, pattern, _ in _ESCAPES)})"
+)
+
+
+def _unescaped_passages(layer: Layer) -> Iterator[Layer]:
+    """Each passage between two gaps that changes when one level of its escapes is decoded.
 
-    The rest of the layer is not copied or scanned again, so deep nesting costs the same in a text of any length.
+    All kinds are decoded in one pass, as trying them in every order would multiply the layers. The rest of the layer is
+    not copied or scanned again, so deep nesting costs the same in a text of any length.
     """
     text, end = layer.text, 0
-    while match := pattern.search(text, end):
+    while match := _ANY_ESCAPE.search(text, end):
         before, after = _LAST_GAP.match(text, end, match.start()), _NEXT_GAP.search(text, match.end())
         start, end = before.end("gap") if before else end, after.start("gap") if after else len(text)
-        inner = _decoded_passage(layer, (start, end), encoding, pattern, decode)
+        inner = _decoded_passage(layer, (start, end))
         if inner.text and inner.text != text[start:end]:
             yield inner
 
 
-def _decoded_passage(
-    layer: Layer, passage: Span, encoding: str, pattern: re.Pattern, decode: Callable[[str], str]
-) -> Layer:
+def _decoded_passage(layer: Layer, passage: Span) -> Layer:
     offset, stop = passage
-    starts, ends, sources = [0], [0], [(offset, offset)]
+    starts, ends, sources, encodings = [0], [0], [(offset, offset)], [""]
 
     def replace(match: re.Match) -> str:
+        encoding, _, decode = _ESCAPES[match.lastindex - 1]
         decoded = decode(match[0])
+        encodings.append(encoding)
         starts.append(ends[-1] + offset + match.start() - sources[-1][1])
         ends.append(starts[-1] + len(decoded))
         sources.append((offset + match.start(), offset + match.end()))
@@ -154,11 +183,17 @@ def _decoded_passage(
         beyond = sources[last][1] + position - ends[last]
         return sources[last] if position < ends[last] else (beyond, beyond + 1)
 
-    text = pattern.sub(replace, layer.text[offset:stop])
-    return Layer(text, encoding, layer, lambda start, end: (source_of(start)[0], source_of(end - 1)[1]))
+    def outer_span(start: int, end: int) -> Span:
+        return source_of(start)[0], source_of(end - 1)[1]
+
+    def escapes_in(start: int, end: int) -> list[str]:
+        return sorted(set(encodings[bisect_right(ends, start) : bisect_left(starts, end)]))
+
+    text = _ANY_ESCAPE.sub(replace, layer.text[offset:stop])
+    return Layer(text, "escapes", layer, outer_span, escapes_in=escapes_in)
 
 
-def _from_base64(layer: Layer, blob: re.Match, limit: int) -> Iterator[Layer]:
+def _from_base64(layer: Layer, blob: re.Match) -> Iterator[Layer]:
     """The readable stretches and compressed streams that ``blob`` encodes; other bytes, as of an image, hold no text.
 
     Other text may be glued to the blob's front, so all four alignments are tried.
@@ -171,7 +206,7 @@ def _from_base64(layer: Layer, blob: re.Match, limit: int) -> Iterator[Layer]:
         line = bisect_right(digits_before, digit) - 1
         return blob.start() + lines[line][0] + digit - digits_before[line]
 
-    def stretch(data: bytes, skipped: int, offset: int, stop: int) -> Layer:
+    def stretch(data: bytes, skipped: int, offset: int, stop: int, following: Source = tuple) -> Layer:
         """``data[offset:stop]``, whose spans map to their digits, and to the padding too if they reach the end."""
         text = _as_text(data[offset:stop])
         byte_offsets = cache(lambda: array("q", accumulate(map(len, map(_as_bytes, text)), initial=offset)))
@@ -181,69 +216,117 @@ def _from_base64(layer: Layer, blob: re.Match, limit: int) -> Iterator[Layer]:
             beyond = blob.end() if last == len(data) else position(skipped + (4 * last - 1) // 3) + 1
             return position(skipped + 4 * first // 3), beyond
 
-        return Layer(text, "base64", layer, outer_span)
+        return Layer(text, "base64", layer, outer_span, following)
 
+    is_cut_off = not layer.text[blob.end() : blob.end() + _MAX_INDENT].strip()
     for skipped in range(4):
-        data = binascii.a2b_base64(digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)] + "==")
+        data = _decode_digits(digits[skipped:])
         for readable in _READABLE.finditer(data):
             yield stretch(data, skipped, *readable.span())
+        decoded = partial(_decode_onwards, digits[skipped:], layer.following if is_cut_off else tuple)
         if opening := _STREAM_START.search(data):
-            yield from _decompress(stretch(data, skipped, opening.start(), len(data)), limit)
-        if not skipped and (content := _inflate_bare(data, limit)):
+            yield from _decompress(stretch(data, skipped, opening.start(), len(data), _after(decoded, len(data))))
+        if not skipped and _is_bare_deflate(decoded):
             whole = stretch(data, 0, 0, len(data))
-            yield _stream_content(whole, (0, len(whole.text)), "deflate", content, limit)
+            yield from _stream_chunks(whole, (0, len(whole.text)), "deflate", decoded)
 
 
-def _decompress(layer: Layer, limit: int) -> Iterator[Layer]:
-    """The content of each compressed stream in the layer."""
-    data, done, characters = _as_bytes(layer.text), 0, 0
-    for opening in _STREAM_START.finditer(data):
-        if opening.start() < done:
-            continue
-        content, used = _inflate(opening.lastgroup, memoryview(data)[opening.start() :], limit)
-        if content:
-            start = characters + len(_as_text(data[done : opening.start()]))
-            span = start, start + len(_as_text(data[opening.start() : opening.start() + used]))
-            done, characters = opening.start(), start
-            yield _stream_content(layer, span, opening.lastgroup, content, limit)
-            limit = max(limit - len(content), 0)
+def _decode_digits(digits: str) -> bytes:
+    return binascii.a2b_base64(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
+
 
+def _decode_onwards(digits: str, following: Source) -> Iterator[bytes]:
+    """The bytes of base64 that starts with ``digits`` and goes on for as long as what is ``following`` is digits."""
+    for piece in following():
+        more = _MORE_DIGITS.match(piece)[0]
+        digits += more.decode().translate(_TO_STANDARD_DIGITS)
+        if len(more) < len(piece):
+            break
+        whole = len(digits) // 4 * 4
+        yield _decode_digits(digits[:whole])
+        digits = digits[whole:]
+    yield _decode_digits(digits)
 
-def _stream_content(layer: Layer, stream: Span, encoding: str, content: bytes, limit: int) -> Layer:
-    """What a stream expands to. Any part of it maps to the whole stream."""
-    kind, text = (TooLarge, "") if len(content) > limit else (Layer, _as_text(content))
-    return kind(text, encoding, layer, lambda *_: stream)
 
+def _after(source: Source, skipped: int) -> Source:
+    def rest() -> Iterator[bytes]:
+        left = skipped
+        for piece in source():
+            if left < len(piece):
+                yield memoryview(piece)[left:]
+            left = max(left - len(piece), 0)
 
-def _inflate_bare(data: bytes, limit: int) -> bytes:
-    """The content of a deflate stream without a header. It is told from noise by ending exactly with ``data``."""
+    return rest
+
+
+def _decompress(layer: Layer) -> Iterator[Layer]:
+    """The content of each compressed stream that starts in the layer."""
+    data, done, start = _as_bytes(layer.text), 0, 0
+    for opening in _STREAM_START.finditer(data):
+        name, first = opening.lastgroup, opening.start()
+        header = _zip_content_start(memoryview(data)[first:]) if name == "zip" else 0
+        source = _after(lambda: chain([data], layer.following()), first + header)
+        if any(piece for piece, _ in _inflate(name, source)):
+            used = header + sum(taken for _, taken in _inflate(name, source))
+            done, start = first, start + len(_as_text(data[done:first]))
+            yield from _stream_chunks(layer, (start, start + len(_as_text(data[first : first + used]))), name, source)
+
+
+def _stream_chunks(layer: Layer, stream: Span, name: str, source: Source) -> Iterator[Layer]:
+    """All that a stream expands to, in overlapping chunks. Any part of them maps to the whole stream."""
+
+    def content() -> Iterator[bytes]:
+        return (piece for piece, _ in _inflate(name, source))
+
+    held, end = bytearray(), CHUNK_BYTES
+    for piece in content():
+        held += piece
+        while len(held) > CHUNK_BYTES:
+            yield Layer(_as_text(held[:CHUNK_BYTES]), name, layer, lambda *_: stream, _after(content, end))
+            del held[: CHUNK_BYTES - CHUNK_OVERLAP]
+            end += CHUNK_BYTES - CHUNK_OVERLAP
+    if held:
+        yield Layer(_as_text(held), name, layer, lambda *_: stream)
+
+
+def _is_bare_deflate(source: Source) -> bool:
+    """A deflate stream without a header is told from noise by ending exactly with its data."""
     stream = zlib.decompressobj(-zlib.MAX_WBITS)
     try:
-        content = stream.decompress(data, limit + 1)
+        for bite in _bites(source):
+            stream.decompress(bite)
+            if stream.unused_data:
+                return False
     except zlib.error:
-        return b""
-    return content if len(content) > limit or stream.eof and not stream.unused_data else b""
+        return False
+    return stream.eof
+
+
+def _bites(source: Source) -> Iterator[bytes]:
+    return (piece[start : start + _BITE_BYTES] for piece in source() for start in range(0, len(piece), _BITE_BYTES))
 
 
-def _inflate(name: str, data: memoryview, limit: int) -> tuple[bytes, int]:
-    """As much of a stream's content as is intact, and how many bytes of ``data`` gave it."""
+def _inflate(name: str, source: Source) -> Iterator[tuple[bytes, int]]:
+    """As much of a stream's content as is intact, in pieces of bounded size, each with the bytes that it took."""
     stream = {
         "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
         "zlib": zlib.decompressobj,
         "zip": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
+        "deflate": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
         "bzip2": bz2.BZ2Decompressor,
         "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
         "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
     }[name]()
-    content, used = bytearray(), _zip_content_start(data) if name == "zip" else 0
+    limit = [CHUNK_BYTES] if name in ("bzip2", "xz") else []
     with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-        # Zstandard takes no output limit, but so short a bite cannot expand to more than a few megabytes.
-        while used < len(data) and not stream.eof and len(content) <= limit:
-            bite = data[used : used + 64]
-            used += len(bite)
-            content += stream.decompress(bite) if name == "zstd" else stream.decompress(bite, limit + 1 - len(content))
-        used -= len(stream.unused_data)
-    return bytes(content), used
+        for bite in _bites(source):
+            piece = stream.decompress(bite, *limit)
+            while limit and not stream.eof and not stream.needs_input:
+                yield piece, 0
+                piece = stream.decompress(b"", *limit)
+            yield piece, len(bite) - len(stream.unused_data)
+            if stream.eof:
+                break
 
 
 def _zip_content_start(member: memoryview) -> int:

@@ -1,13 +1,13 @@
 """Finds credentials in texts, also where they hide under nested encodings and compression."""
 
 import hashlib
+import math
 import re
-from collections import deque
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from sigmatide.llm.layers import Layer, TooLarge, unwrap
+from sigmatide.llm.layers import Layer, unwrap
 from sigmatide.llm.support.texts import map_blocks, select_texts, strings
 
 _ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -20,17 +20,17 @@ SECRET_KINDS = {
 UNOPENED = "unopened"
 _KIND_ORDER = [*SECRET_KINDS, UNOPENED]
 
-# All layers of a text together may be this many characters long, plus this many times its own length.
-EXPANSION_ALLOWANCE = 1 << 25
+# Under an allowance, a text's layers may together be that long plus this many times its own length.
 EXPANSION_FACTOR = 64
 
 
-def scan_secrets(documents: DataFrame, allowance: int = EXPANSION_ALLOWANCE) -> DataFrame:
+def scan_secrets(documents: DataFrame, allowance: float = math.inf) -> DataFrame:
     """``doc_id`` and ``spans`` for every row: each secret's ``kind``, ``start``, ``end`` and ``encodings``.
 
     Positions count code points of the original text, the end is exclusive, and spans are sorted by start, kind and end.
-    ``encodings`` names the layers around the secret, outermost first, and is empty for one in plain sight. A part that
-    expands beyond ``allowance``, such as a compression bomb, is reported with the kind ``unopened``.
+    ``encodings`` names the layers around the secret, outermost first, and is empty for one in plain sight. Compressed
+    streams are scanned to their end, a chunk at a time. For a corpus that may hold compression bombs, an ``allowance``
+    in characters bounds what is scanned per text; a part that expands beyond it is reported with the kind ``unopened``.
 
     Nothing is shuffled. A null or empty text has no spans, texts of any length are scanned in full, a repeated row is
     scanned each time, a null ``doc_id`` is passed on, other columns are ignored, and no rows give no rows.
@@ -45,32 +45,34 @@ def scan_secrets(documents: DataFrame, allowance: int = EXPANSION_ALLOWANCE) ->
     return map_blocks(select_texts(documents, "doc_id"), scan, schema)
 
 
-def find_secrets(text: str, allowance: int = EXPANSION_ALLOWANCE) -> list[tuple[str, int, int, list[str]]]:
+def find_secrets(text: str, allowance: float = math.inf) -> list[tuple[str, int, int, list[str]]]:
     """Scan ``text`` and every layer that can be unwrapped from it, until no new layer appears.
 
-    A layer is skipped if the same part of the text has given the same content before. That ends cycles, and the repeats
-    that come from unwrapping in different orders. The worklist is first in, first out, so a secret is reported with the
-    fewest encodings that reveal it.
+    The worklist is last in, first out, so only the layers around the current one are in memory. A layer is skipped if
+    the same part of the text has given the same content before, under no more encodings. That ends cycles and repeats.
+    A secret is reported with the fewest encodings that reveal it.
     """
-    found, seen, worklist = {}, set(), deque([Layer(text)])
+    found, depths, worklist = {match: [] for match in _matches(text)}, {}, [iter(unwrap(Layer(text)))]
     allowance += EXPANSION_FACTOR * len(text)
     while worklist:
-        layer = worklist.popleft()
+        if (layer := next(worklist[-1], None)) is None:
+            worklist.pop()
+            continue
+        span, depth = layer.original_span(0, len(layer.text)), len(worklist)
+        if len(layer.text) > allowance:
+            found.setdefault((UNOPENED, *span), layer.encodings(0, len(layer.text)))
+            continue
+        allowance -= len(layer.text)
+        identity = span, hashlib.blake2b(layer.text.encode(errors="surrogatepass")).digest()
+        if depths.get(identity, math.inf) <= depth:
+            continue
+        depths[identity] = depth
         for kind, start, end in _matches(layer.text):
-            found.setdefault((kind, *layer.original_span(start, end)), layer)
-        for inner in unwrap(layer, allowance):
-            span = inner.original_span(0, len(inner.text))
-            identity = span, hashlib.blake2b(inner.text.encode(errors="surrogatepass")).digest()
-            if identity in seen:
-                continue
-            seen.add(identity)
-            if isinstance(inner, TooLarge) or len(inner.text) > allowance:
-                found.setdefault((UNOPENED, *span), layer)
-            else:
-                allowance -= len(inner.text)
-                worklist.append(inner)
+            secret, encodings = (kind, *layer.original_span(start, end)), layer.encodings(start, end)
+            found[secret] = min(found.get(secret, encodings), encodings, key=len)
+        worklist.append(iter(unwrap(layer)))
     ordered = sorted(found, key=lambda span: (span[1], _KIND_ORDER.index(span[0]), span[2]))
-    return [(*span, found[span].encodings()) for span in ordered]
+    return [(*span, found[span]) for span in ordered]
 
 
 def _matches(text: str) -> Iterator[tuple[str, int, int]]:
