@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sigmatide.llm.support.arrays import hash_windows, ranges
-from sigmatide.llm.support.frames import Steps, per_worker, store
+from sigmatide.llm.support.arrays import hash_windows, mix, ranges, segment_sums
+from sigmatide.llm.support.frames import Steps, look_up, per_worker, store
 from sigmatide.llm.support.memo import Memo
 from sigmatide.llm.support.texts import map_blocks, select_texts
 from sigmatide.llm.templates import PRONOUN, TYPE_BITS, Reading, readings, token_reader
@@ -20,24 +20,32 @@ from sigmatide.validation import require_columns
 MAX_FILTER_BITS = 28
 # A window that more documents share is matched in several tasks.
 WINDOWS_PER_SHARD = 10_000
-_WINDOWS = "id long, template boolean, tokens long, position long, hash long, slots array<long>"
+_WINDOWS = "id long, template boolean, position long, hash long, slots array<long>"
+_WINDOW_KEY = ["hash", "template"]
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """When an item counts as leaked.
 
-    Windows of ``window`` tokens must cover ``enough_tokens`` of the item, or ``enough_share`` of a shorter one. An item
-    below the window's length must occur whole, and one below ``min_item_tokens`` is too common a phrase to be a leak. A
-    template window needs ``min_fixed_words`` besides its placeholders.
+    Only an item's own windows of ``window`` tokens count: those that at most ``max_sharing_items`` items have, unlike a
+    common instruction, or else its least shared ones. Matches must cover ``enough_tokens`` of their tokens, or
+    ``enough_share`` of fewer. A template window needs ``min_fixed_words`` besides its placeholders.
+
+    An item below the window's length must occur whole, and below ``min_template_tokens`` word for word. It is an
+    everyday phrase, and no leak, if it occurs in more than ``common_share`` of all documents and in more than
+    ``common_documents``.
     """
 
     window: int = 8
     enough_tokens: int = 13
     enough_share: float = 0.8
-    min_item_tokens: int = 5
+    max_sharing_items: int = 20
+    min_template_tokens: int = 5
     min_fixed_words: int = 2
     min_consistency: float = 0.8
+    common_share: float = 0.01
+    common_documents: int = 20
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -45,17 +53,23 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
 
     Both sides are read literally and as templates, and their windows are joined on a hash. Template windows that line
     up count only if their slots are consistent: equal values of the item must be equal in the document and distinct
-    ones distinct, in ``min_consistency`` of the slots. Items with the same text count as the one with the smallest id.
-    Rows without an id or a text match nothing.
+    ones distinct, in ``min_consistency`` of the slots. Items that read alike count as the one with the smallest id.
+    Rows without an id or a token match nothing.
     """
     require_columns(documents, "doc_id", "text")
     require_columns(benchmark, "item_id", "text")
     reader = per_worker(documents.sparkSession, token_reader)
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("id")).dropna()
     with Steps(documents.sparkSession) as steps:
-        wanted = steps.spill(_item_windows(items, reader, rules))
+        asked = steps.spill(_item_windows(items, reader, rules))
+        wanted = steps.spill(_own_windows(asked, rules, steps))
+        count, widths = wanted.agg(F.count("*"), F.collect_set(F.size("slots"))).first()
+        words = asked.where("template").select(F.explode("symbols").alias("hash"))
+        filters = _bloom_filter(wanted, count), _bloom_filter(words, count)
         texts = select_texts(documents, F.col("doc_id").alias("id")).dropna()
-        seen = steps.spill(_document_windows(texts, wanted, reader, rules))
+        seen = steps.spill(_document_windows(texts, filters, widths, reader, rules))
+        if min(widths, default=rules.window) < rules.window:
+            wanted = wanted.join(_everyday_phrases(seen, texts, rules), _WINDOW_KEY, "left_anti")
         return store(_leaks(_matching_windows(seen, wanted), rules))
 
 
@@ -73,54 +87,87 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
 
 
 def _item_windows(items: DataFrame, reader: Callable[[], Memo], rules: LeakRules) -> DataFrame:
+    """Every window of the items with its ``symbols``, and a hash of the ``whole`` reading that it is from."""
+
     def cut(blocks):
         for block in blocks:
             for reading in readings(block["text"], reader()):
                 lengths = np.diff(reading.offsets)
-                widths = np.minimum(lengths, rules.window)
-                for width in np.unique(widths[lengths >= rules.min_item_tokens]).tolist():
+                widths, shortest = np.minimum(lengths, rules.window), rules.min_template_tokens * reading.is_template
+                wholes = segment_sums(mix(reading.symbols + mix(ranges(0, lengths))).view(np.int64), reading.offsets)
+                for width in np.unique(widths[lengths >= max(shortest, 1)]).tolist():
                     starts = ranges(reading.offsets[:-1], np.where(widths == width, lengths - width + 1, 0))
-                    hashes = hash_windows(reading.symbols, width)[starts]
-                    yield _window_rows(block["id"], reading, width, starts, hashes, rules)
+                    text, starts = _usable(reading, width, starts, rules)
+                    rows = _window_rows(block["id"], reading, width, text, starts, hash_windows(reading.symbols, width))
+                    yield rows | {"whole": wholes[text], "symbols": _listed(reading.symbols, starts, width)}
+
+    return map_blocks(select_texts(items, "id"), cut, f"{_WINDOWS}, whole long, symbols array<long>")
+
 
-    return map_blocks(select_texts(items, "id"), cut, _WINDOWS)
+def _own_windows(asked: DataFrame, rules: LeakRules, steps: Steps) -> DataFrame:
+    """The windows that tell each distinct item from the others, with the number of its ``tokens`` that they span."""
+    item = ["id", "whole", "template"]
+    firsts = asked.groupBy("whole", "template").agg(F.min("id").alias("id"))
+    distinct = asked.drop("symbols").join(firsts, item).distinct()
+    sharing = steps.spill(distinct.groupBy("hash").agg(F.count_distinct("id").alias("n")))
+    in_item = Window.partitionBy(*item)
+    counted = look_up(distinct, sharing, "hash", scatter_by="id").withColumn("least", F.min("n").over(in_item))
+    own = counted.where(F.col("n") <= F.greatest("least", F.lit(rules.max_sharing_items)))
+    added = F.least(F.size("slots"), F.col("position") - F.lag("position").over(in_item.orderBy("position")))
+    return own.select(*_WINDOW_KEY, "id", "position", "slots", F.sum(added).over(in_item).alias("tokens"))
 
 
-def _document_windows(texts: DataFrame, wanted: DataFrame, reader: Callable[[], Memo], rules: LeakRules) -> DataFrame:
-    """The windows of the texts that pass a Bloom filter of the ``wanted`` ones."""
-    count, widths = wanted.agg(F.count("*"), F.collect_set(F.size("slots"))).first()
-    shared = texts.sparkSession.sparkContext.broadcast(_bloom_filter(wanted, count))
+def _document_windows(
+    texts: DataFrame, filters: tuple[np.ndarray, ...], widths: list[int], reader: Callable[[], Memo], rules: LeakRules
+) -> DataFrame:
+    """The windows of the texts that may be wanted, given Bloom filters of the items' windows and of their words."""
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
 
     def cut(blocks):
+        windows, words = shared.value
         for block in blocks:
-            for reading in readings(block["text"], reader()):
+            for reading in readings(block["text"], reader(), lambda codes: _is_set(words, codes >> 32)):
                 for width in widths:
                     hashes = hash_windows(reading.symbols, width)
-                    starts = np.flatnonzero(_is_set(shared.value, hashes))
-                    starts = starts[_is_set(shared.value, hashes[starts] >> 32)]
-                    yield _window_rows(block["id"], reading, width, starts, hashes[starts], rules)
+                    starts = np.flatnonzero(_is_set(windows, hashes))
+                    starts = starts[_is_set(windows, hashes[starts] >> 32)]
+                    yield _window_rows(block["id"], reading, width, *_usable(reading, width, starts, rules), hashes)
 
     return map_blocks(texts, cut, _WINDOWS)
 
 
+def _everyday_phrases(seen: DataFrame, texts: DataFrame, rules: LeakRules) -> DataFrame:
+    """The whole short items that so many documents hold that none can be said to have them from the benchmark."""
+    limit = max(rules.common_documents, rules.common_share * texts.select("id").distinct().count())
+    holders = seen.where(F.size("slots") < rules.window).groupBy(*_WINDOW_KEY).agg(F.count_distinct("id").alias("n"))
+    return holders.where(F.col("n") > limit)
+
+
+def _usable(reading: Reading, width: int, starts: np.ndarray, rules: LeakRules) -> tuple[np.ndarray, np.ndarray]:
+    """The texts and starts of the windows that lie within one text and hold enough fixed words."""
+    text = np.searchsorted(reading.offsets, starts, side="right") - 1
+    fixed = (reading.slots[starts[:, None] + np.arange(width)] == 0).sum(axis=1)
+    usable = (starts + width <= reading.offsets[text + 1]) & (fixed >= min(rules.min_fixed_words, width))
+    return text[usable], starts[usable]
+
+
 def _window_rows(
-    ids: pa.Array, reading: Reading, width: int, starts: np.ndarray, hashes: np.ndarray, rules: LeakRules
+    ids: pa.Array, reading: Reading, width: int, text: np.ndarray, starts: np.ndarray, hashes: np.ndarray
 ) -> dict:
-    """The windows at ``starts`` that lie within one text and hold enough fixed words."""
-    text = np.searchsorted(reading.offsets, starts, side="right") - 1
-    slots = reading.slots[starts[:, None] + np.arange(width)]
-    usable = (starts + width <= reading.offsets[text + 1]) & ((slots == 0).sum(axis=1) >= rules.min_fixed_words)
-    text, slots = text[usable], slots[usable]
     return {
         "id": ids.take(text),
         "template": np.full(len(text), reading.is_template),
-        "tokens": np.diff(reading.offsets)[text],
-        "position": starts[usable] - reading.offsets[text],
-        "hash": hashes[usable].view(np.int64),
-        "slots": pa.ListArray.from_arrays(np.arange(0, slots.size + 1, width, dtype=np.int32), slots.ravel()),
+        "position": starts - reading.offsets[text],
+        "hash": hashes[starts].view(np.int64),
+        "slots": _listed(reading.slots, starts, width),
     }
 
 
+def _listed(values: np.ndarray, starts: np.ndarray, width: int) -> pa.ListArray:
+    flat = values[starts[:, None] + np.arange(width)].ravel().view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, width, dtype=np.int32), flat)
+
+
 def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
     """Bytes with a bit set for each half of every window's hash."""
     size = 1 << min(count.bit_length() + 8, MAX_FILTER_BITS)
@@ -138,9 +185,9 @@ def _is_set(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _matching_windows(seen: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each window of a ``doc`` with each equal one of an ``item``, however many documents share it."""
-    keys, window = ["hash", "template"], F.struct("id", "tokens", "position", "slots")
-    sides = seen.select(*keys, "id", window.alias("doc")), wanted.select(*keys, window.alias("item"))
-    return join_in_shards(*sides, keys, "id", WINDOWS_PER_SHARD)
+    docs = seen.select(*_WINDOW_KEY, "id", F.struct("id", "position", "slots").alias("doc"))
+    items = wanted.select(*_WINDOW_KEY, F.struct("id", "position", "slots", "tokens").alias("item"))
+    return join_in_shards(docs, items, _WINDOW_KEY, "id", WINDOWS_PER_SHARD)
 
 
 def _leaks(matches: DataFrame, rules: LeakRules) -> DataFrame:

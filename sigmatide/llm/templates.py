@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,18 +13,20 @@ from sigmatide.llm.support.arrays import mix
 from sigmatide.llm.support.memo import Memo
 from sigmatide.llm.support.texts import joined_bytes, split_words
 
-WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
+WORD, NUMBER, NAME, UNIT, PRONOUN, NUMERAL, SUFFIX, OPERATOR = range(8)
 TYPE_BITS = 3
 
 # English numerals.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
 seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
 dozen""".split()
-# Units of length, mass, volume, time, speed, money and others. Each also counts with a final s.
+# Units of length, mass, volume, time, speed and others. Each also counts with a final s.
 UNITS = """mm cm km millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch inches foot feet ft
 yard mile acre hectare mg kg gram kilogram ounce oz pound lb ton tonne ml liter litre milliliter pint quart gallon cup
-second sec minute min hour hr day week month year mph kph dollar cent euro yen rupee peso usd eur percent degree calorie
-watt volt joule kb mb gb""".split()
+second sec minute min hour hr day week month year mph kph degree calorie watt volt joule kb mb gb""".split()
+# Words after an amount that a sign such as $ or % may stand for. Each also counts with a final s.
+AMOUNT_SUFFIXES = "dollar cent euro yen rupee peso usd eur gbp percent".split()
+OPERATORS = "+-*/^=<>×÷−"
 PRONOUNS = "he she they him her them his hers their theirs himself herself themselves".split()
 # Words that often open an English sentence, where their capital does not make them a name.
 SENTENCE_OPENERS = """a after all an and are as at before but by calculate can compute determine did do does during each
@@ -32,14 +34,20 @@ every explain find for from given how i if in is it let now of on or since so so
 this to was we what when where which while who why with write you""".split()
 
 _TYPE_OF = (
-    dict.fromkeys(NUMBER_WORDS, NUMBER)
+    dict.fromkeys(NUMBER_WORDS, NUMERAL)
     | dict.fromkeys([*UNITS, *(unit + "s" for unit in UNITS), "m", "g", "l", "h"], UNIT)
+    | dict.fromkeys([*AMOUNT_SUFFIXES, *(suffix + "s" for suffix in AMOUNT_SUFFIXES)], SUFFIX)
+    | dict.fromkeys(OPERATORS, OPERATOR)
     | dict.fromkeys(PRONOUNS, PRONOUN)
     | dict.fromkeys(SENTENCE_OPENERS, WORD)
 )
+_TYPE_MASK = (1 << TYPE_BITS) - 1
+# By a token's type, the type of the slot that it opens, and by that the slot's symbol. A sign stays as it is.
+_SLOT_TYPE = np.array([WORD, NUMBER, NAME, UNIT, PRONOUN, NUMBER, UNIT, WORD], np.uint8)
+_PLACEHOLDERS = mix(np.arange(len(_SLOT_TYPE)))
 # Chinese and Japanese have no spaces, so each of their characters is a token.
 _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
-_TOKEN = re.compile(rf"\d+(?:[.,:/]\d+)*|[{_UNSPACED}]|[^\W\d_{_UNSPACED}]+")
+_TOKEN = re.compile(rf"\d+(?:[.,:/]\d+)*|[{_UNSPACED}{re.escape(OPERATORS)}]|[^\W\d_{_UNSPACED}]+")
 
 
 class Reading(NamedTuple):
@@ -65,22 +73,53 @@ def token_reader() -> Memo:
     return Memo(token_codes, np.uint64)
 
 
-def readings(texts: pa.Array, reader: Memo) -> Iterator[Reading]:
+def readings(
+    texts: pa.Array, reader: Memo, is_known: Callable[[np.ndarray], np.ndarray] | None = None
+) -> Iterator[Reading]:
     """The literal reading of the texts, which ignores case and punctuation, and then their template.
 
-    In the template a run of placeholders of one type, such as a first and a last name, is a single slot.
+    An arithmetic sign is a token only between two numbers. Given ``is_known``, which tells the words that the other
+    side's templates hold, any other word counts as a name, as it could match nothing else. So names need no capital.
     """
     codes, offsets = reader(split_words(*joined_bytes(texts)))
-    type_mask = np.uint64((1 << TYPE_BITS) - 1)
-    yield Reading(codes | type_mask, np.zeros(len(codes), np.int64), offsets, is_template=False)
+    types = codes.astype(np.uint8) & _TYPE_MASK
+    signs = np.flatnonzero(types == OPERATOR)
+    calculating = _follows(_is_number(types), signs, offsets) & np.append(_is_number(types), False)[signs + 1]
+    if len(stray := signs[~calculating | np.isin(signs + 1, offsets)]):
+        codes, types, offsets = np.delete(codes, stray), np.delete(types, stray), _without(offsets, stray)
+    yield Reading(codes | _TYPE_MASK, np.zeros(len(codes), np.int64), offsets, is_template=False)
 
-    types = codes & type_mask
+    if is_known:
+        types += ((types == WORD) & ~is_known(codes)) * np.uint8(NAME)
+    yield _template(codes, types, offsets)
+
+
+def _template(codes: np.ndarray, types: np.ndarray, offsets: np.ndarray) -> Reading:
+    """One slot each for a run of names, of units or of pronouns, and for an amount such as "3 million euros"."""
     typed = np.flatnonzero(types != WORD)
-    continues = (types[typed - 1] == types[typed]) & ~np.isin(typed, offsets)
-    opening = typed[~continues]
+    kinds, after_number = _SLOT_TYPE[types[typed]], _follows(_is_number(types), typed, offsets)
+    after_alike = _follows(types != WORD, typed, offsets) & (types[typed - 1] == types[typed])
+    continues = np.where(types[typed] >= NUMERAL, after_number, after_alike & (kinds != NUMBER)) & (kinds != WORD)
+    opening, kinds = typed[~continues], kinds[~continues]
+    values = np.add.reduceat(mix(codes[typed]) * ~(continues & (types[typed] == SUFFIX)), np.flatnonzero(~continues))
     slots = np.zeros_like(codes)
-    slots[opening] = np.add.reduceat(mix(codes[typed]), np.flatnonzero(~continues)) << TYPE_BITS | types[opening]
-    codes[opening] = mix(types[opening])
+    slots[opening] = (values << TYPE_BITS | kinds) * (kinds != WORD)
+    codes[opening] = np.where(kinds != WORD, _PLACEHOLDERS[kinds], codes[opening])
     merged = typed[continues]
     kept = np.delete(codes, merged), np.delete(slots, merged).view(np.int64)
-    yield Reading(*kept, offsets - np.searchsorted(merged, offsets), is_template=True)
+    return Reading(*kept, _without(offsets, merged), is_template=True)
+
+
+def _is_number(types: np.ndarray) -> np.ndarray:
+    return (types == NUMBER) | (types == NUMERAL)
+
+
+def _follows(marked: np.ndarray, positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which positions come directly after a marked token of the same text."""
+    shifted = np.append(False, marked)
+    shifted[offsets] = False
+    return shifted[positions]
+
+
+def _without(offsets: np.ndarray, removed: np.ndarray) -> np.ndarray:
+    return offsets - np.searchsorted(removed, offsets)

@@ -1,5 +1,7 @@
 """Benchmark leaks. The questions are made up for the test."""
 
+import random
+
 from sigmatide.llm import decontamination
 from sigmatide.llm.decontamination import find_leaks, flag_contaminated
 from tests.llm.corpus import ODD_TEXTS, awkward, by_id, documents, prose
@@ -10,6 +12,8 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Mara", "Tobin", 12, 3, 40, "miles", "she")
 SHORT = "name the longest river on earth"
+PRICES = "{0} buys {1} pens at {2} each and pays the bill in cash."
+SUM = "Solve 12 + 7 * 3 - 44 / 2 for the total"
 
 
 def benchmark(spark, texts):
@@ -31,9 +35,19 @@ def test_copies_and_reparameterised_questions_are_found(spark):
         " ".join(ORIGINAL.split()[5:17]): None,
         "name the longest river on": None,
         "Yes.": None,
+        "Who wrote Middlemarch?": (6, True),
+        "Who wrote Emma?": None,
+        "photosynthesis": (7, True),
+        PRICES.format("Ada", 9, "7 euros"): (8, False),
+        QUESTION.format("ada", "ben", 5, 6, 7, "km", "he").lower(): (0, False),
+        "Solve 1+2*9-8 / 4 for the total": (9, False),
+        "Solve 1 + 2 + 9 + 8 + 4 for the total": None,
+        "Solve 5 for the total": None,
     }
     texts = [f"{prose(number, 30)} {passage} {prose(-number, 30)}" for number, passage in enumerate(passages)]
-    items = benchmark(spark, [ORIGINAL, SHORT, "Yes.", None, "", ORIGINAL])
+    texts += [f"{prose(number, 9)}, yes" for number in range(20)]
+    further = ["Who wrote Middlemarch?", "Photosynthesis", PRICES.format("Mara", 4, "$3"), SUM]
+    items = benchmark(spark, [ORIGINAL, SHORT, "Yes.", None, "", ORIGINAL, *further])
     leaks = find_leaks(documents(spark, texts), awkward(items))
     found = {doc_id: (row.item_id, row.verbatim) for doc_id, row in by_id(leaks).items()}
     assert found == {doc_id: leak for doc_id, leak in enumerate(passages.values()) if leak}
@@ -53,6 +67,60 @@ def test_a_passage_of_many_documents_is_found_in_every_shard(spark, monkeypatch)
     assert sorted(leaks.collect()) == [(doc_id, 1, 1.0, True) for doc_id in range(0, 150, 3)]
 
 
+def test_an_instruction_that_all_items_share_is_no_leak_and_meets_no_item(spark, monkeypatch):
+    matches, leaks_in = [], decontamination._leaks
+    monkeypatch.setattr(decontamination, "_leaks", lambda met, by: matches.append(met.count()) or leaks_in(met, by))
+    instruction = "read the following question with great care and then give the one answer that fits it best"
+    items = [f"{instruction} {prose(seed, 14)}" for seed in range(10_000)]
+    texts = [f"{instruction} please"] * 50 + [items[7], items[8].removeprefix(instruction)]
+    leaks = sorted(find_leaks(documents(spark, texts), benchmark(spark, items)).collect())
+    assert [row[:2] for row in leaks] == [(50, 7), (51, 8)] and leaks[0].coverage == 1
+    assert matches[0] < 50
+
+
+SLOT_OF = dict.fromkeys(["Ann", "Bo", "Cy", "Di"], "name") | dict.fromkeys("12345", "number")
+WORDS = "red cat sat big dog ran".split()
+
+
+def plain_coverage(item: list[str], text: list[str], slot_of: dict) -> float:
+    """Slide the item along the text, and give the share of it that consistent windows cover, or 0 if too little."""
+    width, covered = min(8, len(item)), set()
+    for shift in range(-len(item), len(text)):
+        pairs = {at: (asked, text[at + shift]) for at, asked in enumerate(item) if 0 <= at + shift < len(text)}
+        agreeing = {at for at, pair in pairs.items() if len({slot_of.get(token, token) for token in pair}) == 1}
+        windows = (set(range(start, start + width)) for start in agreeing)
+        matched = set().union(*(w for w in windows if w <= agreeing and sum(item[at] not in slot_of for at in w) >= 2))
+        slots = [pairs[at] for at in matched if item[at] in slot_of]
+        conflicts = len(set(slots)) - min((len(set(side)) for side in zip(*slots)), default=0)
+        covered |= matched if 5 * conflicts <= len(slots) else set()
+    return len(covered) / len(item) * (len(covered) >= min(13, 0.8 * len(item)))
+
+
+def test_leaks_equal_those_from_trying_every_alignment(spark):
+    dice = random.Random(0)
+
+    def sentence(pairs: int) -> list[str]:
+        return [token for _ in range(pairs) for token in (dice.choice([*SLOT_OF, *WORDS]), dice.choice(WORDS))]
+
+    def retold(item: list[str]) -> list[str]:
+        renamed = dict(zip(SLOT_OF, dice.choice([list(SLOT_OF), ["Bo", "Cy", "Di", "Ann", *"34512"]])))
+        chance = dice.choice([0, 0.05, 0.3])
+        fellows = {token: [other for other in SLOT_OF if SLOT_OF[other] == slot] for token, slot in SLOT_OF.items()}
+        told = [dice.choice(fellows[t]) if t in SLOT_OF and dice.random() < chance else renamed.get(t, t) for t in item]
+        cut = 2 * dice.randrange(len(item))
+        return sentence(3) + told[:cut] + sentence(1) + told[cut:] + sentence(3)
+
+    items = [sentence(pairs) for pairs in (3, 4, 5, 7, 9, 12, 16, 20)]
+    texts = [retold(item) for item in items for _ in range(15)]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            literal, as_template = plain_coverage(item, text, {}), plain_coverage(item, text, SLOT_OF)
+            expected += [(doc_id, item_id, max(literal, as_template), literal > 0)] * (literal + as_template > 0)
+    leaks = find_leaks(documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items)))
+    assert sorted(leaks.collect()) == expected and 40 < len(expected) < 110
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, [ORIGINAL]), benchmark(spark, [])).collect() == [(0, False, 0, 0.0)]
     assert flag_contaminated(documents(spark, []), benchmark(spark, [ORIGINAL])).isEmpty()
