@@ -6,7 +6,7 @@ import numpy as np
 
 _BINS = 32
 _RIDGE = 4.0
-_ROW_SHARE = 0.3
+_ROW_SHARE = 0.15
 _COLUMN_SHARE = 0.6
 
 
@@ -30,18 +30,24 @@ class BoostedTrees:
 
 
 def fit_trees(
-    samples: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3, seed: int = 0
+    samples: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 7, rate: float = 0.3, seed: int = 0
 ) -> BoostedTrees:
-    """Newton boosting of the logistic loss. Each tree sees a random share of the rows and of the features."""
+    """Newton boosting of the logistic loss. Each tree sees a random share of the features and of the rows.
+
+    Rows are drawn in proportion to their error and weighed against that, so the time goes to the hard ones.
+    """
     random = np.random.default_rng(seed)
     cuts = np.array([_cuts(column) for column in samples.T])
     bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, samples.T)], np.uint8)
     log_odds, grown = np.zeros(len(samples)), []
     for _ in range(trees):
-        rows = np.flatnonzero(random.random(len(samples)) < _ROW_SHARE)
+        chance = 1 / (1 + np.exp(-log_odds))
+        residuals, curvatures = labels - chance, chance * (1 - chance)
+        drawn = np.minimum(_ROW_SHARE * np.abs(residuals) / np.abs(residuals).mean(), 1)
+        rows = np.flatnonzero(random.random(len(samples)) < drawn)
         columns = random.permutation(len(cuts))[: max(1, round(_COLUMN_SHARE * len(cuts)))]
-        chance = 1 / (1 + np.exp(-log_odds[rows]))
-        features, splits, leaves = _grow(bins[columns][:, rows], labels[rows] - chance, chance * (1 - chance), depth)
+        weighed = residuals[rows] / drawn[rows], curvatures[rows] / drawn[rows]
+        features, splits, leaves = _grow(bins[columns].take(rows, axis=1), *weighed, depth)
         grown.append((columns[features], cuts[columns[features], splits], rate * leaves))
         log_odds += BoostedTrees(*(part[None] for part in grown[-1])).log_odds(samples)
     return BoostedTrees(*map(np.array, zip(*grown)))

@@ -31,7 +31,11 @@ TOKEN_CUES = {
     "comments": "comment comments reply replies respond responses discussion thread feedback reviews",
     "meta": "share sharing social follow tags meta byline",
 }
-CUES = (*TAG_CUES, *TOKEN_CUES, "hidden", "text")
+# Those of them that may also be what a section is about. An id is often made from a heading, unlike a class.
+TOPIC_WORDS = """advertising alert bottom brand branding consent cookies copyright dialog disclaimer discussion feedback
+follow form head legal links logo meta more navigation notice popular promotion rail recommended register related
+responses reviews search sharing side social sponsor subscription tabs tags thread top trending""".split()
+CUES = (*TAG_CUES, *TOKEN_CUES, "topic", "glued", "hidden", "text")
 BIT = {cue: 1 << number for number, cue in enumerate(CUES)}
 
 TAG_BITS = {tag: BIT[cue] for cue, tags in TAG_CUES.items() for tag in tags.split()}
@@ -45,20 +49,32 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "has-sidebar" or "tag-cookies" say something about an element, but not what it is.
 _MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_][\w-]+")
+# Names such as "adsbygoogle" or "rightsidebar" have no seam to split them at.
+_UNMISTAKABLE = sorted({*_TOKEN_BITS} - {*TOPIC_WORDS, *TOKEN_CUES["content"].split(), "ad", "adv", "foot", "toc"})
+_GLUED = re.compile(f"^(?:{'|'.join(_UNMISTAKABLE)})|(?:{'|'.join(word for word in _UNMISTAKABLE if word != 'ads')})$")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def attribute_bits(attributes: str) -> int:
+def attribute_bits(attributes: str, is_heading: bool = False) -> int:
     """The cues in the attributes of a start tag."""
     bits = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in _NAMING_ATTRIBUTES:
-            for token in _TOKEN.findall(_MODIFIER.sub("", value)):
-                bits |= _TOKEN_BITS.get(token.lower(), 0)
+            for token in map(str.lower, _TOKEN.findall(_MODIFIER.sub("", value))):
+                found = _token_bits(token)
+                bits |= BIT["topic"] if found and name == "id" and (is_heading or token in TOPIC_WORDS) else found
+        elif name.startswith("data-ad-"):
+            bits |= BIT["advert"]
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
             bits |= BIT["hidden"]
         elif name == MAIN_MARK:
             bits |= MARKED
     return bits
+
+
+def _token_bits(token: str) -> int:
+    if token in _TOKEN_BITS or not (part := _GLUED.search(token)):
+        return _TOKEN_BITS.get(token, 0)
+    return _TOKEN_BITS[part[0]] | BIT["glued"]

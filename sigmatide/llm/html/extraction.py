@@ -1,8 +1,9 @@
 """Extracts the main text of web pages with gradient-boosted trees over their DOM nodes."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import cache
-from itertools import compress, islice, pairwise
+from itertools import compress, count, islice, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,14 +14,35 @@ from sigmatide.llm.html.dom import Forest, parse_pages
 from sigmatide.llm.html.features import node_features, node_labels
 from sigmatide.llm.html.layouts import labelled_pages
 from sigmatide.llm.support.texts import map_blocks, select_texts, strings
+from sigmatide.sources.tables import Table
+from sigmatide.validation import require_within
 
 MAX_TRAINING_PAGES = 1000
+# Losing a block of the article is this many times worse than keeping one of clutter.
+COST_OF_LOSS = 2.0
+
+_TREE_COLUMNS = "number int, features array<long>, thresholds array<float>, leaves array<double>"
 
 
 def fit_node_model(pages: Iterable[str], max_pages: int = MAX_TRAINING_PAGES) -> BoostedTrees:
     """Learn which nodes hold main text from up to ``max_pages`` pages that carry ``cues.MAIN_MARK``."""
     forest = parse_pages(islice(pages, max_pages))
-    return fit_trees(node_features(forest), node_labels(forest))
+    labels = node_labels(forest)
+    require_within("The number of nodes marked as main text", labels.sum(), 1)
+    model = fit_trees(node_features(forest), labels)
+    return replace(model, leaves=model.leaves + np.log(COST_OF_LOSS) / len(model.leaves))
+
+
+def save_node_model(model: BoostedTrees, table: Table) -> DataFrame:
+    """Store a model with one row per tree."""
+    trees = zip(count(), model.features.tolist(), model.thresholds.tolist(), model.leaves.tolist())
+    return table.replace(table.spark.createDataFrame(list(trees), _TREE_COLUMNS).coalesce(1))
+
+
+def load_node_model(table: Table) -> BoostedTrees:
+    """The model that ``save_node_model`` stored last."""
+    _, features, thresholds, leaves = zip(*sorted(table.read().collect()))
+    return BoostedTrees(np.array(features), np.array(thresholds, np.float32), np.array(leaves))
 
 
 @cache

@@ -17,9 +17,10 @@ def node_features(forest: Forest) -> np.ndarray:
     chars = np.fromiter(map(len, forest.texts), np.int64, len(forest.texts))
     page = forest.roots[owners(np.append(forest.roots, len(chars)))]
     columns = [*_densities(forest, chars, page), *_siblings(forest, chars), *_places(forest, chars, page)]
+    columns += _core(forest, chars, page)
     for cues in (forest.cues, forest.ancestor_cues):
         columns += [cues & BIT[cue] != 0 for cue in CUES] + [cues & _CLUTTER != 0]
-    closest = _closest_cues(forest, _CLUTTER | _HEADERS | _LANDMARKS | BIT["content"])
+    closest = forest.cues[_closest(forest, _CLUTTER | _HEADERS | _LANDMARKS | BIT["content"])]
     columns += [(closest & bits != 0) & (closest & _CLUTTER == 0) for bits in (_LANDMARKS, BIT["content"], _HEADERS)]
     return np.array([*columns, closest & _CLUTTER != 0], np.float32).T
 
@@ -30,12 +31,12 @@ def node_labels(forest: Forest) -> np.ndarray:
     return forest.subtree_sums(main) > 0
 
 
-def _closest_cues(forest: Forest, bits: int) -> np.ndarray:
-    """For each node, the cues of the nearest element on its way to the root that has any of ``bits``."""
+def _closest(forest: Forest, bits: int) -> np.ndarray:
+    """For each node, the nearest element on its way to the root that has any of ``bits``, or else the root."""
     holders = np.where(forest.cues & bits != 0, np.arange(len(forest.cues)), forest.parents)
     while (holders != holders[holders]).any():
         holders = holders[holders]
-    return forest.cues[holders]
+    return holders
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -48,7 +49,10 @@ def _densities(forest: Forest, chars: np.ndarray, page: np.ndarray) -> list[np.n
     linked = forest.subtree_sums(forest.link_chars)
     prose = forest.subtree_sums(chars * (forest.ancestor_cues & BIT["prose_tag"] != 0))
     nodes = forest.ends - np.arange(len(chars))
+    # Links outweigh a heading that stands before them, if not by their length then by their number.
+    link_blocks = forest.subtree_sums((chars > 0) & (2 * forest.link_chars > chars))
     own = [leaves, _share(text, nodes), _share(linked, text), _share(text - linked, (text - linked)[page])]
+    own.append(_share(link_blocks - 1, leaves))
     return [text, _share(text, leaves), _share(prose, text), *own, *(values[forest.parents] for values in own)]
 
 
@@ -60,15 +64,36 @@ def _siblings(forest: Forest, chars: np.ndarray) -> list[np.ndarray]:
     family = np.bincount(parents, is_child, len(chars))[parents]
     paragraphs = np.bincount(parents, forest.cues & BIT["prose_tag"] != 0, len(chars))[parents]
     columns = [family, _share(paragraphs, family), _share(text, text[parents]), _share(text, largest[parents])]
+    unlinked = text - forest.subtree_sums(forest.link_chars)
     elder = np.flatnonzero(forest.ends < forest.ends[parents])
     is_prose, is_title = (forest.cues & BIT[cue] != 0 for cue in ("prose_tag", "title_tag"))
     for node, neighbour in ((elder, forest.ends[elder]), (forest.ends[elder], elder)):
-        for values in (text * is_prose, is_prose | is_title):
+        for values in (text * is_prose, is_prose | is_title, unlinked * (forest.ends - np.arange(len(chars)) <= 2)):
             columns.append(np.full(len(chars), -1))
             columns[-1][node] = values[neighbour]
     return columns
 
 
+def _core(forest: Forest, chars: np.ndarray, page: np.ndarray) -> list[np.ndarray]:
+    """How a node lies to the element whose own blocks hold the most unlinked text, whatever their tags."""
+    parents, number = forest.parents, np.arange(len(chars))
+    # What is named like clutter but holds the title, or nearly the whole page, is more likely a wrapper.
+    named, text = _closest(forest, _CLUTTER | _LANDMARKS | BIT["content"]), forest.subtree_sums(chars)
+    extent, is_titled = _share(text[named], text[page]), forest.subtree_sums(forest.cues & BIT["title_tag"])[named] > 0
+    is_clutter = (forest.cues[named] & _CLUTTER != 0) & ~is_titled & (extent < 0.9)
+    plain = np.sqrt(chars - forest.link_chars) * np.where(is_clutter, 0.1, 1)
+    held = np.bincount(parents[parents], plain, len(chars))
+    by_page = np.lexsort((-held, page))
+    core = by_page[page]
+    is_inside = (core <= number) & (number < forest.ends[core])
+    is_around = (number <= core) & (core < forest.ends)
+    leaves = np.append(0, np.cumsum(chars > 0))
+    ahead, behind = leaves[core] - leaves[forest.ends], leaves[number] - leaves[forest.ends[core]]
+    shares = _share(held, held[core])
+    deeper = forest.depths - forest.depths[core]
+    return [extent, is_titled, is_clutter, is_inside, is_around, ahead, behind, deeper, shares, shares[parents]]
+
+
 def _places(forest: Forest, chars: np.ndarray, page: np.ndarray) -> list[np.ndarray]:
     """Where a node lies in its page, and relative to the page's titles and landmarks."""
     before = np.cumsum(chars) - chars

@@ -5,11 +5,13 @@ names or neither, which makes the model learn densities and structure as well as
 """
 
 import random
+import re
 
-from sigmatide.llm.html.cues import MAIN_MARK, TOKEN_CUES
+from sigmatide.llm.html.cues import MAIN_MARK, TOKEN_CUES, TOPIC_WORDS
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
 _MISLEADING_NAMES = ("sidebar-right", "ad-free", "nav-open", "comments-open")
+_TEXT_BLOCK = re.compile(r"<(/?)(?:p|h[1-6]|section)\b")
 
 
 def labelled_pages(count: int, seed: int = 0) -> list[str]:
@@ -25,6 +27,11 @@ class _Site:
         self._busy = dice.choice([0.15, 0.4, 0.7])
 
     def page(self) -> str:
+        """Some sites know no block but ``div``."""
+        page = self._page()
+        return _TEXT_BLOCK.sub(r"<\1div", page) if not self._semantic and self._chance(0.25) else page
+
+    def _page(self) -> str:
         column = self._some(self._menu, self._advert) + self._article()
         column += self._some(self._meta, self._advert, self._sidebar, self._comments, self._form)
         if self._chance(0.5):
@@ -39,7 +46,8 @@ class _Site:
         return self._wrapped(top + self._wrapped("".join(columns)) + bottom + self._some(self._notice, self._hidden))
 
     def _article(self) -> str:
-        title = self._main(self._dice.choice(["h1"] * 8 + ["h2", "div"]), self._words(1, 14)) * self._chance(0.9)
+        headline = self._link(14) if self._chance(0.2) else self._words(1, 14)
+        title = self._main(self._dice.choice(["h1"] * 8 + ["h2", "div"]), headline) * self._chance(0.9)
         if self._chance(0.2):
             title = self._box("header", title + self._some(self._meta))
         tag, longest = self._dice.choice(["p"] * 6 + ["div"]), self._dice.choice([6, 40, 120, 120, 400])
@@ -48,13 +56,16 @@ class _Site:
             blocks = [self._main("div", "<br>".join(self._prose(longest) for _ in blocks))]
         for _ in range(self._number(1, 6) - 1):
             insert = self._insert()
-            insert += self._some(self._dice.choice([self._advert, self._sidebar, self._form, self._hidden]))
+            intruders = [self._advert, self._sidebar, self._form, self._hidden, self._further_reading]
+            insert += self._some(self._dice.choice(intruders))
             blocks.insert(self._dice.randint(1, len(blocks)), insert)
         if self._chance(0.15):
             blocks = [self._main("p", self._words(1, 20))]
         body = "".join(blocks)
-        if self._chance(0.15):
-            body = "".join(f"<section>{''.join(blocks[at : at + 4])}</section>" for at in range(0, len(blocks), 4))
+        if self._chance(0.3):
+            size, lead = self._number(1, 5), self._dice.randint(0, 2)
+            sections = (self._section("".join(blocks[at : at + size])) for at in range(lead, len(blocks), size))
+            body = "".join([*blocks[:lead], *sections])
         if self._chance(0.35):
             body = self._box("content", body)
         if self._chance(0.3):
@@ -68,6 +79,13 @@ class _Site:
         }
         return self._dice.choices(list(forms), forms.values())[0]
 
+    def _section(self, inner: str) -> str:
+        """A part of the article, whose id may name a subject that sounds like clutter."""
+        tag, heading = self._dice.choice(["section", "section", "div"]), self._main("h2", self._words(1, 6))
+        if self._chance(0.5):
+            return f'<{tag} id="{self._dice.choice(TOPIC_WORDS)}">{heading}{inner}</{tag}>'
+        return f"<{tag}>{heading * self._chance(0.5)}{inner}</{tag}>"
+
     def _insert(self) -> str:
         """Main text that is not a paragraph."""
         items = "".join(self._main("li", self._prose(25)) for _ in range(self._number(2, 8)))
@@ -76,6 +94,8 @@ class _Site:
             [
                 self._main("h2", self._words(1, 9)),
                 self._main("h3", self._words(1, 9)),
+                f'<h2 id="{self._dice.choice(TOPIC_WORDS)}" {MAIN_MARK}>{self._words(1, 9)}</h2>',
+                self._main(self._dice.choice(["p", "p", "h2"]), self._link(12)),
                 f"<ul>{items}</ul>",
                 f"<table>{row * self._number(1, 4)}</table>",
                 f"<blockquote>{self._main('p', self._prose(60))}</blockquote>",
@@ -101,6 +121,9 @@ class _Site:
 
         return self._box("sidebar", self._heading() + self._dice.choice([self._links(9), teasers(), self._line(60)]))
 
+    def _further_reading(self) -> str:
+        return f'<div id="{self._dice.choice(TOPIC_WORDS)}">{self._heading()}{self._links(9)}</div>'
+
     def _advert(self) -> str:
         return self._box("advert", self._dice.choice([self._line(), self._line() + self._link(3), self._link(12)]))
 
@@ -135,7 +158,8 @@ class _Site:
         tag = _SEMANTIC_TAGS.get(cue, tag) if self._semantic and self._chance(0.85) else tag
         named = self._chance(self._telling * (1 if tag in ("div", "section") else 0.4))
         name = self._dice.choice(TOKEN_CUES[cue].split()) if named else "box"
-        return f'<{tag} class="{name}{"-content" * (named and self._chance(0.1))}">{inner}</{tag}>'
+        name += self._dice.choice(["-content", "box", *[""] * 8]) * named
+        return f'<{tag} {self._dice.choice(["class", "class", "class", "id"])}="{name}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
         """Layout wrappers, some with names that mislead."""

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmatide.llm.decontamination import flag_contaminated
-from sigmatide.llm.html.extraction import extract_main_text
+from sigmatide.llm.html import extraction
+from sigmatide.llm.html.cues import MAIN_MARK
+from sigmatide.llm.html.layouts import labelled_pages
 from sigmatide.llm.jaccard_join import link_similar
 from sigmatide.llm.lexical_search import rank_documents
 from sigmatide.llm.line_dedup import drop_similar_lines
 from sigmatide.llm.lm_scoring import score_bytes, score_words
 from sigmatide.llm.minhash_dedup import group_near_copies
-from sigmatide.llm.packing import cut_pieces, pack_pieces
+from sigmatide.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from sigmatide.llm.periodic_runs import RUN_FIELDS, find_runs, most_repeated
 from sigmatide.llm.quality import judge_quality
 from sigmatide.llm.secret_scan import SECRET_KINDS, scan_secrets
@@ -20,6 +22,7 @@ from sigmatide.llm.token_counts import count_tokens
 from sigmatide.llm.token_shards import TokenShards, write_shards
 from sigmatide.runtime import new_work_folder
 from sigmatide.sources.market import table_path
+from sigmatide.sources.tables import OutputFolder, Table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -71,9 +74,24 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page."""
-    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+def page_texts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The main text of every page, by the default model or by the one that ``train_page_model`` stored."""
+    model = extraction.load_node_model(Table(spark, f"{model_dir}/page_model")) if model_dir else None
+    return extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"), model)
+
+
+def train_page_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_pages: int = extraction.MAX_TRAINING_PAGES
+) -> DataFrame:
+    """Fit and store as ``page_model`` a model of main text, from up to ``max_pages`` pages that are labelled with it.
+
+    A labelled page has the attribute ``data-main-text`` on every element whose own text belongs to the article.
+    Generated layouts fill the places for which there are no such pages.
+    """
+    labelled = read_corpus_table(spark, data_dir, "pages").select("html").where(F.col("html").contains(MAIN_MARK))
+    pages = [page for (page,) in labelled.distinct().orderBy(F.xxhash64("html")).limit(max_pages).collect()]
+    model = extraction.fit_node_model(pages + labelled_pages(max_pages - len(pages)), max_pages)
+    return extraction.save_node_model(model, OutputFolder(spark, output_dir, "train_page_model").table("page_model"))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +125,19 @@ def plan_sequences(
     return pack_pieces(summaries, window)
 
 
+def write_sequences(
+    documents: DataFrame,
+    table: Table,
+    window: int = 4096,
+    end_id: int = 2,
+    pad_id: int = 0,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Carry out ``plan_sequences``: make the padded sequences of token ids the content of ``table``."""
+    pieces = cut_pieces(documents, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), window, end_id)
+    return table.replace(assemble_sequences(pack_pieces(pieces, window), window, pad_id))
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds a benchmark item, as it is or with other numbers, names and units."""
     return flag_contaminated(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))

@@ -7,6 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sigmatide.llm import jobs
+from sigmatide.llm.html.boosting import fit_trees
 from sigmatide.llm.html.dom import parse_pages
 from sigmatide.llm.html.extraction import choose_nodes, default_node_model, extract_main_text, main_texts
 from sigmatide.llm.html.features import node_features, node_labels
@@ -64,6 +66,66 @@ def test_hand_written_layouts(layout):
     assert main_texts([PAGES[layout]], default_node_model()) == [MAIN_TEXT]
 
 
+LEAD = f"<h1>Tides</h1><p>{FIRST}</p>"
+# What may stand between two paragraphs of an article, and the lines of it that belong there.
+INSERTS = {
+    f'<section id="discussion"><h2>Discussion</h2><p>{CHATTER}</p></section>': ["Discussion", CHATTER],
+    f'<section id="related-work"><h2>Related work</h2><p>{CHATTER}</p></section>': ["Related work", CHATTER],
+    f'<div id="social-impact"><h3>Social impact</h3><p>{CHATTER}</p></div>': ["Social impact", CHATTER],
+    '<h2 id="legal-background">Legal background</h2>': ["Legal background"],
+    '<h3 id="the-menu">The menu</h3>': ["The menu"],
+    '<h2><a href="#results">Results</a></h2>': ["Results"],
+    '<p><a href="/report.pdf">Read the full report of the harbour board</a></p>': [
+        "Read the full report of the harbour board"
+    ],
+    "<ol><li>Moor the boat<li>Wait for low water</ol>": ["Moor the boat", "Wait for low water"],
+    "<dl><dt>Neap<dd>A weak tide at half moon</dl>": ["Neap", "A weak tide at half moon"],
+    "<table><tr><th>Port<th>Range<tr><td>Vel<td>4 m</table>": ["Port", "Range", "Vel", "4 m"],
+    "<figure><img src=a.png><figcaption>The bay at dawn</figcaption></figure>": ["The bay at dawn"],
+    "<blockquote>The sea keeps its own hours.</blockquote>": ["The sea keeps its own hours."],
+    '<div class="highlight"><pre>height = a * cos(t)</pre></div>': ["height = a * cos(t)"],
+    f'<div class="formatted downloads"><p>{CHATTER}</p></div>': [CHATTER],
+    '<div class="adsbygoogle">Buy two boats for the price of one, only this week.</div>': [],
+    '<div data-ad-slot="7"><p>Buy two boats for the price of one, only this week.</p></div>': [],
+    '<div class="inlinenewsletter"><p>Get our best stories in your inbox every morning.</p></div>': [],
+    f'<div id="related"><h3>Related</h3>{LINKS}</div>': [],
+    f'<div class="sharebar">{LINKS}</div>': [],
+    f"<aside><h3>More from us</h3>{LINKS}</aside>": [],
+    f'<section id="comments"><h3>Comments</h3><div><p>{CHATTER}</p></div></section>': [],
+    f'<ol class="commentlist"><li><p>{CHATTER}</p></ol>': [],
+}
+
+
+@pytest.mark.parametrize("opening, closing", [("<article>", "</article>"), ('<div class="post">', "</div>")])
+@pytest.mark.parametrize("insert", INSERTS, ids=lambda insert: insert[:28])
+def test_parts_within_an_article(insert, opening, closing):
+    page = f"<nav>{LINKS}</nav>{opening}{LEAD}{insert}<p>{SECOND}</p>{closing}<footer>Made with care</footer>"
+    assert main_texts([page], default_node_model()) == ["\n".join(["Tides", FIRST, *INSERTS[insert], SECOND])]
+
+
+@pytest.mark.parametrize("body", ["{}", "<div>{}</div>", "<div><div>{}</div></div>"])
+def test_pages_of_bare_divs_keep_every_paragraph(body):
+    paragraphs = [SECOND, FIRST, prose(4, 25), CHATTER]
+    story = body.format("".join(f"<div>{paragraph}</div>" for paragraph in paragraphs))
+    page = f"<div><a href='/'>Home</a> <a href='/news'>News</a></div>{story}<div><a href='/terms'>Terms</a></div>"
+    assert main_texts([page], default_node_model()) == ["\n".join(paragraphs)]
+
+
+def test_boosted_trees_learn_an_interaction_and_score_as_a_walk_down_each_tree():
+    samples = np.random.default_rng(0).integers(0, 10, (4000, 5)).astype(np.float32)
+    labels = (samples[:, 0] > 6) != (samples[:, 3] > 2)
+    model, unseen = fit_trees(samples[:3800], labels[:3800], trees=30, depth=3), samples[3800:]
+
+    def walk(sample, features, thresholds, leaves, node: int = 1) -> float:
+        while node < len(leaves):
+            node = 2 * node + int(sample[features[node]] > thresholds[node])
+        return leaves[node - len(leaves)]
+
+    trees = list(zip(model.features, model.thresholds, model.leaves))
+    assert model.log_odds(unseen) == pytest.approx([sum(walk(sample, *tree) for tree in trees) for sample in unseen])
+    assert ((model.log_odds(unseen) > 0) == labels[3800:]).all()
+
+
 def test_held_out_layouts():
     forest = parse_pages(labelled_pages(300, seed=1))
     kept = np.array(choose_nodes(forest, default_node_model().log_odds(node_features(forest))))
@@ -85,6 +147,15 @@ def test_decoding_finds_the_best_choice_without_contradictions(scores):
     assert consistent(chosen) and sum(compress(scores, chosen)) == best
 
 
+def test_a_stored_model_follows_the_labels_of_real_pages(spark, tmp_path):
+    page = "<article><p>{}</p></article><aside><p data-main-text>{}</p></aside>"
+    pages = [(number, None, page.format(prose(number, 50), prose(-number, 20))) for number in range(200)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    jobs.train_page_model(spark, tmp_path, tmp_path, max_pages=150)
+    texts = sorted(jobs.page_texts(spark, tmp_path, model_dir=tmp_path).collect())
+    assert [row.text for row in texts] == [prose(-number, 20) for number in range(200)]
+
+
 def test_odd_rows(spark):
     long = f"<nav>{LINKS}</nav><article>{f'<p>{FIRST} 🙂' * 3000}"
     texts = {None: "", "": "", f"<nav>{LINKS}</nav>": "", long: "\n".join([f"{FIRST} 🙂"] * 3000)}
