@@ -9,7 +9,7 @@ import random
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigmatide.llm.support.components import find_roots
@@ -18,6 +18,8 @@ from sigmatide.runtime import spread
 from sigmatide.validation import require_columns, require_within
 
 MEMBERS_PER_TILE = 128
+# Up to this many strays of a pivot simply meet all its members, which bounds the comparisons of each line.
+MAX_PLAIN_STRAYS = 1024
 
 # In UTF-32 a shingle is found without scanning the line.
 _CHARACTER_BYTES = 4
@@ -191,23 +193,58 @@ def _against_pivots(candidates: DataFrame, texts: DataFrame, similarity: LineSim
 def _links_between_members(members: DataFrame, roots: DataFrame, similarity: LineSimilarity, steps: Steps) -> DataFrame:
     """Links between the components of lines that share a bucket, exactly, from their differences to its pivot.
 
-    Only members outside a pivot's largest component have to look for partners. They meet its members in tiles of
-    bounded size, where two cheap upper bounds on the overlap rule out most pairs.
+    Only strays, the members outside a pivot's largest component, have to look for partners. Where they are many, as
+    among lines filled into one template, the members are first regrouped by what two of them would have to share.
     """
     labels = roots.select(F.col("node").alias("line"), "root", F.lit(1).alias("n"))
     labelled = look_up(members, labels, "line", scatter_by="pivot").drop("n")
-    labelled = labelled.withColumn("root", F.coalesce("root", "line"))
+    labelled = labelled.withColumns({"root": F.coalesce("root", "line"), "circle": F.col("pivot")})
+    unsettled, circles = _in_unsettled_circles(labelled, steps)
+    is_crowded = F.col("strays") > MAX_PLAIN_STRAYS
+    if not circles.where(is_crowded).isEmpty():
+        crowded = steps.spill(unsettled.where(is_crowded).select(*members.columns, "root"))
+        regrouped, _ = _in_unsettled_circles(_by_shared_extras(crowded, similarity, steps), steps)
+        unsettled = unsettled.where(~is_crowded).unionByName(regrouped.join(crowded, ["pivot", "line", "root"]))
+    return _compare_in_tiles(unsettled, similarity)
+
+
+def _in_unsettled_circles(members: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """The members of every ``circle`` that has ``strays``, with its size ``n`` and ``main`` root; and the circles."""
     sizes = F.sum("count").alias("n"), (F.sum("count") - F.max("count")).alias("strays")
-    parts = labelled.groupBy("pivot", "root").count()
-    pivots = parts.groupBy("pivot").agg(*sizes, F.max_by("root", "count").alias("main"))
-    pivots = steps.spill(pivots.where((F.col("strays") > 0) | (F.col("n") >= HOT_KEY_ROWS)))
-    unsettled = look_up(labelled, pivots, "pivot", scatter_by="line").where(F.col("strays") > 0)
+    parts = members.groupBy("circle", "root").count()
+    circles = parts.groupBy("circle").agg(*sizes, F.max_by("root", "count").alias("main"))
+    circles = steps.spill(circles.where((F.col("strays") > 0) | (F.col("n") >= HOT_KEY_ROWS)))
+    return look_up(members, circles, "circle", scatter_by="line").where(F.col("strays") > 0), circles
 
+
+def _by_shared_extras(members: DataFrame, similarity: LineSimilarity, steps: Steps) -> DataFrame:
+    """Each ``line`` of a ``pivot`` once for each smaller ``circle`` that it joins; any two similar ones share one.
+
+    What a line lacks, and the sizes of the others, tell how many of its extra shingles a partner must have too. Of so
+    many, one is beyond its commonest few, and those rarer ones name its circles. Lines that need none share one more.
+    """
+    sizes = members.groupBy("pivot").agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
+    sized, percent = look_up(members, steps.spill(sizes), "pivot", scatter_by="line"), similarity.percent
+    partner = F.greatest("smallest", F.ceil(percent * F.col("size").cast("long") / 100))
+    needed = F.ceil(percent * (partner + F.col("size")) / (100 + percent)) - F.col("pivot_size") + F.size("lacking")
+    member, needy = ["pivot", "line", "root"], sized.withColumn("needed", needed)
+
+    extras = needy.where(F.col("needed") <= F.size("extra")).select(*member, "needed", F.explode("extra").alias("own"))
+    extras = extras.select(*member, "needed", F.xxhash64("pivot", "own").alias("circle"))
+    holders = steps.spill(extras.groupBy("circle").agg(F.count("*").alias("n")).where(F.col("n") > 1))
+    shared = look_up(extras, holders, "circle", scatter_by="line").dropna(subset="n")
+    place = F.row_number().over(Window.partitionBy("pivot", "line").orderBy(F.desc("n"), "circle"))
+    rarer = shared.withColumn("place", place).where("place >= needed").select(*member, "circle")
+    return steps.spill(rarer.union(needy.where("needed <= 0").select(*member, F.xxhash64("pivot"))))
+
+
+def _compare_in_tiles(unsettled: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """A circle's strays meet its members in tiles of bounded size, where two cheap bounds rule out most pairs."""
     row_count, column_count = (F.ceil(F.col(name) / MEMBERS_PER_TILE) for name in ("n", "strays"))
     all_rows, all_columns = (F.explode(F.sequence(F.lit(0), count - 1)) for count in (row_count, column_count))
     hosts = unsettled.withColumns({"row": F.pmod("line", row_count), "column": all_columns})
     guests = unsettled.where("root != main").withColumns({"row": all_rows, "column": F.pmod("line", column_count)})
-    tile = ["pivot", "row", "column"]
+    tile = ["circle", "row", "column"]
     met = spread(guests, *tile).alias("guest").hint("merge").join(hosts.alias("host"), tile)
 
     linked = met.where("(guest.root < host.root OR host.root = host.main) AND guest.bands & host.bands != 0")

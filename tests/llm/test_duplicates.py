@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from sigmatide.llm import line_dedup
 from sigmatide.llm.jaccard_join import link_similar
 from sigmatide.llm.line_dedup import LineSimilarity, drop_similar_lines, redundant_lines
@@ -69,7 +71,9 @@ def test_one_line_of_each_component_stays(spark):
         assert (rows[doc_id].n_removed, rows[doc_id].line) == (sum(place[0] == doc_id for place in gone), "mine")
 
 
-def test_lines_that_are_near_each_other_but_not_their_pivot_link(spark, large_corpus_plans, monkeypatch):
+@pytest.mark.parametrize("strays", [1, 1000])
+def test_lines_that_are_near_each_other_but_not_their_pivot_link(spark, large_corpus_plans, monkeypatch, strays):
+    monkeypatch.setattr(line_dedup, "MAX_PLAIN_STRAYS", strays)
     monkeypatch.setattr(line_dedup, "MEMBERS_PER_TILE", 8)
     pivot = prose("pivot", 50)
     cousins = [edited(edited(pivot, family, 5), seed, 1) for family in range(12) for seed in range(4)]
@@ -79,6 +83,20 @@ def test_lines_that_are_near_each_other_but_not_their_pivot_link(spark, large_co
     )
 
 
+def test_lines_of_one_template_meet_only_those_that_could_be_similar(spark, monkeypatch):
+    dice, template = random.Random(0), "Your order {} has left our warehouse and is on its way to you, thank you"
+    ids = [dice.randbytes(8).hex() for _ in range(700)]
+    texts = list(map(template.format, ids + [f"{ids[number][:-1]}_" for number in range(20)]))
+    from_all_pairs = set(redundant_lines(documents(spark, texts), LineSimilarity(percent=75)).collect())
+    assert from_all_pairs <= {(doc_id, 0) for doc_id in range(700, 720)} and len(from_all_pairs) > 15
+
+    compared, compare = [], line_dedup._compare_in_tiles
+    monkeypatch.setattr(line_dedup, "MAX_PLAIN_STRAYS", 10)
+    monkeypatch.setattr(line_dedup, "_compare_in_tiles", lambda a, b: compared.extend(a.collect()) or compare(a, b))
+    assert set(redundant_lines(documents(spark, texts), LineSimilarity(percent=75)).collect()) == from_all_pairs
+    assert sum(row.strays for row in compared) < 20 * len(texts)
+
+
 def test_recall_at_the_threshold(spark):
     dice = random.Random(0)
     lines = ["".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=109)) for _ in range(2000)]
