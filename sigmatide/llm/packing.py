@@ -72,11 +72,15 @@ def pack_pieces(pieces: DataFrame, window: int, pieces_per_pool: int = PIECES_PE
 
 
 def assemble_sequences(placed: DataFrame, window: int, pad_id: int) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to ``window``, ``n_tokens`` before padding, and ``piece_offsets``."""
+    """One row per sequence: its ``ids``, ``n_tokens`` before padding, and ``piece_offsets``.
+
+    A sequence is padded to ``window``, unless its length is a power of two and so suits a batch as it is.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-    padded = F.rpad(ids, window * TOKEN_ID.itemsize, F.lit(np.array(pad_id, TOKEN_ID).tobytes()))
+    length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens").cast("int")).otherwise(window)
+    padded = F.rpad(ids, length * TOKEN_ID.itemsize, F.lit(np.array(pad_id, TOKEN_ID).tobytes()))
     offsets = F.col("pieces.offset").alias("piece_offsets")
     return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", offsets)
 

@@ -1,6 +1,8 @@
 """Intermediate tables, look-ups and running totals that hold at any size and under any skew."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -41,9 +43,23 @@ class Steps(Scratch):
                     session.set(name, before)
 
 
+_keeper: ContextVar[Steps | None] = ContextVar("keeper", default=None)
+
+
 def store(frame: DataFrame) -> DataFrame:
-    """Store a step that a lazy result still reads, and that therefore stays in the shared folder."""
-    return Steps(frame.sparkSession).spill(frame)
+    """Store a step that a lazy result still reads. Outside ``releasing_stored`` it stays in the shared folder."""
+    return (_keeper.get() or Steps(frame.sparkSession)).spill(frame)
+
+
+@contextmanager
+def releasing_stored(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, all that operators ``store`` within. Their results must be used up by then."""
+    with Steps(spark) as steps:
+        token = _keeper.set(steps)
+        try:
+            yield
+        finally:
+            _keeper.reset(token)
 
 
 def one_row_each(documents: DataFrame) -> DataFrame:

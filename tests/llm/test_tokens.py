@@ -120,11 +120,18 @@ def test_packing_places_every_id_once_without_gaps(spark, word_tokenizer_file, w
         assert sum(parts, []) == expected[doc_id] and all(len(part) == 128 for part in parts[:-1])
     assert {(row.doc_id, row.doc_tokens) for row in rows} == set(enumerate(map(len, expected)))
     assert {row.pool for row in rows} == {"mine"}
-    assert all(packed[number][row.n_tokens :] == [9] * (128 - row.n_tokens) for number, row in sequences.items())
+    for number, row in sequences.items():
+        assert packed[number][row.n_tokens :] == [9] * (128 - row.n_tokens) * (row.n_tokens.bit_count() > 1)
     assert sum(row.n_tokens for row in sequences.values()) == sum(map(len, expected)) > 0.95 * 128 * len(sequences)
     assert sorted(sequences) == list(range(len(sequences)))
 
 
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
+    pieces = [(length, length, 0, bytes(4 * length)) for length in (3, 4)]
+    sequences = assemble_sequences(spark.createDataFrame(pieces, ["sequence_id", "length", "offset", "ids"]), 8, 9)
+    assert [ids_in(row.ids) for row in sorted(sequences.collect())] == [[0] * 3 + [9] * 5, [0] * 4]
+
+
 def test_tied_pieces_are_packed_alike_under_any_layout(spark):
     pieces = spark.range(40).selectExpr("id AS doc_id", "0L AS start", "3 + id % 2 AS length")
     assert sorted(pack_pieces(pieces, 10).collect()) == sorted(pack_pieces(pieces.repartition(7), 10).collect())
