@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from sigmatide.llm.decontamination import flag_contaminated
 from sigmatide.llm.jaccard_join import link_similar
-from sigmatide.llm.jobs import plan_sequences, read_corpus_table
+from sigmatide.llm.jobs import plan_sequences, read_corpus_table, write_sequences
 from sigmatide.llm.line_dedup import drop_similar_lines
-from sigmatide.llm.quality import judge_quality
-from sigmatide.llm.support.frames import Steps, one_row_each, store
+from sigmatide.llm.quality import QualityRules, judge_quality
+from sigmatide.llm.support.frames import Steps, one_row_each, releasing_stored, store
+from sigmatide.sources.tables import Table
+
+# A text that keeps less than this share of its characters was mostly a copy, and what is left is its edited lines.
+MIN_SHARE_LEFT = 0.5
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,10 +28,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all similar lines and update ``n_chars``.
 
-    A document that thereby loses all its words goes. A null or empty text has no lines to lose and stays as it is.
+    What is left of a near copy would no longer link with its original in the next stage. So a shortened document goes
+    if it keeps less than ``MIN_SHARE_LEFT`` of its text, or fewer words than the quality rules ask for. A document that
+    loses no line stays as it is, and so does a null or empty text.
     """
-    nested = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
-    cleaned = drop_similar_lines(nested).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    rest = F.struct("*").dropFields("text").alias("rest")
+    has_enough_words = F.col("text").rlike(rf"^(?:\s*+\S++){{{QualityRules().min_words}}}")
+    stands_alone = has_enough_words & (F.length("text") >= MIN_SHARE_LEFT * F.col("before"))
+    shortened = drop_similar_lines(docs.select("doc_id", "text", F.length("text").alias("before"), rest))
+    cleaned = shortened.where((F.col("n_removed") == 0) | stands_alone)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(*(changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns))
 
@@ -59,14 +68,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all ``STAGES`` to the ``documents`` in ``sf_dir``, storing each result as Parquet for the next to read."""
-    *cleaning, (_, last) = STAGES
+    _, last = STAGES[-1]
+    with Steps(spark) as steps:
+        return store(last(spark, _cleaned(spark, sf_dir, steps), sf_dir))
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, but carry the plan out: write the token ids to the table ``sequences``, and return it."""
     with Steps(spark) as steps:
-        docs, earlier = read_corpus_table(spark, sf_dir), ()
-        for _, stage in cleaning:
+        return write_sequences(_cleaned(spark, sf_dir, steps), Table(spark, f"{output_dir}/sequences"))
+
+
+def _cleaned(spark: SparkSession, sf_dir: str, steps: Steps) -> DataFrame:
+    """The documents that all stages but the last leave. Once a result is stored, all that led to it is removed."""
+    docs, earlier = read_corpus_table(spark, sf_dir), ()
+    for _, stage in STAGES[:-1]:
+        with releasing_stored(spark):
             docs = steps.spill(stage(spark, docs, sf_dir))
-            steps.release(*earlier)
-            earlier = (docs,)
-        return store(last(spark, docs, sf_dir))
+        steps.release(*earlier)
+        earlier = (docs,)
+    return docs
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
