@@ -1,9 +1,14 @@
 """The corpus pipeline, on made-up documents with one case for each stage."""
 
+from pathlib import Path
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sigmatide import runtime
+from sigmatide.sources.tables import Table
 from tests.llm.corpus import ODD_TEXTS, awkward, by_id, documents, prose
 
 QUESTION = prose("question", 30)
@@ -16,17 +21,32 @@ def folder(spark, tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_every_stage_takes_effect(spark, folder, word_ids):
+def test_every_stage_takes_effect(spark, folder, word_ids, monkeypatch):
     clean, footer = [prose(seed, 150) for seed in range(20)], prose("footer", 12)
     short, copy, rewrapped = "too short", clean[2], clean[3].replace(" ", "\n", 2).replace(" the ", "\nthe ")
     leak = f"{prose('leak', 100)} {QUESTION}"
     texts = [f"{clean[0]}\n{footer}", f"{clean[1]}\n{footer}", *clean[2:], short, copy, rewrapped, leak, None]
+    texts += [f"{clean[4]}\n{prose('mostly a copy', 60)}", f"{footer}\n{prose('too little left', 45)}"]
     documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: f"{folder}/shared")
     pieces = corpus_pipeline.run(spark, folder).collect()
+    assert len(list(Path(folder).glob("shared/spill-*"))) <= 3
     expected = {doc_id: len(word_ids(text)) + 1 for doc_id, text in enumerate([texts[0], *clean[1:]])}
     assert {piece.doc_id: piece.length for piece in pieces} == expected
 
 
+def test_training_data_is_written_and_read_back(spark, folder, word_ids, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    texts = [prose(0, 300), prose("long", 200_000), QUESTION]
+    documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    corpus_pipeline.write_training_data(spark, folder, folder)
+    sequences = Table(spark, f"{folder}/sequences").read().collect()
+    pieces = [np.split(np.frombuffer(row.ids, "<u4")[: row.n_tokens], row.piece_offsets[1:]) for row in sequences]
+    encoded = [[*word_ids(text), 2] for text in texts[:2]]
+    expected = [ids[start : start + 4096] for ids in encoded for start in range(0, len(ids), 4096)]
+    assert sorted(piece.tolist() for own in pieces for piece in own) == sorted(expected)
+
+
 @pytest.mark.parametrize("name", list(STAGES)[:-1])
 def test_cleaning_stages_keep_their_columns_on_odd_rows(spark, folder, name):
     texts = [*ODD_TEXTS, prose(0, 500), "again\n\n" * 30_000]
@@ -35,7 +55,8 @@ def test_cleaning_stages_keep_their_columns_on_odd_rows(spark, folder, name):
     result = STAGES[name](spark, docs, folder)
     rows = by_id(result)
     assert result.dtypes == docs.dtypes
-    assert sorted(rows) == ([len(ODD_TEXTS)] if name == "quality_rules" else list(range(len(texts))))
+    cut_too_short = {len(ODD_TEXTS) - 1, len(texts) - 1} if name == "line_dedup" else set()
+    assert set(rows) == ({len(ODD_TEXTS)} if name == "quality_rules" else set(range(len(texts))) - cut_too_short)
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows.values())
     assert {(row.kept, row.n_removed, row.document) for row in rows.values()} == {("mine",) * 3}
 
