@@ -1,6 +1,7 @@
 """Scores documents with a context-tree model of bytes, and with a word unigram model as its baseline."""
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -9,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmatide.llm import context_tree
-from sigmatide.llm.support.arrays import offsets_of
 from sigmatide.llm.support.counts import count_keys, sum_by_document
 from sigmatide.llm.support.frames import Steps, store
-from sigmatide.llm.support.texts import byte_grams, joined_bytes, split_words
+from sigmatide.llm.support.texts import byte_grams, joined_bytes, words_by_stretch
 from sigmatide.validation import require_columns, require_within
 
 _END_TOKEN = 0
@@ -55,7 +55,7 @@ def score_words(documents: DataFrame, learn_from: Column, smoothing: float = 0.1
     return sums.select("doc_id", *sizes, F.lit(total).cast("long").alias("train_tokens"), "base_score")
 
 
-def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(*joined_bytes(texts, lower=True))
-    keys = np.insert(words.hashes().view(np.int64), words.offsets[1:], _END_TOKEN)
-    return keys, offsets_of(np.diff(words.offsets) + 1)
+def _word_keys(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for words in words_by_stretch(*joined_bytes(texts, lower=True)):
+        yield words.hashes().view(np.int64), words.offsets
+    yield np.full(len(texts), _END_TOKEN), np.arange(len(texts) + 1)

@@ -1,6 +1,7 @@
 """Rejects documents that are too short, too repetitive, or outside the perplexity band of their language."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmatide.llm import kneser_ney
-from sigmatide.llm.support.arrays import hash_windows, mix, owners, segment_sums
+from sigmatide.llm.support.arrays import GOLDEN, mix, offsets_of, owners, segment_sums
 from sigmatide.llm.support.frames import look_up, store
-from sigmatide.llm.support.texts import Slices, is_space, joined_bytes, map_blocks, select_texts, split_words
+from sigmatide.llm.support.texts import is_space, joined_bytes, map_blocks, select_texts, words_by_stretch
 from sigmatide.validation import require_columns
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -43,7 +44,8 @@ def judge_quality(
     ``bits_per_word``, the binary logarithm of its perplexity, lies from ``min_bits`` to ``max_bits``: noise lies above
     that band and formulaic filler below. Only words with a letter or digit share the bits, so that separators cannot
     dilute them. The model is counted on all documents, or on those where ``learn_from`` is true. A language's band
-    follows from the exact median, to a hundredth of a bit, of its documents that pass the base rules.
+    follows from the exact median, to a hundredth of a bit, of its documents that pass the base rules. Its n-grams are
+    bytes, so the model judges spelling and hardly sees word order: a text whose words are shuffled passes.
 
     A null or empty text has no words and fails. A null ``lang`` is a language of its own, and a tie with a band's edge
     is kept. Texts of any length are measured in full. Rows that repeat a ``doc_id`` all feed the model but give one
@@ -85,30 +87,31 @@ def measure_texts(documents: DataFrame) -> DataFrame:
 
 
 def _measure(texts: pa.Array) -> tuple:
-    data, offsets = joined_bytes(texts)
-    words = split_words(data, offsets)
-    word_chars = segment_sums((data & 0xC0 != 0x80) & ~is_space(data), offsets)
-    symbols = [len(text) - len(text.translate(None, _SYMBOLS)) for text in texts.to_pylist()]
-    spelled = segment_sums(np.logical_or.reduceat(_IS_ALPHANUMERIC[data], words.starts), words.offsets)
-    sizes = pc.binary_length(texts), spelled, np.diff(words.offsets)
-    return *sizes, word_chars, symbols, _repeated_lines(words, offsets), _repeated_words(words)
-
-
-def _repeated_lines(words: Slices, text_offsets: np.ndarray) -> np.ndarray:
-    ends = np.flatnonzero(words.data == ord("\n"))
-    worded = np.diff(np.searchsorted(words.starts, ends), prepend=0) > 0
-    starts = np.append(0, ends[:-1] + 1)[worded]
-    lines = Slices(words.data, starts, ends[worded], np.searchsorted(starts, text_offsets))
-    later = np.ones(len(starts), bool)
-    later[np.unique(lines.hashes() + mix(owners(lines.offsets)), return_index=True)[1]] = False
-    return segment_sums(later, lines.offsets)
-
-
-def _repeated_words(words: Slices) -> np.ndarray:
-    text = owners(words.offsets)
-    starts = np.flatnonzero(text[: 1 - _REPEAT_WINDOW] == text[_REPEAT_WINDOW - 1 :])
-    windows = hash_windows(words.hashes(), _REPEAT_WINDOW)[starts] + text[starts].view(np.uint64)
-    _, kinds, counts = np.unique(windows, return_inverse=True, return_counts=True)
-    covered = np.zeros(len(text), bool)
-    covered[starts[counts[kinds] > 1, None] + np.arange(_REPEAT_WINDOW)] = True
-    return segment_sums(covered, words.offsets)
+    symbols, repeated_lines = zip(*map(_symbols_and_repeated_lines, texts.to_pylist()))
+    spelled, counts, chars = np.zeros((3, len(texts)), np.int64)
+    windows, hashes = [], np.zeros(_REPEAT_WINDOW - 1, np.uint64)
+    for words in words_by_stretch(*joined_bytes(texts)):
+        data, firsts = words.data, np.append(words.starts, len(words.data))[words.offsets]
+        spelled += segment_sums(np.logical_or.reduceat(_IS_ALPHANUMERIC[data], words.starts), words.offsets)
+        counts += np.diff(words.offsets)
+        chars += segment_sums((data & 0xC0 != 0x80) & ~is_space(data), firsts)
+        # A word's hash depends on its text, so only windows within one text can be equal.
+        hashes = np.append(hashes[1 - _REPEAT_WINDOW :], words.hashes() + mix(owners(words.offsets)))
+        shifted = (hashes[step : step + len(words.starts)] for step in range(_REPEAT_WINDOW))
+        windows.append(reduce(lambda earlier, word: earlier * GOLDEN + word, shifted))
+    repeated_words = segment_sums(_in_repeated_windows(windows), offsets_of(counts))
+    return pc.binary_length(texts), spelled, counts, chars, symbols, repeated_lines, repeated_words
+
+
+def _symbols_and_repeated_lines(text: bytes) -> tuple[int, int]:
+    lines = list(filter(bytes.strip, text.split(b"\n")))
+    return len(text) - len(text.translate(None, _SYMBOLS)), len(lines) - len(set(lines))
+
+
+def _in_repeated_windows(windows: list[np.ndarray]) -> np.ndarray:
+    """From the hashes of the windows that end at each word, whether the word lies in one that occurs again."""
+    ordered = np.concatenate(windows)
+    ordered.sort()
+    repeats = np.append(ordered[1:][ordered[1:] == ordered[:-1]], np.uint64(2**64 - 1))
+    ends = np.concatenate([repeats[np.searchsorted(repeats, some)] == some for some in windows])
+    return reduce(np.logical_or, (np.roll(ends, -step) for step in range(_REPEAT_WINDOW)))

@@ -1,18 +1,18 @@
 """Counts 64-bit keys, such as words or n-grams, over a corpus, and sums a model's values for them per document."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigmatide.llm.support.arrays import SortedHashes, mix, runs, segment_sums
+from sigmatide.llm.support.arrays import SortedHashes, mix, offsets_of, runs, segment_sums
 from sigmatide.llm.support.frames import most_frequent, store
 from sigmatide.llm.support.texts import map_blocks, select_texts
 
-# Takes a block's texts and gives their keys and each text's offsets among them.
-KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+# Takes a block's texts and gives, a bounded number at a time, their keys and each text's offsets among those.
+KeysOf = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 MAX_KEYS_IN_TASK = 1 << 20
 MAX_BROADCAST_KEYS = 1 << 21
@@ -23,8 +23,7 @@ def count_keys(documents: DataFrame, keys_of: KeysOf, learn_from: Column) -> Dat
 
     def count(blocks):
         tallies = []
-        for block in blocks:
-            keys, offsets = keys_of(block["text"])
+        for block, (keys, offsets) in ((block, some) for block in blocks for some in keys_of(block["text"])):
             training = np.repeat(block["learn"].to_numpy(zero_copy_only=False), np.diff(offsets))
             for weight, chosen in ((1, keys[training]), (0, keys[~training])):
                 distinct, counts = np.unique(chosen, return_counts=True)
@@ -66,12 +65,17 @@ def sum_by_document(documents: DataFrame, keys_of: KeysOf, model: DataFrame) ->
         known, values = shared.value
         index = SortedHashes(known)
         for block in blocks:
-            keys, offsets = keys_of(block["text"])
-            positions = index.find(mix(keys))
-            rare = np.flatnonzero(positions == len(known))
-            left = pa.ListArray.from_arrays(np.searchsorted(rare, offsets).astype(np.int32), keys[rare])
-            sums = {name: segment_sums(values[name][positions], offsets) for name in names}
-            yield {"doc_id": block["doc_id"], "n_keys": np.diff(offsets), "rare": left, **sums}
+            sums, rare = dict.fromkeys(["n_keys", "n_rare", *names], 0), []
+            for keys, offsets in keys_of(block["text"]):
+                positions = index.find(mix(keys))
+                missing = np.flatnonzero(positions == len(known))
+                rare.append(keys[missing])
+                sums["n_keys"] += np.diff(offsets)
+                sums["n_rare"] += np.diff(np.searchsorted(missing, offsets))
+                for name in names:
+                    sums[name] += segment_sums(values[name][positions], offsets)
+            left = pa.ListArray.from_arrays(offsets_of(sums.pop("n_rare")), np.concatenate(rare))
+            yield {"doc_id": block["doc_id"], "rare": left, **sums}
 
     schema = "doc_id long, n_keys long, rare array<long>, " + ", ".join(f"{name} double" for name in names)
     sums = map_blocks(select_texts(documents, "doc_id"), add_up, schema).dropDuplicates(["doc_id"])

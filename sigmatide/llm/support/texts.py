@@ -1,5 +1,6 @@
 """Hands texts to tasks in blocks of bounded size, and finds their words and byte n-grams there."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from sigmatide.llm.support.arrays import eight_bytes, hash_slices, offsets_of, r
 from sigmatide.validation import require_columns
 
 BLOCK_BYTES = 1 << 20
+# Words and grams take many times the memory of their text, so those of a long one are made a stretch at a time.
+STRETCH_BYTES = 1 << 21
 # This byte never occurs in UTF-8, so it can stand before and after a text.
 TEXT_BOUNDARY = b"\xff"
 
@@ -100,12 +103,26 @@ def split_words(
     return Slices(data, starts, ends, np.searchsorted(starts, text_offsets))
 
 
-def byte_grams(texts: pa.Array, order: int, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte of each text and at its closing boundary, and each text's offsets.
+def words_by_stretch(data: np.ndarray, text_offsets: np.ndarray) -> Iterator[Slices]:
+    """``split_words`` for one stretch after the other. Each ends with a word, and has offsets for all the texts."""
+    start = 0
+    while start < len(data):
+        end = re.compile(rb"\s").search(data, min(start + STRETCH_BYTES, len(data)) - 1).end()
+        yield split_words(data[start:end], text_offsets - start)
+        start = end
+
+
+def byte_grams(texts: pa.Array, order: int, lower: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A stretch at a time, the n-gram that ends at each byte and closing boundary of a text, and the texts' offsets.
 
     A gram is a number whose lowest byte is the oldest. Boundary bytes fill the context before a text's start.
     """
     data, offsets = joined_bytes(texts, TEXT_BOUNDARY * order, lower)
-    grams = eight_bytes(np.roll(data, order - 1))[:-1] & np.uint64((1 << 8 * order) - 1)
     filler = ranges(offsets[1:] - (order - 1), np.full(len(texts), order - 1))
-    return np.delete(grams, filler).view(np.int64), offsets - (order - 1) * np.arange(len(offsets))
+    offsets = offsets - (order - 1) * np.arange(len(offsets))
+    for start in range(0, len(data), STRETCH_BYTES):
+        stretch = np.append(data[np.arange(start - order + 1, start)], data[start : start + STRETCH_BYTES])
+        grams = eight_bytes(stretch)[:-order] & np.uint64((1 << 8 * order) - 1)
+        grams = np.delete(grams, filler[filler // STRETCH_BYTES == start // STRETCH_BYTES] - start)
+        yield grams.view(np.int64), offsets.clip(0, len(grams))
+        offsets = offsets - len(grams)

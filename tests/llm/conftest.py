@@ -2,7 +2,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from sigmatide.llm import jobs
-from sigmatide.llm.support import counts, frames
+from sigmatide.llm.support import counts, frames, texts
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +24,4 @@ def large_corpus_plans(monkeypatch):
     monkeypatch.setattr(frames, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(counts, "MAX_BROADCAST_KEYS", 20)
     monkeypatch.setattr(counts, "MAX_KEYS_IN_TASK", 50)
+    monkeypatch.setattr(texts, "STRETCH_BYTES", 97)

@@ -2,15 +2,18 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sigmatide.llm import kneser_ney
+from sigmatide.llm import kneser_ney, quality
 from sigmatide.llm.lm_scoring import score_bytes, score_words
-from sigmatide.llm.quality import MEASURES, judge_quality
+from sigmatide.llm.quality import MEASURES, judge_quality, measure_texts
+from sigmatide.llm.support.texts import byte_grams
 from tests.llm.corpus import ODD_TEXTS, awkward, by_id, documents, prose, words_of
 
 TEXTS = [*(prose(seed, 60 + 5 * seed) for seed in range(30)), *ODD_TEXTS]
@@ -84,6 +87,21 @@ def test_quality_rules(spark):
     assert [rows[doc_id].kept for doc_id in range(9, len(texts))] == [True] * 30 + [False] * len(ODD_TEXTS)
 
 
+def test_measures_reach_across_the_stretches_of_a_text(spark, large_corpus_plans):
+    rows = sorted(measure_texts(documents(spark, TEXTS)).select("doc_id", *MEASURES).collect())
+    assert [row[1:] for row in rows] == list(map(plain_measures, TEXTS))
+
+
+def test_a_long_text_is_measured_and_cut_into_grams_in_a_few_times_its_size():
+    text = "\n".join(prose(seed, 1000) for seed in range(10)) * 500
+    texts = pa.array([text], pa.binary())
+    tracemalloc.start()
+    n_words, n_grams = quality._measure(texts)[2], sum(len(grams) for grams, _ in byte_grams(texts, 4))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (n_words, n_grams) == (5_000_000 - 499, len(text) + 1) and peak < 8 * len(text)
+
+
 def plain_context_tree(grams: Counter, depth: int):
     """The bits of a gram's last byte, as the ratio of the weighted probabilities with and without it."""
     counts, children = defaultdict(lambda: [0, 0]), defaultdict(set)
