@@ -25,16 +25,18 @@ TOKEN_CUES = {
     "header": "header masthead head top topbar logo brand branding banner",
     "footer": "footer foot bottom copyright legal colophon contentinfo imprint",
     "sidebar": "sidebar side aside rail widget complementary related recommended popular trending teaser more",
-    "advert": "ad ads adv advert advertisement advertising adslot sponsor sponsored promo promotion",
+    "advert": "ad ads adv advert advertisement advertising adslot sponsor sponsored promo promotion adsense taboola",
     "notice": "cookie cookies consent gdpr notice alert popup modal overlay dialog disclaimer paywall notification",
     "form": "form search login signup subscribe subscription newsletter register",
-    "comments": "comment comments reply replies respond responses discussion thread feedback reviews",
+    "comments": "comment comments reply replies respond responses discussion thread feedback reviews disqus",
     "meta": "share sharing social follow tags meta byline",
 }
-# Those of them that may also be what a section is about. An id is often made from a heading, unlike a class.
+# Those of them that are often what a part of an article is about, and so its id or the class of its section.
 TOPIC_WORDS = """advertising alert bottom brand branding consent cookies copyright dialog disclaimer discussion feedback
 follow form head legal links logo meta more navigation notice popular promotion rail recommended register related
 responses reviews search sharing side social sponsor subscription tabs tags thread top trending""".split()
+# The id of a section may name any subject, short of these.
+_NEVER_TOPICS = "ad ads advert advertisement comment comments footer newsletter replies respond share sidebar".split()
 CUES = (*TAG_CUES, *TOKEN_CUES, "topic", "glued", "hidden", "text")
 BIT = {cue: 1 << number for number, cue in enumerate(CUES)}
 
@@ -48,15 +50,15 @@ MARKED = 1 << len(CUES)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "has-sidebar" or "tag-cookies" say something about an element, but not what it is.
-_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_][\w-]+")
-# Names such as "adsbygoogle" or "rightsidebar" have no seam to split them at.
-_UNMISTAKABLE = sorted({*_TOKEN_BITS} - {*TOPIC_WORDS, *TOKEN_CUES["content"].split(), "ad", "adv", "foot", "toc"})
-_GLUED = re.compile(f"^(?:{'|'.join(_UNMISTAKABLE)})|(?:{'|'.join(word for word in _UNMISTAKABLE if word != 'ads')})$")
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category|align|border|margin|padding|rounded)[-_][\w-]+")
+# Names such as "adsbygoogle" or "rightsidebar" have no seam, but join a cue to one of these words of layout.
+_LAYOUT_WORDS = "area bar block box by.+ container inline items? left list main page panel right site sub unit wrap.*"
+_GLUED = re.compile("(?:{0})?({1})(?:{0})?".format("|".join(_LAYOUT_WORDS.split()), "|".join(_TOKEN_BITS)))
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def attribute_bits(attributes: str, is_heading: bool = False) -> int:
+def attribute_bits(attributes: str, tag: str = "") -> int:
     """The cues in the attributes of a start tag."""
     bits = 0
     for name, value in _ATTRIBUTE.findall(attributes):
@@ -64,7 +66,7 @@ def attribute_bits(attributes: str, is_heading: bool = False) -> int:
         if name in _NAMING_ATTRIBUTES:
             for token in map(str.lower, _TOKEN.findall(_MODIFIER.sub("", value))):
                 found = _token_bits(token)
-                bits |= BIT["topic"] if found and name == "id" and (is_heading or token in TOPIC_WORDS) else found
+                bits |= BIT["topic"] if found and _may_be_topic(token, name, tag) else found
         elif name.startswith("data-ad-"):
             bits |= BIT["advert"]
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
@@ -74,7 +76,14 @@ def attribute_bits(attributes: str, is_heading: bool = False) -> int:
     return bits
 
 
+def _may_be_topic(token: str, attribute: str, tag: str) -> bool:
+    if attribute != "id":
+        return (attribute, tag) == ("class", "section") and token in TOPIC_WORDS
+    is_heading = TAG_BITS.get(tag) in (BIT["title_tag"], BIT["heading_tag"])
+    return is_heading or token in TOPIC_WORDS or tag == "section" and token in _TOKEN_BITS.keys() - _NEVER_TOPICS
+
+
 def _token_bits(token: str) -> int:
-    if token in _TOKEN_BITS or not (part := _GLUED.search(token)):
+    if token in _TOKEN_BITS or not (part := _GLUED.fullmatch(token)):
         return _TOKEN_BITS.get(token, 0)
-    return _TOKEN_BITS[part[0]] | BIT["glued"]
+    return _TOKEN_BITS[part[1]] | BIT["glued"]

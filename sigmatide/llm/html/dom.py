@@ -137,8 +137,7 @@ class _PageReader:
         elif tag not in _BREAKS:
             while (top := self._stack[-1][0]) == "p" or top in _CLOSES.get(tag, ()):
                 self._close()
-            cues = TAG_BITS.get(tag, 0)
-            cues |= attribute_bits(attributes, cues in (BIT["title_tag"], BIT["heading_tag"])) if attributes else 0
+            cues = TAG_BITS.get(tag, 0) | (attribute_bits(attributes, tag) if attributes else 0)
             inherited = self._add(cues, "")
             self._stack.append((tag, len(self._nodes) - 1, inherited | cues))
             self._open[tag] += 1

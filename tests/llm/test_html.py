@@ -19,6 +19,7 @@ FIRST, SECOND, CHATTER = prose(1, 70), prose(2, 40), prose(3, 45)
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a><li><a href='/about'>About us</a></ul>"
 STORY = f"<h1>Tides &amp; moons</h1><p>{FIRST}</p><h2>Later</h2><p>{SECOND} <a href='/x'>source</a>.</p><p>Done.</p>"
 MAIN_TEXT = f"Tides & moons\n{FIRST}\nLater\n{SECOND} source.\nDone."
+LINKED_TITLE = "<a href='/tides'>Tides &amp; moons</a>"
 PAGES = {
     "semantic": f"""<header><p>The Daily Example</p><nav>{LINKS}</nav></header><main><article>{STORY}</article>
         <section id="comments"><h3>Comments</h3><article class="comment"><p>{CHATTER}</p></article></section></main>
@@ -31,6 +32,7 @@ PAGES = {
     "no cues": f"""<div>{LINKS}</div><div><div>{STORY}</div><div><h3>See also</h3>{LINKS}</div></div>
         <div>© 2020 Example <a href="/terms">Terms</a></div>""",
     "misleading": f"""<nav>{LINKS}</nav><article class="post has-comments tag-cookies">{STORY}</article>""",
+    "linked title": f"<nav>{LINKS}</nav><article>{STORY.replace('Tides &amp; moons', LINKED_TITLE)}</article>",
     "flat": f"<nav>{LINKS}</nav>{STORY}<footer>Made with care</footer>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}</table><div class=footer>Made with care</div>",
 }
@@ -72,6 +74,9 @@ INSERTS = {
     f'<section id="discussion"><h2>Discussion</h2><p>{CHATTER}</p></section>': ["Discussion", CHATTER],
     f'<section id="related-work"><h2>Related work</h2><p>{CHATTER}</p></section>': ["Related work", CHATTER],
     f'<div id="social-impact"><h3>Social impact</h3><p>{CHATTER}</p></div>': ["Social impact", CHATTER],
+    f'<section id="login"><h2>Login</h2><p>{CHATTER}</p></section>': ["Login", CHATTER],
+    f'<section class="discussion"><h2>Discussion</h2><p>{CHATTER}</p></section>': ["Discussion", CHATTER],
+    f'<div class="commentary margin-top"><p>{CHATTER}</p></div>': [CHATTER],
     '<h2 id="legal-background">Legal background</h2>': ["Legal background"],
     '<h3 id="the-menu">The menu</h3>': ["The menu"],
     '<h2><a href="#results">Results</a></h2>': ["Results"],
@@ -92,6 +97,7 @@ INSERTS = {
     f'<div class="sharebar">{LINKS}</div>': [],
     f"<aside><h3>More from us</h3>{LINKS}</aside>": [],
     f'<section id="comments"><h3>Comments</h3><div><p>{CHATTER}</p></div></section>': [],
+    f'<div id="disqus_thread"><p>{CHATTER}</p></div>': [],
     f'<ol class="commentlist"><li><p>{CHATTER}</p></ol>': [],
 }
 
