@@ -90,6 +90,14 @@ def test_shards_round_trip_and_answer_queries(spark, tmp_path, word_tokenizer_fi
     assert [row.token for row in shards.span(30, 5, 10_000).collect()] == expected[30][5:]
 
 
+def test_a_text_longer_than_a_block_and_a_shard_counts_in_full(spark, tmp_path, word_tokenizer_file, word_ids):
+    text, path = prose("long", 400_000), jobs.tokenizer_file(jobs.BYTE_TOKENIZER)
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False)
+    assert count_tokens(documents(spark, [text]), path).first().n_tokens == len(expected)
+    write_shards(documents(spark, [text]), str(tmp_path / "long"), word_tokenizer_file, end_id=1, shard_tokens=1500)
+    assert ids_in(TokenShards(spark, str(tmp_path / "long")).documents().first().ids) == [*word_ids(text), 1]
+
+
 def test_no_documents_give_no_shards_and_no_pieces(spark, tmp_path, word_tokenizer_file):
     write_shards(documents(spark, []), str(tmp_path / "none"), word_tokenizer_file, end_id=1)
     shards = TokenShards(spark, str(tmp_path / "none"))
