@@ -131,7 +131,7 @@ def _descend(batch: pa.RecordBatch, nodes: list[_Node], wanted: set[int]) -> Ite
             yield number, tickers, points, ((points - nodes[number].mean) ** 2).sum(axis=1)
         if children := nodes[number].children:
             to_one, to_other = (((points - nodes[child].pole) ** 2).sum(axis=1) for child in children)
-            sides = to_one <= to_other, to_one > to_other
+            sides = to_one < to_other, to_one >= to_other
             waiting += [(child, tickers.filter(side), points[side]) for child, side in zip(children, sides)]
 
 

@@ -5,7 +5,7 @@ is reduced to a small matrix of best scores between the states at its two ends,
 the states in which its chunks hand over, and each chunk then fills in its own path. Training alternates this with
 re-estimation by Spark aggregates (segmental k-means; Juang and Rabiner 1990).
 
-Models have the layout of the ``regime_models`` table.
+Models have the scaler and ``states`` of the ``regime_models`` table, so those of that table can be decoded here too.
 """
 
 from collections.abc import Iterator

@@ -4,6 +4,7 @@ A forecasting pipeline reads ``lags``, newest first, and adds ``predicted``. It
 saved one also loads where this library is not installed.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -15,8 +16,9 @@ from sigmatide.runtime import checkpoint
 from sigmatide.sources.schemas import BAR_KEY
 from sigmatide.sources.tables import VersionedFolder
 
-MIN_PARTITIONS = 4
-ROWS_PER_PARTITION = 250_000
+# A partition holds this many times the root of the row count, so that small tables use several cores too.
+PARTITION_FACTOR = 40
+MAX_PARTITION_ROWS = 500_000
 
 
 def laid_out(samples: DataFrame) -> DataFrame:
@@ -25,7 +27,8 @@ def laid_out(samples: DataFrame) -> DataFrame:
     Tree ensembles draw rows by their place in a partition, so only then does a seed give the same model on any cluster.
     """
     stored = checkpoint(samples)
-    partitions = MIN_PARTITIONS + stored.count() // ROWS_PER_PARTITION
+    count = max(stored.count(), 1)
+    partitions = math.ceil(count / min(PARTITION_FACTOR * math.sqrt(count), MAX_PARTITION_ROWS))
     return checkpoint(stored.repartition(partitions, *BAR_KEY).sortWithinPartitions(*BAR_KEY))
 
 
