@@ -138,7 +138,7 @@ def test_each_request_is_described_under_its_own_method(spark, run, market, tmp_
     assert set(report["request_id"]) == set(linkage["request_id"]) == set(asked) - set(left_out["request_id"])
     for request_id, by_linkage in linkage.groupby("request_id"):
         request, groups = asked[request_id], report[report["request_id"] == request_id].sort_values("cluster_id")
-        series, labels = {}, by_linkage.set_index("ticker")["cluster_id"].sort_index()
+        series, labels = {}, by_linkage.set_index("ticker")["cluster_id"].sort_index().astype(int)
         for ticker in labels.index:
             bars = histories(market)[ticker]
             closes = bars["close_price"][bars["bar_date"].between(request["start_date"], request["end_date"], "left")]
