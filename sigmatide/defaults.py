@@ -23,6 +23,7 @@ REGIME_STATES = 3
 CLUSTERS = 3
 NEIGHBOURS = 5
 WARPING_BAND = 30
+REPRESENTATIVES = 96
 
 RISK_FREE_RATE = 0.02
 SEED = 42
