@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Self, TypeVar
@@ -79,6 +79,8 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple:
 class Scratch:
     """Intermediate tables in the shared folder. As a context manager it removes, at its end, those that it wrote."""
 
+    write_options: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folders: dict[DataFrame, str] = {}
@@ -96,7 +98,7 @@ class Scratch:
         Spark might broadcast it. Files tell the planner their true size.
         """
         folder = new_work_folder(self._spark, "spill")
-        frame.write.parquet(folder)
+        frame.write.options(**self.write_options).parquet(folder)
         stored = self._spark.read.schema(frame.schema).parquet(folder)
         self._folders[stored] = folder
         return stored
