@@ -14,33 +14,30 @@ from sigmatide.runtime import Scratch
 
 Built = TypeVar("Built")
 
-_STEP_SETTINGS = {
-    # Once a step is stored, nothing rereads its shuffle files.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Steps hold mostly hashes, on which dictionaries are built only to be abandoned.
-    "parquet.enable.dictionary": "false",
-}
+# Once a step is stored, nothing rereads its shuffle files. Spark offers their removal only as a session setting.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A key with fewer rows does not burden a task.
 HOT_KEY_ROWS = 200
 
 
 class Steps(Scratch):
-    """The stored steps of a long job, written with as little disk and time as they need."""
+    """The stored steps of a long job, written with as little disk and time as they need.
+
+    A session that has its own value for the removal of shuffle files is left as it is.
+    """
+
+    # Steps hold mostly hashes, on which dictionaries are built only to be abandoned.
+    write_options = {"parquet.enable.dictionary": "false"}
 
     def spill(self, frame: DataFrame) -> DataFrame:
         session = frame.sparkSession.conf
-        found = {name: session.get(name, None) for name in _STEP_SETTINGS}
-        changed = {name: before for name, before in found.items() if before != _STEP_SETTINGS[name]}
+        if session.get(_SHUFFLE_CLEANUP, None) is not None:
+            return super().spill(frame)
         try:
-            for name in changed:
-                session.set(name, _STEP_SETTINGS[name])
+            session.set(_SHUFFLE_CLEANUP, "true")
             return super().spill(frame)
         finally:
-            for name, before in changed.items():
-                if before is None:
-                    session.unset(name)
-                else:
-                    session.set(name, before)
+            session.unset(_SHUFFLE_CLEANUP)
 
 
 _keeper: ContextVar[Steps | None] = ContextVar("keeper", default=None)

@@ -4,12 +4,13 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 
 from sigmatide.llm.support.arrays import SortedHashes, mix
 from sigmatide.llm.support.components import find_roots
-from sigmatide.llm.support.frames import look_up, most_frequent, totals_before
+from sigmatide.llm.support.frames import Steps, look_up, most_frequent, totals_before
 from sigmatide.llm.support.memo import Memo
 from sigmatide.llm.support.texts import blocks, joined_bytes, split_words
 from tests.llm.corpus import prose, smallest_reachable
@@ -44,6 +45,15 @@ def test_blocks_are_bounded_but_never_cut_a_text():
     assert [block["text"].to_pylist() for block in blocks([batch], 5)] == [[b"abc", b"de"], [b"x" * 50], [b"", b"f"]]
 
 
+def test_steps_are_written_without_dictionaries_and_leave_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    with Steps(spark) as steps:
+        (file,) = steps.spill(spark.range(0, 1000, 1, 1).selectExpr("id % 2 AS bit")).inputFiles()
+        encodings = pq.read_metadata(file).row_group(0).column(0).encodings
+    assert not any("DICTIONARY" in encoding for encoding in encodings)
+    assert spark.conf.getAll == before
+
+
 def test_roots_of_chains_stars_and_loops(spark):
     chain = random.Random(1).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 130)), (900, 900), (7, chain[0])]
