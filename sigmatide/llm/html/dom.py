@@ -124,9 +124,17 @@ class _PageReader:
             self._in_link = not closing and "href" in attributes.lower()
         if tag in self._hiding:
             self._hiding.pop() if closing else self._hiding.append(tag)
+        elif self._open.get(tag) or attributes and self._is_advert_between_blocks(attributes):
+            self._block(tag, closing, attributes)
         elif not self._hiding and ("hidden" in attributes or "none" in attributes):
             self._hiding = [tag] if attribute_bits(attributes) & BIT["hidden"] else []
 
+    def _is_advert_between_blocks(self, attributes: str) -> bool:
+        """Such an inline element becomes a node of its own, so that the model can judge it."""
+        if self._stack[-1][0] in _RUNNING_TEXT or self._hiding or attributes.endswith("/"):
+            return False
+        return bool(attribute_bits(attributes) & BIT["advert"]) and all(map(str.isspace, reversed(self._run)))
+
     def _block(self, tag: str, closing: str, attributes: str) -> None:
         if self._run or self._hiding:
             self._end_run()

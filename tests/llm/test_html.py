@@ -56,6 +56,7 @@ def blocks_of(page: str) -> list[str]:
         ("<p>so <math><mi>x</mi><mo>+</mo><mn>1</mn><annotation>x plus 1</annotation></math> is", ["so x+1 is"]),
         ("<div><video><p>no</p></video>a<audio src=x></div>b<p>c<svg><p>d", ["a", "b", "c", "d"]),
         ("<site-box><p>a <tool-tip>b</tool-tip> c</site-box>d", ["a b c", "d"]),
+        ('<div><span class="ad"><span>a</span></span>b <span class="ad">c</span> d</div>', ["a", "b c d"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
 )
@@ -91,6 +92,10 @@ INSERTS = {
     '<div class="highlight"><pre>height = a * cos(t)</pre></div>': ["height = a * cos(t)"],
     f'<div class="formatted downloads"><p>{CHATTER}</p></div>': [CHATTER],
     '<div class="adsbygoogle">Buy two boats for the price of one, only this week.</div>': [],
+    '<ins class="adsbygoogle">Buy two boats for the price of one, only this week.</ins>': [],
+    '<span class="ad-slot"><span>Advert</span> Buy two boats for the price of one.</span>': [],
+    '<a class="sponsored" href="/boats">Buy two boats for the price of one</a>': [],
+    '<p><span class="sponsor">The harbour board</span> paid for it.</p>': ["The harbour board paid for it."],
     '<div data-ad-slot="7"><p>Buy two boats for the price of one, only this week.</p></div>': [],
     '<div class="inlinenewsletter"><p>Get our best stories in your inbox every morning.</p></div>': [],
     f'<div id="related"><h3>Related</h3>{LINKS}</div>': [],
