@@ -55,3 +55,16 @@ def test_many_alike_problems_are_cut_into_small_stacks(spark):
     fits = fit_in_stacks(problems, ["value"], ["kind"], fit, {"twice": "long", "company": "int"}).collect()
     assert sorted((row.id, row.twice) for row in fits) == [(number, 2 * number) for number in range(500)]
     assert all(row.company == 1 if row.kind else 1 < row.company <= 3 * STACK_SIZE for row in fits)
+
+
+def test_the_momentum_of_idle_units_never_turns_subnormal(monkeypatch):
+    smallest, step = [], networks._adam_step
+
+    def watched(state, rate):
+        step(state, rate)
+        smallest.append(np.abs(state[2][state[2] != 0]).min())
+
+    monkeypatch.setattr(networks, "_adam_step", watched)
+    training = replace(TRAINING["mlp"], batch_size=4, max_epochs=100, patience=1000, learning_rate=0.05)
+    networks.fit("mlp", *noisy_samples(60, 0), training, 42)
+    assert np.finfo(np.float32).tiny < min(smallest) < 1e-25
