@@ -68,3 +68,12 @@ def test_the_momentum_of_idle_units_never_turns_subnormal(monkeypatch):
     training = replace(TRAINING["mlp"], batch_size=4, max_epochs=100, patience=1000, learning_rate=0.05)
     networks.fit("mlp", *noisy_samples(60, 0), training, 42)
     assert np.finfo(np.float32).tiny < min(smallest) < 1e-25
+
+
+def test_types_and_lengths_can_be_mixed(spark):
+    series = {ticker: noisy_samples(50 + seed // 2, seed) for seed, ticker in enumerate("ABC")}
+    models = fit_networks(for_each_type(sample_table(spark, series), NETWORK_TYPES), training=BRIEF).collect()
+    assert len(models) == 12
+    for model in models:
+        alone = networks.fit(model.model_type, *series[model.ticker], BRIEF[model.model_type], 42)
+        assert weights(model) == pytest.approx(weights(alone), abs=1e-4)
