@@ -77,3 +77,12 @@ def test_types_and_lengths_can_be_mixed(spark):
     for model in models:
         alone = networks.fit(model.model_type, *series[model.ticker], BRIEF[model.model_type], 42)
         assert weights(model) == pytest.approx(weights(alone), abs=1e-4)
+
+
+def test_a_diverging_network_stops_no_other_of_its_stack(spark):
+    lags, actual = noisy_samples(50, 0)
+    samples = for_each_type(sample_table(spark, {"A": (lags, actual), "B": (lags, actual * np.nan)}), ["gru"])
+    sound, broken = sorted(fit_networks(samples, training=BRIEF).collect(), key=lambda model: model.ticker)
+    assert sound.error is None and broken.error.startswith("FloatingPointError") and broken.layers is None
+    (alone,) = networks.fit_alike("gru", [lags], [actual], BRIEF["gru"], 42)
+    assert weights(sound) == pytest.approx(weights(alone), abs=1e-4)
