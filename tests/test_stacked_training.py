@@ -57,6 +57,13 @@ def test_many_alike_problems_are_cut_into_small_stacks(spark):
     assert all(row.company == 1 if row.kind else 1 < row.company <= 3 * STACK_SIZE for row in fits)
 
 
+def test_requests_over_equally_long_ranges_train_in_one_task(spark):
+    samples = for_each_type(sample_table(spark, {"A": noisy_samples(50, 0), "B": noisy_samples(50, 1)}), ["rnn"])
+    requested = samples.withColumn("request_id", F.explode(F.lit([1, 2, 3])))
+    tasks = fit_networks(requested, DAILY.within("request_id"), BRIEF).select(F.spark_partition_id()).collect()
+    assert len(tasks) == 6 and len(set(tasks)) == 1
+
+
 def test_the_momentum_of_idle_units_never_turns_subnormal(monkeypatch):
     smallest, step = [], networks._adam_step
 
