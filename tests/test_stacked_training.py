@@ -64,6 +64,21 @@ def test_requests_over_equally_long_ranges_train_in_one_task(spark):
     assert len(tasks) == 6 and len(set(tasks)) == 1
 
 
+def test_training_reuses_its_memory_in_a_fresh_process():
+    script = """
+import resource
+import numpy as np
+from sigmatide.kernels.networks import Training, fit_alike
+lags = np.random.default_rng(0).normal(size=(8, 400, 5))
+for _ in range(2):
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    fit_alike("lstm", lags, lags.sum(axis=2), Training((50,), 3, 32), 42)
+print(resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before)
+"""
+    page_faults = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])
+    assert int(page_faults) < 5000
+
+
 def test_the_momentum_of_idle_units_never_turns_subnormal(monkeypatch):
     smallest, step = [], networks._adam_step
 
