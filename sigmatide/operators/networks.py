@@ -9,10 +9,10 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigmatide.defaults import SEED
+from sigmatide.defaults import MAX_HORIZON, SEED
 from sigmatide.kernels import networks
 from sigmatide.kernels.networks import Training
 from sigmatide.operators.dedup import first_per_key
@@ -113,16 +113,22 @@ def predict_networks(models: DataFrame, samples: DataFrame, keep: tuple[str, ...
     return series.unpacked(matched, "predicted", outputs, keep)
 
 
-def forecast_networks(models: DataFrame, origins: DataFrame, horizon: int, series: Series = DAILY) -> DataFrame:
-    """Forecast ``horizon`` days with every model from its series' origin; one row per model and step."""
-    require_horizon(horizon)
+def forecast_networks(
+    models: DataFrame, origins: DataFrame, horizon: int | Column, series: Series = DAILY
+) -> DataFrame:
+    """Forecast ``horizon`` days with every model from its series' origin; one row per model and step.
+
+    ``horizon`` may be a column of ``origins``, which is then held between 1 and ``MAX_HORIZON``.
+    """
+    if not isinstance(horizon, Column):
+        require_horizon(horizon)
 
     @F.pandas_udf("array<double>")
-    def forecast(stored: pd.DataFrame, lags: pd.Series) -> pd.Series:
-        pairs = zip(stored.to_dict("records"), lags)
-        return pd.Series([_roll_forward(model, values, horizon).ravel() for model, values in pairs])
+    def forecast(stored: pd.DataFrame, lags: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([_roll_forward(*start).ravel() for start in zip(stored.to_dict("records"), lags, lengths)])
 
-    steps = forecast_steps(_with_data(models, origins, series), forecast(F.struct(*_MODEL_FIELDS), "lags"))
+    days = F.least(F.greatest(F.lit(horizon), F.lit(1)), F.lit(MAX_HORIZON))
+    steps = forecast_steps(_with_data(models, origins, series), forecast(F.struct(*_MODEL_FIELDS), "lags", days))
     last_volatility = F.get("lags", 0).alias("last_volatility")
     return steps.select(
         "model_id", "step", *series.keys, "model_type", "as_of", "forecast_date", last_volatility, "forecast"

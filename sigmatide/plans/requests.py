@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigmatide.defaults import MAX_HORIZON, REGIME_STATES, VOL_WINDOW
+from sigmatide.defaults import REGIME_STATES, VOL_WINDOW
 from sigmatide.functions.instruments import currency_of
 from sigmatide.operators.anomalies import anomaly_statistics, flag_by_zscore
 from sigmatide.operators.cleaning import null_non_finite
@@ -119,7 +119,9 @@ def request_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None
     samples = lag_samples(history, series=REQUESTED).where(has_enough_samples()).withColumn("is_test", F.lit(False))
     attempts = fit_networks(samples.join(requests.select("request_id", "model_type"), "request_id"), REQUESTED)
     models = successful_fits(attempts, _LISTING, OutputFolder(spark, output_dir, "request_forecasts"))
-    forecasts = forecast_networks(models, forecast_origins(history, series=REQUESTED), MAX_HORIZON, REQUESTED)
+    horizons = requests.groupBy("request_id").agg(F.max("forecast_horizon").alias("horizon"))
+    origins = forecast_origins(history, series=REQUESTED).join(horizons, "request_id")
+    forecasts = forecast_networks(models, origins, F.col("horizon"), REQUESTED)
     wanted = forecasts.join(requests.select("request_id", "forecast_horizon"), "request_id")
     wanted = wanted.where(F.col("step") <= F.col("forecast_horizon"))
     return _per_request(wanted.drop("model_id", "model_type", "as_of", "forecast_horizon"))

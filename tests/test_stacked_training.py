@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from sigmatide.kernels import networks
 from sigmatide.operators.fitting import STACK_SIZE, fit_in_stacks
-from sigmatide.operators.networks import NETWORK_TYPES, TRAINING, fit_networks, for_each_type, training_settings
+from sigmatide.operators.networks import (
+    NETWORK_TYPES,
+    TRAINING,
+    fit_networks,
+    for_each_type,
+    forecast_networks,
+    training_settings,
+)
 from sigmatide.operators.series import DAILY
 from tests.support import day
 
@@ -108,3 +115,13 @@ def test_a_diverging_network_stops_no_other_of_its_stack(spark):
     assert sound.error is None and broken.error.startswith("FloatingPointError") and broken.layers is None
     (alone,) = networks.fit_alike("gru", [lags], [actual], BRIEF["gru"], 42)
     assert weights(sound) == pytest.approx(weights(alone), abs=1e-4)
+
+
+def test_each_network_forecasts_only_as_far_as_its_origin_asks(spark):
+    samples = sample_table(spark, {ticker: noisy_samples(50, seed) for seed, ticker in enumerate("ABC")})
+    models = fit_networks(for_each_type(samples, ["mlp"]), training=BRIEF)
+    rows = [(ticker, day(50), [0.1] * 5, days) for ticker, days in zip("ABC", (0, 4, 99))]
+    origins = spark.createDataFrame(rows, ["ticker", "as_of", "lags", "days"])
+    own, whole = (forecast_networks(models, origins, horizon).collect() for horizon in (F.col("days"), 30))
+    assert len(own) == 35
+    assert sorted(own) == sorted(row for row in whole if row.step <= {"A": 1, "B": 4, "C": 30}[row.ticker])
