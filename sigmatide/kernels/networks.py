@@ -19,6 +19,8 @@ Layer = dict[str, np.ndarray]
 _MATRICES = ("kernel", "recurrent")
 # A momentum this small moves no weight. Left to fade further it turns subnormal, where arithmetic is very slow.
 _FADED = 1e-30
+# Matrix products take the samples in blocks and are slow on what is left over, so whole blocks are quicker to compute.
+_BLOCK = 4
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,28 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return result
 
 
+def _times(spent: np.ndarray, *factors: np.ndarray) -> np.ndarray:
+    """The product, in the memory of ``spent``."""
+    for factor in factors:
+        spent *= factor
+    return spent
+
+
+def _taken_from(whole: np.ndarray | int, spent: np.ndarray) -> np.ndarray:
+    """The difference, in the memory of ``spent``."""
+    return np.subtract(whole, spent, out=spent)
+
+
+def _in_whole_blocks(values: np.ndarray) -> np.ndarray:
+    """Fill the last of several blocks with samples of zeros. They reach neither an output nor a gradient."""
+    count = values.shape[-1]
+    if count < _BLOCK or not count % _BLOCK:
+        return values
+    filled = np.zeros((*values.shape[:-1], count + -count % _BLOCK), values.dtype)
+    filled[..., :count] = values
+    return filled
+
+
 def _by_gate(values: np.ndarray, gates: int) -> np.ndarray:
     """A view whose first axis runs over the gates."""
     return values.reshape(*values.shape[:-2], gates, -1, values.shape[-1]).swapaxes(0, -3)
@@ -52,7 +76,7 @@ def _by_gate(values: np.ndarray, gates: int) -> np.ndarray:
 
 # A cell takes what the input drives and what the hidden state recalls, then the previous hidden state and memory.
 # Its backward function maps the gradients of the new state and memory to those of these four, with None for a state
-# that the cell does not read itself. A cell may overwrite its first two arguments.
+# that the cell does not read itself. A cell may overwrite its first two arguments, and can go backward only once.
 
 
 def _simple_cell(driven, recalled, hidden, memory):
@@ -69,7 +93,7 @@ def _simple_cell(driven, recalled, hidden, memory):
 def _lstm_cell(driven, recalled, hidden, memory):
     """Hochreiter and Schmidhuber 1997, with a forget gate."""
     driven += recalled
-    gates = _by_gate(driven, 4)
+    gates, shape = _by_gate(driven, 4), driven.shape
     admit, keep, candidate, emit = _sigmoid(gates[0]), _sigmoid(gates[1]), np.tanh(gates[2]), _sigmoid(gates[3])
     kept, admitted = keep * memory, admit * candidate
     updated = kept + admitted
@@ -77,12 +101,16 @@ def _lstm_cell(driven, recalled, hidden, memory):
     output = emit * squashed
 
     def backward(d_output, d_memory):
-        d_memory = d_memory + d_output * (emit - output * squashed)
-        gates[0] = d_memory * admitted * (1 - admit)
-        gates[1] = d_memory * kept * (1 - keep)
-        gates[2] = d_memory * (admit - admitted * candidate)
-        gates[3] = d_output * output * (1 - emit)
-        return driven, driven, None, d_memory * keep
+        d_driven = np.empty(shape, output.dtype)
+        d_gates = _by_gate(d_driven, 4)
+        d_updated = _times(_taken_from(emit, _times(squashed, output)), d_output)
+        d_updated += d_memory
+        d_memory = d_updated * keep
+        d_gates[2] = _times(_taken_from(admit, _times(candidate, admitted)), d_updated)
+        d_gates[0] = _times(admitted, d_updated, _taken_from(1, admit))
+        d_gates[1] = _times(kept, d_updated, _taken_from(1, keep))
+        d_gates[3] = _times(np.multiply(d_output, output, out=kept), _taken_from(1, emit))
+        return d_driven, d_driven, None, d_memory
 
     return output, updated, backward
 
@@ -110,8 +138,8 @@ def _gru_cell(driven, recalled, hidden, memory):
 CELLS = {"rnn": (_simple_cell, 1), "lstm": (_lstm_cell, 4), "gru": (_gru_cell, 3)}
 
 
-def _recurrent(cell: Callable, layer: Layer, lags: np.ndarray) -> tuple[np.ndarray, Callable]:
-    """Read the lags from oldest to newest and return the final hidden state."""
+def _recurrent(cell: Callable, layer: Layer, lags: np.ndarray, count: int) -> tuple[np.ndarray, Callable]:
+    """Read the lags from oldest to newest and return the final hidden state. The first ``count`` samples are real."""
     inputs, weights = lags[..., ::-1, :], layer["recurrent"]
     hidden = memory = np.zeros((*weights.shape[:-1], lags.shape[-1]), lags.dtype)
     # The bias is the weight of a constant input: one matrix product is far quicker than broadcasting short rows.
@@ -128,30 +156,34 @@ def _recurrent(cell: Callable, layer: Layer, lags: np.ndarray) -> tuple[np.ndarr
     def backward(d_hidden: np.ndarray, gradient: Layer) -> None:
         d_memory, d_driven, d_recalled = 0, [None] * len(steps), [None] * len(steps)
         for time in reversed(range(len(steps))):
-            d_driven[time], d_recalled[time], d_direct, d_memory = steps[time](d_hidden, d_memory)
+            d_driven[time], d_recalled[time], d_direct, d_memory = steps.pop()(d_hidden, d_memory)
             if time:
                 d_hidden = weights @ d_recalled[time]
                 if d_direct is not None:
                     d_hidden += d_direct
-        d_inputs = np.concatenate(d_driven, axis=-1)
-        gradient["kernel"][:] = (d_inputs @ inputs.reshape(*lags.shape[:-2], -1, 1)).mT
-        gradient["bias"][:] = d_inputs.sum(axis=-1)
-        d_weights = states[0] @ d_recalled[1].mT if len(steps) > 1 else 0
-        for state, change in zip(states[1:], d_recalled[2:]):
-            d_weights += state @ change.mT
-        gradient["recurrent"][:] = d_weights
+        read = inputs[..., :count].reshape(*lags.shape[:-2], -1, 1)
+        # A few networks at a time, so that each one's gradients are fetched into the cache just once.
+        for some in [slice(at, at + 2) for at in range(0, len(lags), 2)] if lags.ndim > 2 else [slice(None)]:
+            real = (some, ..., slice(count))
+            d_inputs = np.concatenate([change[real] for change in d_driven], axis=-1)
+            gradient["kernel"][some] = (d_inputs @ read[some]).mT
+            gradient["bias"][some] = d_inputs.sum(axis=-1)
+            d_weights = states[0][real] @ d_recalled[1][real].mT if len(states) > 1 else 0
+            for state, change in zip(states[1:], d_recalled[2:]):
+                d_weights += state[real] @ change[real].mT
+            gradient["recurrent"][some] = d_weights
 
     return hidden, backward
 
 
-def _dense(layer: Layer, inputs: np.ndarray, rectify: bool) -> tuple[np.ndarray, Callable]:
+def _dense(layer: Layer, inputs: np.ndarray, count: int, rectify: bool) -> tuple[np.ndarray, Callable]:
     outputs = layer["kernel"].mT @ inputs
     outputs += layer["bias"][..., None]
 
     def backward(d_outputs: np.ndarray, gradient: Layer) -> np.ndarray:
         d_outputs = d_outputs * (outputs > 0) if rectify else d_outputs
-        np.matmul(inputs, d_outputs.mT, out=gradient["kernel"])
-        gradient["bias"][:] = d_outputs.sum(axis=-1)
+        np.matmul(inputs[..., :count], d_outputs[..., :count].mT, out=gradient["kernel"])
+        gradient["bias"][:] = d_outputs[..., :count].sum(axis=-1)
         return layer["kernel"] * d_outputs if outputs.shape[-2] == 1 else layer["kernel"] @ d_outputs
 
     return np.maximum(outputs, np.zeros_like(outputs), out=outputs) if rectify else outputs, backward
@@ -161,15 +193,17 @@ def forward(
     model_type: str, layers: list[Layer], lags: np.ndarray, dropout_mask: np.ndarray | int = 1
 ) -> tuple[np.ndarray, Callable]:
     """Outputs for standardised ``lags`` (lags by samples, newest first), and a function that fills in the gradients."""
-    signal, steps = lags, []
+    signal, count, steps = _in_whole_blocks(lags), lags.shape[-1], []
     for layer in layers[:-1]:
-        recurrent = model_type in CELLS
-        signal, step = _recurrent(CELLS[model_type][0], layer, signal) if recurrent else _dense(layer, signal, True)
+        if model_type in CELLS:
+            signal, step = _recurrent(CELLS[model_type][0], layer, signal, count)
+        else:
+            signal, step = _dense(layer, signal, count, True)
         steps.append(step)
-    outputs, last_step = _dense(layers[-1], signal * dropout_mask, False)
+    outputs, last_step = _dense(layers[-1], signal[..., :count] * dropout_mask, count, False)
 
     def backward(d_outputs: np.ndarray, gradients: list[Layer]) -> None:
-        d_signal = last_step(d_outputs[..., None, :], gradients[-1]) * dropout_mask
+        d_signal = _in_whole_blocks(last_step(d_outputs[..., None, :], gradients[-1]) * dropout_mask)
         for index in reversed(range(len(steps))):
             d_signal = steps[index](d_signal, gradients[index])
 

@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
@@ -125,3 +126,27 @@ def test_each_network_forecasts_only_as_far_as_its_origin_asks(spark):
     own, whole = (forecast_networks(models, origins, horizon).collect() for horizon in (F.col("days"), 30))
     assert len(own) == 35
     assert sorted(own) == sorted(row for row in whole if row.step <= {"A": 1, "B": 4, "C": 30}[row.ticker])
+
+
+@pytest.mark.parametrize("kind", NETWORK_TYPES)
+def test_filling_up_a_block_of_samples_changes_no_weight(monkeypatch, kind):
+    series = [noisy_samples(65, seed) for seed in range(3)]
+    filled = networks.fit_alike(kind, *zip(*series), BRIEF[kind], 42)
+    monkeypatch.setattr(networks, "_BLOCK", 1)
+    for model, samples in zip(filled, series):
+        assert weights(model) == pytest.approx(weights(networks.fit(kind, *samples, BRIEF[kind], 42)), abs=1e-5)
+
+
+def peak_training_megabytes(monkeypatch, kind: str) -> float:
+    monkeypatch.setattr(networks, "keep_freed_memory", lambda: None)
+    series = [noisy_samples(71, seed) for seed in range(16)]
+    tracemalloc.start()
+    try:
+        networks.fit_alike(kind, *zip(*series), BRIEF[kind], 42)
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_long_short_term_memory_lets_go_of_spent_activations(monkeypatch):
+    assert peak_training_megabytes(monkeypatch, "lstm") < 12
