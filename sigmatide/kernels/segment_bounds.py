@@ -10,9 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Pairs advance together in groups of about this many segments, which stays within a core's cache.
-GROUP_SEGMENTS = 16_384
-# Bounds are lowered by this share, which is far more than rounding can have added.
+# Pairs advance together in groups of about this many bytes per array, which stays within a core's cache.
+GROUP_BYTES = 131_072
+# Bounds are lowered by at least this share, which is far more than rounding can have added.
 _SLACK = 1e-9
 
 
@@ -24,11 +24,16 @@ class Segments(NamedTuple):
     counts: np.ndarray
 
     @classmethod
-    def of(cls, series: Sequence[np.ndarray], sizes: Sequence[int]) -> list["Segments"]:
-        """The series in each of these numbers of segments. A shorter one repeats its last segment, at no cost."""
+    def of(
+        cls, series: Sequence[np.ndarray], sizes: Sequence[int], known_cuts: Sequence[np.ndarray] | None = None
+    ) -> list["Segments"]:
+        """The series in each of these numbers of segments. A shorter one repeats its last segment, at no cost.
+
+        ``known_cuts`` spares finding each series' ``best_cuts`` again.
+        """
         levels = [np.zeros((3, size, len(series))) for size in sizes]
         for column, values in enumerate(series):
-            cuts = best_cuts(values, max(sizes))
+            cuts = best_cuts(values, max(sizes)) if known_cuts is None else known_cuts[column]
             for lows, highs, counts in (level[:, :, column] for level in levels):
                 starts = np.sort(cuts[: len(counts)])
                 filled = np.minimum(np.arange(len(counts)), len(starts) - 1)
@@ -36,14 +41,22 @@ class Segments(NamedTuple):
                 counts[: len(starts)] = np.diff(starts, append=len(values)) - (starts == 0)
         return [cls(*level) for level in levels]
 
+    def in_single_precision(self) -> "Segments":
+        """Half the bytes, for bounds in half the time. Ranges are rounded outward, so no gap grows."""
+        lows, highs, counts = (part.astype(np.float32) for part in self)
+        lows = np.where(lows > self.lows, np.nextafter(lows, -np.inf), lows)
+        return Segments(lows, np.where(highs < self.highs, np.nextafter(highs, np.inf), highs), counts)
+
     def bounds(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """For the pairs of series with these numbers, values that their warped distances cannot be below."""
-        bounds, step = np.empty(len(first)), max(GROUP_SEGMENTS // len(self.counts), 1)
+        size, backward = len(self.counts), [part[::-1].copy() for part in self]
+        bounds, step = np.empty(len(first)), max(GROUP_BYTES // (size * self.counts.itemsize), 1)
         for start in range(0, len(first), step):
             group = slice(start, start + step)
             down = Segments(*(part.take(first[group], 1) for part in self))
-            bounds[group] = _cheapest_route(down, Segments(*(part[::-1].take(second[group], 1) for part in self)))
-        return bounds * (1 - _SLACK)
+            bounds[group] = _cheapest_route(down, Segments(*(part.take(second[group], 1) for part in backward)))
+        # A route adds up two terms per segment, none of them negative.
+        return bounds * (1 - max(_SLACK, 4 * size * float(np.finfo(self.counts.dtype).eps)))
 
 
 def best_cuts(values: np.ndarray, count: int) -> list[int]:
@@ -75,17 +88,21 @@ def _cheapest_route(down: Segments, across_reversed: Segments) -> np.ndarray:
     anti-diagonals, each stored by row behind a border.
     """
     size, pairs = down.counts.shape
-    row_paid, column_paid, both_paid = np.full((3, size + 1, pairs), np.inf)
+    row_paid, column_paid, both_paid = np.full((3, size + 1, pairs), np.inf, down.counts.dtype)
+    room = np.empty((3, size, pairs), down.counts.dtype)
     column_paid[1] = 0
     for diagonal in range(2 * size - 1):
         top, bottom, shift = max(0, diagonal - size + 1), min(size, diagonal + 1), size - 1 - diagonal
         above, left, columns = slice(top, bottom), slice(top + 1, bottom + 1), slice(top + shift, bottom + shift)
-        gap = down.lows[above] - across_reversed.highs[columns]
-        np.maximum(gap, across_reversed.lows[columns] - down.highs[above], out=gap)
-        np.maximum(gap, 0.0, out=gap)
-        row, column = gap * down.counts[above], gap * across_reversed.counts[columns]
-        unpaid = np.minimum(row_paid[above], column_paid[left])
-        np.minimum(unpaid + row, both_paid[left], out=row_paid[left])
-        np.minimum(unpaid + column, both_paid[above], out=column_paid[left])
-        np.minimum(row_paid[left] + column, column_paid[left] + row, out=both_paid[left])
+        spare, row, column = room[:, : bottom - top]
+        gap = np.maximum(down.lows[above], across_reversed.lows[columns], out=column)
+        np.minimum(down.highs[above], across_reversed.highs[columns], out=spare)
+        gap -= np.minimum(spare, gap, out=spare)
+        np.multiply(gap, down.counts[above], out=row)
+        np.multiply(gap, across_reversed.counts[columns], out=column)
+        unpaid = np.minimum(row_paid[above], column_paid[left], out=spare)
+        with_row, with_column = np.add(unpaid, row, out=row_paid[left]), np.add(unpaid, column, out=column_paid[left])
+        column += np.minimum(with_row, both_paid[left], out=with_row)
+        row += np.minimum(with_column, both_paid[above], out=with_column)
+        np.minimum(row, column, out=both_paid[left])
     return both_paid[size]

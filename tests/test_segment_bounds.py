@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from sigmatide.kernels import warping
 from sigmatide.kernels.segment_bounds import Segments, best_cuts
+from sigmatide.operators import neighbours
 from sigmatide.operators.neighbours import nearest_in_scope
 from tests import brute_force
 from tests.support import assert_same_rows, input_rows, to_pandas, volatilities
@@ -61,3 +62,31 @@ def test_no_neighbour_is_lost_between_tiles(spark, count):
     shapes = many_shapes(220)
     found = to_pandas(nearest_in_scope(shape_table(spark, shapes), count).drop("scope"))
     assert_same_rows(found, nearest(brute_force.distance_table(shapes), count), "ticker place")
+
+
+@settings(deadline=None, derandomize=True, database=None, max_examples=200)
+@given(st.lists(short_series, min_size=2, max_size=4))
+def test_single_precision_never_overrates_a_distance(series):
+    first, second = np.array(list(product(range(len(series)), repeat=2))).T
+    distances = [brute_force.warped_distance(series[a], series[b]) for a, b in zip(first, second)]
+    for level in Segments.of(series, (1, 2, 5, 20)):
+        assert (level.in_single_precision().bounds(first, second) <= distances).all()
+
+
+def test_a_known_reach_spares_warping_and_keeps_ties(monkeypatch):
+    series = list(np.random.default_rng(0).normal(size=(40, 200)).cumsum(axis=1) / 10)
+    others = ~np.eye(len(series), dtype=bool)
+    _, closest, reach = warping.nearest_partners(series, others, 1)
+    measured, measure = [], warping.warped_distances
+    monkeypatch.setattr(warping, "warped_distances", lambda left, right: measured.extend(left) or measure(left, right))
+    _, partner, distance = warping.nearest_partners(series, others, 5, reach)
+    assert np.array_equal(partner, closest) and np.array_equal(distance, reach)
+    assert len(measured) < 2 * len(series)
+
+
+def test_no_neighbour_is_lost_between_passes(spark, monkeypatch):
+    shapes, passes, compare = many_shapes(110), [], neighbours.compare_in_tiles
+    monkeypatch.setattr(neighbours, "compare_in_tiles", lambda *given: passes.append(given[-1]) or compare(*given))
+    found = to_pandas(nearest_in_scope(shape_table(spark, shapes), 1).drop("scope"))
+    assert passes == [range(1), range(1, 2), range(2, 5)]
+    assert_same_rows(found, nearest(brute_force.distance_table(shapes), 1), "ticker place")
