@@ -176,14 +176,18 @@ def _recurrent(cell: Callable, layer: Layer, lags: np.ndarray, count: int) -> tu
     return hidden, backward
 
 
-def _dense(layer: Layer, inputs: np.ndarray, count: int, rectify: bool) -> tuple[np.ndarray, Callable]:
+def _dense(
+    layer: Layer, inputs: np.ndarray, count: int, rectify: bool, is_first: bool = False
+) -> tuple[np.ndarray, Callable]:
     outputs = layer["kernel"].mT @ inputs
     outputs += layer["bias"][..., None]
 
-    def backward(d_outputs: np.ndarray, gradient: Layer) -> np.ndarray:
-        d_outputs = d_outputs * (outputs > 0) if rectify else d_outputs
+    def backward(d_outputs: np.ndarray, gradient: Layer) -> np.ndarray | None:
+        d_outputs = _times(d_outputs, outputs > 0) if rectify else d_outputs
         np.matmul(inputs[..., :count], d_outputs[..., :count].mT, out=gradient["kernel"])
         gradient["bias"][:] = d_outputs[..., :count].sum(axis=-1)
+        if is_first:
+            return None
         return layer["kernel"] * d_outputs if outputs.shape[-2] == 1 else layer["kernel"] @ d_outputs
 
     return np.maximum(outputs, np.zeros_like(outputs), out=outputs) if rectify else outputs, backward
@@ -198,7 +202,7 @@ def forward(
         if model_type in CELLS:
             signal, step = _recurrent(CELLS[model_type][0], layer, signal, count)
         else:
-            signal, step = _dense(layer, signal, count, True)
+            signal, step = _dense(layer, signal, count, True, is_first=not steps)
         steps.append(step)
     outputs, last_step = _dense(layers[-1], signal[..., :count] * dropout_mask, count, False)
 

@@ -16,7 +16,7 @@ from sigmatide.defaults import MAX_HORIZON, SEED
 from sigmatide.kernels import networks
 from sigmatide.kernels.networks import Training
 from sigmatide.operators.dedup import first_per_key
-from sigmatide.operators.fitting import fit_in_stacks, without_test_rows
+from sigmatide.operators.fitting import fit_in_stacks
 from sigmatide.operators.joins import join_in_shards
 from sigmatide.operators.samples import forecast_steps, require_horizon
 from sigmatide.operators.series import DAILY, Series
@@ -79,15 +79,19 @@ def fit_networks(
         tables = [values.reshape(len(actual), -1) for values, actual in zip(lags, actuals)]
         return networks.fit_alike(kinds[0], tables, actuals, training[kinds[0]], seed)
 
-    per_model = series.within("model_type")
-    created_at = F.array_max(f"rows.{series.order}").cast("timestamp_ntz")
-    packed = per_model.packed(samples, "lags", "actual", "is_test").withColumn("created_at", created_at)
-    problems = without_test_rows(packed).select(
+    per_model, is_learnt = series.within("model_type"), ~F.col("is_test")
+    # Counting apart from packing lets the stacks be planned without gathering and sorting the samples a second time.
+    packed = samples.groupBy(*per_model.keys).agg(
+        F.max(series.order).cast("timestamp_ntz").alias("created_at"),
+        F.count_if(is_learnt).alias("n_train"),
+        F.sort_array(F.collect_list(F.when(is_learnt, F.struct(series.order, "lags", "actual")))).alias("rows"),
+    )
+    problems = packed.select(
         F.shiftrightunsigned(F.xxhash64(*per_model.keys, "created_at"), 1).alias("model_id"),
         *per_model.keys,
         "created_at",
         F.lit(None).cast("double").alias("blend_weight"),
-        F.size("rows").cast("long").alias("n_train"),
+        "n_train",
         F.col("model_type").alias("kind"),
         F.flatten("rows.lags").alias("lags"),
         F.col("rows.actual").alias("actual"),

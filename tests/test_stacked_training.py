@@ -150,3 +150,11 @@ def peak_training_megabytes(monkeypatch, kind: str) -> float:
 
 def test_long_short_term_memory_lets_go_of_spent_activations(monkeypatch):
     assert peak_training_megabytes(monkeypatch, "lstm") < 12
+
+
+def test_samples_are_packed_once_for_training(spark, plan_of):
+    samples = for_each_type(sample_table(spark, {"A": noisy_samples(50, 0)}), ["mlp"])
+    models = fit_networks(samples.withColumn("is_test", F.col("bar_date") >= day(40)), training=BRIEF)
+    assert plan_of(models).count("partial_collect_list") == 1
+    (model,) = models.collect()
+    assert (model.n_train, model.created_at.date()) == (40, day(49))
