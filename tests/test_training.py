@@ -4,6 +4,7 @@ import pandas as pd
 
 from sigmatide.operators.fitting import fit_each, training_outcomes
 from sigmatide.operators.networks import MODEL_KEY, NETWORK_TYPES
+from sigmatide.plans import training
 from sigmatide.plans.training import retrain_stale_models, train_all_models
 from sigmatide.sources.tables import Table
 from tests.support import assert_same_rows, histories, input_rows, stored, to_pandas
@@ -85,3 +86,15 @@ def test_only_stale_models_are_retrained_and_only_once(spark, market, tmp_path):
     before = store.versions()
     assert_same_rows(to_pandas(retrain_stale_models(spark, market, tmp_path)), report, "ticker model_type")
     assert all(spark.read.parquet(store.location(version)).isEmpty() for version in set(store.versions()) - set(before))
+
+
+def test_only_tickers_with_a_stale_model_are_cut_into_samples(spark, sample_market, monkeypatch):
+    sampled, cut = set(), training.training_samples
+
+    def watched(history):
+        sampled.update(row.ticker for row in history.select("ticker").distinct().collect())
+        return cut(history)
+
+    monkeypatch.setattr(training, "training_samples", watched)
+    outcomes = retrain_stale_models(spark, sample_market).collect()
+    assert sampled and sampled == {row.ticker for row in outcomes if row.outcome == "retrained"}
