@@ -118,18 +118,25 @@ def _lstm_cell(driven, recalled, hidden, memory):
 def _gru_cell(driven, recalled, hidden, memory):
     """Cho et al. 2014, with the reset gate applied after the recurrent product."""
     drives, recalls = _by_gate(driven, 3), _by_gate(recalled, 3)
-    keep, reset = _sigmoid(drives[0] + recalls[0]), _sigmoid(drives[1] + recalls[1])
-    candidate = np.tanh(drives[2] + reset * recalls[2])
-    kept = keep * (hidden - candidate)
+    recall, shape = recalls[2].copy(), driven.shape
+    recalled += driven
+    keep, reset = _sigmoid(recalls[0]), _sigmoid(recalls[1])
+    candidate = reset * recall
+    candidate += drives[2]
+    np.tanh(candidate, out=candidate)
+    kept = _times(hidden - candidate, keep)
 
     def backward(d_output, d_memory):
-        d_replaced = d_output * (1 - keep)
-        drives[2] = d_candidate = d_replaced * (1 - candidate * candidate)
-        d_recalled = d_candidate * reset
-        drives[0] = recalls[0] = d_replaced * kept
-        drives[1] = recalls[1] = d_recalled * recalls[2] * (1 - reset)
-        recalls[2] = d_recalled
-        return driven, recalled, d_output * keep, d_memory
+        d_driven, d_hidden = np.empty(shape, kept.dtype), d_output * keep
+        d_drives = _by_gate(d_driven, 3)
+        d_replaced = _times(_taken_from(1, keep), d_output)
+        d_drives[0] = _times(kept, d_replaced)
+        d_drives[2] = d_candidate = _times(_taken_from(1, _times(candidate, candidate)), d_replaced)
+        d_recall = _times(d_candidate, reset)
+        d_drives[1] = _times(recall, d_recall, _taken_from(1, reset))
+        d_recalled = d_driven.copy()
+        _by_gate(d_recalled, 3)[2] = d_recall
+        return d_driven, d_recalled, d_hidden, d_memory
 
     return candidate + kept, memory, backward
 

@@ -158,3 +158,7 @@ def test_samples_are_packed_once_for_training(spark, plan_of):
     assert plan_of(models).count("partial_collect_list") == 1
     (model,) = models.collect()
     assert (model.n_train, model.created_at.date()) == (40, day(49))
+
+
+def test_gated_recurrent_units_let_go_of_spent_activations(monkeypatch):
+    assert peak_training_megabytes(monkeypatch, "gru") < 10
