@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
-from itertools import pairwise, product
+from itertools import pairwise
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from sigmatide.defaults import FOLDS, LAGS
 from sigmatide.functions.numeric import finite
 from sigmatide.operators.metrics import average_over_folds, score_predictions
-from sigmatide.operators.pipelines import configured, fit_forecaster, laid_out
+from sigmatide.operators.pipelines import configured, fit_forecaster, laid_out, scale_samples
 from sigmatide.runtime import checkpoint, run_together, spill
 from sigmatide.sources.schemas import BAR_KEY
 from sigmatide.validation import require_choice, require_columns, require_within
 
 MAX_FITS_AT_ONCE = 16
+# A tree ensemble caches some 250 bytes per sample and reads them on every pass, so they should stay in memory.
+SAMPLES_PER_CORE = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,11 @@ def date_folds(samples: DataFrame, folds: int = FOLDS) -> list[tuple[date, date]
     return list(pairwise(days[-1 - folds * stretch :: stretch])) if stretch else []
 
 
+def fits_at_once(samples: int, cores: int) -> int:
+    """Small fits run side by side to keep the cores busy; large ones take turns to share the memory."""
+    return min(max(SAMPLES_PER_CORE * cores // max(samples, 1), 1), MAX_FITS_AT_ONCE)
+
+
 def cross_validate(
     samples: DataFrame,
     candidates: Mapping[str, Estimator],
@@ -57,7 +64,7 @@ def cross_validate(
 ) -> Validation:
     """Test untrained ``candidates``, each with its own ``settings``, on the result of ``lag_samples``.
 
-    In every fold a fresh copy of each, scaler included, learns from the samples before the test dates. The candidates
+    In every fold a fresh scaler and a fresh copy of each learn from the samples before the test dates. The candidates
     themselves are not changed. See ``pipelines.fit_forecaster`` for what they get to see.
     """
     require_columns(samples, *BAR_KEY, "lags", "actual")
@@ -71,18 +78,24 @@ def cross_validate(
         identity = F.lit(name).alias("model_kind"), *BAR_KEY, F.lit(fold).alias("fold")
         return tested.select(*identity, "actual", finite("predicted").alias("predicted"))
 
-    def train_and_test(name: str, fold: int, last_trained: date, last_tested: date) -> tuple[PipelineModel, DataFrame]:
-        model = fit_forecaster(samples.where(day <= last_trained), estimators[name], lags)
-        return model, labelled(model.transform(samples.where((day > last_trained) & (day <= last_tested))), name, fold)
-
-    trials = [(name, fold, *ends) for name, (fold, ends) in product(estimators, enumerate(date_folds(samples, folds)))]
-    actions = (partial(train_and_test, *trial) for trial in trials)
-    outcomes = run_together(samples.sparkSession, *actions, at_most=MAX_FITS_AT_ONCE)
+    def train_and_test(fold: int, last_trained: date, last_tested: date) -> tuple[dict[str, PipelineModel], list]:
+        scaled = scale_samples(samples.where(day <= last_trained), lags)
+        # Every regressor reads its rows several times. A checkpoint keeps their layout and leaves it the memory.
+        scaled = scaled._replace(rows=checkpoint(scaled.rows))
+        fits = (partial(fit_forecaster, scaled, estimator, lags) for estimator in estimators.values())
+        models = dict(zip(estimators, run_together(spark, *fits, at_most=at_once)))
+        testing = samples.where((day > last_trained) & (day <= last_tested))
+        return models, [labelled(model.transform(testing), name, fold) for name, model in models.items()]
+
+    spark = samples.sparkSession
+    at_once = fits_at_once(samples.count(), spark.sparkContext.defaultParallelism)
+    actions = (partial(train_and_test, fold, *ends) for fold, ends in enumerate(date_folds(samples, folds)))
+    outcomes = run_together(spark, *actions, at_most=max(at_once // len(estimators), 1))
     nothing = labelled(samples.limit(0).withColumn("predicted", F.col("actual")), "", 0)
-    predictions = spill(reduce(DataFrame.union, (tested for _, tested in outcomes), nothing))
+    predictions = spill(reduce(DataFrame.union, (rows for _, tested in outcomes for rows in tested), nothing))
     metrics = checkpoint(score_predictions(predictions, "model_kind", "fold"))
     averages = average_over_folds(metrics, "model_kind")
     winner = averages.orderBy(F.asc_nulls_last("rmse"), "model_kind").first()
     best = winner["model_kind"] if winner else None
-    last_models = {name: model for (name, *_), (model, _) in zip(trials, outcomes)}
+    last_models = outcomes[-1][0] if outcomes else {}
     return Validation(predictions, metrics, averages, best, last_models.get(best))

@@ -6,6 +6,7 @@ saved one also loads where this library is not installed.
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
@@ -53,17 +54,33 @@ def configured(estimator: Estimator, settings: Mapping[str, object]) -> Estimato
     return copy
 
 
-def fit_forecaster(samples: DataFrame, estimator: Estimator, lags: int = LAGS) -> PipelineModel:
+class ScaledSamples(NamedTuple):
+    """Training ``rows`` with ``lags``, ``label`` and ``features``, and the ``scaling`` that was fitted to them."""
+
+    scaling: PipelineModel
+    rows: DataFrame
+
+
+def scale_samples(samples: DataFrame, lags: int = LAGS) -> ScaledSamples:
+    """The part of ``fit_forecaster`` that is the same for every regressor."""
+    labelled = samples.selectExpr("lags", "actual - lags[0] AS label")
+    inputs = scaled_features(["lags[0]", *(f"lags[{lag - 1}] - lags[{lag}]" for lag in range(1, lags))])
+    scaling = Pipeline(stages=inputs).fit(labelled)
+    return ScaledSamples(scaling, scaling.transform(labelled).select("lags", "label", "features"))
+
+
+def fit_forecaster(samples: DataFrame | ScaledSamples, estimator: Estimator, lags: int = LAGS) -> PipelineModel:
     """Fit a scaler and a fresh copy of any regressor to samples with ``lags`` and ``actual``.
 
     The regressor learns ``label`` from ``features`` and answers in ``prediction``. Trees cannot extrapolate and tickers
     differ widely in level, so it sees the newest lag and the steps between lags, and learns the step that followed.
+    Several regressors can share one result of ``scale_samples``.
     """
     columns = {"featuresCol": "features", "labelCol": "label", "predictionCol": "prediction"}
     regressor = configured(estimator, {name: column for name, column in columns.items() if estimator.hasParam(name)})
-    inputs = scaled_features(["lags[0]", *(f"lags[{lag - 1}] - lags[{lag}]" for lag in range(1, lags))])
+    scaling, rows = samples if isinstance(samples, ScaledSamples) else scale_samples(samples, lags)
     level = SQLTransformer(statement="SELECT *, lags[0] + prediction AS predicted FROM __THIS__")
-    return Pipeline(stages=[*inputs, regressor, level]).fit(samples.selectExpr("lags", "actual - lags[0] AS label"))
+    return PipelineModel([*scaling.stages, *Pipeline(stages=[regressor, level]).fit(rows).stages])
 
 
 def save_pipeline(model: PipelineModel, folder: VersionedFolder) -> PipelineModel:

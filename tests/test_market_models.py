@@ -13,7 +13,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from sigmatide.operators.ensembles import forecast_ensemble
-from sigmatide.operators.model_selection import cross_validate
+from sigmatide.operators.model_selection import MAX_FITS_AT_ONCE, cross_validate, fits_at_once
 from sigmatide.operators.pipelines import fit_forecaster, laid_out, load_pipeline
 from sigmatide.operators.pooled import pooled_estimator
 from sigmatide.operators.samples import lag_samples
@@ -107,6 +107,24 @@ def test_any_estimator_learns_afresh_and_only_from_the_past(spark):
             cross_validate(squares, candidates, settings)
 
 
+def test_the_candidates_of_a_fold_read_one_stored_table(spark, plan_of):
+    seen = []
+
+    class Watched(LargestStep):
+        def _fit(self, samples):
+            seen.append(samples)
+            return super()._fit(samples)
+
+    samples = lag_samples(series_frame(spark, volatility=random_walk(20, 1)))
+    cross_validate(samples, {"one": Watched(), "other": Watched()}, folds=2)
+    assert len(seen) == 4 and len(set(map(id, seen))) == 2
+    assert not any("UDF" in plan_of(rows) for rows in seen)
+
+
+def test_large_fits_take_turns():
+    assert [fits_at_once(samples, 12) for samples in (0, 6_000_000, 10**9)] == [MAX_FITS_AT_ONCE, 3, 1]
+
+
 def test_a_seed_gives_the_same_forest_under_any_layout(spark):
     samples = lag_samples(series_frame(spark, volatility=random_walk(400, 1)))
     forests = (fit_forecaster(laid_out(samples.repartition(parts)), pooled_estimator("rf")) for parts in (1, 7))
