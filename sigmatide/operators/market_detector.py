@@ -68,11 +68,19 @@ def fit_market_detector(
 
 
 def apply_market_detector(detector: PipelineModel | None, bars: DataFrame) -> DataFrame:
-    """Add the anomaly ``probability`` and ``predicted``. Without a detector no bar is scored."""
+    """Add the anomaly ``probability`` and ``predicted``. Without a detector no bar is scored.
+
+    A forest is larger than a core's cache. Each task therefore takes its bars in the order of the most important
+    feature, so that successive bars follow much the same branches.
+    """
     if detector is None:
         scored = bars.limit(0).withColumn("probability", F.lit(0.0))
     else:
-        scored = detector.transform(bars).select(*bars.columns, vector_to_array("_votes")[1].alias("probability"))
+        *scaling, forest = detector.stages
+        leading = vector_to_array("features")[int(forest.featureImportances.toArray().argmax())].alias("_leading")
+        scaled = PipelineModel(scaling).transform(bars).select(*bars.columns, "features", leading)
+        voted = forest.transform(scaled.sortWithinPartitions("_leading"))
+        scored = voted.select(*bars.columns, vector_to_array("_votes")[1].alias("probability"))
     return scored.withColumn("predicted", F.col("probability") > DECISION_THRESHOLD)
 
 

@@ -8,11 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.ml import Estimator
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from sigmatide.operators.ensembles import forecast_ensemble
+from sigmatide.operators.market_detector import apply_market_detector, fit_market_detector
 from sigmatide.operators.model_selection import MAX_FITS_AT_ONCE, cross_validate, fits_at_once
 from sigmatide.operators.pipelines import fit_forecaster, laid_out, load_pipeline
 from sigmatide.operators.pooled import pooled_estimator
@@ -202,6 +204,17 @@ def test_one_forest_serves_the_whole_market_and_its_young_tickers(spark, sample_
     assert brute_force.area_under_curve(young["probability"], young["label"]) > 0.9
 
 
+def test_alike_bars_meet_the_forest_in_succession_and_keep_their_probabilities(spark, plan_of):
+    points = np.random.default_rng(0).normal(size=(300, 2)).tolist()
+    rows = [(noise, signal, signal > 1) for noise, signal in points]
+    bars = spark.createDataFrame(rows, ["noise", "signal", "label"]).coalesce(1)
+    detector = fit_market_detector(bars, ["noise", "signal"], n_trees=5)
+    scored = apply_market_detector(detector, bars)
+    plainly = detector.transform(bars).select("signal", vector_to_array("_votes")[1])
+    assert scored.select("signal", "probability").collect() == sorted(plainly.collect())
+    assert scored.columns == [*bars.columns, "probability", "predicted"] and "Exchange" not in plan_of(scored)
+
+
 def test_a_market_of_young_tickers_has_nothing_to_train_on(spark, tmp_path):
     market = write_market(tmp_path, daily_bars=bar_rows("A", random_walk(158, 1)))
     assert market_models.market_anomaly_detector(spark, market).isEmpty()
